@@ -1,0 +1,182 @@
+"""The command line: ``run`` jobs on a namespace, or ``show`` a plan's result for an extract."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from churnmill.datagen.datasets import PRESETS, ShopDataset
+from churnmill.functions.clock import days_before, end_of_day, utc_now
+from churnmill.jobs import dashboards, incremental, ingest, monitoring, refresh, scoring, synthetic, training
+from churnmill.jobs.tables import CHURN_MODEL, CUSTOMER_FEATURES
+from churnmill.ml.forest import fit_forest
+from churnmill.ml.logistic import fit_logistic
+from churnmill.ml.search import random_search
+from churnmill.plans.index import all_plans
+from churnmill.session import build_session
+from churnmill.sources.catalog import Namespace, Table
+from churnmill.sources.files import source_path
+from churnmill.sources.schemas import SOURCE_SCHEMAS
+from churnmill.store import describe, maintenance
+from churnmill.streaming.features import maintain_customer_features, maintain_event_features, publish_updates
+from churnmill.streaming.monitoring import monitor_endpoints
+from churnmill.streaming.scoring import score_events
+from churnmill.streaming.sources import stream_folder
+
+Options = argparse.Namespace
+
+TRAINERS = {"logistic": fit_logistic, "forest": fit_forest}
+# Feature drift: the days that are tested, and how long ago the baseline ends.
+DRIFT_DAYS, BASELINE_AGE_DAYS = 7, 60
+
+
+def _source(options: Options) -> str:
+    if options.source is None:
+        raise SystemExit("This job needs --source")
+    return options.source
+
+
+def _stream(namespace: Namespace, options: Options, name: str) -> DataFrame:
+    return stream_folder(namespace.spark, source_path(_source(options), name), name, options.files_per_batch)
+
+
+def _generate(namespace: Namespace, options: Options) -> DataFrame:
+    dataset = replace(PRESETS[options.size], corruption_rate=options.corruption_rate)
+    return synthetic.create_churn_dataset(namespace, dataset, options.as_of)
+
+
+def _generate_shop(namespace: Namespace, options: Options) -> DataFrame:
+    return synthetic.create_shop_dataset(namespace, ShopDataset(PRESETS[options.size].customers), options.as_of)
+
+
+def _train(namespace: Namespace, options: Options) -> str:
+    trainer = TRAINERS[options.algorithm]
+    result = training.train_churn_model(namespace, options.experiment, trainer=trainer, model_name=options.model)
+    return f"{options.model} version {result.version}: {result.metrics}"
+
+
+def _monitor(namespace: Namespace, options: Options) -> str:
+    version = options.version or 1
+    return monitoring.run_monitors(namespace, options.model, version, options.endpoint, options.as_of).report
+
+
+def _drift(namespace: Namespace, options: Options) -> Table:
+    baseline_end = days_before(options.as_of, BASELINE_AGE_DAYS)
+    return monitoring.track_feature_drift(namespace, baseline_end, days_before(options.as_of, DRIFT_DAYS))
+
+
+def _optimize(namespace: Namespace, options: Options) -> maintenance.FileLayout:
+    table = namespace.table(options.table)
+    if options.cluster_by:
+        maintenance.cluster(table, options.cluster_by)
+    else:
+        maintenance.compact(table)
+    table.analyze()
+    return maintenance.file_layout(table)
+
+
+JOBS: dict[str, Callable[[Namespace, Options], object]] = {
+    "setup": lambda ns, _: refresh.setup_feature_store(ns),
+    "attach": lambda ns, options: ns.attach(_source(options), *options.tables).name,
+    "load": lambda ns, options: ingest.load_raw_tables(ns, _source(options), options.as_of),
+    "generate": _generate,
+    "generate-shop": _generate_shop,
+    "clean": lambda ns, options: {table.name: table for table in ingest.clean_transactions(ns, options.as_of)},
+    "refresh": lambda ns, options: refresh.refresh_features(ns, options.as_of, options.skip_invalid),
+    "incremental": lambda ns, options: incremental.refresh_incrementally(ns, options.as_of),
+    "snapshot": lambda ns, options: refresh.backfill_history(ns, [options.as_of]),
+    "publish": lambda ns, _: refresh.publish_features(ns),
+    "nightly": lambda ns, options: refresh.nightly(ns, options.as_of),
+    "train": _train,
+    "tune": lambda ns, _: random_search(training.churn_training_set(ns)).where("is_best"),
+    "score": lambda ns, options: scoring.score_batch(ns, options.model, options.version),
+    "log-predictions": lambda ns, options: scoring.log_predictions(
+        ns, end_of_day(options.as_of), options.model, options.version
+    ),
+    "monitor": _monitor,
+    "drift": _drift,
+    "dashboards": lambda ns, options: dashboards.register_dashboards(ns, options.as_of),
+    "optimize": _optimize,
+    "describe": lambda ns, _: describe.describe_tables(ns),
+    "stream-publish": lambda ns, options: publish_updates(
+        _stream(ns, options, "feature_updates"), ns, options.interval
+    ),
+    "stream-features": lambda ns, options: maintain_customer_features(
+        _stream(ns, options, "raw_transactions"), ns, None if options.interval else options.as_of, options.interval
+    ),
+    "stream-events": lambda ns, options: maintain_event_features(
+        _stream(ns, options, "stream_events"), ns, options.interval
+    ),
+    "stream-score": lambda ns, options: score_events(
+        _stream(ns, options, "stream_events"), ns, options.model, options.version, options.interval
+    ),
+    "stream-monitor": lambda ns, options: monitor_endpoints(
+        _stream(ns, options, "inference_log"), ns, interval=options.interval
+    ),
+}
+
+
+def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
+    parser = argparse.ArgumentParser(prog="churnmill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    show = commands.add_parser("show", help="print the first rows of a plan's result")
+    show.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s")
+    show.add_argument("source", help="the folder of the extract")
+
+    run = commands.add_parser("run", help="run jobs one after the other, stopping at the first failure")
+    run.add_argument("jobs", nargs="+", choices=list(JOBS), metavar="JOB", help="any of: %(choices)s")
+    run.add_argument("--namespace", required=True)
+    run.add_argument("--location", help="where a new namespace keeps its files (default: the warehouse)")
+    run.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
+    run.add_argument("--source", help="the folder of the extract to attach, load or stream")
+    run.add_argument("--tables", nargs="+", default=list(SOURCE_SCHEMAS), help="what to attach (default: all)")
+    run.add_argument("--size", choices=list(PRESETS), default="medium", help="how much data to generate")
+    run.add_argument("--corruption-rate", type=float, default=0.0, help="the share of generated rows to damage")
+    run.add_argument("--skip-invalid", action="store_true", help="keep invalid features out instead of failing")
+    run.add_argument("--model", default=CHURN_MODEL)
+    run.add_argument("--version", type=int, help="default: the newest to score with, 1 to monitor")
+    run.add_argument("--algorithm", choices=list(TRAINERS), default="logistic")
+    run.add_argument("--experiment", default="churn-prediction")
+    run.add_argument("--endpoint", default="churn-main")
+    run.add_argument("--table", default=CUSTOMER_FEATURES.name, help="the table to optimize")
+    run.add_argument("--cluster-by", nargs="+", help="cluster on these columns instead of compacting")
+    run.add_argument("--interval", help='keep a stream running, such as "5 minutes" (default: catch up and end)')
+    run.add_argument("--files-per-batch", type=int, default=1000, help="the most files in a stream's batch")
+    return parser.parse_args(arguments)
+
+
+def execute(spark: SparkSession, options: Options) -> None:
+    if options.command == "show":
+        _present(options.plan, all_plans()[options.plan](spark, options.source))
+        return
+    namespace = Namespace.create(spark, options.namespace, options.location)
+    for job in options.jobs:
+        _present(job, JOBS[job](namespace, options))
+
+
+def main() -> None:
+    options = parse_arguments()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("churnmill").setLevel(logging.INFO)
+    execute(build_session(), options)
+
+
+def _present(title: str, result: object) -> None:
+    if isinstance(result, dict):
+        for name, part in result.items():
+            _present(name, part)
+    elif isinstance(result, Table):
+        _present(f"{title}: {result}", result.read())
+    elif isinstance(result, DataFrame):
+        print(title)
+        result.show(truncate=40)
+    elif isinstance(result, StreamingQuery):
+        result.awaitTermination()
+        print(f"{title}: caught up")
+    else:
+        print(f"{title}: {result}")

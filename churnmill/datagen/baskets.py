@@ -25,12 +25,13 @@ def fill_baskets(orders: DataFrame, products: DataFrame, draws: Draws, by_price:
     """Add `num_items` and `list_amount` to each order. Only products with a positive price are sold.
 
     Where `by_price` holds, a product's chance is proportional to its price; elsewhere all are equal.
+    With nothing to sell there are no orders.
     """
     stretches = materialize(_stretches(products))
     lines = stretches.groupBy("by_price").agg(F.count("*").alias("products"), F.sum("width").alias("length"))
     lines = lines.collect()
     if not lines:
-        raise ValueError("No product has a positive price")
+        return orders.limit(0).withColumns({"num_items": F.lit(0), "list_amount": F.lit(0.0)})
     length = translate(F.col("by_price"), {line.by_price: line.length for line in lines})
     cell_width = translate(F.col("by_price"), {line.by_price: line.length // line.products for line in lines})
     start, width, point = F.col("start"), F.col("width"), F.col("point")

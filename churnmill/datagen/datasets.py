@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnmill.datagen.activity import CHURN_RATE, HISTORY_DAYS
 from churnmill.datagen.corruption import AUDIT_COLUMNS, corrupt_ages, corrupt_amounts
@@ -16,7 +17,7 @@ from churnmill.datagen.transactions import (
     generate_transactions,
 )
 from churnmill.features.labels import drawn_labels
-from churnmill.functions.clock import end_of_day
+from churnmill.functions.clock import SECONDS_PER_DAY, end_of_day
 from churnmill.functions.draws import DEFAULT_SEED
 from churnmill.retail.daily import daily_metrics
 from churnmill.retail.promotions import PROMOTION_PROBABILITY
@@ -44,8 +45,12 @@ class ChurnDataset:
             churn_rate=self.churn_rate,
             seed=self.seed,
         )
+        # Each purchase is reported at the midnight that ends its day.
+        reported = F.timestamp_seconds((F.unix_date("transaction_date").cast("bigint") + 1) * SECONDS_PER_DAY)
+        transactions = transactions.withColumn("change_timestamp", reported)
+        labels = drawn_labels(transactions, customers, as_of, self.seed)
         derived = {
-            "customer_labels": drawn_labels(transactions, customers, as_of, self.seed),
+            "customer_labels": labels.withColumn("label_timestamp", F.lit(end_of_day(as_of))),
             "daily_metrics": daily_metrics(transactions, as_of, self.history_days),
         }
         if self.corruption_rate:

@@ -1,7 +1,7 @@
 """Computing features into the feature table, and from there into serving and history."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -93,11 +93,14 @@ def nightly(namespace: Namespace, as_of: date) -> Table:
     return publish_features(namespace)
 
 
-def backfill_history(namespace: Namespace, dates: Iterable[date]) -> Table:
+def backfill_history(namespace: Namespace, dates: Sequence[date]) -> Table:
     """Write the feature snapshots of these dates, replacing earlier ones of the same dates only."""
     history = namespace.ensure(FEATURE_HISTORY)
     snapshots = feature_snapshots(namespace["raw_transactions"], namespace["raw_customers"], dates)
-    history.overwrite_partitions(snapshots.sortWithinPartitions("feature_date", KEY))
+    written = history.overwrite_partitions(snapshots.sortWithinPartitions("feature_date", KEY))
+    for partition in ({"feature_date": day.isoformat()} for day in dates):
+        if partition not in written:
+            history.drop_partition(partition)
     return history
 
 

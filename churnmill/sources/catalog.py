@@ -47,6 +47,10 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(values: Mapping[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{_quoted(name)} = {_literal(value)}' for name, value in values.items())})"
+
+
 def _parents(file_uris: list[str]) -> set[str]:
     return {unquote(uri.rsplit("/", 1)[0]) for uri in file_uris}
 
@@ -190,12 +194,17 @@ class Table:
         rows = local_rows(self.spark, records, schema_ddl(self.read()))
         rows.coalesce(1).write.insertInto(self._entry.identifier)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, each all at once, and keep all others."""
+    def overwrite_partitions(self, rows: DataFrame) -> list[dict[str, str]]:
+        """Replace the partitions that occur in `rows`, each all at once, and return their values as text."""
         partition_by = self.spec.partition_by
         location = self.new_location()
         rows.select(*self.read().columns).write.partitionBy(*partition_by).parquet(location)
-        self._link_partitions(location, len(partition_by))
+        return self._link_partitions(location, len(partition_by))
+
+    def drop_partition(self, values: Mapping[str, str]) -> None:
+        """Take a partition out of the table, if it is there. Its files stay."""
+        self._require_external()
+        self.spark.sql(f"ALTER TABLE {self._entry.identifier} DROP IF EXISTS {_partition(values)}")
 
     def overwrite(self, rows: DataFrame, spec: TableSpec | None = None) -> None:
         """Replace all rows and the schema. Key, description and partitioning stay unless `spec` is given."""
@@ -260,29 +269,33 @@ class Table:
         if spec.partition_by:
             self._link_partitions(location, len(spec.partition_by))
 
-    def _link_partitions(self, location: str, depth: int) -> None:
+    def _link_partitions(self, location: str, depth: int) -> list[dict[str, str]]:
         """Point the catalog at the ``column=value`` folders that a partitioned write left at `location`."""
-        alter = f"ALTER TABLE {self._entry.identifier}"
-        listed = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self._entry.identifier}").collect()}
-        additions = []
+        table = self._entry.identifier
+        listed = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        linked, additions = [], []
         for folder in subfolders(self.spark, location, depth):
             levels = folder.split("/")[-depth:]
-            pairs = (map(unquote, level.split("=")) for level in levels)
-            values = ", ".join(f"{_quoted(column)} = {_literal(value)}" for column, value in pairs)
+            values = dict(map(unquote, level.split("=")) for level in levels)
+            linked.append(values)
             if "/".join(levels) in listed:
-                self.spark.sql(f"{alter} PARTITION ({values}) SET LOCATION {_literal(folder)}")
+                self.spark.sql(f"ALTER TABLE {table} {_partition(values)} SET LOCATION {_literal(folder)}")
             else:
-                additions.append(f"PARTITION ({values}) LOCATION {_literal(folder)}")
+                additions.append(f"{_partition(values)} LOCATION {_literal(folder)}")
         if additions:
-            self.spark.sql(f"{alter} ADD {' '.join(additions)}")
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
+        return linked
+
+    def _require_external(self) -> None:
+        if self._describe()["type"] != "EXTERNAL":
+            raise ValueError(f"{self} is not an external table, so this change would delete its files")
 
     def _redefine(self, spec: TableSpec, location: str) -> None:
         """Swap in a new catalog entry, since a Parquet table's columns cannot be dropped or retyped.
 
         The old entry stays readable under its retired name until the new one is in place.
         """
-        if self._describe()["type"] != "EXTERNAL":
-            raise ValueError(f"{self} is not an external table; redefining it would delete its files")
+        self._require_external()
         staged = Table(self.namespace, unique_name(self.name))
         staged._create(spec, location)
         if self._is_listed():

@@ -18,6 +18,7 @@ MAX_FILE_BYTES = 128 * MEGABYTE
 
 @dataclass(frozen=True)
 class FileLayout:
+    folders: int
     files: int
     total_bytes: int
 
@@ -25,9 +26,9 @@ class FileLayout:
 def file_layout(table: Table) -> FileLayout:
     folders = table.data_folders()
     if not folders:
-        return FileLayout(0, 0)
+        return FileLayout(0, 0, 0)
     files, total_bytes = list_files(table.spark, *folders).agg(F.count("*"), F.sum("length")).first()
-    return FileLayout(files, total_bytes or 0)
+    return FileLayout(len(folders), files, total_bytes)
 
 
 def compact(table: Table, target_file_bytes: int | None = None) -> bool:
@@ -38,9 +39,11 @@ def compact(table: Table, target_file_bytes: int | None = None) -> bool:
     """
     layout = file_layout(table)
     files = _files_needed(table, layout, target_file_bytes)
-    if files >= layout.files:
-        return False
     spec, rows = table.spec, table.read()
+    # Each border between two partitions may cut one file in two.
+    cuts = max(0, layout.folders - 1) if spec.partition_by else 0
+    if files + cuts >= layout.files:
+        return False
     if spec.partition_by:
         # The hash lets a partition that is larger than the target span several tasks.
         rows = rows.repartitionByRange(files, *spec.partition_by, F.xxhash64(*rows.columns))

@@ -10,6 +10,7 @@ from typing import Any
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.operators.skew import GROUP_LIMIT_SETTING
@@ -78,6 +79,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping(owner: Any, function: str) -> Iterator[None]:
+    """Stop the block's job when it calls that function, as if its process had been killed there."""
+
+    def stop(*_: Any, **__: Any) -> None:
+        raise InterruptedError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, function, stop)
+        yield
+
+
 def run_sql(source_dir: str, query: str) -> pa.Table:
     """The result of a DuckDB query over an extract."""
     with duckdb.connect() as connection:
