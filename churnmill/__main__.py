@@ -1,3 +1,3 @@
-from churnmill.cli import main
+from churnmill.cli.main import main
 
 main()

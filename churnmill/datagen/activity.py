@@ -22,7 +22,7 @@ def repeat_customers(customers: DataFrame, count: Column, id_column: str, first_
     The new rows get consecutive ids from a running total of the counts. Unlike a hash or a multiple of
     the customer id, that can neither collide nor overflow, and only the customers are shuffled for it.
     """
-    counted = shuffled_totals(customers.withColumn("repeats", count), [], F.xxhash64(KEY), "repeats")
+    counted = shuffled_totals(customers.withColumn("repeats", count), [], F.xxhash64(KEY), ["repeats"])
     ordinals = F.when(F.col("repeats") > 0, F.sequence(F.lit(0), F.col("repeats") - 1))
     return (
         counted.withColumn("ordinal", F.explode(ordinals))

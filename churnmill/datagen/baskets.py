@@ -7,12 +7,15 @@ candidates per draw. The work therefore does not grow with the catalogue, and an
 spans many cells, makes no hot key.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import flag
 from churnmill.functions.draws import Draws
 from churnmill.functions.money import from_cents, to_cents
-from churnmill.functions.stats import flag, quotient, translate
+from churnmill.functions.stats import quotient
 from churnmill.operators.cumulative import shuffled_totals
 from churnmill.sources.scratch import materialize
 
@@ -20,6 +23,24 @@ from churnmill.sources.scratch import materialize
 BASKET_SIZES = {1: 0.5, 2: 0.3, 3: 0.15, 4: 0.05}
 QUANTITIES = {1: 0.7, 2: 0.25, 3: 0.05}
 
+ALL_PARTITIONS = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class _Lines:
+    """Two lines laid end to end: first the even one, then the one on which each width is a price in cents."""
+
+    products: int
+    priced_length: int
+
+    @property
+    def cell_width(self) -> int:
+        return self.priced_length // self.products
+
+    @property
+    def even_length(self) -> int:
+        return self.cell_width * self.products
+
 
 def fill_baskets(orders: DataFrame, products: DataFrame, draws: Draws, by_price: Column) -> DataFrame:
     """Add `num_items` and `list_amount` to each order. Only products with a positive price are sold.
@@ -27,60 +48,65 @@ def fill_baskets(orders: DataFrame, products: DataFrame, draws: Draws, by_price:
     Where `by_price` holds, a product's chance is proportional to its price; elsewhere all are equal.
     With nothing to sell there are no orders.
     """
-    stretches = materialize(_stretches(products))
-    lines = stretches.groupBy("by_price").agg(F.count("*").alias("products"), F.sum("width").alias("length"))
-    lines = lines.collect()
-    if not lines:
+    prices = products.select("product_id", to_cents(F.col("base_price")).alias("cents")).where("cents > 0")
+    lines = _Lines(*prices.agg(F.count("*"), F.sum("cents")).first())
+    if not lines.products:
         return orders.limit(0).withColumns({"num_items": F.lit(0), "list_amount": F.lit(0.0)})
-    length = translate(F.col("by_price"), {line.by_price: line.length for line in lines})
-    cell_width = translate(F.col("by_price"), {line.by_price: line.length // line.products for line in lines})
-    start, width, point = F.col("start"), F.col("width"), F.col("point")
-    cells = F.sequence(quotient(start, cell_width), quotient(start + width - 1, cell_width))
-    owners = stretches.withColumn("cell", F.explode(cells))
+    owners = materialize(_owners(prices, lines))
 
-    largest_basket = min(max(BASKET_SIZES), lines[0].products)
+    largest_basket = min(max(BASKET_SIZES), lines.products)
     baskets = orders.withColumns(
         {
-            "by_price": by_price,
             "num_items": F.least(draws.weighted("basket_size", BASKET_SIZES), F.lit(largest_basket)),
-            "taken": F.array().cast("array<struct<start: bigint, width: bigint>>"),
+            "line_start": flag(by_price) * lines.even_length,
+            "free_length": F.when(by_price, lines.priced_length).otherwise(lines.even_length),
             "list_cents": F.lit(0),
         }
-    ).withColumn("free", length)
-    # Full baskets draw along and discard the result; leaving their join key null would skew the join.
-    for slot in range(1, largest_basket + 1):
-        quantity = flag(F.col("num_items") >= slot) * draws.weighted(f"quantity/{slot}", QUANTITIES)
-        baskets = (
-            baskets.withColumn("point", _skip_taken(draws.below(f"product/{slot}", F.col("free"))))
-            .withColumn("cell", quotient(point, cell_width))
-            .join(owners, ["by_price", "cell"])
-            .where((point >= start) & (point < start + width))
-            .select(
-                *orders.columns,
-                "by_price",
-                "num_items",
-                F.sort_array(F.array_append("taken", F.struct(start, width))).alias("taken"),
-                (F.col("free") - width).alias("free"),
-                (F.col("list_cents") + F.col("price_cents") * quantity).alias("list_cents"),
-            )
-        )
+    )
+    for slot in range(largest_basket):
+        # This coalesce merges nothing. It keeps Spark from fusing all draws into one generated method,
+        # which would be too long for the JVM to compile and would run many times slower.
+        baskets = _add_product(baskets, owners, lines.cell_width, draws, slot).coalesce(ALL_PARTITIONS)
     return baskets.select(*orders.columns, "num_items", from_cents(F.col("list_cents")).alias("list_amount"))
 
 
-def _stretches(products: DataFrame) -> DataFrame:
-    """Each sellable product's `start` and `width` on two lines: the one `by_price` and the even one."""
-    priced = products.select("product_id", to_cents(F.col("base_price")).alias("price_cents"))
-    both_lines = (
-        priced.where("price_cents > 0")
-        .withColumn("by_price", F.explode(F.lit([True, False])))
-        .withColumn("width", F.when(F.col("by_price"), F.col("price_cents")).otherwise(1))
+def _owners(prices: DataFrame, lines: _Lines) -> DataFrame:
+    """For each `cell` of both lines, the products that reach into it: `start`, `width` and price in `cents`."""
+    widths = prices.withColumn("even", F.lit(lines.cell_width).cast("bigint"))
+    placed = shuffled_totals(widths, [], F.xxhash64("product_id"), ["even", "cents"])
+    stretches = F.array(
+        F.struct(F.col("even_before").alias("start"), F.col("even").alias("width")),
+        F.struct((F.col("cents_before") + lines.even_length).alias("start"), F.col("cents").alias("width")),
     )
-    placed = shuffled_totals(both_lines, ["by_price"], F.xxhash64("product_id"), "width")
-    return placed.select("by_price", "price_cents", F.col("width_before").alias("start"), "width")
+    first, last = F.col("start"), F.col("start") + F.col("width") - 1
+    cells = F.sequence(quotient(first, lines.cell_width), quotient(last, lines.cell_width))
+    return placed.select("cents", F.inline(stretches)).withColumn("cell", F.explode(cells))
+
 
+def _add_product(baskets: DataFrame, owners: DataFrame, cell_width: int, draws: Draws, slot: int) -> DataFrame:
+    """Draw one more product for each basket that has room, and cut its stretch out of the basket's line.
 
-def _skip_taken(offset: Column) -> Column:
-    """The point that lies `offset` into the free part of the line."""
-    return F.aggregate(
-        "taken", offset, lambda point, taken: F.when(point >= taken.start, point + taken.width).otherwise(point)
+    Each cut is remembered by where it was made on the line as it then stood. Undoing the cuts from last
+    to first takes a point of the shortened line back to the whole one.
+    """
+    point = F.col("offset")
+    for earlier in reversed(range(slot)):
+        point = point + flag(point >= F.col(f"cut_at_{earlier}")) * F.col(f"cut_width_{earlier}")
+    # A full basket looks into a random cell that does not exist. One shared value would be a hot key.
+    nowhere = -1 - F.shiftrightunsigned(draws.ticket("nowhere"), 1)
+    drawn = (
+        baskets.withColumn("offset", draws.below(f"product/{slot}", F.col("free_length")))
+        .withColumn("point", F.when(F.col("num_items") > slot, point + F.col("line_start")))
+        .withColumn("point_cell", F.coalesce(quotient(F.col("point"), cell_width), nowhere))
     )
+
+    into_stretch = F.col("point") - F.col("start")
+    owns = (F.col("point_cell") == F.col("cell")) & (into_stretch >= 0) & (into_stretch < F.col("width"))
+    cost = F.col("cents") * draws.weighted(f"quantity/{slot}", QUANTITIES)
+    updates = {
+        f"cut_at_{slot}": F.col("offset") - into_stretch,
+        f"cut_width_{slot}": F.col("width"),
+        "free_length": F.col("free_length") - F.col("width"),
+        "list_cents": F.col("list_cents") + F.coalesce(cost, F.lit(0)),
+    }
+    return drawn.join(owners, owns, "left").withColumns(updates).drop(*owners.columns)

@@ -1,7 +1,7 @@
 """Damaging an exact share of rows, to prove that validation catches it.
 
 Both functions return every input row with its other columns unchanged, plus the `issue` that it was
-given, if any, and the `old_value`.
+given, if any, and the `old_value`. The copies of a row count as one and share its fate.
 """
 
 import random
@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY
-from churnmill.functions.draws import DEFAULT_SEED
-from churnmill.functions.stats import translate
-from churnmill.operators.sampling import deal, exact_fraction
+from churnmill.functions.draws import DEFAULT_SEED, Draws
+from churnmill.operators.sampling import exact_fraction, pick_exactly
 
 CORRUPTION_RATE = 0.02
 IMPOSSIBLE_AGES = (150, -5, 999)
@@ -21,17 +20,26 @@ AUDIT_COLUMNS = ("issue", "old_value")
 
 def corrupt_ages(customers: DataFrame, rate: float = CORRUPTION_RATE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Erase half of `rate` of the ages, then set as many, chosen independently, to one impossible age."""
-    half = exact_fraction(rate) / 2
-    marked = deal(customers, [KEY], "erased", {"null_age": half}, seed=seed)
-    marked = deal(marked, [KEY], "falsified", {"invalid_age": half}, seed=seed)
-    issue = F.coalesce("falsified", "erased")
-    ages = {"invalid_age": random.Random(seed).choice(IMPOSSIBLE_AGES), "null_age": None}
-    changes = {"age": translate(issue, ages, F.col("age")), "issue": issue, "old_value": F.col("age")}
-    return marked.withColumns(changes).drop("erased", "falsified")
+    draws, half = Draws(seed, KEY), exact_fraction(rate) / 2
+    erased = pick_exactly(customers, draws.ticket("erased"), half)
+    falsified = pick_exactly(customers, draws.ticket("falsified"), half)
+    impossible_age = random.Random(seed).choice(IMPOSSIBLE_AGES)
+    return customers.withColumns(
+        {
+            "age": F.when(falsified, impossible_age).when(~erased, F.col("age")),
+            "issue": F.when(falsified, "invalid_age").when(erased, "null_age"),
+            "old_value": F.col("age"),
+        }
+    )
 
 
 def corrupt_amounts(transactions: DataFrame, rate: float = CORRUPTION_RATE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make `rate` of the amounts negative. Each `transaction_id` must be on one row only."""
-    marked = deal(transactions, ["transaction_id"], "issue", {"negative_amount": rate}, seed=seed)
-    amount = F.when(F.isnull("issue"), F.col("amount")).otherwise(0 - F.abs("amount"))
-    return marked.withColumns({"amount": amount, "old_value": F.col("amount")})
+    """Make the amounts of `rate` of the transactions negative."""
+    negated = pick_exactly(transactions, Draws(seed, "transaction_id").ticket("negated"), rate)
+    return transactions.withColumns(
+        {
+            "amount": F.when(negated, 0 - F.abs("amount")).otherwise(F.col("amount")),
+            "issue": F.when(negated, "negative_amount"),
+            "old_value": F.col("amount"),
+        }
+    )

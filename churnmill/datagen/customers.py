@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY
+from churnmill.functions.conditions import bucket_of, translate
 from churnmill.functions.draws import DEFAULT_SEED, Draws
-from churnmill.functions.stats import bucket_of, clip, translate
+from churnmill.functions.stats import clip
 from churnmill.operators.sampling import exact_fraction
 
 

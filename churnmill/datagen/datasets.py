@@ -1,25 +1,20 @@
-"""Whole sets of linked synthetic tables, by table name."""
+"""Whole sets of linked synthetic tables."""
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.datagen.activity import CHURN_RATE, HISTORY_DAYS
-from churnmill.datagen.corruption import AUDIT_COLUMNS, corrupt_ages, corrupt_amounts
 from churnmill.datagen.customers import generate_customers, generate_shoppers
 from churnmill.datagen.events import generate_engagement_events, generate_stream_events
 from churnmill.datagen.products import PRICE_RANGES, generate_products
-from churnmill.datagen.transactions import (
-    MEAN_TRANSACTIONS,
-    generate_seasonal_transactions,
-    generate_transactions,
-)
+from churnmill.datagen.transactions import MEAN_TRANSACTIONS, generate_seasonal_transactions, generate_transactions
 from churnmill.features.labels import drawn_labels
-from churnmill.functions.clock import SECONDS_PER_DAY, end_of_day
+from churnmill.functions.clock import closing_midnight, end_of_day
 from churnmill.functions.draws import DEFAULT_SEED
-from churnmill.retail.daily import daily_metrics
 from churnmill.retail.promotions import PROMOTION_PROBABILITY
 
 
@@ -34,8 +29,8 @@ class ChurnDataset:
     corruption_rate: float = 0.0
     seed: int = DEFAULT_SEED
 
-    def generate(self, spark: SparkSession, as_of: date) -> dict[str, DataFrame]:
-        """Labels and daily metrics describe the data as it was before any corruption."""
+    def sales(self, spark: SparkSession, as_of: date) -> tuple[DataFrame, DataFrame]:
+        """The transactions, each reported at the midnight that ends its day, and the customers."""
         customers = generate_customers(spark, self.customers, as_of, seed=self.seed)
         transactions = generate_transactions(
             customers,
@@ -45,18 +40,11 @@ class ChurnDataset:
             churn_rate=self.churn_rate,
             seed=self.seed,
         )
-        # Each purchase is reported at the midnight that ends its day.
-        reported = F.timestamp_seconds((F.unix_date("transaction_date").cast("bigint") + 1) * SECONDS_PER_DAY)
-        transactions = transactions.withColumn("change_timestamp", reported)
+        return transactions.withColumn("change_timestamp", closing_midnight("transaction_date")), customers
+
+    def labels(self, transactions: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
         labels = drawn_labels(transactions, customers, as_of, self.seed)
-        derived = {
-            "customer_labels": labels.withColumn("label_timestamp", F.lit(end_of_day(as_of))),
-            "daily_metrics": daily_metrics(transactions, as_of, self.history_days),
-        }
-        if self.corruption_rate:
-            customers = corrupt_ages(customers, self.corruption_rate, self.seed).drop(*AUDIT_COLUMNS)
-            transactions = corrupt_amounts(transactions, self.corruption_rate, self.seed).drop(*AUDIT_COLUMNS)
-        return {"raw_customers": customers, "raw_transactions": transactions, **derived}
+        return labels.withColumn("label_timestamp", F.lit(end_of_day(as_of)))
 
 
 # The named sizes: customers, mean transactions per customer, days of history.
@@ -67,6 +55,14 @@ PRESETS = {
 }
 
 
+class ShopTables(NamedTuple):
+    products: DataFrame
+    shoppers: DataFrame
+    transactions: DataFrame
+    engagement_events: DataFrame
+    stream_events: DataFrame
+
+
 @dataclass(frozen=True)
 class ShopDataset:
     """A catalogue, its shoppers, their seasonal purchases and engagement, and a day of shop events."""
@@ -79,21 +75,22 @@ class ShopDataset:
     promotion_probability: float = PROMOTION_PROBABILITY
     seed: int = DEFAULT_SEED
 
-    def generate(self, spark: SparkSession, as_of: date) -> dict[str, DataFrame]:
+    def generate(self, spark: SparkSession, as_of: date) -> ShopTables:
         product_ids = spark.range(1, self.products + 1).toDF("product_id")
         products = generate_products(product_ids, self.categories, self.seed)
         shoppers = generate_shoppers(spark, self.customers, as_of, self.seed)
-        return {
-            "products": products,
-            "shoppers": shoppers,
-            "shop_transactions": generate_seasonal_transactions(
-                shoppers,
-                products,
-                as_of,
-                history_days=self.history_days,
-                promotion_probability=self.promotion_probability,
-                seed=self.seed,
-            ),
-            "engagement_events": generate_engagement_events(shoppers, as_of, self.history_days, self.seed),
-            "stream_events": generate_stream_events(shoppers, self.stream_events, end_of_day(as_of), self.seed),
-        }
+        transactions = generate_seasonal_transactions(
+            shoppers,
+            products,
+            as_of,
+            history_days=self.history_days,
+            promotion_probability=self.promotion_probability,
+            seed=self.seed,
+        )
+        return ShopTables(
+            products,
+            shoppers,
+            transactions,
+            generate_engagement_events(shoppers, as_of, self.history_days, self.seed),
+            generate_stream_events(shoppers, self.stream_events, end_of_day(as_of), self.seed),
+        )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from churnmill.datagen.activity import HISTORY_DAYS, recent_date, repeat_customers
 from churnmill.features.definitions import KEY
 from churnmill.functions.clock import MINUTES_PER_DAY
+from churnmill.functions.conditions import translate
 from churnmill.functions.draws import DEFAULT_SEED, Draws
-from churnmill.functions.stats import translate
 
 # Engagement: the mean number of events by shopper type, their mean age in days, and the mix of types.
 MEAN_EVENTS, OTHERS_MEAN_EVENTS = {"premium": 50, "frequent": 40}, 20

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY
+from churnmill.functions.conditions import flag, translate
 from churnmill.functions.draws import DEFAULT_SEED, Draws
 from churnmill.functions.money import nearest_cent
-from churnmill.functions.stats import flag, translate
 from churnmill.retail.experiments import ARMS, CONTROL, TREATMENT
 
 CONTROL_RATE = 0.10

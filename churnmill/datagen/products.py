@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import translate
 from churnmill.functions.draws import DEFAULT_SEED, Draws
 from churnmill.functions.money import nearest_cent
-from churnmill.functions.stats import translate
 
 # The product categories with their lowest and highest list price.
 PRICE_RANGES = {

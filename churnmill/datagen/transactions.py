@@ -9,9 +9,10 @@ from churnmill.datagen.activity import CHURN_RATE, HISTORY_DAYS, date_purchases,
 from churnmill.datagen.baskets import fill_baskets
 from churnmill.datagen.customers import CHANNELS, LIFE_STAGES, SHOPPER_TYPES, trait
 from churnmill.features.definitions import KEY
+from churnmill.functions.conditions import flag, translate
 from churnmill.functions.draws import DEFAULT_SEED, Draws
 from churnmill.functions.money import nearest_cent
-from churnmill.functions.stats import clip, flag, translate
+from churnmill.functions.stats import clip
 from churnmill.retail.pricing import seasonal_factor
 from churnmill.retail.promotions import PROMOTION_DISCOUNT, PROMOTION_PROBABILITY, is_promoted
 

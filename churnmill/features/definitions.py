@@ -7,8 +7,8 @@ a job may add new transactions to stored totals and get exactly what a full reco
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import flag
 from churnmill.functions.money import from_cents, to_cents
-from churnmill.functions.stats import flag
 
 KEY = "customer_id"
 LABEL = "churn_label"
@@ -49,6 +49,16 @@ def activity_totals(counted: Column | None = None) -> list[Column]:
     ]
 
 
+def totals_of_one() -> list[Column]:
+    """A single transaction as activity totals, ready to be merged with stored ones."""
+    return [
+        F.lit(1).alias("transactions"),
+        flag(F.isnotnull("amount")).alias("priced_transactions"),
+        to_cents(F.col("amount")).alias("spend_cents"),
+        F.col("transaction_date").alias("last_transaction_date"),
+    ]
+
+
 def merged_totals() -> dict[str, Column]:
     """The aggregate that combines several rows of each activity total."""
     return {

@@ -6,45 +6,44 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnmill.features.definitions import (
-    KEY,
-    LABEL,
-    activity_features,
-    activity_totals,
-    all_features,
-    merged_totals,
-)
+from churnmill.features.definitions import KEY, LABEL, activity_features, activity_totals, all_features, merged_totals
 from churnmill.functions.clock import utc_date
-from churnmill.functions.stats import bucket_of
+from churnmill.functions.conditions import bucket_of
 from churnmill.operators.joins import lookup_join
-from churnmill.operators.reshape import stack
 
 
 def feature_snapshots(transactions: DataFrame, customers: DataFrame, dates: Iterable[date]) -> DataFrame:
     """The features, on each `feature_date`, of the customers who had joined by then.
 
     The transactions are read once however many dates there are: each is added to the first snapshot that
-    sees it, and a running total, over at most two rows per customer and date, hands it on to later ones.
+    sees it, and a running total, over at most one row per customer and date, hands it on to later ones.
+    Snapshots in which nothing changed for a customer are only spelled out after the last shuffle.
     """
     dates = sorted(set(dates))
     if not dates:
         raise ValueError("At least one snapshot date is needed")
-    first_snapshot = F.get(F.lit(dates), bucket_of(F.col("transaction_date"), dates[:-1]))
     increments = (
         transactions.where(F.isnotnull(KEY) & (F.col("transaction_date") <= dates[-1]))
-        .groupBy(KEY, first_snapshot.alias("feature_date"))
+        .groupBy(KEY, bucket_of(F.col("transaction_date"), dates[:-1]).alias("changed_in"))
         .agg(*activity_totals())
     )
-    members = customers.select(
-        KEY, "age", "customer_since_date", F.explode(F.lit(dates)).alias("feature_date")
-    ).where(F.isnull("customer_since_date") | (F.col("customer_since_date") <= F.col("feature_date")))
+    in_order = Window.partitionBy(KEY).orderBy("changed_in")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = increments.withColumns(
+        {name: merged.over(so_far) for name, merged in merged_totals().items()}
+        | {"is_first": F.row_number().over(in_order) == 1, "next_change": F.lead("changed_in").over(in_order)}
+    )
 
-    so_far = Window.partitionBy(KEY).orderBy("feature_date", "is_member")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each change stands for the snapshots up to the next one, and the first also for the empty ones before.
+    first = F.when(~F.col("is_first"), F.col("changed_in")).otherwise(0)
+    last = F.coalesce("next_change", F.lit(len(dates))) - 1
+    has_bought = F.col("snapshot") >= F.col("changed_in")
     return (
-        stack([increments, members.withColumn("is_member", F.lit(True))])
-        .withColumns({name: merged.over(so_far) for name, merged in merged_totals().items()})
-        .where("is_member")
+        customers.join(changes, KEY, "left")
+        .withColumn("snapshot", F.explode(F.sequence(first, last)))
+        .withColumn("feature_date", F.get(F.lit(dates), "snapshot"))
+        .where(F.isnull("customer_since_date") | (F.col("customer_since_date") <= F.col("feature_date")))
+        .withColumns({name: F.when(has_bought, F.col(name)) for name in merged_totals()})
         .select(KEY, "feature_date", *all_features(F.col("feature_date")))
     )
 

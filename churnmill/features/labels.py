@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY, LABEL
 from churnmill.functions.clock import days_before
+from churnmill.functions.conditions import flag, translate
 from churnmill.functions.draws import DEFAULT_SEED, Draws
 from churnmill.functions.money import money_sum
-from churnmill.functions.stats import clip, flag, to_decimals, translate
+from churnmill.functions.stats import clip, to_decimals
 
 # A transaction of at most this age in days is recent.
 RECENT_DAYS = 60

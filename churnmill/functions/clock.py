@@ -30,10 +30,28 @@ def end_of_day(day: date) -> datetime:
     return start_of_day(day) + timedelta(days=1)
 
 
+def start_of_month(day: date) -> datetime:
+    return start_of_day(day.replace(day=1))
+
+
+def month_ends(as_of: date, months: int) -> list[date]:
+    """The last days of the latest so many months that are complete on `as_of`, oldest first."""
+    ends, following = [], as_of + timedelta(days=1)
+    for _ in range(months):
+        following = days_before(following.replace(day=1), 1)
+        ends.append(following)
+    return ends[::-1]
+
+
 def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def closing_midnight(day: Column | str) -> Column:
+    """`end_of_day` for a column of dates."""
+    return F.timestamp_seconds((F.unix_date(day).cast("bigint") + 1) * SECONDS_PER_DAY)
+
+
 def utc_hour(timestamp: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(timestamp), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 

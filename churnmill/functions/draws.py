@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import first_match
+
 DEFAULT_SEED = 42
 
 # Bits of the hash that make a uniform number; with one more for the half step they fill a double.
@@ -38,7 +40,7 @@ class Draws:
 
     def unit(self, name: str) -> Column:
         """Uniform between 0 and 1, both excluded."""
-        return (F.shiftrightunsigned(self.ticket(name), 64 - UNIFORM_BITS) + 0.5) / 2.0**UNIFORM_BITS
+        return (F.shiftrightunsigned(self.ticket(name), 64 - UNIFORM_BITS) + 0.5) * 2.0**-UNIFORM_BITS
 
     def chance(self, name: str, probability: Number) -> Column:
         return self.unit(name) < probability
@@ -81,10 +83,7 @@ class Draws:
         return F.get(F.lit(list(values)), self.integer(name, 0, len(values) - 1))
 
     def weighted(self, name: str, probabilities: Mapping[Any, float]) -> Column:
-        """One of two or more values, each with its probability."""
+        """One of the values, each with its probability."""
         *leading, last = probabilities
-        draw = self.unit(name)
-        cases = F
-        for value, bound in zip(leading, accumulate(probabilities.values())):
-            cases = cases.when(draw < bound, value)
-        return cases.otherwise(last)
+        draw, bounds = self.unit(name), accumulate(probabilities.values())
+        return first_match(((draw < bound, value) for value, bound in zip(leading, bounds)), last)

@@ -1,9 +1,4 @@
-"""Small statistical expressions."""
-
-import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from typing import Any
+"""Small numeric and statistical expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,20 +9,6 @@ KOLMOGOROV_MIN_ARGUMENT = 0.2
 SMALLEST_P_VALUE = 1e-300
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
-def holds(condition: Column) -> Column:
-    """The condition with unknown taken as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
@@ -42,24 +23,6 @@ def to_decimals(value: Column, places: int) -> Column:
     return F.rint(value * 10.0**places) / 10.0**places
 
 
-def translate(value: Column, mapping: Mapping[Any, Any], default: Any = None) -> Column:
-    """Look `value` up in a short constant mapping, whose results may be literals or columns."""
-    cases = F
-    for candidate, result in mapping.items():
-        cases = cases.when(value == candidate, result)
-    return cases.otherwise(default)
-
-
-def bucket_of(value: Column, bounds: Sequence[Any], first: int = 0) -> Column:
-    """How many of the sorted `bounds` lie below `value`, found by binary search. Null is above them all."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    below = bucket_of(value, bounds[:middle], first)
-    above = bucket_of(value, bounds[middle + 1 :], first + middle + 1)
-    return F.when(value <= bounds[middle], below).otherwise(above)
-
-
 def share(condition: Column) -> Column:
     """Aggregate: the fraction of all rows on which the condition holds, or null without rows."""
     return F.try_divide(F.count_if(condition), F.count("*"))

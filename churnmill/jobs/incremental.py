@@ -24,10 +24,10 @@ from churnmill.features.definitions import (
     ACTIVITY_DDL,
     FEATURES_DDL,
     KEY,
-    activity_totals,
     all_features,
     day_counts,
     merged_totals,
+    totals_of_one,
 )
 from churnmill.functions.clock import utc_now
 from churnmill.functions.stats import total
@@ -51,7 +51,7 @@ INCREMENTAL_FEATURES = TableSpec(
 )
 INCREMENTAL_RUNS = TableSpec(
     "incremental_runs",
-    "One row per incremental run that found new transactions",
+    "One row per incremental run",
     ("run",),
     """run int, new_transactions bigint, refreshed_customers bigint, consumed_transactions bigint,
     consumed_through_micros bigint""",
@@ -69,10 +69,9 @@ class IncrementalRun:
     consumed_through_micros: int | None = None
 
 
-def refresh_incrementally(namespace: Namespace, as_of: date, through: datetime | None = None) -> IncrementalRun | None:
-    """Consume the new transactions, or those that arrived up to `through`. Returns None if there are none."""
-    runs, totals = namespace.ensure(INCREMENTAL_RUNS), namespace.ensure(ACTIVITY_TOTALS)
-    features = namespace.ensure(INCREMENTAL_FEATURES)
+def refresh_incrementally(namespace: Namespace, as_of: date, through: datetime | None = None) -> IncrementalRun:
+    """Consume the new transactions, or those that arrived up to `through`. Without any, only the log grows."""
+    runs, totals, features = map(namespace.ensure, (INCREMENTAL_RUNS, ACTIVITY_TOTALS, INCREMENTAL_FEATURES))
     logged = runs.read().orderBy(F.desc("run")).first()
     last = IncrementalRun(**logged.asDict()) if logged else IncrementalRun()
 
@@ -80,25 +79,17 @@ def refresh_incrementally(namespace: Namespace, as_of: date, through: datetime |
     if through is not None:
         transactions = transactions.where(F.col("change_timestamp") <= through)
     consumed, consumed_through = _add_to_totals(totals, transactions)
-    if consumed == last.consumed_transactions:
-        return None
 
-    changed = totals.read()
-    if last.consumed_through_micros is not None:
-        changed = changed.where(F.col("last_change_micros") > last.consumed_through_micros)
-    refreshed = changed.join(namespace["raw_customers"], KEY).select(
-        KEY,
-        *all_features(F.lit(as_of)),
-        F.lit(last.run + 1).alias("last_run"),
-        F.lit(utc_now()).alias("update_timestamp"),
-        "customer_since_date",
-        "last_transaction_date",
-    )
-    customers = upsert(features, refreshed)
+    number, new_transactions, customers = last.run + 1, consumed - last.consumed_transactions, 0
+    if new_transactions:
+        changed = totals.read()
+        if last.consumed_through_micros is not None:
+            changed = changed.where(F.col("last_change_micros") > last.consumed_through_micros)
+        customers = upsert(features, _refreshed_rows(changed.join(namespace["raw_customers"], KEY), as_of, number))
 
-    run = IncrementalRun(last.run + 1, consumed - last.consumed_transactions, customers, consumed, consumed_through)
+    run = IncrementalRun(number, new_transactions, customers, consumed, consumed_through)
     runs.append_records(asdict(run))
-    logger.info("Run %d: %d new transactions, %d customers refreshed", run.run, run.new_transactions, customers)
+    logger.info("Run %d: %d new transactions, %d customers refreshed", number, new_transactions, customers)
     return run
 
 
@@ -107,6 +98,17 @@ def current_features(namespace: Namespace, as_of: date) -> DataFrame:
     return namespace[INCREMENTAL_FEATURES.name].withColumns(day_counts(F.lit(as_of)))
 
 
+def _refreshed_rows(customers_with_totals: DataFrame, as_of: date, run: int) -> DataFrame:
+    return customers_with_totals.select(
+        KEY,
+        *all_features(F.lit(as_of)),
+        F.lit(run).alias("last_run"),
+        F.lit(utc_now()).alias("update_timestamp"),
+        "customer_since_date",
+        "last_transaction_date",
+    )
+
+
 def _add_to_totals(totals: Table, transactions: DataFrame) -> tuple[int, int | None]:
     """Add the transactions that are strictly later than all in the totals. Returns the new `_progress`."""
     consumed, consumed_through = _progress(totals)
@@ -114,11 +116,11 @@ def _add_to_totals(totals: Table, transactions: DataFrame) -> tuple[int, int | N
         transactions = transactions.where(F.col("change_timestamp") > F.timestamp_micros(F.lit(consumed_through)))
     if transactions.isEmpty():
         return consumed, consumed_through
-    last_change = F.unix_micros(F.max("change_timestamp")).alias("last_change_micros")
-    additions = transactions.groupBy(KEY).agg(*activity_totals(), last_change)
+    change_time = F.unix_micros("change_timestamp").alias("last_change_micros")
+    additions = transactions.select(KEY, *totals_of_one(), change_time)
     merged = merged_totals() | {"last_change_micros": F.max("last_change_micros")}
-    summed = stack([totals.read(), additions]).groupBy(KEY).agg(*(value.alias(name) for name, value in merged.items()))
-    totals.overwrite(summed)
+    sums = [aggregate.alias(name) for name, aggregate in merged.items()]
+    totals.overwrite(stack([totals.read(), additions]).groupBy(KEY).agg(*sums))
     return _progress(totals)
 
 

@@ -14,70 +14,60 @@ from churnmill.operators.reshape import stack_named
 from churnmill.quality.integrity import table_summary
 from churnmill.quality.row_rules import ACCEPTED, judge_transactions
 from churnmill.retail.daily import daily_metrics, latest_days
-from churnmill.sources.catalog import Namespace, Table
+from churnmill.sources.catalog import Draft, Namespace, Table, TableSpec
 from churnmill.sources.files import read_source
-from churnmill.sources.scratch import cached
-from churnmill.store.describe import preview
+from churnmill.store.describe import PREVIEW_ROWS
 from churnmill.store.maintenance import compact
 
 logger = logging.getLogger(__name__)
 
-LOADABLE = {
-    spec.name: spec
-    for spec in (
-        tables.RAW_CUSTOMERS,
-        tables.RAW_TRANSACTIONS,
-        tables.CUSTOMER_LABELS,
-        tables.DAILY_METRICS,
-        tables.PRODUCTS,
-        tables.SHOPPERS,
-        tables.SHOP_TRANSACTIONS,
-        tables.ENGAGEMENT_EVENTS,
-        tables.STREAM_EVENTS,
-    )
-}
+# A table that was just written is only rewritten if that at least halves its files.
+COMPACTION_SLACK = 2
 
 
 def load_raw_tables(namespace: Namespace, source_dir: str, as_of: date) -> DataFrame:
     """Copy an extract's customers, transactions and labels unchanged, and add the daily series.
 
-    Returns the verification of `store_tables`. Loading twice equals loading once.
+    No table changes until all four are written. Returns the verification of `publish_tables`. Loading
+    twice equals loading once.
     """
-    names = ("raw_customers", "raw_transactions", "customer_labels")
-    sources = {name: read_source(namespace.spark, source_dir, name) for name in names}
-    series = daily_metrics(sources["raw_transactions"], as_of)
-    verification = store_tables(namespace, sources | {tables.DAILY_METRICS.name: series})
+    specs = (tables.RAW_CUSTOMERS, tables.RAW_TRANSACTIONS, tables.CUSTOMER_LABELS)
+    contents = {spec: read_source(namespace.spark, source_dir, spec.name) for spec in specs}
+    contents[tables.DAILY_METRICS] = daily_metrics(contents[tables.RAW_TRANSACTIONS], as_of)
+    verification = publish_tables(namespace, draft_tables(namespace, contents))
     logger.info("The newest days: %s", latest_days(namespace[tables.DAILY_METRICS.name]).collect())
     return verification
 
 
-def store_tables(namespace: Namespace, contents: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace, describe, compact, analyze and preview several tables side by side.
+def draft_tables(namespace: Namespace, contents: Mapping[TableSpec, DataFrame]) -> dict[str, Draft]:
+    """Write the next versions of several tables side by side. Returns them by table name."""
+    drafts = map_concurrently(namespace.spark, lambda spec: namespace.draft(spec, contents[spec]), list(contents))
+    return {draft.spec.name: draft for draft in drafts}
+
+
+def publish_tables(namespace: Namespace, drafts: Mapping[str, Draft]) -> DataFrame:
+    """Publish, compact, analyze and preview several tables side by side.
 
     Returns one row per table as it was stored: its rows, its different keys and the dates that it spans.
     """
 
-    def store(name: str) -> DataFrame:
-        table = namespace.save(LOADABLE[name], contents[name])
-        compact(table)
+    def publish(draft: Draft) -> DataFrame:
+        table = draft.publish()
+        compact(table, slack=COMPACTION_SLACK)
         table.analyze()
-        logger.info("Stored %s, which begins %s", table, preview(table).collect())
         stored = table.read()
-        return table_summary(stored, LOADABLE[name].keys, _business_date(stored))
+        logger.info("Stored %s, with rows such as %s", table, stored.take(PREVIEW_ROWS))
+        return table_summary(stored, draft.spec.keys, _business_date(stored))
 
-    summaries = map_concurrently(namespace.spark, store, list(contents))
-    return stack_named("table_name", dict(zip(contents, summaries)))
+    summaries = map_concurrently(namespace.spark, publish, list(drafts.values()))
+    return stack_named("table_name", dict(zip(drafts, summaries)))
 
 
 def clean_transactions(namespace: Namespace, as_of: date) -> tuple[Table, Table]:
     """Split the raw transactions, each once, into an accepted table and a quarantine. Both are replaced."""
     judged = judge_transactions(namespace["raw_transactions"], namespace["raw_customers"], as_of)
-    accepted = F.col("verdict") == ACCEPTED
-    with cached(judged):
-        return (
-            namespace.save(tables.ACCEPTED_TRANSACTIONS, judged.where(accepted)),
-            namespace.save(tables.QUARANTINED_TRANSACTIONS, judged.where(~accepted)),
-        )
+    is_accepted = F.col("verdict") == ACCEPTED
+    return namespace.save_split(judged, is_accepted, tables.ACCEPTED_TRANSACTIONS, tables.QUARANTINED_TRANSACTIONS)
 
 
 def _business_date(rows: DataFrame) -> Column:

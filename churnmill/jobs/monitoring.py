@@ -22,12 +22,15 @@ from churnmill.monitoring.predictions import of_model, prediction_metrics, trail
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.sources.local import local_rows
-from churnmill.store.merge import upsert
+from churnmill.store.merge import upsert_grouped
 
 logger = logging.getLogger(__name__)
 
 # A model's latency is judged over the day of the check and this many days before.
 LATENCY_DAYS = 7
+# Features are tested for drift on the day of the check and this many days before, against a baseline
+# that ends this many days before the check.
+DRIFT_DAYS, BASELINE_AGE_DAYS = 7, 60
 ALL_MODELS = "all models"
 
 MONITORING_REPORTS = TableSpec(
@@ -143,14 +146,16 @@ def replay_alerts(namespace: Namespace, model_name: str, version: int, first: da
     return record_alerts(namespace, stack(verdicts))
 
 
-def track_feature_drift(namespace: Namespace, baseline_end: date, first_check: date) -> Table:
-    """Test each day of the feed from `first_check` on against all rows before `baseline_end`.
+def track_feature_drift(
+    namespace: Namespace, as_of: date, days: int = DRIFT_DAYS, baseline_age_days: int = BASELINE_AGE_DAYS
+) -> Table:
+    """Test each day of the feed from `days` before `as_of` on, against the rows older than the baseline's age.
 
     Every test is stored, flagged or not. Testing a day again replaces its rows.
     """
     updates, time = namespace["feature_updates"], F.col("feature_timestamp")
-    baseline = updates.where(time < start_of_day(baseline_end))
-    current = updates.where(time >= start_of_day(first_check)).withColumn("check_date", utc_date(time))
+    baseline = updates.where(time < start_of_day(days_before(as_of, baseline_age_days)))
+    current = updates.where(time >= start_of_day(days_before(as_of, days))).withColumn("check_date", utc_date(time))
     metrics = namespace.ensure(FEATURE_DRIFT_METRICS)
-    upsert(metrics, ks_drift_by_period(baseline, current, "check_date"))
+    upsert_grouped(metrics, ks_drift_by_period(baseline, current, "check_date"))
     return metrics

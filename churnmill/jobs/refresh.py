@@ -49,8 +49,7 @@ def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = Fal
     """Compute, validate and merge all customers' features, and log the run.
 
     One invalid row fails the run before anything is written, unless `skip_invalid` keeps such rows out.
-    If the table has the columns `feature_timestamp` and `origin`, merged rows are stamped as computed at
-    the end of `as_of`. Repeating a run changes no stored value.
+    Repeating a run changes no stored value.
     """
     with logged_run(namespace, as_of) as run:
         table = namespace.ensure(CUSTOMER_FEATURES)
@@ -62,10 +61,16 @@ def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = Fal
             else:
                 kept_out = 0
                 require_valid(computed)
-            run.customers = upsert(table, _stamped(computed.where(is_valid()), as_of), SchemaChange.KEEP_STORED)
+            batch = stamp_as_computed(computed.where(is_valid()), as_of)
+            run.customers = upsert(table, batch, SchemaChange.KEEP_STORED)
     return RefreshResult(run.customers, kept_out)
 
 
+def stamp_as_computed(features: DataFrame, as_of: date) -> DataFrame:
+    """Add the two columns by which a table seeded from the feed tells its rows' age and source."""
+    return features.withColumns({"feature_timestamp": F.lit(end_of_day(as_of)), "origin": F.lit("computed")})
+
+
 def publish_features(namespace: Namespace) -> Table:
     """Copy the feature table to the serving namespace."""
     publication = Publication(namespace, CUSTOMER_FEATURES.name, CUSTOMER_FEATURES.name)
@@ -102,7 +107,3 @@ def backfill_history(namespace: Namespace, dates: Sequence[date]) -> Table:
         if partition not in written:
             history.drop_partition(partition)
     return history
-
-
-def _stamped(features: DataFrame, as_of: date) -> DataFrame:
-    return features.withColumns({"feature_timestamp": F.lit(end_of_day(as_of)), "origin": F.lit("computed")})

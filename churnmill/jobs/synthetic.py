@@ -7,45 +7,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.concurrency import map_concurrently
+from churnmill.datagen.corruption import AUDIT_COLUMNS, CORRUPTION_RATE, corrupt_ages, corrupt_amounts
 from churnmill.datagen.customers import generate_customers
 from churnmill.datagen.datasets import ChurnDataset, ShopDataset
 from churnmill.features.definitions import KEY
 from churnmill.functions.draws import DEFAULT_SEED
-from churnmill.jobs.ingest import store_tables
+from churnmill.jobs import tables
+from churnmill.jobs.ingest import draft_tables, publish_tables
 from churnmill.quality import profiles
-from churnmill.sources.catalog import Namespace, Table
+from churnmill.retail.daily import daily_metrics
+from churnmill.sources.catalog import Namespace, Table, TableSpec
+from churnmill.store.lookups import Tables
 
 logger = logging.getLogger(__name__)
 
 MAX_ID = 2**63 - 1
+CORRUPTIONS = {tables.RAW_CUSTOMERS: corrupt_ages, tables.RAW_TRANSACTIONS: corrupt_amounts}
 
 
 def create_churn_dataset(namespace: Namespace, dataset: ChurnDataset, as_of: date) -> DataFrame:
-    """Generate and store the four churn tables, log their quality report, and return their verification."""
-    verification = store_tables(namespace, dataset.generate(namespace.spark, as_of))
-    for section, figures in raw_quality_report(namespace).items():
+    """Generate the four churn tables, log their quality report, replace them, and return their verification.
+
+    Labels and daily metrics describe the sales as they were before any corruption.
+    """
+    transactions, customers = dataset.sales(namespace.spark, as_of)
+    drafts = draft_tables(namespace, {tables.RAW_CUSTOMERS: customers, tables.RAW_TRANSACTIONS: transactions})
+
+    # Reading the sales back is much cheaper than generating them again for each table that follows.
+    transactions, customers = drafts["raw_transactions"].read(), drafts["raw_customers"].read()
+    derived = {
+        tables.CUSTOMER_LABELS: dataset.labels(transactions, customers, as_of),
+        tables.DAILY_METRICS: daily_metrics(transactions, as_of, dataset.history_days),
+    }
+    if dataset.corruption_rate:
+        for spec, corrupt in CORRUPTIONS.items():
+            corrupted = corrupt(drafts[spec.name].read(), dataset.corruption_rate, dataset.seed)
+            derived[spec] = corrupted.drop(*AUDIT_COLUMNS)
+    drafts |= draft_tables(namespace, derived)
+
+    for section, figures in raw_quality_report({name: draft.read() for name, draft in drafts.items()}).items():
         logger.info("Quality of the %s: %s", section, figures)
-    return verification
+    return publish_tables(namespace, drafts)
 
 
 def create_shop_dataset(namespace: Namespace, dataset: ShopDataset, as_of: date) -> DataFrame:
     """Generate and store the five shop tables, and return their verification."""
-    return store_tables(namespace, dataset.generate(namespace.spark, as_of))
+    shop = dataset.generate(namespace.spark, as_of)
+    contents = {
+        tables.PRODUCTS: shop.products,
+        tables.SHOPPERS: shop.shoppers,
+        tables.SHOP_TRANSACTIONS: shop.transactions,
+        tables.ENGAGEMENT_EVENTS: shop.engagement_events,
+        tables.STREAM_EVENTS: shop.stream_events,
+    }
+    return publish_tables(namespace, draft_tables(namespace, contents))
 
 
-def raw_quality_report(namespace: Namespace) -> dict[str, dict]:
+def raw_quality_report(source: Tables) -> dict[str, dict]:
     """The one-row profile of each of the four churn tables."""
-    customers = namespace["raw_customers"]
+    customers = source["raw_customers"]
     sections = {
         "customers": profiles.customer_profile(customers),
-        "transactions": profiles.transaction_profile(namespace["raw_transactions"], customers),
-        "labels": profiles.label_profile(namespace["customer_labels"]),
-        "days": profiles.daily_profile(namespace["daily_metrics"]),
+        "transactions": profiles.transaction_profile(source["raw_transactions"], customers),
+        "labels": profiles.label_profile(source["customer_labels"]),
+        "days": profiles.daily_profile(source["daily_metrics"]),
     }
-    figures = map_concurrently(namespace.spark, lambda section: section.first().asDict(), list(sections.values()))
+    figures = map_concurrently(customers.sparkSession, lambda name: sections[name].first().asDict(), list(sections))
     return dict(zip(sections, figures))
 
 
+def store_corrupted_copies(
+    source: Tables, target: Namespace, rate: float = CORRUPTION_RATE, seed: int = DEFAULT_SEED
+) -> list[Table]:
+    """Copy the customers and the transactions with damage that validation should catch, marked row by row."""
+
+    def store(spec: TableSpec) -> Table:
+        return target.save(spec, CORRUPTIONS[spec](source[spec.name], rate, seed))
+
+    return map_concurrently(target.spark, store, list(CORRUPTIONS))
+
+
 def append_customers(table: Table, count: int, as_of: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add synthetic customers after the table's highest id, and return them as stored.
 

@@ -37,3 +37,5 @@ CHURN_PREDICTIONS = TableSpec("churn_predictions", "The latest batch of churn pr
 # The churn model's registered name, and where it finds its inputs.
 CHURN_MODEL = "churn_model"
 CHURN_LOOKUPS = (FeatureLookup(CUSTOMER_FEATURES.name, FEATURES),)
+# The same inputs as they stood at each row's `label_timestamp`, for a model that must not see the future.
+POINT_IN_TIME_LOOKUPS = (FeatureLookup("feature_updates", FEATURES, as_of_column="label_timestamp"),)

@@ -2,8 +2,9 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,27 @@ from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CUSTOMER_LABELS
 from churnmill.ml.logistic import fit_logistic
 from churnmill.ml.metrics import CONFUSION, classification_metrics, roc_auc
 from churnmill.ml.registry import MODEL_VERSIONS, Model, register_model
+from churnmill.ml.search import TRIALS, random_search
 from churnmill.ml.training_set import TrainingSet, class_sizes
 from churnmill.operators.sampling import TEST_SIZE, stratified_split
-from churnmill.sources.catalog import Namespace, TableSpec, schema_ddl
+from churnmill.sources.catalog import Namespace, TableSpec
+from churnmill.sources.ddl import schema_ddl
 from churnmill.sources.scratch import cached, materialize
+from churnmill.store.lookups import FeatureLookup
 
 logger = logging.getLogger(__name__)
 
-# Fits a model to examples, given the names of their features and of their label.
-Trainer = Callable[[DataFrame, Sequence[str], str], Model]
+# Fits a model to examples, given the names of their features and of their label, and any settings.
+Trainer = Callable[..., Model]
 
 TRAINING_RUNS = TableSpec(
     "training_runs",
     "Parameters, test metrics and feature importances of each training run",
     ("run_id",),
     """run_id string, run_timestamp timestamp, experiment_name string, model_name string, model_version int,
-    model_type string, test_size double, seed bigint, num_features int, training_rows bigint, test_rows bigint,
-    accuracy double, precision_score double, recall_score double, f1_score double, roc_auc double,
-    importances array<struct<feature: string, importance: double>>""",
+    model_type string, settings map<string, double>, test_size double, seed bigint, num_features int,
+    training_rows bigint, test_rows bigint, accuracy double, precision_score double, recall_score double,
+    f1_score double, roc_auc double, importances array<struct<feature: string, importance: double>>""",
 )
 
 
@@ -51,8 +55,8 @@ class TrainingResult:
     scored: DataFrame
 
 
-def churn_training_set(namespace: Namespace) -> TrainingSet:
-    return TrainingSet.create(namespace[CUSTOMER_LABELS.name], CHURN_LOOKUPS, namespace)
+def churn_training_set(namespace: Namespace, lookups: Sequence[FeatureLookup] = CHURN_LOOKUPS) -> TrainingSet:
+    return TrainingSet.create(namespace[CUSTOMER_LABELS.name], lookups, namespace)
 
 
 def fit_with_holdout(
@@ -78,13 +82,16 @@ def train_churn_model(
     experiment_name: str,
     *,
     trainer: Trainer = fit_logistic,
+    settings: Mapping[str, float] | None = None,
+    lookups: Sequence[FeatureLookup] = CHURN_LOOKUPS,
     model_name: str = CHURN_MODEL,
     test_size: float = TEST_SIZE,
     seed: int = DEFAULT_SEED,
 ) -> TrainingResult:
     """Fit a model, judge it on the test rows, register it as a new version, and log the run."""
-    training_set = churn_training_set(namespace)
-    fit = fit_with_holdout(training_set, trainer, test_size, seed)
+    settings = settings or {}
+    training_set = churn_training_set(namespace, lookups)
+    fit = fit_with_holdout(training_set, partial(trainer, **settings), test_size, seed)
 
     test = fit.scored.where(F.col("data_split") == "test")
     metrics = classification_metrics(test, training_set.label).first().asDict()
@@ -101,6 +108,7 @@ def train_churn_model(
             "model_name": model_name,
             "model_version": version,
             "model_type": fit.model.kind,
+            "settings": list(settings.items()),
             "test_size": test_size,
             "seed": seed,
             "num_features": len(training_set.features),
@@ -114,6 +122,23 @@ def train_churn_model(
     return TrainingResult(version, metrics, fit.scored)
 
 
+def train_tuned_model(
+    namespace: Namespace,
+    experiment_name: str,
+    *,
+    trials: int = TRIALS,
+    lookups: Sequence[FeatureLookup] = CHURN_LOOKUPS,
+    model_name: str = CHURN_MODEL,
+    seed: int = DEFAULT_SEED,
+) -> TrainingResult:
+    """Search the logistic model's settings, then train with the best. The search never sees the test rows."""
+    best = random_search(churn_training_set(namespace, lookups), trials, seed).where("is_best").first()
+    settings = {"c": best.c, "max_iter": best.max_iter}
+    return train_churn_model(
+        namespace, experiment_name, settings=settings, lookups=lookups, model_name=model_name, seed=seed
+    )
+
+
 def model_cards(namespace: Namespace) -> DataFrame:
     """Each trained model version with its run's parameters and metrics, its lookups and its input schema."""
     versions = namespace[MODEL_VERSIONS.name].select(*MODEL_VERSIONS.keys, "lookups", "input_schema")

@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import any_of
 from churnmill.functions.draws import DEFAULT_SEED
-from churnmill.functions.stats import any_of
 from churnmill.ml.training_set import class_sizes
 
 TREES = 100
@@ -60,9 +60,9 @@ def fit_forest(
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol=label,
-        rawPredictionCol="_votes",
         probabilityCol="_probability",
-        predictionCol="_prediction",
+        rawPredictionCol="",
+        predictionCol="",
         numTrees=trees,
         maxDepth=max_depth,
         seed=seed,

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.stats import translate
+from churnmill.functions.conditions import translate
 from churnmill.ml.training_set import CLASSES, class_sizes
 
 MAX_ITERATIONS = 1000

@@ -2,7 +2,8 @@
 
 A search with MLlib reads the examples once per iteration of every candidate, some thousands of times for
 a hundred candidates. The features are few, so here each pass sums the loss, gradient and Hessian of all
-candidates at once, and Newton's method brings all of them to their optimum in under ten passes. The
+candidates at once, and Newton's method brings all of them to their optimum in about ten passes. Candidates
+on the same rows differ only in their penalty, so one pilot takes the first steps for all of them. The
 objective is that of `churnmill.ml.logistic.fit_logistic`.
 """
 
@@ -15,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.stats import translate
+from churnmill.functions.conditions import translate
 from churnmill.ml.logistic import MAX_ITERATIONS, LogisticModel
 from churnmill.ml.training_set import CLASSES, TooFewExamplesError
 from churnmill.sources.scratch import cached
 
-# A candidate is done when a Newton step promises to lower its objective by less than this fraction.
-TOLERANCE = 1e-9
+# A descent is done when a Newton step promises to lower its objective by less than this fraction.
+TOLERANCE, PILOT_TOLERANCE = 1e-9, 1e-4
 # Rows that a task multiplies at a time, so that the rows-by-candidates arrays stay in the CPU's cache.
 BLOCK_ROWS = 512
 
@@ -49,16 +50,21 @@ class Fit:
 class _Descent:
     """One candidate's damped Newton iteration. Its parameters are the coefficients, then the intercept."""
 
-    def __init__(self, candidate: Candidate, size: int):
-        self.penalty = np.append(np.full(size - 1, 1 / candidate.c), 0.0)
+    def __init__(self, candidate: Candidate, cell_weights: np.ndarray, start: np.ndarray):
+        self.cell_weights = cell_weights
+        self.penalty = np.append(np.full(len(start) - 1, 1 / candidate.c), 0.0)
         self.steps_left = candidate.max_iter
-        self.best, self.best_objective, self.correct_rows = np.zeros(size), np.inf, 0
-        self.trial = self.best
-        self.promised_gain = np.inf
+        self.trial, self.promised_gain = start, np.inf
+        self.best, self.best_objective, self.best_sums, self.correct_rows = start, np.inf, None, 0
 
-    @property
-    def done(self) -> bool:
-        return self.steps_left < 0 or self.promised_gain < TOLERANCE * self.best_objective
+    def is_done(self, tolerance: float) -> bool:
+        return self.steps_left < 0 or self.promised_gain < tolerance * self.best_objective
+
+    def fork(self, candidate: Candidate) -> "_Descent":
+        """Continue from the best point under another penalty. The sums there do not depend on it."""
+        descent = _Descent(candidate, self.cell_weights, self.best)
+        descent.advance(self.best_sums)
+        return descent
 
     def advance(self, sums: np.ndarray) -> None:
         """Take the sums at the trial point: step on from it if it is better, else go halfway back."""
@@ -69,7 +75,7 @@ class _Descent:
         if objective > self.best_objective:
             self.trial, self.promised_gain = (self.best + self.trial) / 2, self.promised_gain / 2
             return
-        self.best, self.best_objective, self.correct_rows = self.trial, objective, int(correct)
+        self.best, self.best_objective, self.best_sums, self.correct_rows = self.trial, objective, sums, int(correct)
         upper = np.triu_indices(size)
         hessian = np.zeros((size, size))
         hessian[upper] = hessian.T[upper] = triangle
@@ -92,12 +98,14 @@ def fit_candidates(
         sizes = np.zeros((len(numbers) + 1, len(CLASSES)))
         for index, count in rows.groupBy("_cell").count().collect():
             sizes.flat[index] = count
-        weights = np.stack([_cell_weights(sizes, numbers[candidate.held_out]) for candidate in candidates])
-        descents = [_Descent(candidate, len(features) + 1) for candidate in candidates]
-        while active := [index for index, descent in enumerate(descents) if not descent.done]:
-            points = np.stack([descents[index].trial for index in active])
-            for index, sums in zip(active, _sum_derivatives(rows, points, weights[active])):
-                descents[index].advance(sums)
+        origin = np.zeros(len(features) + 1)
+        pilots = {
+            candidate.held_out: _Descent(candidate, _cell_weights(sizes, numbers[candidate.held_out]), origin)
+            for candidate in candidates
+        }
+        _descend(rows, list(pilots.values()), PILOT_TOLERANCE)
+        descents = [pilots[candidate.held_out].fork(candidate) for candidate in candidates]
+        _descend(rows, descents, TOLERANCE)
 
     return [
         Fit(
@@ -109,6 +117,14 @@ def fit_candidates(
     ]
 
 
+def _descend(rows: DataFrame, descents: Sequence[_Descent], tolerance: float) -> None:
+    while active := [descent for descent in descents if not descent.is_done(tolerance)]:
+        points = np.stack([descent.trial for descent in active])
+        weights = np.stack([descent.cell_weights for descent in active])
+        for descent, sums in zip(active, _sum_derivatives(rows, points, weights)):
+            descent.advance(sums)
+
+
 def _cell_weights(sizes: np.ndarray, held_out: int) -> np.ndarray:
     """Class-balanced weights with a mean of 1 over the fitted parts, and 0 in the held-out part."""
     fitted = sizes.sum(axis=0) - sizes[held_out]

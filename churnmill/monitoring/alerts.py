@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.clock import utc_now
-from churnmill.functions.stats import holds
+from churnmill.functions.conditions import holds
 from churnmill.monitoring.endpoints import P95_LATENCY_LIMIT_MS
 from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.store.merge import append_new

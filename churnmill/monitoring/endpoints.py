@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.clock import MINUTES_PER_DAY
-from churnmill.functions.stats import holds, total
+from churnmill.functions.conditions import holds
+from churnmill.functions.stats import total
 from churnmill.monitoring.predictions import LATENCY, LATENCY_QUANTILES, is_positive, latency_percentiles
 from churnmill.operators.percentiles import mean, rank_values
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from churnmill.features.definitions import FEATURES
 from churnmill.functions.clock import days_before
-from churnmill.functions.stats import holds, kolmogorov_p_value, relative_change
+from churnmill.functions.conditions import holds
+from churnmill.functions.stats import kolmogorov_p_value, relative_change
 from churnmill.operators.cumulative import running_totals
 from churnmill.operators.reshape import feature_values, stack, with_every_feature
 

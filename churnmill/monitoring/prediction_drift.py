@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions.clock import days_before, following_days
-from churnmill.functions.stats import holds, relative_change
+from churnmill.functions.conditions import holds
+from churnmill.functions.stats import relative_change
 from churnmill.monitoring.predictions import MODEL, is_positive
 
 DRIFT_LIMIT = 0.15

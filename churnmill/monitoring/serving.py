@@ -10,7 +10,6 @@ from churnmill.features.definitions import KEY
 from churnmill.functions.clock import whole_minutes
 from churnmill.monitoring.operations import has_status
 from churnmill.operators.joins import as_of_join
-from churnmill.operators.skew import hot_keys
 
 
 def serving_lag(served: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
@@ -41,17 +40,14 @@ def sync_status(publish_runs: DataFrame, now: datetime) -> DataFrame:
 
 def request_feature_lag(log: DataFrame, updates: DataFrame, features: Sequence[str] = ()) -> DataFrame:
     """For each request, once: the newest feature row that had arrived by then, and its age in minutes."""
-    requests = log.select("request_id", KEY, "prediction_timestamp").distinct()
     matched = as_of_join(
-        requests,
+        log.select("request_id", KEY, "prediction_timestamp"),
         updates,
         [KEY],
         at="prediction_timestamp",
         known_from="update_timestamp",
         newest_by="feature_timestamp",
         columns=["feature_timestamp", *features],
-        # Sampling the tables themselves spares a second run of the shuffle that drops the copies.
-        hot=hot_keys(log.select(KEY).union(updates.select(KEY)), KEY),
     )
     lag = whole_minutes("feature_timestamp", "prediction_timestamp")
-    return matched.withColumn("lag_minutes", lag).drop("prediction_timestamp")
+    return matched.withColumn("lag_minutes", lag).drop("prediction_timestamp").distinct()

@@ -6,41 +6,44 @@ ranges' totals, which are few, give each range its starting value, and the range
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnmill.operators.reshape import stack
-from churnmill.operators.skew import group_limit, shuffle_partitions
+from churnmill.operators.skew import group_limit, is_small, piece_count
 from churnmill.sources.scratch import materialize
 
-# Ranges are hashed to tasks, so several per task are needed to load the tasks evenly.
-RANGES_PER_TASK = 8
-
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
     """For each weight ``w``, add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
 
-    The rows are computed once and stored, and the largest group is measured. If it is too large for one
-    task, the ranges come from Spark's range partitioner, so they are balanced whatever the values are.
+    Unless the input is small, the rows are computed once and stored, and the groups are measured. If one
+    is too large for a task, Spark's range partitioner cuts ranges that are even whatever the values are.
     """
+    if is_small(rows):
+        return _within_groups(rows, groups, order, weights)
     rows = materialize(rows)
     too_large = rows.groupBy(*groups).count().where(F.col("count") > group_limit(rows.sparkSession))
     if too_large.isEmpty():
         return _within_groups(rows, groups, order, weights)
-    count = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(piece_count(rows.sparkSession), *groups, order)
     # The partitioner samples anew on each evaluation, so its choice is stored before it is used twice.
-    ranged = rows.repartitionByRange(count, *groups, order).withColumn("_range", F.spark_partition_id())
-    return _across_ranges(materialize(ranged), groups, order, weights)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    return _across_ranges(ranged, groups, order, weights)
 
 
-def shuffled_totals(rows: DataFrame, groups: Sequence[str], ticket: Column, weight: str) -> DataFrame:
+def shuffled_totals(rows: DataFrame, groups: Sequence[str], ticket: Column, weights: Sequence[str]) -> DataFrame:
     """As `running_totals`, in the order of a uniform 64-bit `ticket` that differs from row to row.
 
     The ticket's leading bits already make even ranges, so nothing is sampled or stored.
     """
-    bits = (RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
-    ranged = rows.withColumn("_ticket", ticket).withColumn("_range", F.shiftright("_ticket", 64 - bits))
-    return _across_ranges(ranged, groups, "_ticket", [weight]).drop("_ticket")
+    ranged = rows.withColumns({"_ticket": ticket, "_range": ticket_range(rows.sparkSession, ticket)})
+    return _across_ranges(ranged, groups, "_ticket", weights).drop("_ticket")
+
+
+def ticket_range(spark: SparkSession, ticket: Column) -> Column:
+    """The leading bits of a uniform ticket: an ordered range that holds a fraction of one task's share."""
+    return F.shiftright(ticket, 64 - piece_count(spark).bit_length())
 
 
 def _within_groups(rows: DataFrame, groups: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:

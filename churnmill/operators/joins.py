@@ -1,42 +1,42 @@
 """Joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
-from typing import Any, Literal
+from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.operators.reshape import stack
-from churnmill.operators.skew import hot_keys, is_among, is_broadcastable, shuffle_partitions
+from churnmill.operators.skew import find_hot_keys, is_small, piece_count
 
-# Salts are hashed to tasks, so several per task are needed to load the tasks evenly.
-SALTS_PER_TASK = 4
 # A hot key's timeline is cut into slices of this length.
 SLICE_SECONDS = 60
 
 
 def lookup_join(
     facts: DataFrame,
-    keyed: DataFrame,
+    keyed: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
 ) -> DataFrame:
-    """Equi-join a fact table, which may be skewed, to a table with one row per key.
+    """Equi-join a fact table, which may be skewed, to one or several tables with one row per key.
 
-    A keyed table within the broadcast threshold is left to Spark, which then does not shuffle the facts
-    at all. Beyond it, the facts of hot keys are salted and only those keys' rows are replicated.
-    Adaptive skew handling is no substitute: it steps aside when an aggregate shares the join's shuffle.
+    Keyed tables within the broadcast threshold are left to Spark, which then does not shuffle the facts
+    at all. Beyond it, the facts of hot keys are salted and only those keys' rows are replicated; one
+    shuffle of the facts serves all tables. Adaptive skew handling is no substitute, because it steps
+    aside when an aggregate shares the join's shuffle.
     """
-    keys = list(keys)
-    hot = [] if is_broadcastable(keyed) else hot_keys(facts, keys[0])
-    if not hot:
-        return facts.join(keyed, keys, how)
-
-    salts = F.when(is_among(keys[0], hot), SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)).otherwise(1)
-    # The input partition makes a salt that a retried task repeats, and that separates identical rows.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    replicated = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    tables, keys = [keyed] if isinstance(keyed, DataFrame) else keyed, list(keys)
+    is_hot = None if all(map(is_small, tables)) else find_hot_keys(facts, keys)
+    if is_hot is not None:
+        salts = F.when(is_hot, piece_count(facts.sparkSession)).otherwise(1)
+        # The input partition makes a salt that a retried task repeats, and that separates identical rows.
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        tables = [table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for table in tables]
+        keys.append("_salt")
+    for table in tables:
+        facts = facts.join(table, keys, how)
+    return facts.drop("_salt")
 
 
 def as_of_join(
@@ -48,7 +48,6 @@ def as_of_join(
     known_from: str,
     columns: Sequence[str],
     newest_by: str | None = None,
-    hot: list[Any] | None = None,
 ) -> DataFrame:
     """Give each probe the `columns` of its key's newest history row that was known at the probe's time.
 
@@ -57,33 +56,49 @@ def as_of_join(
     or without a known row, stays and gets nulls.
 
     Both sides are merged into one timeline per key, along which the best row so far is carried, so no
-    pairs of probes and history rows are formed. A hot key's timeline is cut into slices that run in
-    separate tasks, each opened by the best row of all earlier slices. `hot` lists such values of the
-    first key if the caller knows them; otherwise both sides are sampled.
+    pairs of probes and history rows are formed.
     """
+    instant = [*keys, "_time"]
+    asked = probes.withColumn("_time", F.col(at))
     versions = history.dropna(subset=[*keys, known_from]).select(
         *keys,
         F.col(known_from).alias("_time"),
         F.struct(F.col(newest_by or known_from).alias("_newest"), *columns).alias("_version"),
     )
-    timeline = stack([probes.withColumns({"_time": F.col(at), "_is_probe": F.lit(True)}), versions])
-    best = F.max_by("_version", "_version._newest")
+    instants = stack([asked.select(*instant), versions.select(*instant)])
+    is_hot = find_hot_keys(instants, keys)
+    if is_hot is None or find_hot_keys(instants, instant) is None:
+        matched = _carry_forward(asked, versions, keys, is_hot)
+    else:
+        # Slices of time cannot part the rows of one instant, such as a flood of copies, so each
+        # instant is answered once and the answer is handed to its probes.
+        versions = versions.groupBy(*instant).agg(_best_version().alias("_version"))
+        answers = _carry_forward(asked.select(*instant).distinct(), versions, keys, is_hot)
+        matched = lookup_join(asked, answers, instant)
+    return matched.select(*probes.columns, *(F.col("_version")[name].alias(name) for name in columns))
+
+
+def _best_version() -> Column:
+    return F.max_by("_version", "_version._newest")
 
-    hot = hot_keys(timeline, keys[0]) if hot is None else hot
+
+def _carry_forward(probes: DataFrame, versions: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
+    """The probes with the best `_version` of their key up to their `_time`.
+
+    A hot key's timeline is cut into slices that run in separate tasks, each opened by an extra row with
+    the best version of all earlier slices.
+    """
+    timeline = stack([probes.withColumn("_is_probe", F.lit(True)), versions])
     partition = list(keys)
-    if hot:
-        is_hot = is_among(keys[0], hot)
-        # Probes without a time match nothing, so any slice will do for them.
-        position = F.coalesce(F.floor(F.unix_seconds("_time") / SLICE_SECONDS), F.hash(*probes.columns) % 1024)
-        timeline = timeline.withColumn("_slice", F.when(is_hot, position))
+    if is_hot is not None:
+        timeline = timeline.withColumn("_slice", F.when(is_hot, F.floor(F.unix_seconds("_time") / SLICE_SECONDS)))
         partition.append("_slice")
+        slices = timeline.where(is_hot).groupBy(*partition).agg(_best_version().alias("_version"))
         earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        slices = timeline.where(is_hot).groupBy(*partition).agg(best.alias("_version"))
-        timeline = stack([timeline, slices.withColumn("_version", best.over(earlier))])
+        timeline = stack([timeline, slices.withColumn("_version", _best_version().over(earlier))])
 
     # Nulls sort first: a slice's opening row leads, and history precedes a probe of the same instant.
     so_far = Window.partitionBy(*partition).orderBy("_time", "_is_probe")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = timeline.withColumn("_version", F.when(F.isnotnull("_time"), best.over(so_far)))
-    found = [F.col("_version")[name].alias(name) for name in columns]
-    return matched.where("_is_probe").select(*probes.columns, *found)
+    carried = timeline.withColumn("_version", _best_version().over(so_far))
+    return carried.where("_is_probe").select(*probes.columns, "_version")

@@ -1,21 +1,25 @@
 """Repeatable samples and splits. A row's fate depends on the seed and the keys, not on the layout."""
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import first_match
 from churnmill.functions.draws import DEFAULT_SEED, Draws
-from churnmill.operators.cumulative import shuffled_totals
+from churnmill.operators.cumulative import shuffled_totals, ticket_range
 
 TEST_SIZE = 0.2
 
 
 def exact_fraction(share: float | Fraction) -> Fraction:
     """The decimal that was written, not the double nearest to it: ``0.29 * 100`` falls short of 29."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"A share must lie between 0 and 1, not {share}")
     return Fraction(str(share))
 
 
@@ -24,6 +28,27 @@ def keyed_sample(rows: DataFrame, keys: Sequence[str], fraction: float, seed: in
     return rows.where(Draws(seed, *keys).chance("sample", fraction))
 
 
+def pick_exactly(rows: DataFrame, ticket: Column, share: float | Fraction) -> Column:
+    """A condition that holds for the lowest ``floor(n * share)`` of the rows' ``n`` different tickets.
+
+    One pass counts the tickets per range, and a second ranks the one range in which the share ends.
+    The rows themselves are neither shuffled nor sorted, which suits the widest and longest tables.
+    """
+    tickets = rows.select(ticket.alias("ticket")).distinct()
+    tickets = tickets.withColumn("range", ticket_range(rows.sparkSession, F.col("ticket")))
+    sizes = dict(tickets.groupBy("range").count().collect())
+    remaining = math.floor(sum(sizes.values()) * exact_fraction(share))
+    if not remaining:
+        return F.lit(False)
+    for last_range in sorted(sizes):
+        if remaining <= sizes[last_range]:
+            break
+        remaining -= sizes[last_range]
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("ticket"))
+    ranked = tickets.where(F.col("range") == last_range).withColumn("rank", rank)
+    return ticket <= ranked.where(F.col("rank") == remaining).first().ticket
+
+
 def deal(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,13 +66,12 @@ def deal(
     are independent.
     """
     ticket = Draws(seed, *keys).ticket(column)
-    numbered = shuffled_totals(rows.withColumn("_rows", F.lit(1)), strata, ticket, "_rows")
+    numbered = shuffled_totals(rows.withColumn("_rows", F.lit(1)), strata, ticket, ["_rows"])
     ordinal = (F.col("_rows_before") + 1).cast("decimal(18, 0)")
     size = F.col("_rows_total").cast("decimal(18, 0)")
-    parts = F
-    for part, bound in zip(shares, accumulate(map(exact_fraction, shares.values()))):
-        parts = parts.when(ordinal * bound.denominator <= size * bound.numerator, part)
-    return numbered.select(*rows.columns, parts.otherwise(rest).alias(column))
+    ends = accumulate(map(exact_fraction, shares.values()))
+    parts = [(ordinal * end.denominator <= size * end.numerator, part) for part, end in zip(shares, ends)]
+    return numbered.select(*rows.columns, first_match(parts, rest).alias(column))
 
 
 def stratified_split(

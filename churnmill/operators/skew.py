@@ -1,14 +1,18 @@
-"""Finding out how a join should be spread. Nothing here affects a result, only where it is computed."""
+"""Finding out how work should be spread. Nothing here affects a result, only where it is computed."""
 
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnmill.functions.conditions import all_of, is_among
+
 # The most rows of one key or group that a single task is given. Larger groups are split.
 GROUP_LIMIT_SETTING = "spark.churnmill.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# The pieces of a split group are hashed to tasks, so several per task are needed to load the tasks evenly.
+PIECES_PER_TASK = 8
 # Any key beyond the thousand largest holds under 0.1% of the rows and is joined as usual.
 MAX_HOT_KEYS = 1_000
 # Sampled rows expected of a key right at the limit, which puts the estimate within about 10%.
@@ -19,29 +23,29 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces a large group is split."""
+    return PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to fit any one task, by ``spark.sql.autoBroadcastJoinThreshold``.
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    Runs no job. PySpark has no public call for the estimate that its own choice of join rests on.
+    """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of `key`, null included, that have more rows than one task should get.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every key, null too, with more rows than one task should get, or None.
 
-    Only the key column is read, and only a thin sample of it is shuffled.
+    Only the key columns are read, and only a thin sample of them is shuffled.
     """
+    if is_small(rows):
+        return None
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    counts = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key for row in largest.collect()]
-
-
-def is_among(key: str, values: list[Any]) -> Column:
-    """Membership in which null is a value like any other."""
-    known = [value for value in values if value is not None]
-    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > limit * fraction).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()
+    return all_of(is_among(F.col(key), {row[key] for row in hot}) for key in keys) if hot else None

@@ -1,6 +1,7 @@
 """Ready-made runs over an extract: each is a function of ``(spark, source_dir)`` that returns a DataFrame.
 
-A plan only picks the tables and dates and calls the library. Plans that store something do so in a new
-scratch namespace, so they never touch each other's tables or the extract. Where SQL can state a plan's
-result, ``sql/<plan>.sql`` does so independently, in DuckDB's dialect, and the tests compare the two.
+A plan only picks the tables and dates and calls the library; if its result depends on the day, it also
+takes `as_of`. Plans that store something do so in a new scratch namespace, so they never touch each other's
+tables or the extract. Where SQL can state a plan's result for the default day, ``sql/<plan>.sql`` does so
+independently, in DuckDB's dialect, and the tests compare the two.
 """

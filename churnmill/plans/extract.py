@@ -1,17 +1,14 @@
-"""The year-end extract that the plans report on: its dates, and ways to open it."""
+"""Ways to open an extract, and the day that the plans report on unless they are given another."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.features.customer import latest_features
-from churnmill.functions.clock import end_of_day, start_of_day
 from churnmill.sources.catalog import Namespace
 from churnmill.sources.files import read_source
 
 AS_OF = date(2025, 12, 31)
-NOW = end_of_day(AS_OF)
-MONTH_START = start_of_day(AS_OF.replace(day=1))
 
 
 def workspace(spark: SparkSession, source_dir: str, *tables: str) -> Namespace:

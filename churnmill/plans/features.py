@@ -1,6 +1,5 @@
 """Plans that compute customer features and labels."""
 
-import calendar
 import logging
 from datetime import date
 
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 
 from churnmill.features import customer, history, labels
 from churnmill.features.definitions import FEATURES, KEY
-from churnmill.functions.clock import start_of_day
+from churnmill.functions.clock import month_ends, start_of_day, start_of_month
 from churnmill.jobs import incremental, refresh
 from churnmill.jobs.tables import CUSTOMER_FEATURES, CUSTOMER_LABELS
-from churnmill.plans.extract import AS_OF, MONTH_START, sales, workspace
+from churnmill.plans.extract import AS_OF, sales, workspace
 from churnmill.quality.validation import FeatureValidationError
 from churnmill.sources.catalog import Namespace
 from churnmill.sources.files import read_source
@@ -20,16 +19,17 @@ from churnmill.sources.files import read_source
 logger = logging.getLogger(__name__)
 
 WINDOW_DAYS = 30
+HISTORY_MONTHS = 12
 
 
-def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The eight churn features of every customer, over all their transactions."""
-    return customer.compute_customer_features(*sales(spark, source_dir), AS_OF)
+    return customer.compute_customer_features(*sales(spark, source_dir), as_of)
 
 
-def customer_features_windowed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same features over a true trailing window of 30 days."""
-    return customer.compute_customer_features(*sales(spark, source_dir), AS_OF, WINDOW_DAYS)
+def customer_features_windowed(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The eight churn features of every customer, over a true trailing window of 30 days."""
+    return customer.compute_customer_features(*sales(spark, source_dir), as_of, WINDOW_DAYS)
 
 
 def transaction_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,46 +37,45 @@ def transaction_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer.transaction_aggregates(read_source(spark, source_dir, "raw_transactions"))
 
 
-def affected_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def affected_customers(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The customers whose features the transactions of the last day's deliveries have outdated."""
     transactions, customers = sales(spark, source_dir)
-    changes = transactions.where(F.col("change_timestamp") > start_of_day(AS_OF))
+    changes = transactions.where(F.col("change_timestamp") > start_of_day(as_of))
     return customer.affected_customers(changes, customers)
 
 
-def feature_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The feature table after an all-or-nothing run for all customers, then a run for the valid ones."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
     try:
-        refresh.refresh_features(namespace, AS_OF)
+        refresh.refresh_features(namespace, as_of)
     except FeatureValidationError as error:
         logger.warning("The full run wrote nothing (%s); going on with the valid customers", error)
-    refresh.refresh_features(namespace, AS_OF, skip_invalid=True)
+    refresh.refresh_features(namespace, as_of, skip_invalid=True)
     return namespace[CUSTOMER_FEATURES.name]
 
 
-def nightly_refresh_and_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+def nightly_refresh_and_publish(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The serving table after the nightly job has run over a feature table seeded from the feed."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions", "feature_updates")
     refresh.seed_from_feed(namespace)
-    return refresh.nightly(namespace, AS_OF).read().drop("refresh_number")
+    return refresh.nightly(namespace, as_of).read().drop("refresh_number")
 
 
-def incremental_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Buyers' features after incremental runs at the start of the month, of the last day, and now."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
-    for through in (MONTH_START, start_of_day(AS_OF), None):
-        incremental.refresh_incrementally(namespace, AS_OF, through)
-    return incremental.current_features(namespace, AS_OF).select(KEY, *FEATURES, "last_run")
+    for through in (start_of_month(as_of), start_of_day(as_of), None):
+        incremental.refresh_incrementally(namespace, as_of, through)
+    return incremental.current_features(namespace, as_of).select(KEY, *FEATURES, "last_run")
 
 
-def feature_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The history table after a backfill of the year's month ends and a rerun of the last one."""
+def feature_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The history table after a backfill of twelve month ends and a rerun of the last one."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
-    year = AS_OF.year
-    month_ends = [date(year, month, calendar.monthrange(year, month)[1]) for month in range(1, 13)]
-    refresh.backfill_history(namespace, month_ends)
-    return refresh.backfill_history(namespace, month_ends[-1:]).read().select(KEY, "feature_date", *FEATURES)
+    dates = month_ends(as_of, HISTORY_MONTHS)
+    refresh.backfill_history(namespace, dates)
+    return refresh.backfill_history(namespace, dates[-1:]).read().select(KEY, "feature_date", *FEATURES)
 
 
 def point_in_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,23 +84,23 @@ def point_in_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.features_at_label_time(transactions, read_source(spark, source_dir, "customer_labels"))
 
 
-def recent_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def recent_activity(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Transactions and spend of everyone who bought in the last 60 days."""
-    return labels.recent_activity(read_source(spark, source_dir, "raw_transactions"), AS_OF)
+    return labels.recent_activity(read_source(spark, source_dir, "raw_transactions"), as_of)
 
 
-def churn_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_risk_score(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's churn probability by rules on recent activity, segment and tenure."""
-    return labels.churn_risk(*sales(spark, source_dir), AS_OF)
+    return labels.churn_risk(*sales(spark, source_dir), as_of)
 
 
-def churn_labels_inactive(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_labels_inactive(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A stored labels table in which 60 days without a transaction count as churn."""
-    rows = labels.inactivity_labels(*sales(spark, source_dir), AS_OF)
+    rows = labels.inactivity_labels(*sales(spark, source_dir), as_of)
     return Namespace.scratch(spark).save(CUSTOMER_LABELS, rows).read()
 
 
-def churn_labels_drawn(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_labels_drawn(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A stored labels table drawn repeatably from the rule-based churn probability."""
-    rows = labels.drawn_labels(*sales(spark, source_dir), AS_OF)
+    rows = labels.drawn_labels(*sales(spark, source_dir), as_of)
     return Namespace.scratch(spark).save(CUSTOMER_LABELS, rows).read()

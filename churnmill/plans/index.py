@@ -3,20 +3,23 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from churnmill.plans import features, models, monitoring, quality, retail, store, streams, synthetic
 
-Plan = Callable[[SparkSession, str], DataFrame]
+# Takes a session and the folder of an extract, and an `as_of` date if its result depends on one.
+Plan = Callable[..., DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function of ``(spark, source_dir)`` that a plan module defines."""
+    """Every public function that a plan module defines."""
     return {
         name: function
         for module in (features, store, quality, retail, monitoring, models, streams, synthetic)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "source_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def is_dated(plan: Plan) -> bool:
+    return "as_of" in inspect.signature(plan).parameters

@@ -1,15 +1,15 @@
 """Plans that train, tune, evaluate and apply churn models."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import FEATURES_DDL, KEY, LABEL
-from churnmill.functions.clock import start_of_day
+from churnmill.functions.clock import days_before, start_of_day
 from churnmill.jobs import scoring, training
 from churnmill.jobs.refresh import seed_from_feed
-from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CUSTOMER_FEATURES
+from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CUSTOMER_FEATURES, POINT_IN_TIME_LOOKUPS
 from churnmill.ml import metrics, search
 from churnmill.ml.forest import fit_forest
 from churnmill.ml.logistic import LogisticModel, coefficient_report, fit_logistic
@@ -26,7 +26,7 @@ EXPERIMENT = "churn-prediction"
 SAMPLE_FRACTION = 0.1
 CROSS_VALIDATED_C = (0.01, 0.1, 1.0)
 # The nightly scoring job runs at 03:00 UTC.
-LAST_SCORING = start_of_day(AS_OF) + timedelta(hours=3)
+SCORING_TIME = timedelta(hours=3)
 
 # The churn model that was in service when the extract was taken.
 MODEL_IN_SERVICE = LogisticModel(
@@ -69,6 +69,17 @@ def train_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return training.train_churn_model(_training_workspace(spark, source_dir), EXPERIMENT).scored
 
 
+def train_point_in_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every example with the prediction of a model that sees only the features which held at each label's time."""
+    namespace = workspace(spark, source_dir, "customer_labels", "feature_updates")
+    return training.train_churn_model(namespace, EXPERIMENT, lookups=POINT_IN_TIME_LOOKUPS).scored
+
+
+def train_tuned_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every example with the prediction of a model that is trained with the best of 100 random settings."""
+    return training.train_tuned_model(_training_workspace(spark, source_dir), EXPERIMENT).scored
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The importances that a training run stores with its model version, largest first."""
     namespace = _training_workspace(spark, source_dir)
@@ -81,7 +92,7 @@ def package_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a training run leaves behind: its parameters and test metrics, and the model's lookups."""
     namespace = _training_workspace(spark, source_dir)
     training.train_churn_model(namespace, EXPERIMENT)
-    return training.model_cards(namespace).drop("run_id", "run_timestamp", "importances")
+    return training.model_cards(namespace).drop("run_id", "run_timestamp", "settings", "importances")
 
 
 def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,12 +136,12 @@ def score_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.score_batch(namespace, CHURN_MODEL, register_model_in_service(namespace)).read()
 
 
-def log_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+def log_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The prediction log after the last two nightly scoring runs."""
     namespace = workspace(spark, source_dir, "raw_customers", "feature_updates")
     version = register_model_in_service(namespace)
-    for at in (LAST_SCORING - timedelta(days=1), LAST_SCORING):
-        scoring.log_predictions(namespace, at, CHURN_MODEL, version)
+    for day in (days_before(as_of, 1), as_of):
+        scoring.log_predictions(namespace, start_of_day(day) + SCORING_TIME, CHURN_MODEL, version)
     return namespace[scoring.PREDICTION_LOG.name].select(
         KEY,
         "prediction_timestamp",
@@ -142,9 +153,9 @@ def log_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def raw_to_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_to_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's prediction after one run from the raw tables, and whether their features were valid."""
-    predictions = scoring.raw_to_predictions(Namespace.scratch(spark), source_dir, AS_OF).read()
+    predictions = scoring.raw_to_predictions(Namespace.scratch(spark), source_dir, as_of).read()
     return predictions.select(KEY, F.isnotnull("prediction").alias("is_valid"), "churn_probability", "prediction")
 
 

@@ -7,39 +7,36 @@ from pyspark.sql import functions as F
 
 from churnmill.features.customer import latest_features
 from churnmill.features.definitions import SPEND
-from churnmill.functions.clock import days_before, start_of_day
-from churnmill.functions.stats import holds
+from churnmill.functions.clock import days_before, end_of_day, start_of_day, start_of_month
+from churnmill.functions.conditions import holds
 from churnmill.jobs.dashboards import register_dashboard
-from churnmill.jobs.monitoring import replay_alerts, run_monitors, track_feature_drift
+from churnmill.jobs.monitoring import BASELINE_AGE_DAYS, LATENCY_DAYS, replay_alerts, run_monitors, track_feature_drift
 from churnmill.jobs.refresh import seed_from_feed
 from churnmill.jobs.runlog import import_runs
 from churnmill.jobs.tables import CHURN_MODEL
 from churnmill.monitoring import endpoints, feature_drift, feature_health, operations, predictions, serving
 from churnmill.monitoring import prediction_drift as drift
-from churnmill.plans.extract import AS_OF, MONTH_START, NOW, feature_table, workspace
+from churnmill.plans.extract import AS_OF, feature_table, workspace
 from churnmill.sources.files import read_source
 
-# What is in service: the model version, its endpoint, and when the serving table was last refreshed.
+# What is in service: the model version, its endpoint, and how often the serving table is refreshed.
 SERVED_VERSION = 1
 MAIN_ENDPOINT = "churn-main"
-LAST_PUBLISHED = NOW - timedelta(hours=1)
-# Features from before the holiday season are the baseline for drift.
-BASELINE_END = date(2025, 11, 1)
-WEEK_START = days_before(AS_OF, 7)
+PUBLISH_INTERVAL = timedelta(hours=1)
 
 
-def monitoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def monitoring_run(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The verdict of every feature, model, drift and endpoint check after one monitoring run."""
     namespace = workspace(spark, source_dir, "feature_updates", "inference_log")
     seed_from_feed(namespace)
-    result = run_monitors(namespace, CHURN_MODEL, SERVED_VERSION, MAIN_ENDPOINT, AS_OF)
+    result = run_monitors(namespace, CHURN_MODEL, SERVED_VERSION, MAIN_ENDPOINT, as_of)
     return result.verdicts.select("check_name", "metric_value", "severity", "fired")
 
 
-def alert_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def alert_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored alerts after the latency and drift checks have been replayed for the last month."""
     namespace = workspace(spark, source_dir, "inference_log")
-    history = replay_alerts(namespace, CHURN_MODEL, SERVED_VERSION, MONTH_START.date(), AS_OF)
+    history = replay_alerts(namespace, CHURN_MODEL, SERVED_VERSION, as_of.replace(day=1), as_of)
     return history.read().select("check_date", "check_name", "severity", "metric_value", "message")
 
 
@@ -63,9 +60,9 @@ def feature_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_health.freshness(feature_table(spark, source_dir))
 
 
-def feature_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_quality(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The dashboard tile with the feature table's size, nulls, mean spend and p95 recency."""
-    return feature_health.quality_tile(feature_table(spark, source_dir), AS_OF)
+    return feature_health.quality_tile(feature_table(spark, source_dir), as_of)
 
 
 def feature_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,45 +75,45 @@ def feature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_health.monthly_quantiles_approx(read_source(spark, source_dir, "feature_updates"))
 
 
-def completeness_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def completeness_trend(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The feed's daily null rates and completeness over the last 30 days."""
-    return feature_health.completeness_trend(read_source(spark, source_dir, "feature_updates"), AS_OF)
+    return feature_health.completeness_trend(read_source(spark, source_dir, "feature_updates"), as_of)
 
 
-def feature_drift_ks(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_drift_ks(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A distribution test of each feature, the current table against the baseline table."""
-    return feature_drift.ks_drift(*_baseline_and_current(spark, source_dir))
+    return feature_drift.ks_drift(*_baseline_and_current(spark, source_dir, as_of))
 
 
-def feature_drift_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_drift_mean(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The features whose mean has moved more than 20% from the baseline table's."""
-    return feature_drift.mean_drift(*_baseline_and_current(spark, source_dir))
+    return feature_drift.mean_drift(*_baseline_and_current(spark, source_dir, as_of))
 
 
-def drifted_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def drifted_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The features that the stored daily distribution tests of the last week flag."""
-    tests = track_feature_drift(workspace(spark, source_dir, "feature_updates"), BASELINE_END, WEEK_START)
-    return feature_drift.drifted_features(tests.read(), AS_OF)
+    tests = track_feature_drift(workspace(spark, source_dir, "feature_updates"), as_of)
+    return feature_drift.drifted_features(tests.read(), as_of)
 
 
-def prediction_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def prediction_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each model version's volume, confidence, positive rate and latency over the last week."""
-    return predictions.prediction_metrics(_log(spark, source_dir), WEEK_START, AS_OF)
+    return predictions.prediction_metrics(_log(spark, source_dir), days_before(as_of, LATENCY_DAYS), as_of)
 
 
-def model_performance_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_performance_7d(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Daily volume, confidence, positive rate and latency over the last week."""
-    return predictions.daily_performance(_log(spark, source_dir), AS_OF)
+    return predictions.daily_performance(_log(spark, source_dir), as_of)
 
 
-def accuracy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def accuracy_trend(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Daily accuracy, confidence and positive rate over the last 30 days."""
-    return predictions.accuracy_trend(_log(spark, source_dir), AS_OF)
+    return predictions.accuracy_trend(_log(spark, source_dir), as_of)
 
 
-def hourly_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_latency(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last day's prediction latency by hour."""
-    return predictions.hourly_latency(_log(spark, source_dir), AS_OF)
+    return predictions.hourly_latency(_log(spark, source_dir), as_of)
 
 
 def latency_percentiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,9 +126,9 @@ def endpoint_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return endpoints.daily_health(_log(spark, source_dir)).drop("positive_rate")
 
 
-def prediction_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def prediction_drift(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The current share of positive predictions against that of the week before."""
-    return drift.prediction_drift(_log(spark, source_dir), AS_OF)
+    return drift.prediction_drift(_log(spark, source_dir), as_of)
 
 
 def prediction_drift_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,11 +136,12 @@ def prediction_drift_by_model(spark: SparkSession, source_dir: str) -> DataFrame
     return drift.drift_by_model(_log(spark, source_dir))
 
 
-def serving_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+def serving_lag(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How far the serving table, as of its last hourly refresh, trails the clock and the feed."""
     updates = read_source(spark, source_dir, "feature_updates")
-    served = latest_features(updates.where(F.col("update_timestamp") <= LAST_PUBLISHED))
-    return serving.serving_lag(served, updates, NOW)
+    now = end_of_day(as_of)
+    served = latest_features(updates.where(F.col("update_timestamp") <= now - PUBLISH_INTERVAL))
+    return serving.serving_lag(served, updates, now)
 
 
 def request_feature_lag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,39 +150,39 @@ def request_feature_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving.request_feature_lag(_log(spark, source_dir), updates, [SPEND])
 
 
-def sync_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def sync_status(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each published table's latest status and the time since its last successful sync."""
-    return serving.sync_status(_runs(spark, source_dir, operations.PUBLISH_JOB), NOW)
+    return serving.sync_status(_runs(spark, source_dir, operations.PUBLISH_JOB), end_of_day(as_of))
 
 
-def run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The run metrics table after the scheduler's feature runs have been imported in two loads."""
     namespace = workspace(spark, source_dir)
     runs = _runs(spark, source_dir, operations.FEATURE_JOB)
-    is_earlier = holds(F.col("run_timestamp") < MONTH_START)
+    is_earlier = holds(F.col("run_timestamp") < start_of_month(as_of))
     import_runs(namespace, runs.where(is_earlier))
     return import_runs(namespace, runs.where(~is_earlier)).read()
 
 
-def feature_computation_health(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_computation_health(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Daily feature runs, failures, duration and best throughput over the last 30 days."""
-    return operations.computation_health(_runs(spark, source_dir, operations.FEATURE_JOB), AS_OF)
+    return operations.computation_health(_runs(spark, source_dir, operations.FEATURE_JOB), as_of)
 
 
-def feature_computation_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_computation_performance(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The view with daily feature runs, failures, duration and mean throughput over the last week."""
     runs = _runs(spark, source_dir, operations.FEATURE_JOB)
-    return register_dashboard("feature_computation_performance", runs, AS_OF)
+    return register_dashboard("feature_computation_performance", runs, as_of)
 
 
-def job_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def job_success_rate(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Runs, success rate and duration per job and day over the last week."""
-    return operations.job_success_rate(read_source(spark, source_dir, "job_runs"), AS_OF)
+    return operations.job_success_rate(read_source(spark, source_dir, "job_runs"), as_of)
 
 
-def compute_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+def compute_cost(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Billing units, cost and uptime per cluster and day over the last 30 days."""
-    return operations.compute_cost(read_source(spark, source_dir, "compute_usage"), AS_OF)
+    return operations.compute_cost(read_source(spark, source_dir, "compute_usage"), as_of)
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +193,8 @@ def _runs(spark: SparkSession, source_dir: str, job_name: str) -> DataFrame:
     return operations.runs_of(read_source(spark, source_dir, "job_runs"), job_name)
 
 
-def _baseline_and_current(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _baseline_and_current(spark: SparkSession, source_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
     updates = read_source(spark, source_dir, "feature_updates")
-    baseline = latest_features(updates.where(F.col("feature_timestamp") < start_of_day(BASELINE_END)))
+    baseline_end = start_of_day(days_before(as_of, BASELINE_AGE_DAYS))
+    baseline = latest_features(updates.where(F.col("feature_timestamp") < baseline_end))
     return baseline, latest_features(updates)

@@ -1,5 +1,7 @@
 """Plans that validate and profile the tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.features.definitions import KEY
@@ -31,16 +33,16 @@ def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack_named("table_name", counts)
 
 
-def raw_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_row_rules(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer and transaction that breaks a range or date rule. The counts are logged as warnings."""
-    violations = materialize(row_rules.raw_violations(*sales(spark, source_dir), AS_OF))
+    violations = materialize(row_rules.raw_violations(*sales(spark, source_dir), as_of))
     row_rules.warn_about(violations)
     return violations
 
 
-def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The accepted and the quarantined transactions as stored, each with its deliveries and verdict."""
-    outputs = ingest.clean_transactions(workspace(spark, source_dir, "raw_transactions", "raw_customers"), AS_OF)
+    outputs = ingest.clean_transactions(workspace(spark, source_dir, "raw_transactions", "raw_customers"), as_of)
     stored = stack(table.read() for table in outputs)
     return stored.select("transaction_id", KEY, "amount", "transaction_date", "deliveries", "verdict")
 
@@ -92,9 +94,9 @@ def label_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.label_profile(read_source(spark, source_dir, "customer_labels"))
 
 
-def daily_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_profile(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A summary of the year's daily series."""
-    return profiles.daily_profile(daily_metrics(read_source(spark, source_dir, "raw_transactions"), AS_OF))
+    return profiles.daily_profile(daily_metrics(read_source(spark, source_dir, "raw_transactions"), as_of))
 
 
 def activity_calibration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plans on sales, promotions, prices and experiments."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.jobs.tables import DAILY_METRICS
@@ -9,15 +11,15 @@ from churnmill.sources.catalog import Namespace
 from churnmill.sources.files import read_source
 
 
-def daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored, gap-free series of the year's daily transactions and revenue."""
-    series = daily.daily_metrics(read_source(spark, source_dir, "raw_transactions"), AS_OF)
+    series = daily.daily_metrics(read_source(spark, source_dir, "raw_transactions"), as_of)
     return Namespace.scratch(spark).save(DAILY_METRICS, series).read()
 
 
-def latest_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The seven newest days of that series."""
-    return daily.latest_days(daily.daily_metrics(read_source(spark, source_dir, "raw_transactions"), AS_OF))
+def latest_days(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The seven newest days of the daily series."""
+    return daily.latest_days(daily.daily_metrics(read_source(spark, source_dir, "raw_transactions"), as_of))
 
 
 def promotion_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def seasonal_pricing(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.price_baskets(*(read_source(spark, source_dir, name) for name in names))
 
 
-def ab_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+def ab_assignment(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A repeatable assignment of every customer to control or treatment."""
-    return experiments.assign_arms(read_source(spark, source_dir, "raw_customers"), AS_OF)
+    return experiments.assign_arms(read_source(spark, source_dir, "raw_customers"), as_of)
 
 
 def ab_test_readout(spark: SparkSession, source_dir: str) -> DataFrame:

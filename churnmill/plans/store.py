@@ -1,16 +1,19 @@
 """Plans that load, merge, publish, look up and maintain tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnmill.features.customer import latest_features
 from churnmill.features.definitions import FEATURES, FEATURES_DDL, KEY, RECENCY, SPEND
+from churnmill.functions.clock import start_of_month
 from churnmill.jobs import ingest, refresh
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.operators.latest import latest_per_key
 from churnmill.operators.reshape import stack_named
-from churnmill.plans.extract import AS_OF, MONTH_START, feature_table, workspace
+from churnmill.plans.extract import AS_OF, feature_table, workspace
 from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.sources.files import read_source, source_path
 from churnmill.sources.schemas import SOURCE_SCHEMAS
@@ -32,9 +35,9 @@ def setup_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return describe.describe_columns(refresh.setup_feature_store(namespace))
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rows, keys and date span of the raw tables and the daily series after they have been loaded."""
-    return ingest.load_raw_tables(Namespace.scratch(spark), source_dir, AS_OF)
+    return ingest.load_raw_tables(Namespace.scratch(spark), source_dir, as_of)
 
 
 def describe_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,10 +50,10 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return describe.preview(workspace(spark, source_dir, "raw_transactions").table("raw_transactions"), 10)
 
 
-def feature_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_upsert(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The feature table after the last month's deliveries have been merged, with each key's fate."""
     updates = read_source(spark, source_dir, "feature_updates")
-    is_earlier = F.col("update_timestamp") < MONTH_START
+    is_earlier = F.col("update_timestamp") < start_of_month(as_of)
     table = Namespace.scratch(spark).save(CUSTOMER_FEATURES, latest_features(updates.where(is_earlier)))
     deliveries = updates.where(~is_earlier)
     actions = merge_actions(table.read(), deliveries, [KEY])
@@ -84,10 +87,10 @@ def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack_named("source_table", reports)
 
 
-def publish_serving_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_serving_table(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The serving table after a full copy in the middle of the month and an incremental refresh now."""
     publication = refresh.feed_publication(workspace(spark, source_dir, "feature_updates"))
-    publication.full_copy(arrived_before=MONTH_START.replace(day=15))
+    publication.full_copy(arrived_before=start_of_month(as_of).replace(day=15))
     publication.increment()
     return publication.table.read()
 

@@ -1,7 +1,10 @@
 """Plans that replay a table through a streaming job and return what the job has stored at the end."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnmill.features.definitions import KEY
 from churnmill.jobs.refresh import feed_publication
 from churnmill.jobs.tables import CHURN_MODEL, CUSTOMER_FEATURES
 from churnmill.plans.extract import AS_OF, feature_table, workspace
@@ -18,18 +21,18 @@ def stream_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_publication(namespace).table.read().drop("refresh_number")
 
 
-def stream_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The feature table, kept current from the stream of transactions."""
     namespace = workspace(spark, source_dir, "raw_customers")
-    transactions = replay_source(spark, source_dir, "raw_transactions")
-    features.maintain_customer_features(transactions, namespace, AS_OF).awaitTermination()
+    transactions = replay_source(spark, source_dir, "raw_transactions", features.TRANSACTION_COLUMNS)
+    features.maintain_customer_features(transactions, namespace, as_of).awaitTermination()
     return namespace[CUSTOMER_FEATURES.name]
 
 
 def stream_event_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily event counts and last-seen times, kept current from the event stream."""
     namespace = Namespace.scratch(spark)
-    events = replay_source(spark, source_dir, "stream_events")
+    events = replay_source(spark, source_dir, "stream_events", ["event_id", *features.EVENT_COLUMNS])
     features.maintain_event_features(events, namespace).awaitTermination()
     return namespace[features.EVENT_FEATURES.name].select(*features.EVENT_FEATURES.keys, "event_count", "last_seen")
 
@@ -46,6 +49,6 @@ def stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     namespace = Namespace.scratch(spark)
     namespace.serving().save(CUSTOMER_FEATURES, feature_table(spark, source_dir))
     version = register_model_in_service(namespace)
-    events = replay_source(spark, source_dir, "stream_events")
+    events = replay_source(spark, source_dir, "stream_events", ["event_id", KEY])
     scoring.score_events(events, namespace, CHURN_MODEL, version).awaitTermination()
     return namespace[scoring.EVENT_PREDICTIONS.name].drop("batch_id")

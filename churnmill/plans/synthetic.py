@@ -1,32 +1,34 @@
 """Plans that generate test data for an extract's customers, or at its size."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.concurrency import map_concurrently
-from churnmill.datagen import corruption, events, transactions
+from churnmill.datagen import events, transactions
 from churnmill.datagen.customers import generate_shoppers
 from churnmill.datagen.datasets import ChurnDataset, ShopDataset
 from churnmill.datagen.experiments import generate_outcomes
 from churnmill.datagen.products import generate_products
+from churnmill.functions.clock import end_of_day
 from churnmill.jobs import synthetic
-from churnmill.jobs.tables import RAW_CUSTOMERS, RAW_TRANSACTIONS
+from churnmill.jobs.tables import RAW_CUSTOMERS
 from churnmill.operators.reshape import stack
-from churnmill.plans.extract import AS_OF, NOW, sales
+from churnmill.plans.extract import AS_OF, workspace
 from churnmill.sources.catalog import Namespace, Table
 from churnmill.sources.files import read_source
 
 
-def gen_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_customers(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The new customers that double a stored copy of the customer master."""
     customers = read_source(spark, source_dir, "raw_customers")
     table = Namespace.scratch(spark).save(RAW_CUSTOMERS, customers)
-    return synthetic.append_customers(table, customers.count(), AS_OF)
+    return synthetic.append_customers(table, customers.count(), as_of)
 
 
-def gen_segmented_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_segmented_customers(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """About as many shoppers as the customer master has rows, in five shopper types."""
-    return generate_shoppers(spark, _size_of(spark, source_dir, "raw_customers"), AS_OF)
+    return generate_shoppers(spark, _size_of(spark, source_dir, "raw_customers"), as_of)
 
 
 def gen_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,26 +36,26 @@ def gen_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return generate_products(read_source(spark, source_dir, "products"))
 
 
-def gen_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_transactions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A year of purchases for the customers, by life stage."""
-    return transactions.generate_transactions(read_source(spark, source_dir, "raw_customers"), AS_OF)
+    return transactions.generate_transactions(read_source(spark, source_dir, "raw_customers"), as_of)
 
 
-def gen_seasonal_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_seasonal_transactions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A year of baskets from the catalogue for the customers, by shopper type, season and promotion."""
     products = read_source(spark, source_dir, "products")
-    return transactions.generate_seasonal_transactions(_shoppers(spark, source_dir), products, AS_OF)
+    return transactions.generate_seasonal_transactions(_shoppers(spark, source_dir), products, as_of)
 
 
-def gen_engagement_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_engagement_events(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Engagement events for the customers, by shopper type and email subscription."""
-    return events.generate_engagement_events(_shoppers(spark, source_dir), AS_OF)
+    return events.generate_engagement_events(_shoppers(spark, source_dir), as_of)
 
 
-def gen_stream_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_stream_events(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A day of shop events, as many as there are customers."""
     customers = read_source(spark, source_dir, "raw_customers")
-    return events.generate_stream_events(customers, customers.count(), NOW)
+    return events.generate_stream_events(customers, customers.count(), end_of_day(as_of))
 
 
 def gen_ab_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,39 +63,32 @@ def gen_ab_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return generate_outcomes(read_source(spark, source_dir, "ab_assignments"))
 
 
-def gen_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_dataset(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The verification of a stored churn data set with as many customers as the extract."""
     dataset = ChurnDataset(customers=_size_of(spark, source_dir, "raw_customers"))
-    return synthetic.create_churn_dataset(Namespace.scratch(spark), dataset, AS_OF)
+    return synthetic.create_churn_dataset(Namespace.scratch(spark), dataset, as_of)
 
 
-def gen_ecommerce_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+def gen_ecommerce_dataset(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The verification of a stored shop data set with as many customers and products as the extract."""
     customers = _size_of(spark, source_dir, "raw_customers")
     dataset = ShopDataset(customers, _size_of(spark, source_dir, "products"), stream_events=customers)
-    return synthetic.create_shop_dataset(Namespace.scratch(spark), dataset, AS_OF)
+    return synthetic.create_shop_dataset(Namespace.scratch(spark), dataset, as_of)
 
 
 def inject_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     """The old and new value of every age and amount in stored, corrupted copies of the raw tables."""
-    purchases, customers = sales(spark, source_dir)
-    namespace = Namespace.scratch(spark)
-    copies = [
-        (RAW_CUSTOMERS, corruption.corrupt_ages(customers)),
-        (RAW_TRANSACTIONS, corruption.corrupt_amounts(purchases.distinct())),
-    ]
-    stored_customers, stored_purchases = map_concurrently(spark, lambda copy: namespace.save(*copy), copies)
-    return stack([_changes(stored_customers, "age"), _changes(stored_purchases, "amount")])
+    source = workspace(spark, source_dir, "raw_customers", "raw_transactions")
+    customers, purchases = synthetic.store_corrupted_copies(source, Namespace.scratch(spark))
+    return stack([_changes(customers, "age"), _changes(purchases, "amount")])
 
 
 def _changes(table: Table, column: str) -> DataFrame:
-    return table.read().select(
-        F.lit(table.name).alias("table_name"),
-        F.col(*table.spec.keys).alias("row_id"),
-        F.col("old_value").cast("double"),
-        F.col(column).cast("double").alias("new_value"),
-        "issue",
-    )
+    """One row per key of a corrupted table."""
+    row_id = F.col(*table.spec.keys).alias("row_id")
+    values = [F.col("old_value").cast("double"), F.col(column).cast("double").alias("new_value")]
+    changes = table.read().select(row_id, *values, "issue").distinct()
+    return changes.select(F.lit(table.name).alias("table_name"), "*")
 
 
 def _size_of(spark: SparkSession, source_dir: str, name: str) -> int:

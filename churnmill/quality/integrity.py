@@ -24,25 +24,16 @@ def key_uniqueness(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).withColumn("is_unique", F.col("repeated_keys") == 0)
 
 
-def span_of(first: Column, last: Column) -> list[Column]:
-    return [first.alias("first_date"), last.alias("last_date"), F.datediff(last, first).alias("span_days")]
-
-
 def date_span(rows: DataFrame, day: Column | str) -> DataFrame:
     """One row: the first and last date, and the days between them."""
-    return rows.agg(*span_of(F.min(day), F.max(day)))
+    return rows.agg(*_span(day))
 
 
 def table_summary(rows: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
     """One row that verifies a load: its rows, its different keys and the dates that it spans."""
-    per_key = rows.groupBy(*keys).agg(
-        F.count("*").alias("_rows"), F.min(day).alias("_first"), F.max(day).alias("_last")
-    )
-    return per_key.agg(
-        total("_rows").alias("row_count"),
-        F.count("*").alias("distinct_keys"),
-        *span_of(F.min("_first"), F.max("_last")),
-    )
+    distinct_keys = rows.select(*keys).distinct().agg(F.count("*")).scalar().alias("distinct_keys")
+    totals = rows.agg(F.count("*").alias("row_count"), *_span(day))
+    return totals.select("row_count", distinct_keys, *totals.columns[1:])
 
 
 def orphans(children: DataFrame, row_id: str, parents: DataFrame, key: str = KEY) -> DataFrame:
@@ -85,3 +76,8 @@ def monthly_buyers_approx(transactions: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("buyers").alias("monthly_customers"),
         F.hll_sketch_estimate(buyers_so_far).alias("cumulative_customers"),
     )
+
+
+def _span(day: Column | str) -> list[Column]:
+    first, last = F.min(day), F.max(day)
+    return [first.alias("first_date"), last.alias("last_date"), F.datediff(last, first).alias("span_days")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY
 from churnmill.functions.clock import days_before
-from churnmill.functions.stats import any_of, holds
+from churnmill.functions.conditions import any_of, holds
 from churnmill.operators.joins import lookup_join
 from churnmill.operators.reshape import stack
 from churnmill.quality.validation import has_invalid_age
@@ -82,9 +82,9 @@ def judge_transactions(transactions: DataFrame, customers: DataFrame, as_of: dat
     )
     return (
         _with_customer(transactions, customers)
-        .groupBy(*transactions.columns, verdict.alias("verdict"))
+        .groupBy(*transactions.columns, "is_known", "customer_since_date")
         .agg(F.count("*").alias("deliveries"))
-        .select(*transactions.columns, "deliveries", "verdict")
+        .select(*transactions.columns, "deliveries", verdict.alias("verdict"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import FEATURES, SPEND
-from churnmill.functions.stats import any_of, holds
+from churnmill.functions.conditions import any_of, holds
 
 MIN_AGE, MAX_AGE = 18, 100
 

@@ -1,9 +1,9 @@
 """Parquet tables in Spark's catalog.
 
 A table's key and description are catalog properties. Replacing a table's rows writes them to a new
-folder and then points the catalog at it, so readers see either all old or all new rows, a failed write
-changes nothing, and a job may read the table that it is replacing. Earlier folders are never deleted
-here; `Table.superseded_versions` lists them for the storage's retention policy.
+folder, as a `Draft`, and then points the catalog at it. So readers see either all old or all new rows,
+a failed write changes nothing, and a job may read the table that it is replacing. Earlier folders are
+never deleted here; `Table.superseded_versions` lists them for the storage's retention policy.
 
 Each table expects one writer at a time.
 """
@@ -11,21 +11,30 @@ Each table expects one writer at a time.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.functions.clock import utc_now
+from churnmill.functions.conditions import holds
+from churnmill.sources.ddl import literal, quoted, schema_ddl
 from churnmill.sources.files import qualified_path, source_path, subfolders
 from churnmill.sources.local import local_rows
+from churnmill.sources.partitions import Partition, partition_clause, partition_of
 from churnmill.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from churnmill.sources.scratch import shared_folder, unique_name
 
 KEYS_PROPERTY = "churnmill.keys"
 SERVING_SUFFIX = "_online"
 RETIRED_SUFFIX = "__retired"
+VERSIONS_SUFFIX = ".versions"
+
+
+class ForgottenTablesError(RuntimeError):
+    """A folder holds tables that the catalog does not know."""
 
 
 @dataclass(frozen=True)
@@ -39,26 +48,6 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _partition(values: Mapping[str, str]) -> str:
-    return f"PARTITION ({', '.join(f'{_quoted(name)} = {_literal(value)}' for name, value in values.items())})"
-
-
-def _parents(file_uris: list[str]) -> set[str]:
-    return {unquote(uri.rsplit("/", 1)[0]) for uri in file_uris}
-
-
-def schema_ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in rows.dtypes)
-
-
 @dataclass(frozen=True)
 class Namespace:
     """A schema of the catalog, named ``schema`` or ``catalog.schema``. ``namespace[name]`` reads a table."""
@@ -68,10 +57,22 @@ class Namespace:
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str | None = None) -> "Namespace":
-        """Open the namespace, creating it at `location` or in the warehouse folder if it is missing."""
+        """Open the namespace, creating it at `location` or in the warehouse folder if it is missing.
+
+        A new namespace refuses a folder that earlier jobs have used. Their tables would start empty
+        while their streams carried on from the old checkpoints, which would lose rows silently.
+        """
         namespace = cls(spark, name)
-        where = f"LOCATION {_literal(qualified_path(spark, location))}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.identifier} {where}")
+        if spark.catalog.databaseExists(namespace.identifier):
+            return namespace
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.split('.')[-1]}.db"
+        folder = qualified_path(spark, location or in_warehouse)
+        if any(entry.endswith(VERSIONS_SUFFIX) for entry in subfolders(spark, folder)):
+            raise ForgottenTablesError(
+                f"{folder} holds tables that this catalog does not know. Tables outlive a session only in a "
+                "metastore (spark.sql.catalogImplementation=hive); without one, choose a new folder."
+            )
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.identifier} LOCATION {literal(folder)}")
         return namespace
 
     @classmethod
@@ -82,9 +83,9 @@ class Namespace:
 
     @property
     def identifier(self) -> str:
-        return ".".join(map(_quoted, self.name.split(".")))
+        return ".".join(map(quoted, self.name.split(".")))
 
-    @property
+    @cached_property
     def location(self) -> str:
         facts = dict(self.spark.sql(f"DESCRIBE SCHEMA {self.identifier}").collect())
         return facts["Location"].rstrip("/")
@@ -100,9 +101,8 @@ class Namespace:
         return self.table(name).read()
 
     def tables(self) -> list["Table"]:
-        listed = self.spark.catalog.listTables(self.identifier)
-        names = sorted(entry.name for entry in listed if entry.tableType in ("EXTERNAL", "MANAGED"))
-        return [self.table(name) for name in names]
+        listed = self.spark.sql(f"SHOW TABLES IN {self.identifier}").collect()
+        return [self.table(name) for name in sorted(entry.tableName for entry in listed if not entry.isTemporary)]
 
     def ensure(self, spec: TableSpec) -> "Table":
         """The table of this spec, created empty if it is missing. An existing table is left as it is."""
@@ -111,11 +111,27 @@ class Namespace:
             table.register(spec, table.new_location())
         return table
 
+    def draft(self, spec: TableSpec, rows: DataFrame) -> "Draft":
+        """Write the rows, with their own schema, for the table of this spec, without showing them yet."""
+        table = self.table(spec.name)
+        draft = Draft(table, replace(spec, schema=schema_ddl(rows)), table.new_location())
+        draft.add(rows)
+        return draft
+
     def save(self, spec: TableSpec, rows: DataFrame) -> "Table":
         """Create or replace a table with these rows and their schema, keyed and described as in `spec`."""
-        table = self.table(spec.name)
-        table.overwrite(rows, spec)
-        return table
+        return self.draft(spec, rows).publish()
+
+    def save_split(
+        self, rows: DataFrame, condition: Column, matching: TableSpec, others: TableSpec
+    ) -> tuple["Table", "Table"]:
+        """Create or replace two unpartitioned tables in one pass over the rows, without caching them."""
+        location = self.table(matching.name).new_location()
+        rows.withColumn("matches", holds(condition)).write.partitionBy("matches").parquet(location)
+        # The table that owns the folder goes last, so it never lists as superseded what the other reads.
+        for spec, folder in ((others, "matches=false"), (matching, "matches=true")):
+            self.table(spec.name).register(replace(spec, schema=schema_ddl(rows)), f"{location}/{folder}")
+        return self.table(matching.name), self.table(others.name)
 
     def attach(self, source_dir: str, *names: str) -> "Namespace":
         """Make source tables of an extract readable here under their declared schemas, without copying."""
@@ -128,6 +144,38 @@ class Namespace:
         return self
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but that no reader sees yet, so that a job can check or complete them first."""
+
+    table: "Table"
+    spec: TableSpec
+    location: str
+
+    def read(self) -> DataFrame:
+        return self.table.spark.read.schema(self.spec.schema).parquet(self.location)
+
+    def add(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(list(self.spec.partition_by)).parquet(self.location)
+
+    def partitions(self) -> dict[str, Partition]:
+        """The partitions that have rows, by folder."""
+        columns = self.spec.partition_by
+        folders = subfolders(self.table.spark, self.location, len(columns)) if columns else []
+        return {folder: partition_of(folder, columns) for folder in folders}
+
+    def publish(self) -> "Table":
+        """Make these rows, with their schema, the whole table."""
+        self.table.register(self.spec, self.location)
+        return self.table
+
+    def publish_partitions(self) -> list[Partition]:
+        """Replace just the partitions that have rows here, each all at once, and return them."""
+        partitions = self.partitions()
+        self.table.link_partitions(partitions)
+        return list(partitions.values())
+
+
 @dataclass(frozen=True)
 class Table:
     """A handle on a table, which need not exist yet."""
@@ -141,7 +189,7 @@ class Table:
 
     @property
     def identifier(self) -> str:
-        return f"{self.namespace.identifier}.{_quoted(self.name)}"
+        return f"{self.namespace.identifier}.{quoted(self.name)}"
 
     def __str__(self) -> str:
         return f"{self.namespace.name}.{self.name}"
@@ -194,51 +242,62 @@ class Table:
         rows = local_rows(self.spark, records, schema_ddl(self.read()))
         rows.coalesce(1).write.insertInto(self._entry.identifier)
 
-    def overwrite_partitions(self, rows: DataFrame) -> list[dict[str, str]]:
-        """Replace the partitions that occur in `rows`, each all at once, and return their values as text."""
-        partition_by = self.spec.partition_by
-        location = self.new_location()
-        rows.select(*self.read().columns).write.partitionBy(*partition_by).parquet(location)
-        return self._link_partitions(location, len(partition_by))
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows and the schema. Key, description and partitioning stay."""
+        self.namespace.save(self.spec, rows)
+
+    def overwrite_partitions(self, rows: DataFrame) -> list[Partition]:
+        """Replace the partitions that occur in `rows`, each all at once, and return them."""
+        return self.namespace.draft(self.spec, rows.to(self.read().schema)).publish_partitions()
 
-    def drop_partition(self, values: Mapping[str, str]) -> None:
+    def drop_partition(self, partition: Partition) -> None:
         """Take a partition out of the table, if it is there. Its files stay."""
         self._require_external()
-        self.spark.sql(f"ALTER TABLE {self._entry.identifier} DROP IF EXISTS {_partition(values)}")
-
-    def overwrite(self, rows: DataFrame, spec: TableSpec | None = None) -> None:
-        """Replace all rows and the schema. Key, description and partitioning stay unless `spec` is given."""
-        spec = spec or (self.spec if self.exists() else TableSpec(self.name))
-        location = self.new_location()
-        rows.write.partitionBy(list(spec.partition_by)).parquet(location)
-        self.register(replace(spec, schema=schema_ddl(rows)), location)
+        self.spark.sql(f"ALTER TABLE {self._entry.identifier} DROP IF EXISTS {partition_clause(partition)}")
 
     def register(self, spec: TableSpec, location: str) -> None:
         """Make the Parquet files at `location` this table's rows."""
         if not self.exists():
             self._create(spec, location)
         elif self._is_listed() and not spec.partition_by and self.spec == spec:
-            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {_literal(location)}")
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {literal(location)}")
         else:
             self._redefine(spec, location)
 
+    def link_partitions(self, partitions: Mapping[str, Partition]) -> None:
+        """Make the Parquet files in each folder the rows of its partition."""
+        if not partitions:
+            return
+        table, columns = self._entry.identifier, list(next(iter(partitions.values())))
+        listed = [partition_of(name, columns) for (name,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+        additions = []
+        for folder, partition in partitions.items():
+            if partition in listed:
+                self.spark.sql(f"ALTER TABLE {table} {partition_clause(partition)} SET LOCATION {literal(folder)}")
+            else:
+                additions.append(f"{partition_clause(partition)} LOCATION {literal(folder)}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
+
     def new_location(self) -> str:
         """An unused folder for a version of this table. The names sort by time."""
         return f"{self._versions_folder}/{unique_name(utc_now().strftime('v%Y%m%dT%H%M%S%f'))}"
 
     def data_folders(self) -> set[str]:
         """The folders that hold the current files."""
-        return {qualified_path(self.spark, folder) for folder in _parents(self.read().inputFiles())}
+        folders = {unquote(uri.rsplit("/", 1)[0]) for uri in self.read().inputFiles()}
+        return {qualified_path(self.spark, folder) for folder in folders}
 
     def superseded_versions(self) -> list[str]:
-        """The folders of earlier versions, oldest first. They can go once no reader needs them."""
+        """The unused folders that a newer version follows, oldest first. They can go once no reader needs them."""
         current = [f"{folder}/" for folder in (self.location, *self.data_folders())]
         versions = subfolders(self.spark, self._versions_folder)
-        return [old for old in versions if not any(folder.startswith(f"{old}/") for folder in current)]
+        in_use = {version for version in versions if any(folder.startswith(f"{version}/") for folder in current)}
+        return [version for version in versions if version not in in_use and version < max(in_use, default="")]
 
     @property
     def _versions_folder(self) -> str:
-        return f"{self.namespace.location}/{self.name}.versions"
+        return f"{self.namespace.location}/{self.name}{VERSIONS_SUFFIX}"
 
     @property
     def _retired(self) -> "Table":
@@ -260,31 +319,13 @@ class Table:
         # An unpartitioned table may keep each load in a subfolder of its own.
         layout = "OPTIONS (recursiveFileLookup true)"
         if spec.partition_by:
-            layout = f"PARTITIONED BY ({', '.join(map(_quoted, spec.partition_by))})"
+            layout = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})"
         self.spark.sql(
             f"CREATE TABLE {self.identifier} ({spec.schema}) USING parquet {layout} "
-            f"LOCATION {_literal(location)} COMMENT {_literal(spec.description)} "
-            f"TBLPROPERTIES ('{KEYS_PROPERTY}' = {_literal(json.dumps(spec.keys))})"
+            f"LOCATION {literal(location)} COMMENT {literal(spec.description)} "
+            f"TBLPROPERTIES ('{KEYS_PROPERTY}' = {literal(json.dumps(spec.keys))})"
         )
-        if spec.partition_by:
-            self._link_partitions(location, len(spec.partition_by))
-
-    def _link_partitions(self, location: str, depth: int) -> list[dict[str, str]]:
-        """Point the catalog at the ``column=value`` folders that a partitioned write left at `location`."""
-        table = self._entry.identifier
-        listed = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        linked, additions = [], []
-        for folder in subfolders(self.spark, location, depth):
-            levels = folder.split("/")[-depth:]
-            values = dict(map(unquote, level.split("=")) for level in levels)
-            linked.append(values)
-            if "/".join(levels) in listed:
-                self.spark.sql(f"ALTER TABLE {table} {_partition(values)} SET LOCATION {_literal(folder)}")
-            else:
-                additions.append(f"{_partition(values)} LOCATION {_literal(folder)}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
-        return linked
+        self.link_partitions(Draft(self, spec, location).partitions())
 
     def _require_external(self) -> None:
         if self._describe()["type"] != "EXTERNAL":
@@ -305,4 +346,4 @@ class Table:
         self.spark.sql(f"DROP TABLE {self._retired.identifier}")
 
     def _rename(self, name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {_quoted(name)}")
+        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {quoted(name)}")

@@ -7,6 +7,7 @@ from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table
 from churnmill.sources.local import local_rows
 
+PREVIEW_ROWS = 5
 TABLE_LIST_DDL = "table_name string, primary_keys string, description string, column_count int, row_count bigint"
 
 
@@ -37,7 +38,7 @@ def describe_tables(namespace: Namespace) -> DataFrame:
     return stack(parts)
 
 
-def preview(table: Table, rows: int = 5) -> DataFrame:
+def preview(table: Table, rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few rows to look at: those with the lowest keys, so that the preview repeats."""
     stored = table.read()
     return stored.orderBy(*(table.spec.keys or stored.columns)).limit(rows)

@@ -1,12 +1,13 @@
 """Attaching stored features to rows that carry only a key."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from churnmill.features.definitions import KEY
+from churnmill.functions.clock import closing_midnight
 from churnmill.operators.joins import as_of_join, lookup_join
 from churnmill.sources.catalog import Namespace
 
@@ -20,6 +21,7 @@ class FeatureLookup:
 
     The table has one row per key, unless `as_of_column` names a timestamp of the key rows. Then it is a
     history, and each row gets the version with the latest `feature_timestamp` at or before that time.
+    A history of daily snapshots has a `feature_date` instead, and each holds from the end of its day.
     """
 
     table_name: str
@@ -34,17 +36,30 @@ def apply_lookups(rows: DataFrame, lookups: Sequence[FeatureLookup], tables: Tab
     clashes = [name for name, count in Counter(map(str.lower, columns)).items() if count > 1]
     if clashes:
         raise ValueError(f"The lookups would give several columns the same name: {clashes}")
+
+    keyed_tables = defaultdict(list)
     for lookup in lookups:
-        table = tables[lookup.table_name]
         if lookup.as_of_column is None:
-            rows = lookup_join(rows, table.select(*lookup.keys, *lookup.feature_names), lookup.keys)
-        else:
+            keyed = tables[lookup.table_name].select(*lookup.keys, *lookup.feature_names)
+            keyed_tables[tuple(lookup.keys)].append(keyed)
+    for keys, keyed in keyed_tables.items():
+        rows = lookup_join(rows, keyed, keys)
+
+    for lookup in lookups:
+        if lookup.as_of_column is not None:
+            history = _with_feature_timestamp(tables[lookup.table_name])
             rows = as_of_join(
                 rows,
-                table,
+                history,
                 lookup.keys,
                 at=lookup.as_of_column,
                 known_from="feature_timestamp",
                 columns=lookup.feature_names,
             )
     return rows.select(*columns)
+
+
+def _with_feature_timestamp(history: DataFrame) -> DataFrame:
+    if "feature_timestamp" in history.columns:
+        return history
+    return history.withColumn("feature_timestamp", closing_midnight("feature_date"))

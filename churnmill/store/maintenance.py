@@ -1,15 +1,17 @@
 """Rewriting a table's files so that it reads faster. No row changes."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.stats import bucket_of
+from churnmill.concurrency import map_concurrently
+from churnmill.functions.conditions import bucket_of
 from churnmill.sources.catalog import Table
 from churnmill.sources.files import list_files
+from churnmill.sources.partitions import in_partitions, partition_of
 
 MEGABYTE = 1024 * 1024
 MIN_FILE_BYTES = 4 * MEGABYTE
@@ -18,37 +20,47 @@ MAX_FILE_BYTES = 128 * MEGABYTE
 
 @dataclass(frozen=True)
 class FileLayout:
-    folders: int
     files: int
     total_bytes: int
 
+    @classmethod
+    def total(cls, parts: Collection["FileLayout"]) -> "FileLayout":
+        return cls(sum(part.files for part in parts), sum(part.total_bytes for part in parts))
+
+    def files_needed(self, file_bytes: int) -> int:
+        return max(1, math.ceil(self.total_bytes / file_bytes))
+
 
 def file_layout(table: Table) -> FileLayout:
-    folders = table.data_folders()
-    if not folders:
-        return FileLayout(0, 0, 0)
-    files, total_bytes = list_files(table.spark, *folders).agg(F.count("*"), F.sum("length")).first()
-    return FileLayout(len(folders), files, total_bytes)
+    return FileLayout.total(_folder_layouts(table).values())
 
 
-def compact(table: Table, target_file_bytes: int | None = None) -> bool:
+def compact(table: Table, target_file_bytes: int | None = None, slack: float = 1.0) -> bool:
     """Rewrite small files into files of about the target size, and return whether that was needed.
 
-    By default the target is one core's share of the table, kept between 4 and 128 MB, so that scans
-    stay parallel. An unpartitioned table is rewritten without a shuffle.
+    It is needed where there are more than `slack` times as many files as the target asks for. In a
+    partitioned table only such partitions are rewritten. Nothing is shuffled. By default the target is
+    one core's share of the table, kept between 4 and 128 MB, so that scans stay parallel.
     """
-    layout = file_layout(table)
-    files = _files_needed(table, layout, target_file_bytes)
-    spec, rows = table.spec, table.read()
-    # Each border between two partitions may cut one file in two.
-    cuts = max(0, layout.folders - 1) if spec.partition_by else 0
-    if files + cuts >= layout.files:
-        return False
-    if spec.partition_by:
-        # The hash lets a partition that is larger than the target span several tasks.
-        rows = rows.repartitionByRange(files, *spec.partition_by, F.xxhash64(*rows.columns))
-    table.overwrite(rows.coalesce(files), spec)
-    return True
+    folders = _folder_layouts(table)
+    whole = FileLayout.total(folders.values())
+    target = target_file_bytes or _default_file_bytes(table, whole)
+    partition_by, rows = table.spec.partition_by, table.read()
+
+    def is_crowded(layout: FileLayout) -> bool:
+        return layout.files > slack * layout.files_needed(target)
+
+    def compact_partition(folder: str) -> None:
+        partition = in_partitions(rows, [partition_of(folder, partition_by)])
+        table.overwrite_partitions(partition.coalesce(folders[folder].files_needed(target)))
+
+    if partition_by:
+        crowded = [folder for folder, layout in folders.items() if is_crowded(layout)]
+        map_concurrently(table.spark, compact_partition, crowded)
+        return bool(crowded)
+    if is_crowded(whole):
+        table.overwrite(rows.coalesce(whole.files_needed(target)))
+    return is_crowded(whole)
 
 
 def cluster(
@@ -60,19 +72,28 @@ def cluster(
     the data. The rows are tiled: all columns but the last are cut into slabs at their quantiles, and
     each slab is cut along the last column. Only the last column may be text.
     """
-    files = max(min_files, _files_needed(table, file_layout(table), target_file_bytes))
+    layout = file_layout(table)
+    files = max(min_files, layout.files_needed(target_file_bytes or _default_file_bytes(table, layout)))
     spec, rows = table.spec, table.read()
     *leading, last = columns
     slabs = _slab_numbers(rows, leading, slabs=max(2, round(files ** (1 / len(columns)))))
     # The key breaks ties, so that a very common value is spread over several files.
     order = [*spec.partition_by, *slabs, last, *spec.keys]
-    table.overwrite(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), spec)
+    table.overwrite(rows.repartitionByRange(files, *order).sortWithinPartitions(*order))
+
+
+def _folder_layouts(table: Table) -> dict[str, FileLayout]:
+    folders = table.data_folders()
+    if not folders:
+        return {}
+    files = list_files(table.spark, *folders)
+    sizes = files.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.count("*"), F.sum("length"))
+    return {folder: FileLayout(count, total_bytes) for folder, count, total_bytes in sizes.collect()}
 
 
-def _files_needed(table: Table, layout: FileLayout, target_file_bytes: int | None) -> int:
-    per_core = layout.total_bytes / table.spark.sparkContext.defaultParallelism
-    target = target_file_bytes or min(MAX_FILE_BYTES, max(MIN_FILE_BYTES, per_core))
-    return max(1, math.ceil(layout.total_bytes / target))
+def _default_file_bytes(table: Table, layout: FileLayout) -> int:
+    per_core = math.ceil(layout.total_bytes / table.spark.sparkContext.defaultParallelism)
+    return min(MAX_FILE_BYTES, max(MIN_FILE_BYTES, per_core))
 
 
 def _slab_numbers(rows: DataFrame, columns: Sequence[str], slabs: int) -> list[Column]:

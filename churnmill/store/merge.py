@@ -1,4 +1,9 @@
-"""Merging a batch into a keyed table."""
+"""Merging a batch into a keyed table.
+
+The batch is written first, as a draft of the table's next version, so it is computed once and never
+cached. Its keys are then read back from those files: to check them, and to find the stored rows that it
+leaves alone. While the keys are within the broadcast threshold, those rows are copied without a shuffle.
+"""
 
 from collections.abc import Sequence
 from enum import Enum, auto
@@ -7,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnmill.functions.stats import any_of
+from churnmill.functions.conditions import any_of
 from churnmill.operators.reshape import stack
-from churnmill.sources.catalog import Table
+from churnmill.sources.catalog import Draft, Table, TableSpec
+from churnmill.sources.partitions import in_partitions
 from churnmill.sources.scratch import cached
 from churnmill.store.schema_check import compare_schemas
 
@@ -34,25 +40,33 @@ def upsert(table: Table, batch: DataFrame, on_schema_change: SchemaChange = Sche
     their stored values. A batch with a null or repeated key is rejected. Merging the same batch again
     changes no value.
 
-    The table changes all at once or not at all. If it is partitioned by part of its key, only the
-    partitions that the batch touches are read and rewritten, and that holds for each of them.
+    The table changes all at once or not at all. If it is partitioned by part of its key, a batch with
+    the table's columns reads and rewrites only the partitions that it touches, and that holds for each.
     """
     spec, stored = table.spec, table.read()
     keys = list(spec.keys)
     if not keys or not set(keys) <= set(batch.columns):
         raise MergeError(f"{table} is keyed by {keys}, but the batch has the columns {batch.columns}")
     schema = _merged_schema(stored.schema, batch.schema, on_schema_change)
-    supplied = StructType([field for field in schema if field.name in batch.columns])
-    with cached(batch.to(supplied)) as incoming:
-        rows = _count_unique_keys(incoming, keys)
-        if spec.partition_by and set(spec.partition_by) <= set(keys) and schema == stored.schema:
-            touched = in_partitions_of(stored, incoming, spec.partition_by)
-            table.overwrite_partitions(merge_rows(touched, incoming, keys).hint("rebalance", *spec.partition_by))
-        else:
-            table.overwrite(merge_rows(stored.to(schema), incoming, keys), spec)
+    batch = batch.to(StructType([field for field in schema if field.name in batch.columns]))
+
+    if batch.columns == schema.names:
+        draft = _draft(table, spec, batch)
+        rows = _count_unique_keys(draft.read(), keys)
+        _publish_with_other_keys(draft, spec, stored.to(schema))
+    else:
+        with cached(batch):
+            rows = _count_unique_keys(batch, keys)
+            table.overwrite(_update_columns(stored.to(schema), batch, keys))
     return rows
 
 
+def upsert_grouped(table: Table, batch: DataFrame) -> None:
+    """As `upsert`, without its checks, for a batch that has all columns and was grouped by the key."""
+    spec, stored = table.spec, table.read()
+    _publish_with_other_keys(_draft(table, spec, batch.to(stored.schema)), spec, stored)
+
+
 def append_new(table: Table, rows: DataFrame, among: Column | None = None) -> None:
     """Append the rows whose key the table lacks, so that repeating a load adds nothing.
 
@@ -63,27 +77,6 @@ def append_new(table: Table, rows: DataFrame, among: Column | None = None) -> No
     table.append(rows.join(stored.select(*keys), keys, "left_anti"))
 
 
-def in_partitions_of(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Prune a partitioned table to the partition values that occur in the batch."""
-    touched = batch.select(*partition_by).distinct().collect()
-    for name in partition_by:
-        stored = stored.where(F.col(name).isin({row[name] for row in touched}))
-    return stored
-
-
-def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `stored` after a merge of `batch`, which has some or all of its columns."""
-    keys = list(keys)
-    if set(batch.columns) == set(stored.columns):
-        # Only the batch's keys take part in this join. While they are within the broadcast threshold,
-        # the stored rows stream through without a shuffle.
-        return stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch).select(*stored.columns)
-    values = [name for name in batch.columns if name not in keys]
-    joined = stored.join(batch.select(*keys, F.struct(*values).alias("_new")), keys, "full")
-    updates = {name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name]) for name in values}
-    return joined.withColumns(updates).select(*stored.columns)
-
-
 def merge_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For auditing a merge: each key's `merge_action`, which is 'updated', 'inserted' or 'kept'."""
     sides = stack(
@@ -115,3 +108,29 @@ def _count_unique_keys(batch: DataFrame, keys: Sequence[str]) -> int:
     if null or repeated:
         raise MergeError(f"The batch has {null} null and {repeated} repeated values of the key {keys}")
     return distinct
+
+
+def _draft(table: Table, spec: TableSpec, batch: DataFrame) -> Draft:
+    return table.namespace.draft(spec, batch.hint("rebalance", *spec.partition_by) if spec.partition_by else batch)
+
+
+def _publish_with_other_keys(draft: Draft, stored_spec: TableSpec, stored: DataFrame) -> None:
+    """Complete the draft with the stored rows whose key it lacks, and make it the table."""
+    keys, partition_by = list(stored_spec.keys), set(stored_spec.partition_by)
+    by_partition = partition_by and partition_by <= set(keys) and draft.spec == stored_spec
+    if by_partition:
+        stored = in_partitions(stored, draft.partitions().values())
+    if not stored.isEmpty():
+        draft.add(stored.join(draft.read().select(*keys), keys, "left_anti").select(*stored.columns))
+    if by_partition:
+        draft.publish_partitions()
+    else:
+        draft.publish()
+
+
+def _update_columns(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `stored` after a merge of `batch`, which has only some of its columns."""
+    values = [name for name in batch.columns if name not in keys]
+    joined = stored.join(batch.select(*keys, F.struct(*values).alias("_new")), keys, "full")
+    updates = {name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name]) for name in values}
+    return joined.withColumns(updates).select(*stored.columns)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
+INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+
 
 class ColumnComparison(NamedTuple):
     """A column's type on both sides, None on the side that lacks it."""
@@ -54,6 +56,10 @@ def _is_unfit(column: ColumnComparison, stored: StructType, incoming: StructType
         return F.lit(False)
     name = column.column_name
     value = F.col(name)
+    if column.stored_type in INTEGER_BITS and isinstance(incoming[name].dataType, NumericType):
+        # A failing cast costs an exception per row, and after ids have outgrown a type nearly all fail.
+        limit = 2 ** (INTEGER_BITS[column.stored_type] - 1)
+        return ~value.between(-limit, limit - 1)
     if all(isinstance(schema[name].dataType, NumericType | StringType) for schema in (stored, incoming)):
         return value.isNotNull() & value.try_cast(column.stored_type).isNull()
     return value.isNotNull()

@@ -5,13 +5,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY
 from churnmill.functions.clock import utc_now
-from churnmill.functions.stats import flag
+from churnmill.functions.conditions import flag
 from churnmill.operators.latest import latest_per_key
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
@@ -39,7 +40,8 @@ class Publication:
 
     Of a key's rows in the source, the greatest `newest_by` is served, whenever it arrived; a source with
     one row per key needs none. `arrived_at` is the source's arrival time, by which incremental refreshes
-    find the unpublished rows. Each served row carries the `refresh_number` that brought it.
+    find the unpublished rows; rows must become visible in that order, those of one instant together.
+    Each served row carries the `refresh_number` that brought it.
     """
 
     namespace: Namespace
@@ -49,7 +51,7 @@ class Publication:
     newest_by: str | None = None
     arrived_at: str | None = None
 
-    @property
+    @cached_property
     def table(self) -> Table:
         return self.namespace.serving().table(self.serving_name)
 
@@ -102,7 +104,7 @@ class Publication:
             # Among equally new rows the one already served wins, so a redelivery changes nothing.
             precedence = F.unix_micros(self.newest_by) * 2 + flag(F.col("refresh_number") < number)
             rows = latest_per_key(rows, self.keys, precedence)
-        table.overwrite(rows, TableSpec(table.name, f"Serving copy of {self.source_name}", tuple(self.keys)))
+        table.namespace.save(TableSpec(table.name, f"Serving copy of {self.source_name}", tuple(self.keys)), rows)
 
     @contextmanager
     def _logged(self, mode: str) -> Iterator[_Refresh]:

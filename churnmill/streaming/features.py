@@ -8,12 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnmill.features.definitions import KEY, activity_totals, all_features
 from churnmill.functions.clock import utc_date, utc_now
-from churnmill.jobs.refresh import feed_publication
+from churnmill.jobs.refresh import feed_publication, stamp_as_computed
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.sources.catalog import Namespace, TableSpec
 from churnmill.sources.scratch import cached
-from churnmill.store.merge import SchemaChange, upsert
+from churnmill.store.merge import SchemaChange, upsert, upsert_grouped
 from churnmill.streaming.runner import start_stream
+from churnmill.streaming.sources import first_deliveries
+
+# What the jobs read of a transaction and of an event.
+TRANSACTION_COLUMNS = (KEY, "amount", "transaction_date")
+EVENT_COLUMNS = (KEY, "event_timestamp", "event_type")
 
 EVENT_FEATURES = TableSpec(
     "customer_event_features",
@@ -42,31 +47,35 @@ def maintain_customer_features(
     hot customer costs no more than any other. Each batch merges the customers whose totals it changed.
     """
     table = namespace.ensure(CUSTOMER_FEATURES)
-    totals = transactions.where(F.isnotnull(KEY)).groupBy(KEY).agg(*activity_totals())
+    totals = transactions.select(*TRANSACTION_COLUMNS).where(F.isnotnull(KEY)).groupBy(KEY).agg(*activity_totals())
 
     def merge(changed: DataFrame, _: int) -> None:
+        day = as_of or utc_now().date()
         with cached(changed):
             # State is committed as the batch is read, and the join alone might skip part of it.
-            changed.count()
-            features = all_features(F.lit(as_of or utc_now().date()))
-            known = namespace["raw_customers"].join(changed, KEY).select(KEY, *features)
-            upsert(table, known, SchemaChange.KEEP_STORED)
+            if changed.count():
+                features = namespace["raw_customers"].join(changed, KEY).select(KEY, *all_features(F.lit(day)))
+                upsert(table, stamp_as_computed(features, day), SchemaChange.KEEP_STORED)
 
     return start_stream(totals, namespace, "customer_features", merge, interval)
 
 
-def maintain_event_features(events: DataFrame, namespace: Namespace, interval: str | None = None) -> StreamingQuery:
+def maintain_event_features(
+    events: DataFrame, namespace: Namespace, interval: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
     """Keep daily event counts and last-seen times per customer and event type.
 
-    Each event counts once however far apart its copies arrive, so the state remembers every event id.
-    A batch rewrites only the days that it touches.
+    Each event counts once; see `first_deliveries` for `max_delay`. A batch rewrites only the days that it
+    touches.
     """
     table = namespace.ensure(EVENT_FEATURES)
     counts = (
-        events.select("event_id", KEY, "event_timestamp", "event_type")
-        .dropna()
-        .dropDuplicates(["event_id"])
+        first_deliveries(events.dropna(subset=EVENT_COLUMNS), EVENT_COLUMNS, max_delay)
         .groupBy(KEY, utc_date("event_timestamp").alias("event_date"), "event_type")
         .agg(F.count("*").alias("event_count"), F.max("event_timestamp").alias("last_seen"))
     )
-    return start_stream(counts, namespace, "event_features", lambda changed, _: upsert(table, changed), interval)
+
+    def merge(changed: DataFrame, _: int) -> None:
+        upsert_grouped(table, changed)
+
+    return start_stream(counts, namespace, "event_features", merge, interval)

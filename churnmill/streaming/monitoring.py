@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnmill.functions.clock import floor_to_minutes, utc_date, utc_now
 from churnmill.monitoring import alerts, endpoints
+from churnmill.operators.joins import lookup_join
 from churnmill.sources.catalog import Namespace, Table, TableSpec
-from churnmill.store.merge import SchemaChange, in_partitions_of, upsert
+from churnmill.sources.partitions import in_partitions
+from churnmill.store.merge import upsert_grouped
 from churnmill.streaming.runner import start_stream
 
 WINDOW_MINUTES = 15
@@ -23,8 +25,8 @@ REQUEST_COUNTS = TableSpec(
     "The requests of each micro-batch, counted per endpoint, window and latency",
     schema="""endpoint_name string, window_start timestamp, inference_time_ms double, rows bigint, errors bigint,
     positives bigint, last_request struct<prediction_timestamp: timestamp, request_id: bigint, is_ready: boolean>,
-    week date, batch_id bigint""",
-    partition_by=("week", "batch_id"),
+    window_date date, batch_id bigint""",
+    partition_by=("window_date", "batch_id"),
 )
 WINDOW_HEALTH = TableSpec(
     "endpoint_window_health",
@@ -49,12 +51,13 @@ def monitor_endpoints(
     counts, health, open_alerts = map(namespace.ensure, (REQUEST_COUNTS, WINDOW_HEALTH, WINDOW_ALERTS))
 
     def judge(requests: DataFrame, batch_id: int) -> None:
-        place = {"week": F.trunc(utc_date("window_start"), "week"), "batch_id": F.lit(batch_id)}
-        counts.overwrite_partitions(endpoints.request_counts(requests, WINDOW).withColumns(place))
-        stored = counts.read()
-        arrived = stored.where(F.col("batch_id") == batch_id)
-        touched = in_partitions_of(stored, arrived, ["week"]).join(arrived.select(*WINDOW).distinct(), WINDOW)
-        upsert(health, endpoints.health(touched, WINDOW, window_minutes), SchemaChange.KEEP_STORED)
+        place = {"window_date": utc_date("window_start"), "batch_id": F.lit(batch_id)}
+        batch_counts = endpoints.request_counts(requests, WINDOW).withColumns(place)
+        arrived = namespace.draft(REQUEST_COUNTS, batch_counts.hint("rebalance", "window_date"))
+        days = [{"window_date": partition["window_date"]} for partition in arrived.publish_partitions()]
+        windows = arrived.read().select(*WINDOW).distinct()
+        touched = lookup_join(in_partitions(counts.read(), days), windows, WINDOW, "left_semi")
+        upsert_grouped(health, endpoints.health(touched, WINDOW, window_minutes))
         _align_alerts(open_alerts, health)
 
     requests = log.where(F.isnotnull("endpoint_name") & F.isnotnull("prediction_timestamp"))

@@ -11,6 +11,7 @@ from churnmill.ml.registry import load_model
 from churnmill.sources.catalog import Namespace, TableSpec
 from churnmill.sources.scratch import cached
 from churnmill.streaming.runner import start_stream
+from churnmill.streaming.sources import first_deliveries
 
 EVENT_PREDICTIONS = TableSpec(
     "event_predictions",
@@ -27,10 +28,12 @@ def score_events(
     model_name: str = CHURN_MODEL,
     version: int | None = None,
     interval: str | None = None,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Score each event's customer once, on the features that are published when its batch runs.
 
-    An event whose customer has no complete features is kept, without a prediction.
+    An event whose customer has no complete features is kept, without a prediction. See `first_deliveries`
+    for `max_delay`.
     """
     model, serving = load_model(namespace, model_name, version), namespace.serving()
     table = namespace.ensure(EVENT_PREDICTIONS)
@@ -40,5 +43,4 @@ def score_events(
             scored = for_delivery(model.score(requests, serving))
             table.overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)))
 
-    first_deliveries = events.select("event_id", KEY).dropDuplicates(["event_id"])
-    return start_stream(first_deliveries, namespace, "scoring", score, interval)
+    return start_stream(first_deliveries(events, [KEY], max_delay), namespace, "scoring", score, interval)

@@ -1,6 +1,7 @@
 """Streams of source rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +20,31 @@ def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def replay_source(spark: SparkSession, source_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table of an extract as a stream of about so many micro-batches, to backfill a streaming job.
+def replay_source(
+    spark: SparkSession, source_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """The `columns` of an extract's table as a stream of about so many micro-batches, for a backfill.
 
-    A micro-batch takes whole files. A table with enough of them is streamed where it lies; otherwise it
-    is first cut into more files in the shared scratch folder.
+    A micro-batch takes whole files. A table with enough of them is streamed where it lies; otherwise the
+    columns are first cut into more files in the shared scratch folder.
     """
-    rows, folder = read_source(spark, source_dir, name), source_path(source_dir, name)
+    rows, folder = read_source(spark, source_dir, name).select(*columns), source_path(source_dir, name)
     files = len(rows.inputFiles())
     if files < batches:
         folder = f"{shared_folder(spark)}/{unique_name(name)}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return stream_folder(spark, folder, name, math.ceil(files / batches))
+    return stream_folder(spark, folder, name, math.ceil(files / batches)).select(*columns)
+
+
+def first_deliveries(events: DataFrame, columns: Sequence[str], max_delay: str | None = None) -> DataFrame:
+    """The `event_id` and `columns` of each event of a stream, the first time that it is delivered.
+
+    By default every id is remembered, so a copy is dropped however late it comes, and the state grows with
+    the stream. A `max_delay` such as "3 days" bounds the state: ids are forgotten after that long, and an
+    event whose `received_timestamp` trails the newest one by more than that may be dropped.
+    """
+    if max_delay is None:
+        return events.select("event_id", *columns).dropDuplicates(["event_id"])
+    timed = events.select("event_id", *columns, "received_timestamp").withWatermark("received_timestamp", max_delay)
+    return timed.dropDuplicatesWithinWatermark(["event_id"]).drop("received_timestamp")

@@ -243,7 +243,8 @@ def test_an_exact_share_is_corrupted_and_the_rest_is_untouched(spark, extract):
 def test_a_generated_dataset_is_linked_and_valid(namespace):
     verification = synthetic.create_churn_dataset(namespace, PRESETS["small"], TODAY).toPandas().set_index("table_name")
     assert (verification["row_count"] == verification["distinct_keys"]).all()
-    assert verification["row_count"][["raw_customers", "customer_labels", "daily_metrics"]].tolist() == [1000, 1000, 180]
+    sizes = verification["row_count"]
+    assert sizes[["raw_customers", "customer_labels", "daily_metrics"]].tolist() == [1000, 1000, 180]
     purchases, buyers = namespace["raw_transactions"], namespace["raw_customers"]
     assert orphans(purchases, "transaction_id", buyers).isEmpty()
     assert raw_violations(purchases, buyers, TODAY).isEmpty()

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnmill.functions import clock, money, stats
+from churnmill.functions import clock, conditions, money, stats
 from churnmill.functions.draws import Draws
 from tests.helpers import assert_mean, at, frame, only, settings, tuples
 
@@ -29,6 +29,11 @@ def test_whole_minutes_truncate_toward_zero(spark):
     assert tuples(spans.select(clock.whole_minutes("a", "b"))) == [(-1,), (1,)]
 
 
+@pytest.mark.parametrize("as_of", [date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 30)])
+def test_month_ends_are_those_of_complete_months(as_of):
+    assert clock.month_ends(as_of, 3) == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
+
+
 def test_money_sums_do_not_drift(spark):
     dimes = spark.range(10_000).select(F.lit(0.1).alias("amount"))
     sums = only(dimes.agg(money.money_sum(F.col("amount")).alias("exact"), F.sum("amount").alias("plain")))
@@ -50,7 +55,7 @@ def test_p_values_match_tables_of_the_kolmogorov_distribution(spark, x, expected
 
 def test_bucket_of_agrees_with_binary_search(spark):
     bounds = [2, 3, 7, 11, 12]
-    found = tuples(spark.range(15).select("id", stats.bucket_of(F.col("id"), bounds)))
+    found = tuples(spark.range(15).select("id", conditions.bucket_of(F.col("id"), bounds)))
     assert found == [(value, np.searchsorted(bounds, value)) for value in range(15)]
 
 

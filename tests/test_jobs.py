@@ -1,17 +1,18 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from churnmill.cli import execute, parse_arguments
 from churnmill.features.customer import compute_customer_features
 from churnmill.features.definitions import FEATURES, KEY
+from churnmill.functions.clock import start_of_day
 from churnmill.jobs import incremental, ingest, refresh
 from churnmill.jobs.runlog import RUN_METRICS
 from churnmill.jobs.tables import CUSTOMER_FEATURES, RAW_CUSTOMERS, RAW_TRANSACTIONS
 from churnmill.monitoring.alerts import ALERT_HISTORY
 from churnmill.quality.validation import FeatureValidationError
-from churnmill.sources.catalog import Namespace, Table
+from churnmill.sources.catalog import Table
 from churnmill.store.serving import PUBLISH_LOG
 from tests.helpers import TODAY, ago, at, only, source, stopping, tuples
 
@@ -97,13 +98,20 @@ def test_incremental_runs_touch_only_customers_with_new_rows(shop):
     second = incremental.refresh_incrementally(shop, TODAY)
     assert [(run.new_transactions, run.refreshed_customers) for run in (first, second)] == [(3, 2), (2, 1)]
     stored = tuples(shop[incremental.INCREMENTAL_FEATURES.name])
-    assert incremental.refresh_incrementally(shop, TODAY) is None
+    idle = incremental.refresh_incrementally(shop, TODAY)
+    assert (idle.run, idle.new_transactions, idle.refreshed_customers) == (3, 0, 0)
     assert tuples(shop[incremental.INCREMENTAL_FEATURES.name]) == stored
     current = incremental.current_features(shop, TODAY)
     assert tuples(current, KEY, "total_spend_30d", "last_run") == [(1, 150.0, 2), (2, 10.0, 1)]
     assert_equals_full_recomputation(shop)
 
 
+def test_a_run_that_finds_nothing_still_has_a_number(shop):
+    incremental.refresh_incrementally(shop, TODAY, through=start_of_day(ago(90)))
+    incremental.refresh_incrementally(shop, TODAY)
+    assert tuples(incremental.current_features(shop, TODAY), "last_run") == [(2,), (2,)]
+
+
 def test_a_customer_who_becomes_known_gets_their_whole_history(shop):
     deliver(shop, (3, 7.0, 1))
     incremental.refresh_incrementally(shop, TODAY)
@@ -134,6 +142,13 @@ def test_a_load_replaces_rows_and_schema_and_records_statistics(spark, namespace
         assert table.statistics["num_rows"] == rows and table.spec.description and table.spec.keys
 
 
+def test_no_table_of_a_load_changes_if_one_cannot_be_written(spark, shop):
+    contents = {RAW_CUSTOMERS: spark.range(5), RAW_TRANSACTIONS: spark.range(5).selectExpr("id div 0 AS id")}
+    with pytest.raises(PySparkException):
+        ingest.publish_tables(shop, ingest.draft_tables(shop, contents))
+    assert (shop["raw_customers"].count(), shop["raw_transactions"].count()) == (2, 3)
+
+
 def test_cleaning_again_replaces_both_outputs(namespace, awkward_extract):
     namespace.attach(awkward_extract, "raw_customers", "raw_transactions")
     ingest.clean_transactions(namespace, date(2020, 1, 1))
@@ -142,20 +157,3 @@ def test_cleaning_again_replaces_both_outputs(namespace, awkward_extract):
     assert set(tuples(quarantined, "verdict")) == {("unknown_customer",), ("bad_amount",), ("bad_date",)}
     deliveries = sum(count for (count,) in tuples(accepted.union(quarantined), "deliveries"))
     assert deliveries == namespace["raw_transactions"].count()
-
-
-def test_the_command_line_goes_from_generated_data_to_predictions(spark, tmp_path, capsys):
-    jobs = "generate setup nightly incremental snapshot clean train score optimize describe"
-    options = f"--namespace cli --location {tmp_path} --size small --as-of {TODAY}"
-    execute(spark, parse_arguments(f"run {jobs} {options}".split()))
-    assert Namespace(spark, "cli")["churn_predictions"].dropna().count() == 1000
-    assert "churn_model version 1" in capsys.readouterr().out
-
-
-def test_the_command_line_monitors_and_streams_an_extract(spark, awkward_extract, capsys):
-    streams = "stream-publish stream-features stream-events stream-monitor"
-    jobs = f"attach {streams} train stream-score log-predictions monitor drift dashboards"
-    execute(spark, parse_arguments(f"run {jobs} --namespace watch --source {awkward_extract} --as-of {TODAY}".split()))
-    execute(spark, parse_arguments(["show", "label_profile", awkward_extract]))
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("stream-score: caught up", '"data_quality"', "sync_status", "churn_rate"))

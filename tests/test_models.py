@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from churnmill.features.definitions import FEATURES, KEY, LABEL
 from churnmill.jobs import scoring, training
@@ -97,6 +96,22 @@ def test_the_churn_model_is_the_optimum_of_its_train_rows(spark, source_dir, exa
     assert np.abs(scored["churn_probability"] - probability(arrays(examples)[0], best)).mean() < 1e-4
 
 
+def test_the_point_in_time_model_learns_from_the_features_of_each_label_s_time(spark, source_dir):
+    query = f"FROM ({statement('point_in_time_lookup')}) WHERE {LABEL} IN (0, 1)"
+    past = run_sql(source_dir, query).to_pandas().dropna(subset=NAMES).set_index(KEY).sort_index()
+    scored = by_key(plans.train_point_in_time_model(spark, source_dir))
+    assert_stratified(scored, past)
+    best = optimum(*arrays(past[scored["data_split"] == "train"]))
+    assert np.abs(scored["churn_probability"] - probability(arrays(past)[0], best)).mean() < 1e-4
+
+
+def test_the_tuned_model_is_the_optimum_under_the_best_trial_s_penalty(spark, source_dir, examples):
+    c = only(plans.tune_model(spark, source_dir).where("is_best"))["c"]
+    scored = by_key(plans.train_tuned_model(spark, source_dir))
+    best = optimum(*arrays(examples[scored["data_split"] == "train"]), c)
+    assert np.abs(scored["churn_probability"] - probability(arrays(examples)[0], best)).mean() < 1e-4
+
+
 def test_raw_tables_lead_to_the_predictions_of_the_optimum(spark, source_dir):
     query = f"FROM ({statement('feature_refresh')}) LEFT JOIN customer_labels USING ({KEY})"
     valid = run_sql(source_dir, query).to_pandas().set_index(KEY).sort_index()

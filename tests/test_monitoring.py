@@ -14,7 +14,7 @@ from churnmill.plans.extract import workspace
 from churnmill.plans.statements import statement
 from churnmill.sources.catalog import TableSpec
 from churnmill.sources.local import local_rows
-from tests.helpers import TODAY, ago, assert_same_table, at, frame, only, records, run_sql, source, tuples
+from tests.helpers import TODAY, ago, assert_same_table, at, frame, only, run_sql, source, tuples
 
 HEALTHY_REQUEST = {
     "model_name": "churn_model",
@@ -208,8 +208,8 @@ def test_a_failing_check_is_recorded_and_the_others_go_on(spark, watched):
 
 def test_every_drift_test_is_stored_once(spark, extract):
     namespace = workspace(spark, extract, "feature_updates")
-    for first_check in (ago(2), ago(7)):
-        tests = track_feature_drift(namespace, ago(60), first_check).read()
+    for days in (2, 7):
+        tests = track_feature_drift(namespace, TODAY, days).read()
     assert tests.count() == 8 * 8
     assert set(tuples(tests, "drift_detected")) == {(False,), (True,)}
 

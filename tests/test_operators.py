@@ -10,8 +10,8 @@ from churnmill.operators.cumulative import running_totals, shuffled_totals
 from churnmill.operators.joins import as_of_join, lookup_join
 from churnmill.operators.latest import latest_per_key
 from churnmill.operators.percentiles import mean, percentile, rank_values
-from churnmill.operators.skew import GROUP_LIMIT_SETTING, hot_keys
-from tests.helpers import assert_mean, at, frame, records, settings, tuples
+from churnmill.operators.skew import GROUP_LIMIT_SETTING, find_hot_keys
+from tests.helpers import assert_mean, at, frame, plan_of, records, settings, tuples
 
 # Lets a test see where rows end up: one task per shuffle partition, and no broadcast.
 VISIBLE_TASKS = {
@@ -44,9 +44,11 @@ def test_latest_per_key_never_mixes_tied_rows(spark):
 
 @pytest.mark.parametrize("hot_value", [0, None])
 def test_hot_keys_are_found(spark, hot_value):
-    assert hot_keys(skewed(spark, hot_value), "key") == []
+    rows = skewed(spark, hot_value)
+    assert find_hot_keys(rows, ["key"]) is None
     with settings(spark, VISIBLE_TASKS):
-        assert hot_keys(skewed(spark, hot_value), "key") == [hot_value]
+        assert tuples(rows.where(find_hot_keys(rows, ["key"])).select("key").distinct()) == [(hot_value,)]
+        assert find_hot_keys(rows, ["key", "id"]) is None
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -64,6 +66,14 @@ def test_lookup_join_spreads_a_hot_key_even_if_its_rows_are_identical(spark, hot
         assert largest_task_share(lookup_join(facts, keyed, ["key"])) < 0.25
 
 
+def test_one_shuffle_of_the_facts_serves_several_tables(spark):
+    tables = [spark.range(1000).selectExpr("id AS key", f"{factor} * id AS times_{factor}") for factor in (2, 3)]
+    with settings(spark, VISIBLE_TASKS):
+        joined = lookup_join(skewed(spark), tables, ["key"])
+        assert plan_of(joined).count("Exchange hashpartitioning") == 3
+        assert joined.where("times_2 = 2 * key AND times_3 = 3 * key").count() == 30_000
+
+
 @pytest.mark.parametrize("newest_by", [None, "version"])
 def test_as_of_join_equals_brute_force(spark, either_plan, newest_by):
     generator = random.Random(3)
@@ -99,6 +109,25 @@ def test_as_of_join_spreads_a_key_that_is_hot_on_both_sides(spark):
         assert joined.where("found = id").count() == 30_000
 
 
+def test_as_of_join_carries_a_hot_key_across_slices_without_history(spark):
+    probes = skewed(spark).withColumn("time", F.timestamp_seconds(F.nullif("id", F.lit(20_000))))
+    history = frame(spark, "key bigint, found bigint", [(0, 100), (0, 9_000)])
+    history = history.withColumn("time", F.timestamp_seconds("found"))
+    expected = "CASE WHEN key != 0 OR time IS NULL THEN NULL WHEN id >= 9000 THEN 9000 WHEN id >= 100 THEN 100 END"
+    with settings(spark, VISIBLE_TASKS):
+        joined = as_of_join(probes, history, ["key"], at="time", known_from="time", columns=["found"])
+        assert joined.where(f"found <=> {expected}").count() == joined.count() == 30_000
+
+
+def test_as_of_join_spreads_a_flood_of_copies(spark):
+    copies = skewed(spark).select("key", F.timestamp_seconds("key").alias("time"))
+    history = copies.withColumn("found", -F.col("key"))
+    with settings(spark, VISIBLE_TASKS):
+        joined = as_of_join(copies, history, ["key"], at="time", known_from="time", columns=["found"])
+        assert largest_task_share(joined) < 0.25
+        assert joined.where("found = -key").count() == joined.count() == 30_000
+
+
 def test_running_totals_equal_brute_force(spark, either_plan):
     generator = random.Random(5)
     rows = [(group, place, generator.randint(0, 9)) for group in ("a", "b", None) for place in range(70)]
@@ -122,7 +151,7 @@ def test_shuffled_totals_number_rows_the_same_on_any_cluster(spark):
     def numbers(partitions):
         with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             rows = spark.range(2000, numPartitions=partitions).withColumn("w", F.lit(1))
-            return tuples(shuffled_totals(rows, [], F.xxhash64("id"), "w"), "w_before", "id")
+            return tuples(shuffled_totals(rows, [], F.xxhash64("id"), ["w"]), "w_before", "id")
 
     assert [number for number, _ in numbers(3)] == list(range(2000))
     assert numbers(3) == numbers(50)
@@ -176,6 +205,14 @@ def test_a_share_is_taken_as_the_decimal_that_was_written(spark, share, expected
     assert sampling.deal(spark.range(100), ["id"], "part", {"in": share}).where("part = 'in'").count() == expected
 
 
+@pytest.mark.parametrize(("share", "expected"), [(0.29, 290), (0.0, 0), (0.001, 1), (1.0, 1000)])
+def test_the_lowest_tickets_are_picked_and_copies_count_once(spark, share, expected):
+    rows = skewed(spark).union(spark.range(1000).withColumn("key", F.col("id")))
+    tickets = rows.select(F.xxhash64("key").alias("ticket"))
+    picked = tickets.where(sampling.pick_exactly(tickets, F.col("ticket"), share))
+    assert tuples(picked.distinct()) == tuples(tickets.distinct())[:expected]
+
+
 def test_a_sample_keeps_its_rows_when_others_are_added(spark):
     small, large = (set(tuples(sampling.keyed_sample(spark.range(n), ["id"], 0.1))) for n in (5000, 20_000))
     assert small == {row for row in large if row[0] < 5000}

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from churnmill.sources.catalog import Namespace, Table, TableSpec
+from churnmill.sources.catalog import ForgottenTablesError, Namespace, Table, TableSpec
 from churnmill.sources.local import local_rows
+from churnmill.sources.partitions import in_partitions
 from churnmill.sources.scratch import cached, shared_folder
 from tests.helpers import frame, tuples
 
@@ -65,6 +66,21 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_rows(spark
     assert namespace.tables() == [table]
 
 
+def test_a_draft_is_neither_visible_nor_superseded_until_it_is_published(spark, namespace):
+    table = namespace.save(PETS, frame(spark, PETS.schema, [(1, "Rex")]))
+    draft = namespace.draft(PETS, frame(spark, PETS.schema, [(2, "Tom")]))
+    draft.add(frame(spark, PETS.schema, [(3, "Kit")]))
+    assert (tuples(table.read()), table.superseded_versions()) == ([(1, "Rex")], [])
+    assert tuples(draft.publish().read()) == tuples(draft.read()) == [(2, "Tom"), (3, "Kit")]
+
+
+@pytest.mark.parametrize(("condition", "matching"), [("nullif(id, 3) > 1", [2]), ("id < 0", []), ("true", range(4))])
+def test_a_split_puts_each_row_into_one_of_two_tables(spark, namespace, condition, matching):
+    tables = namespace.save_split(spark.range(4), F.expr(condition), TableSpec("yes"), TableSpec("no"))
+    found = [[key for (key,) in tuples(table.read())] for table in tables]
+    assert found == [list(matching), [key for key in range(4) if key not in matching]]
+
+
 def test_a_failed_write_leaves_rows_and_schema(spark, namespace):
     table = namespace.save(PETS, frame(spark, PETS.schema, [(1, "Rex")]))
     with pytest.raises(PySparkException):
@@ -101,6 +117,23 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path):
     assert len(table.superseded_versions()) == 1
 
 
+def test_partition_values_may_be_null_or_need_escaping(spark, namespace):
+    table = namespace.ensure(TableSpec("tagged", schema="id bigint, tag string", partition_by=("tag",)))
+    tags = ["a/b=c", "it's 100%", None]
+    for key in (1, 2):
+        partitions = table.overwrite_partitions(frame(spark, "id bigint, tag string", [(key, tag) for tag in tags]))
+    assert tuples(table.read()) == [(2, tag) for tag in tags]
+    for partition in partitions:
+        assert tuples(in_partitions(table.read(), [partition])) == [(2, partition["tag"])]
+
+
+def test_a_folder_whose_tables_the_catalog_has_forgotten_is_refused(spark, namespace):
+    namespace.save(PETS, spark.range(1))
+    assert Namespace.create(spark, namespace.name, namespace.location) == namespace
+    with pytest.raises(ForgottenTablesError, match="metastore"):
+        Namespace.create(spark, "after_a_restart", namespace.location)
+
+
 def test_a_namespace_may_name_its_catalog(spark):
     namespace = Namespace.create(spark, "spark_catalog.qualified")
     namespace.save(PETS, spark.range(1)).overwrite(spark.range(2).withColumn("n", F.lit(1)))

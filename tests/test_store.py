@@ -121,6 +121,14 @@ def test_lookups_reject_clashing_names(spark, namespace, pets, names):
         apply_lookups(spark.range(3), [FeatureLookup("pets", features, ["id"]) for features in names], namespace)
 
 
+def test_a_daily_snapshot_is_looked_up_only_once_its_day_is_over(spark):
+    days = [(1, at(day).date(), day) for day in (1, 2)]
+    tables = {"history": frame(spark, "id bigint, feature_date date, visits int", days)}
+    rows = frame(spark, "id bigint, asked timestamp", [(1, at(1, 23)), (1, at(2)), (1, at(2, 23)), (1, at(9))])
+    found = apply_lookups(rows, [FeatureLookup("history", ["visits"], ["id"], "asked")], tables)
+    assert [visits for *_, visits in tuples(found)] == [None, 1, 1, 2]
+
+
 def test_tables_are_listed_with_key_and_size(spark, extract):
     listed = {row["table_name"]: row for row in records(plans.describe_tables(spark, extract))}
     assert set(listed) == set(SOURCE_SCHEMAS)
@@ -188,6 +196,15 @@ def test_compaction_keeps_partitions(spark, namespace):
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_compaction_leaves_partitions_that_are_compact_already(spark, namespace):
+    table = namespace.save(TableSpec("log", partition_by=("day",)), spark.range(1).withColumn("day", F.lit(1)))
+    (untouched,) = table.data_folders()
+    table.append(spark.range(80, numPartitions=8).withColumn("day", F.lit(2)))
+    assert not maintenance.compact(table, slack=8) and maintenance.compact(table)
+    assert untouched in table.data_folders()
+    assert (maintenance.file_layout(table).files, table.read().count()) == (2, 81)
+
+
 def share_of_files_read(placed, column):
     """Averaged over the rows: the share of files whose range holds the row's value."""
     ranges = placed.groupby("file_number")[column].agg(["min", "max"])

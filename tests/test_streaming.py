@@ -105,6 +105,17 @@ def test_a_window_has_one_alert_for_as_long_as_it_is_unhealthy(spark, namespace,
     assert alerts_after(14, "READY").isEmpty()
 
 
+@pytest.mark.parametrize(("max_delay", "counted"), [(None, 3), ("2 days", 2)])
+def test_only_a_maximum_delay_drops_late_events(spark, namespace, tmp_path, max_delay, counted):
+    deliveries = [[("early", 10)], [("early", 10), ("recent", 20)], [("recent", 20), ("very late", 1)]]
+    for delivery in deliveries:
+        rows = [(event_id, 1, at(1), "purchase", "session", at(day)) for event_id, day in delivery]
+        source(spark, "stream_events", rows).write.mode("append").parquet(str(tmp_path))
+        events = stream_folder(spark, str(tmp_path), "stream_events")
+        features.maintain_event_features(events, namespace, max_delay=max_delay).awaitTermination()
+    assert only(namespace[features.EVENT_FEATURES.name])["event_count"] == counted
+
+
 def test_with_an_interval_the_stream_keeps_running(spark, namespace, tmp_path):
     updates = stream_folder(spark, str(tmp_path), "feature_updates")
     query = features.publish_updates(updates, namespace, interval="100 milliseconds")
