@@ -1,15 +1,35 @@
-"""Ways to open an extract, and the day that the plans report on unless they are given another."""
+"""What all plans share: ways to open an extract, its day, and the model that was in service."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.features.customer import latest_features
+from churnmill.features.definitions import FEATURES_DDL
+from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL
+from churnmill.ml.logistic import LogisticModel
+from churnmill.ml.registry import register_model
 from churnmill.sources.catalog import Namespace
 from churnmill.sources.files import read_source
 
+# The day that the plans report on unless they are given another.
 AS_OF = date(2025, 12, 31)
 
+# The churn model that was in service when the extract was taken.
+MODEL_IN_SERVICE = LogisticModel(
+    {
+        "age": 0.002,
+        "customer_tenure_days": 0.0001,
+        "total_transactions_30d": -0.15,
+        "total_spend_30d": -0.0002,
+        "avg_transaction_value_30d": -0.001,
+        "days_since_last_transaction": 0.02,
+        "is_high_value": -0.3,
+        "is_frequent_buyer": -0.4,
+    },
+    intercept=-0.6931472,
+)
+
 
 def workspace(spark: SparkSession, source_dir: str, *tables: str) -> Namespace:
     """A new scratch namespace in which these source tables can be read."""
@@ -24,3 +44,7 @@ def sales(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's current features according to the upstream feed."""
     return latest_features(read_source(spark, source_dir, "feature_updates")).drop("feature_timestamp")
+
+
+def register_model_in_service(namespace: Namespace) -> int:
+    return register_model(namespace, CHURN_MODEL, MODEL_IN_SERVICE, CHURN_LOOKUPS, FEATURES_DDL)

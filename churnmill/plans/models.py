@@ -5,19 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.features.definitions import FEATURES_DDL, KEY, LABEL
+from churnmill.features.definitions import KEY, LABEL
 from churnmill.functions.clock import days_before, start_of_day
 from churnmill.jobs import scoring, training
 from churnmill.jobs.refresh import seed_from_feed
 from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CUSTOMER_FEATURES, POINT_IN_TIME_LOOKUPS
 from churnmill.ml import metrics, search
 from churnmill.ml.forest import fit_forest
-from churnmill.ml.logistic import LogisticModel, coefficient_report, fit_logistic
-from churnmill.ml.registry import register_model
+from churnmill.ml.logistic import coefficient_report, fit_logistic
 from churnmill.ml.training_set import TrainingSet
 from churnmill.monitoring.predictions import MODEL
 from churnmill.operators import sampling
-from churnmill.plans.extract import AS_OF, feature_table, workspace
+from churnmill.plans.extract import AS_OF, feature_table, register_model_in_service, workspace
 from churnmill.sources.catalog import Namespace
 from churnmill.sources.files import read_source
 from churnmill.sources.scratch import materialize
@@ -28,25 +27,6 @@ CROSS_VALIDATED_C = (0.01, 0.1, 1.0)
 # The nightly scoring job runs at 03:00 UTC.
 SCORING_TIME = timedelta(hours=3)
 
-# The churn model that was in service when the extract was taken.
-MODEL_IN_SERVICE = LogisticModel(
-    {
-        "age": 0.002,
-        "customer_tenure_days": 0.0001,
-        "total_transactions_30d": -0.15,
-        "total_spend_30d": -0.0002,
-        "avg_transaction_value_30d": -0.001,
-        "days_since_last_transaction": 0.02,
-        "is_high_value": -0.3,
-        "is_frequent_buyer": -0.4,
-    },
-    intercept=-0.6931472,
-)
-
-
-def register_model_in_service(namespace: Namespace) -> int:
-    return register_model(namespace, CHURN_MODEL, MODEL_IN_SERVICE, CHURN_LOOKUPS, FEATURES_DDL)
-
 
 def training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every label with its customer's eight features, without the key."""

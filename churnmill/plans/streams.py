@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnmill.features.definitions import KEY
 from churnmill.jobs.refresh import feed_publication
 from churnmill.jobs.tables import CHURN_MODEL, CUSTOMER_FEATURES
-from churnmill.plans.extract import AS_OF, feature_table, workspace
-from churnmill.plans.models import register_model_in_service
+from churnmill.plans.extract import AS_OF, feature_table, register_model_in_service, workspace
 from churnmill.sources.catalog import Namespace
 from churnmill.streaming import features, monitoring, scoring
 from churnmill.streaming.sources import replay_source

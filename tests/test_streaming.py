@@ -8,8 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnmill.jobs.tables import CUSTOMER_FEATURES
-from churnmill.plans.extract import feature_table
-from churnmill.plans.models import register_model_in_service
+from churnmill.plans.extract import feature_table, register_model_in_service
 from churnmill.plans.statements import statement
 from churnmill.sources.files import read_source
 from churnmill.store.serving import PUBLISH_LOG
