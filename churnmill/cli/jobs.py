@@ -144,8 +144,10 @@ def log_predictions(namespace: Namespace, options: Options) -> Table:
 @job("monitor")
 def monitor(namespace: Namespace, options: Options) -> str:
     """Check features, model, drift and endpoint, and record the alerts."""
-    version = options.version or 1
-    return monitoring.run_monitors(namespace, options.model, version, options.endpoint, options.as_of).report
+    result = monitoring.run_monitors(
+        namespace, options.model, options.version or 1, options.endpoint, options.as_of, options.log
+    )
+    return result.report
 
 
 @job("drift")

@@ -27,7 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("churnmill").setLevel(logging.INFO)
-    execute(build_session(), options)
+    # A plan's scratch namespaces should not pile up in a shared metastore.
+    catalog = {"spark.sql.catalogImplementation": "in-memory"} if options.command == "show" else {}
+    spark = build_session(settings=catalog)
+    spark.sparkContext.setLogLevel("WARN")
+    execute(spark, options)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -88,6 +92,7 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     models.add_argument("--features", choices=list(LOOKUPS), default="current", help="which features to train on")
     models.add_argument("--experiment", default="churn-prediction")
     models.add_argument("--endpoint", default="churn-main", help="the endpoint to monitor")
+    models.add_argument("--log", default="inference_log", help="the table of predictions to monitor")
 
     streams = run.add_argument_group("streams")
     streams.add_argument("--interval", help='keep running, such as "5 minutes" (default: catch up and end)')

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import FEATURES, KEY, activity_totals, all_features
-from churnmill.functions.clock import days_before
+from churnmill.functions.clock import days_before, end_of_day, utc_now
 from churnmill.functions.money import from_cents
 from churnmill.operators.latest import latest_per_key
 
@@ -36,16 +36,38 @@ def compute_customer_features(
     Without `window_days`, the ``_30d`` features cover every transaction given, whatever its date; that
     is what the models in service were trained on. With it, they cover that many days up to `as_of`,
     recency still looks back without limit, and undated or future transactions are ignored.
-
-    Transactions are aggregated before the join, so a hot customer shrinks to one row per task before
-    anything is shuffled. Transactions of unknown customers drop out in the join.
     """
     counted = None
     if window_days is not None:
         transactions = transactions.where(F.col("transaction_date") <= as_of)
         counted = F.col("transaction_date") > days_before(as_of, window_days)
-    totals = transactions.groupBy(KEY).agg(*activity_totals(counted))
-    return customers.join(totals, KEY, "left").select(KEY, *all_features(F.lit(as_of)))
+    return customer_activity(transactions, customers, counted).select(KEY, *all_features(F.lit(as_of)))
+
+
+def customer_activity(transactions: DataFrame, customers: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Every customer with their activity totals, which are null for those who never bought.
+
+    Transactions are aggregated before the join, so a hot customer shrinks to one row per task before
+    anything is shuffled. Transactions of unknown customers drop out in the join.
+    """
+    return customers.join(transactions.groupBy(KEY).agg(*activity_totals(counted)), KEY, "left")
+
+
+def feature_rows(activity: DataFrame, as_of: date) -> DataFrame:
+    """What a job merges into the feature table for customers with their activity totals.
+
+    After the features come bookkeeping columns, of which a table keeps those that it has: when the values
+    hold, where they came from, when they were written, and the dates from which the day counts follow.
+    """
+    return activity.select(
+        KEY,
+        *all_features(F.lit(as_of)),
+        F.lit(end_of_day(as_of)).alias("feature_timestamp"),
+        F.lit("computed").alias("origin"),
+        F.lit(utc_now()).alias("update_timestamp"),
+        "customer_since_date",
+        "last_transaction_date",
+    )
 
 
 def affected_customers(changes: DataFrame, customers: DataFrame) -> DataFrame:

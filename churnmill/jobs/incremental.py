@@ -14,26 +14,19 @@ Rows must become visible in the order of their `change_timestamp`, those of one
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.features.definitions import (
-    ACTIVITY_DDL,
-    FEATURES_DDL,
-    KEY,
-    all_features,
-    day_counts,
-    merged_totals,
-    totals_of_one,
-)
-from churnmill.functions.clock import utc_now
+from churnmill.features.customer import feature_rows
+from churnmill.features.definitions import ACTIVITY_DDL, KEY, day_counts, merged_totals, totals_of_one
 from churnmill.functions.stats import total
+from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
-from churnmill.store.merge import upsert
+from churnmill.store.merge import SchemaChange, upsert
 
 logger = logging.getLogger(__name__)
 
@@ -42,11 +35,10 @@ ACTIVITY_TOTALS = TableSpec(
     "All transactions consumed so far, summed per customer",
     schema=f"{KEY} bigint, {ACTIVITY_DDL}, last_change_micros bigint",
 )
-INCREMENTAL_FEATURES = TableSpec(
-    "incremental_customer_features",
-    "Churn features of each buyer, as of their last refresh",
-    (KEY,),
-    f"""{KEY} bigint, {FEATURES_DDL}, last_run int, update_timestamp timestamp, customer_since_date date,
+# The feature table as this job creates it. One that exists already keeps its own columns.
+INCREMENTAL_FEATURES = replace(
+    CUSTOMER_FEATURES,
+    schema=f"""{CUSTOMER_FEATURES.schema}, last_run int, update_timestamp timestamp, customer_since_date date,
     last_transaction_date date""",
 )
 INCREMENTAL_RUNS = TableSpec(
@@ -85,7 +77,8 @@ def refresh_incrementally(namespace: Namespace, as_of: date, through: datetime |
         changed = totals.read()
         if last.consumed_through_micros is not None:
             changed = changed.where(F.col("last_change_micros") > last.consumed_through_micros)
-        customers = upsert(features, _refreshed_rows(changed.join(namespace["raw_customers"], KEY), as_of, number))
+        refreshed = feature_rows(changed.join(namespace["raw_customers"], KEY), as_of)
+        customers = upsert(features, refreshed.withColumn("last_run", F.lit(number)), SchemaChange.KEEP_STORED)
 
     run = IncrementalRun(number, new_transactions, customers, consumed, consumed_through)
     runs.append_records(asdict(run))
@@ -94,19 +87,11 @@ def refresh_incrementally(namespace: Namespace, as_of: date, through: datetime |
 
 
 def current_features(namespace: Namespace, as_of: date) -> DataFrame:
-    """The stored features with day counts as of `as_of`: customers age even when no run touches them."""
-    return namespace[INCREMENTAL_FEATURES.name].withColumns(day_counts(F.lit(as_of)))
+    """The stored features with day counts as of `as_of`: customers age even when no run touches them.
 
-
-def _refreshed_rows(customers_with_totals: DataFrame, as_of: date, run: int) -> DataFrame:
-    return customers_with_totals.select(
-        KEY,
-        *all_features(F.lit(as_of)),
-        F.lit(run).alias("last_run"),
-        F.lit(utc_now()).alias("update_timestamp"),
-        "customer_since_date",
-        "last_transaction_date",
-    )
+    This needs the two date columns of `INCREMENTAL_FEATURES`. A table without them is aged by the full refresh.
+    """
+    return namespace[INCREMENTAL_FEATURES.name].withColumns(day_counts(F.lit(as_of)))
 
 
 def _add_to_totals(totals: Table, transactions: DataFrame) -> tuple[int, int | None]:

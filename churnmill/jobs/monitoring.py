@@ -81,7 +81,7 @@ class _Monitor:
 
 
 def run_monitors(
-    namespace: Namespace, model_name: str, version: int, endpoint: str, as_of: date
+    namespace: Namespace, model_name: str, version: int, endpoint: str, as_of: date, log_table: str = "inference_log"
 ) -> MonitoringResult:
     """Run all checks side by side, store the report, and add the alerts that fire to the history.
 
@@ -93,15 +93,15 @@ def run_monitors(
         return quality_report(namespace[CUSTOMER_FEATURES.name])
 
     def model_figures() -> DataFrame:
-        log = of_model(namespace["inference_log"], model_name, version)
+        log = of_model(namespace[log_table], model_name, version)
         return prediction_metrics(log, days_before(as_of, LATENCY_DAYS), as_of, by=())
 
     def drift_figures() -> DataFrame:
-        return prediction_drift(namespace["inference_log"], as_of)
+        return prediction_drift(namespace[log_table], as_of)
 
     def endpoint_figures() -> DataFrame:
         today = (F.col("endpoint_name") == endpoint) & (F.col("prediction_date") == as_of)
-        counts = endpoints.request_counts(namespace["inference_log"].where(today), [])
+        counts = endpoints.request_counts(namespace[log_table].where(today), [])
         return endpoints.health(counts, [], MINUTES_PER_DAY)
 
     feature_rules = [alerts.COMPLETENESS, alerts.STALENESS]

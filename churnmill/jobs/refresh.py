@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.features.customer import compute_customer_features, latest_features
+from churnmill.features.customer import customer_activity, feature_rows, latest_features
 from churnmill.features.definitions import KEY
 from churnmill.features.history import feature_snapshots
-from churnmill.functions.clock import end_of_day
 from churnmill.jobs.runlog import logged_run
 from churnmill.jobs.tables import CUSTOMER_FEATURES, FEATURE_HISTORY
 from churnmill.quality.validation import is_valid, require_valid
@@ -53,24 +51,18 @@ def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = Fal
     """
     with logged_run(namespace, as_of) as run:
         table = namespace.ensure(CUSTOMER_FEATURES)
-        computed = compute_customer_features(namespace["raw_transactions"], namespace["raw_customers"], as_of)
-        with cached(computed):
+        activity = customer_activity(namespace["raw_transactions"], namespace["raw_customers"])
+        with cached(feature_rows(activity, as_of)) as computed:
             if skip_invalid:
                 kept_out = computed.where(~is_valid()).count()
                 logger.info("Keeping %d invalid rows out of %s", kept_out, table)
             else:
                 kept_out = 0
                 require_valid(computed)
-            batch = stamp_as_computed(computed.where(is_valid()), as_of)
-            run.customers = upsert(table, batch, SchemaChange.KEEP_STORED)
+            run.customers = upsert(table, computed.where(is_valid()), SchemaChange.KEEP_STORED)
     return RefreshResult(run.customers, kept_out)
 
 
-def stamp_as_computed(features: DataFrame, as_of: date) -> DataFrame:
-    """Add the two columns by which a table seeded from the feed tells its rows' age and source."""
-    return features.withColumns({"feature_timestamp": F.lit(end_of_day(as_of)), "origin": F.lit("computed")})
-
-
 def publish_features(namespace: Namespace) -> Table:
     """Copy the feature table to the serving namespace."""
     publication = Publication(namespace, CUSTOMER_FEATURES.name, CUSTOMER_FEATURES.name)

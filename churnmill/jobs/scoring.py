@@ -14,6 +14,7 @@ from churnmill.jobs.training import churn_training_set, register_with_lookups
 from churnmill.ml.logistic import fit_logistic
 from churnmill.ml.registry import load_model
 from churnmill.sources.catalog import Namespace, Table, TableSpec
+from churnmill.sources.schemas import SOURCE_SCHEMAS
 from churnmill.sources.scratch import cached
 from churnmill.store.merge import append_new
 
@@ -21,10 +22,9 @@ PROBABILITY_DECIMALS = 6
 
 PREDICTION_LOG = TableSpec(
     "prediction_log",
-    "Every batch prediction, in the shape that the prediction monitors read",
+    "Every batch prediction, with the columns of the inference log so that all monitors can read it",
     (KEY, "prediction_timestamp", "model_name", "model_version"),
-    f"""{KEY} bigint, prediction_timestamp timestamp, model_name string, model_version int, prediction int,
-    prediction_confidence double, inference_time_ms double, prediction_date date""",
+    SOURCE_SCHEMAS["inference_log"],
     partition_by=("prediction_date",),
 )
 
@@ -55,11 +55,12 @@ def log_predictions(
 ) -> Table:
     """Score all customers on the feed's features as they stood `at` that time, and append to the log.
 
-    Repeating a run adds no rows.
+    What only a served request has, such as its latency, is null. Repeating a run adds no rows.
     """
     model, day = load_model(namespace, model_name, version), at.astimezone(UTC).date()
-    features = latest_features(namespace["feature_updates"].where(F.col("feature_timestamp") <= at))
-    scored = model.score(namespace["raw_customers"].select(KEY), {CUSTOMER_FEATURES.name: features})
+    known = namespace["feature_updates"].where(F.col("feature_timestamp") <= at)
+    tables = {"feature_updates": known, CUSTOMER_FEATURES.name: latest_features(known)}
+    scored = model.score(namespace["raw_customers"].select(KEY), tables, at)
     probability = F.col("churn_probability")
     entries = scored.withColumns(
         {
@@ -68,11 +69,10 @@ def log_predictions(
             "model_name": F.lit(model.name),
             "model_version": F.lit(model.version),
             "prediction_confidence": F.greatest(probability, 1 - probability),
-            "inference_time_ms": F.lit(None).cast("double"),
         }
     )
     log = namespace.ensure(PREDICTION_LOG)
-    append_new(log, entries, among=F.col("prediction_date") == day)
+    append_new(log, entries.to(log.read().schema), among=F.col("prediction_date") == day)
     return log
 
 

@@ -1,5 +1,6 @@
 """Random forest classification with MLlib."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
@@ -16,6 +17,9 @@ from churnmill.ml.training_set import class_sizes
 
 TREES = 100
 MAX_DEPTH = 10
+# An example costs work and memory for every tree, so tasks get far fewer rows than elsewhere. Below the
+# lower bound, exchanging a task's node statistics would take longer than computing them.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 3_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,11 @@ def fit_forest(
     seed: int = DEFAULT_SEED,
 ) -> ForestModel:
     """Grow a forest without class weights."""
-    class_sizes(examples, label)
+    rows = sum(class_sizes(examples, label))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+    # The bootstrap depends on the order of a task's rows. Sorted, a lost partition comes back the same.
+    spread = examples.select(*features, label).repartition(tasks).sortWithinPartitions(*features, label)
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol=label,
@@ -66,8 +74,10 @@ def fit_forest(
         numTrees=trees,
         maxDepth=max_depth,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
-    return ForestModel(list(features), classifier.fit(_assemble(examples, features)))
+    return ForestModel(list(features), classifier.fit(_assemble(spread, features)))
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:

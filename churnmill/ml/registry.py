@@ -7,6 +7,7 @@ features than it was trained on.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,15 @@ class RegisteredModel:
     lookups: Sequence[FeatureLookup]
     input_schema: str
 
-    def score(self, keys: DataFrame, tables: Tables) -> DataFrame:
-        """The key rows with `churn_probability` and `prediction`; both are null if a feature is missing."""
+    def score(self, keys: DataFrame, tables: Tables, at: datetime | None = None) -> DataFrame:
+        """The key rows with `churn_probability` and `prediction`; both are null if a feature is missing.
+
+        A point-in-time lookup whose time the key rows do not give is made `at` this time, by default now.
+        """
+        missing_times = {lookup.as_of_column for lookup in self.lookups} - {None, *keys.columns}
+        timed = keys.withColumns(dict.fromkeys(missing_times, F.lit(at or utc_now())))
         inputs = StructType([*keys.schema, *StructType.fromDDL(self.input_schema)]).toNullable()
-        features = apply_lookups(keys, self.lookups, tables).to(inputs)
+        features = apply_lookups(timed, self.lookups, tables).to(inputs)
         return self.model.score(features).select(*keys.columns, "churn_probability", "prediction")
 
 

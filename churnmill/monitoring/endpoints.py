@@ -1,8 +1,9 @@
 """The health of serving endpoints, judged from their request log."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.clock import MINUTES_PER_DAY
@@ -17,15 +18,19 @@ READY = "READY"
 ERROR_RATE_LIMIT = 0.05
 P95_LATENCY_LIMIT_MS = 500
 
+# Microseconds since the epoch that lie before the year 1, and a step that no two 64-bit ids differ by.
+BEFORE_ALL_TIMES = -(10**17)
+ID_SPAN = Decimal(2**64)
+
 
 def request_counts(requests: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Reduce requests to one row per group and latency. Counts of several batches may be stacked."""
-    is_ready = holds(F.col("endpoint_state") == READY).alias("is_ready")
     return requests.groupBy(*groups, LATENCY).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("status_code") >= FIRST_ERROR_STATUS).alias("errors"),
         F.count_if(is_positive()).alias("positives"),
-        F.max(F.struct("prediction_timestamp", "request_id", is_ready)).alias("last_request"),
+        F.max(_request_order()).alias("last_request"),
+        F.max_by(F.col("endpoint_state") == READY, _request_order()).alias("last_was_ready"),
     )
 
 
@@ -45,7 +50,7 @@ def health(counts: DataFrame, groups: Sequence[str], minutes: int) -> DataFrame:
             F.try_divide(F.sum("positives"), F.sum("rows")).alias("positive_rate"),
             mean(LATENCY).alias("avg_latency_ms"),
             *latency_percentiles(*LATENCY_QUANTILES),
-            holds(F.max("last_request")["is_ready"]).alias("is_ready"),
+            holds(F.max_by("last_was_ready", "last_request")).alias("is_ready"),
         )
     )
     within_limits = (F.col("error_rate") < ERROR_RATE_LIMIT) & (F.col("p95_latency_ms") < P95_LATENCY_LIMIT_MS)
@@ -56,3 +61,9 @@ def daily_health(log: DataFrame) -> DataFrame:
     """`health` per endpoint and day. Batch predictions have no endpoint and are left out."""
     groups = ["endpoint_name", "prediction_date"]
     return health(request_counts(log.where(F.isnotnull("endpoint_name")), groups), groups, MINUTES_PER_DAY)
+
+
+def _request_order() -> Column:
+    """Orders requests by time, nulls first, then by id. The maximum of a struct would force a sort of the log."""
+    micros = F.coalesce(F.unix_micros("prediction_timestamp"), F.lit(BEFORE_ALL_TIMES))
+    return micros.cast("decimal(18, 0)") * F.lit(ID_SPAN) + F.col("request_id")

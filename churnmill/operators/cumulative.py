@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnmill.operators.reshape import stack
-from churnmill.operators.skew import group_limit, is_small, piece_count
+from churnmill.operators.skew import has_large_group, is_small, piece_count
 from churnmill.sources.scratch import materialize
 
 
@@ -23,8 +23,7 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights:
     if is_small(rows):
         return _within_groups(rows, groups, order, weights)
     rows = materialize(rows)
-    too_large = rows.groupBy(*groups).count().where(F.col("count") > group_limit(rows.sparkSession))
-    if too_large.isEmpty():
+    if not has_large_group(rows, groups):
         return _within_groups(rows, groups, order, weights)
     ranged = rows.repartitionByRange(piece_count(rows.sparkSession), *groups, order)
     # The partitioner samples anew on each evaluation, so its choice is stored before it is used twice.

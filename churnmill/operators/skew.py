@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.conditions import all_of, is_among
 
-# The most rows of one key or group that a single task is given. Larger groups are split.
+# A key or group with at most this many rows is never split.
 GROUP_LIMIT_SETTING = "spark.churnmill.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
@@ -23,9 +23,13 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a large group is split."""
-    return PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PIECES_PER_TASK * task_count(spark)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -37,6 +41,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def has_large_group(rows: DataFrame, groups: Sequence[str]) -> bool:
+    """Whether a group has more rows than both the limit and an even share of the table."""
+    spark = rows.sparkSession
+    largest, total = rows.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
+    return largest is not None and largest > max(group_limit(spark), total / task_count(spark))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every key, null too, with more rows than one task should get, or None.
 

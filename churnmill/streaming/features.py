@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnmill.features.definitions import KEY, activity_totals, all_features
+from churnmill.features.customer import feature_rows
+from churnmill.features.definitions import KEY, activity_totals
 from churnmill.functions.clock import utc_date, utc_now
-from churnmill.jobs.refresh import feed_publication, stamp_as_computed
+from churnmill.jobs.refresh import feed_publication
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.sources.catalog import Namespace, TableSpec
 from churnmill.sources.scratch import cached
@@ -50,12 +51,11 @@ def maintain_customer_features(
     totals = transactions.select(*TRANSACTION_COLUMNS).where(F.isnotnull(KEY)).groupBy(KEY).agg(*activity_totals())
 
     def merge(changed: DataFrame, _: int) -> None:
-        day = as_of or utc_now().date()
         with cached(changed):
             # State is committed as the batch is read, and the join alone might skip part of it.
             if changed.count():
-                features = namespace["raw_customers"].join(changed, KEY).select(KEY, *all_features(F.lit(day)))
-                upsert(table, stamp_as_computed(features, day), SchemaChange.KEEP_STORED)
+                activity = namespace["raw_customers"].join(changed, KEY)
+                upsert(table, feature_rows(activity, as_of or utc_now().date()), SchemaChange.KEEP_STORED)
 
     return start_stream(totals, namespace, "customer_features", merge, interval)
 

@@ -24,8 +24,7 @@ REQUEST_COUNTS = TableSpec(
     "endpoint_request_counts",
     "The requests of each micro-batch, counted per endpoint, window and latency",
     schema="""endpoint_name string, window_start timestamp, inference_time_ms double, rows bigint, errors bigint,
-    positives bigint, last_request struct<prediction_timestamp: timestamp, request_id: bigint, is_ready: boolean>,
-    window_date date, batch_id bigint""",
+    positives bigint, last_request decimal(38, 0), last_was_ready boolean, window_date date, batch_id bigint""",
     partition_by=("window_date", "batch_id"),
 )
 WINDOW_HEALTH = TableSpec(

@@ -18,6 +18,12 @@ STATE_DEFAULTS = {
     # Counting the state's rows for the progress report would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system the default manager starts dozens of shell commands for every file that it commits.
+MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start_stream(
@@ -40,8 +46,9 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
+    defaults = STATE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if namespace.location.startswith("file:") else {})
     # A query copies the session's settings when it starts.
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    with _defaults(stream.sparkSession, defaults):
         return writer.start()
 
 

@@ -1,8 +1,10 @@
 """Streams of source rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.sources.files import read_source, source_path
@@ -45,6 +47,23 @@ def first_deliveries(events: DataFrame, columns: Sequence[str], max_delay: str |
     event whose `received_timestamp` trails the newest one by more than that may be dropped.
     """
     if max_delay is None:
-        return events.select("event_id", *columns).dropDuplicates(["event_id"])
-    timed = events.select("event_id", *columns, "received_timestamp").withWatermark("received_timestamp", max_delay)
-    return timed.dropDuplicatesWithinWatermark(["event_id"]).drop("received_timestamp")
+        return _thin_copies(events.select("event_id", *columns)).dropDuplicates(["event_id"])
+    timed = _thin_copies(events.select("event_id", *columns, "received_timestamp"))
+    recent = timed.withWatermark("received_timestamp", max_delay).dropDuplicatesWithinWatermark(["event_id"])
+    return recent.drop("received_timestamp")
+
+
+def _thin_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of one event's copies would
+    all go to one task.
+    """
+
+    # A nested function travels to the executors whole, so they need not have this package installed.
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return events.mapInArrow(first_of_each_id, events.schema)

@@ -106,6 +106,20 @@ def test_incremental_runs_touch_only_customers_with_new_rows(shop):
     assert_equals_full_recomputation(shop)
 
 
+def test_incremental_and_full_runs_keep_the_same_table_current(shop):
+    refresh.nightly(shop, TODAY)
+    deliver(shop, (1, 50.0, 20))
+    incremental.refresh_incrementally(shop, TODAY)
+    assert tuples(refresh.publish_features(shop).read(), KEY, "total_spend_30d") == [(1, 150.0), (2, 10.0)]
+
+
+def test_a_full_run_updates_the_dates_that_incremental_runs_keep(shop):
+    incremental.refresh_incrementally(shop, ago(20))
+    deliver(shop, (1, 50.0, 20))
+    refresh.refresh_features(shop, ago(5))
+    assert_equals_full_recomputation(shop)
+
+
 def test_a_run_that_finds_nothing_still_has_a_number(shop):
     incremental.refresh_incrementally(shop, TODAY, through=start_of_day(ago(90)))
     incremental.refresh_incrementally(shop, TODAY)

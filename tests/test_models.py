@@ -6,18 +6,20 @@ from functools import partial
 import numpy as np
 import pytest
 
-from churnmill.features.definitions import FEATURES, KEY, LABEL
+from churnmill.features.definitions import FEATURES, FEATURES_DDL, KEY, LABEL
 from churnmill.jobs import scoring, training
+from churnmill.jobs.monitoring import run_monitors
 from churnmill.jobs.refresh import seed_from_feed
+from churnmill.jobs.tables import CHURN_MODEL, POINT_IN_TIME_LOOKUPS
 from churnmill.ml import metrics
 from churnmill.ml.forest import fit_forest
 from churnmill.ml.logistic import LogisticModel, fit_logistic
 from churnmill.ml.multifit import Candidate, fit_candidates
-from churnmill.ml.registry import load_model
+from churnmill.ml.registry import load_model, register_model
 from churnmill.ml.training_set import TooFewExamplesError, TrainingSet
 from churnmill.monitoring.predictions import prediction_metrics
 from churnmill.plans import models as plans
-from churnmill.plans.extract import workspace
+from churnmill.plans.extract import MODEL_IN_SERVICE, register_model_in_service, workspace
 from churnmill.plans.statements import statement
 from churnmill.store.lookups import FeatureLookup
 from tests.helpers import TODAY, assert_mean, at, frame, only, records, run_sql, tuples
@@ -229,7 +231,7 @@ def test_roc_auc_equals_counting_pairs(spark, either_plan):
 def test_a_reloaded_model_scores_from_keys_as_it_did_in_training(spark, extract, trainer):
     namespace = workspace(spark, extract, "customer_labels", "feature_updates")
     seed_from_feed(namespace)
-    plans.register_model_in_service(namespace)
+    register_model_in_service(namespace)
     result = training.train_churn_model(namespace, "trial", trainer=trainer)
     assert result.version == load_model(namespace, "churn_model").version == 2
 
@@ -254,15 +256,29 @@ def test_a_training_run_leaves_its_card_and_importances(spark, awkward_extract):
 
 
 def test_an_unknown_model_version_is_an_error(namespace):
-    plans.register_model_in_service(namespace)
+    register_model_in_service(namespace)
     with pytest.raises(LookupError, match="in version 2"):
         load_model(namespace, "churn_model", 2)
 
 
 def test_logged_predictions_are_not_doubled_and_the_monitors_can_read_them(spark, awkward_extract):
     namespace = workspace(spark, awkward_extract, "raw_customers", "feature_updates")
-    plans.register_model_in_service(namespace)
+    register_model_in_service(namespace)
     for _ in range(2):
         log = scoring.log_predictions(namespace, at(31, 3))
     figures = only(prediction_metrics(log.read(), TODAY, TODAY))
     assert (figures["total_predictions"], figures["p95_latency_ms"]) == (namespace["raw_customers"].count(), None)
+
+    seed_from_feed(namespace)
+    report = json.loads(run_monitors(namespace, CHURN_MODEL, 1, "batch", TODAY, log_table=log.name).report)
+    assert not [section for section, found in report["checks"].items() if "error" in found]
+
+
+def test_a_point_in_time_model_scores_keys_on_the_features_of_the_scoring_time(spark, awkward_extract):
+    namespace = workspace(spark, awkward_extract, "raw_customers", "feature_updates")
+    register_model_in_service(namespace)
+    register_model(namespace, CHURN_MODEL, MODEL_IN_SERVICE, POINT_IN_TIME_LOOKUPS, FEATURES_DDL)
+    for version in (1, 2):
+        log = scoring.log_predictions(namespace, at(15), version=version).read()
+    by_version = [tuples(log.where(f"model_version = {version}"), KEY, "prediction_confidence") for version in (1, 2)]
+    assert by_version[0] == by_version[1] and any(confidence for _, confidence in by_version[0])

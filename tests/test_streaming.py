@@ -14,7 +14,7 @@ from churnmill.sources.files import read_source
 from churnmill.store.serving import PUBLISH_LOG
 from churnmill.streaming import features, monitoring, scoring
 from churnmill.streaming.runner import STATE_DEFAULTS, start_stream
-from churnmill.streaming.sources import replay_source, stream_folder
+from churnmill.streaming.sources import first_deliveries, replay_source, stream_folder
 from tests.helpers import TODAY, assert_same_table, at, only, run_sql, source, tuples
 
 # For each statement: the table that is streamed, how the job starts, and where its result lies.
@@ -115,6 +115,16 @@ def test_only_a_maximum_delay_drops_late_events(spark, namespace, tmp_path, max_
     assert only(namespace[features.EVENT_FEATURES.name])["event_count"] == counted
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, namespace, tmp_path):
+    rows = [(f"event {number if number % 100 == 0 else 0}", 1) for number in range(5000)]
+    source(spark, "stream_events", rows).coalesce(2).write.mode("append").parquet(str(tmp_path))
+    events, counts = first_deliveries(stream_folder(spark, str(tmp_path), "stream_events"), ["customer_id"]), []
+    query = start_stream(events, namespace, "count", lambda batch, _: counts.append(batch.count()), None)
+    query.awaitTermination()
+    assert counts == [50]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_with_an_interval_the_stream_keeps_running(spark, namespace, tmp_path):
     updates = stream_folder(spark, str(tmp_path), "feature_updates")
     query = features.publish_updates(updates, namespace, interval="100 milliseconds")
