@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +54,6 @@ PRESETS = {
 }
 
 
-class ShopTables(NamedTuple):
-    products: DataFrame
-    shoppers: DataFrame
-    transactions: DataFrame
-    engagement_events: DataFrame
-    stream_events: DataFrame
-
-
 @dataclass(frozen=True)
 class ShopDataset:
     """A catalogue, its shoppers, their seasonal purchases and engagement, and a day of shop events."""
@@ -75,22 +66,24 @@ class ShopDataset:
     promotion_probability: float = PROMOTION_PROBABILITY
     seed: int = DEFAULT_SEED
 
-    def generate(self, spark: SparkSession, as_of: date) -> ShopTables:
-        product_ids = spark.range(1, self.products + 1).toDF("product_id")
-        products = generate_products(product_ids, self.categories, self.seed)
-        shoppers = generate_shoppers(spark, self.customers, as_of, self.seed)
-        transactions = generate_seasonal_transactions(
+    def catalogue(self, spark: SparkSession) -> DataFrame:
+        return generate_products(spark.range(1, self.products + 1).toDF("product_id"), self.categories, self.seed)
+
+    def shoppers(self, spark: SparkSession, as_of: date) -> DataFrame:
+        return generate_shoppers(spark, self.customers, as_of, self.seed)
+
+    def purchases(self, shoppers: DataFrame, catalogue: DataFrame, as_of: date) -> DataFrame:
+        return generate_seasonal_transactions(
             shoppers,
-            products,
+            catalogue,
             as_of,
             history_days=self.history_days,
             promotion_probability=self.promotion_probability,
             seed=self.seed,
         )
-        return ShopTables(
-            products,
-            shoppers,
-            transactions,
-            generate_engagement_events(shoppers, as_of, self.history_days, self.seed),
-            generate_stream_events(shoppers, self.stream_events, end_of_day(as_of), self.seed),
-        )
+
+    def engagement(self, shoppers: DataFrame, as_of: date) -> DataFrame:
+        return generate_engagement_events(shoppers, as_of, self.history_days, self.seed)
+
+    def stream(self, shoppers: DataFrame, as_of: date) -> DataFrame:
+        return generate_stream_events(shoppers, self.stream_events, end_of_day(as_of), self.seed)

@@ -52,15 +52,16 @@ def create_churn_dataset(namespace: Namespace, dataset: ChurnDataset, as_of: dat
 
 def create_shop_dataset(namespace: Namespace, dataset: ShopDataset, as_of: date) -> DataFrame:
     """Generate and store the five shop tables, and return their verification."""
-    shop = dataset.generate(namespace.spark, as_of)
-    contents = {
-        tables.PRODUCTS: shop.products,
-        tables.SHOPPERS: shop.shoppers,
-        tables.SHOP_TRANSACTIONS: shop.transactions,
-        tables.ENGAGEMENT_EVENTS: shop.engagement_events,
-        tables.STREAM_EVENTS: shop.stream_events,
+    spark = namespace.spark
+    masters = {tables.PRODUCTS: dataset.catalogue(spark), tables.SHOPPERS: dataset.shoppers(spark, as_of)}
+    drafts = draft_tables(namespace, masters)
+    catalogue, shoppers = drafts["products"].read(), drafts["shoppers"].read()
+    activity = {
+        tables.SHOP_TRANSACTIONS: dataset.purchases(shoppers, catalogue, as_of),
+        tables.ENGAGEMENT_EVENTS: dataset.engagement(shoppers, as_of),
+        tables.STREAM_EVENTS: dataset.stream(shoppers, as_of),
     }
-    return publish_tables(namespace, draft_tables(namespace, contents))
+    return publish_tables(namespace, drafts | draft_tables(namespace, activity))
 
 
 def raw_quality_report(source: Tables) -> dict[str, dict]:

@@ -5,12 +5,15 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 from churnmill.operators.reshape import stack
 from churnmill.operators.skew import find_hot_keys, is_small, piece_count
 
 # A hot key's timeline is cut into slices of this length.
 SLICE_SECONDS = 60
+# The types of the columns from which a salt is made. A sum of doubles may differ when it is computed again.
+HASHED_TYPES = (IntegralType, StringType, DateType, TimestampType)
 
 
 def lookup_join(
@@ -30,8 +33,7 @@ def lookup_join(
     is_hot = None if all(map(is_small, tables)) else find_hot_keys(facts, keys)
     if is_hot is not None:
         salts = F.when(is_hot, piece_count(facts.sparkSession)).otherwise(1)
-        # The input partition makes a salt that a retried task repeats, and that separates identical rows.
-        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        facts = facts.withColumn("_salt", F.pmod(_row_hash(facts), salts))
         tables = [table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for table in tables]
         keys.append("_salt")
     for table in tables:
@@ -78,6 +80,12 @@ def as_of_join(
     return matched.select(*probes.columns, *(F.col("_version")[name].alias(name) for name in columns))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that a retried task repeats. The input partition goes into it to part identical rows."""
+    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, HASHED_TYPES)]
+    return F.hash(F.spark_partition_id(), *plain_columns)
+
+
 def _best_version() -> Column:
     return F.max_by("_version", "_version._newest")
 

@@ -39,7 +39,8 @@ def stream_event_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each endpoint's health per quarter hour, kept current from the request log."""
     namespace = Namespace.scratch(spark)
-    monitoring.monitor_endpoints(replay_source(spark, source_dir, "inference_log"), namespace).awaitTermination()
+    log = replay_source(spark, source_dir, "inference_log", monitoring.REQUEST_COLUMNS)
+    monitoring.monitor_endpoints(log, namespace).awaitTermination()
     return namespace[monitoring.WINDOW_HEALTH.name]
 
 

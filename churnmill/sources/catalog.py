@@ -72,7 +72,8 @@ class Namespace:
                 f"{folder} holds tables that this catalog does not know. Tables outlive a session only in a "
                 "metastore (spark.sql.catalogImplementation=hive); without one, choose a new folder."
             )
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.identifier} LOCATION {literal(folder)}")
+        where = f"LOCATION {literal(folder)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.identifier} {where}")
         return namespace
 
     @classmethod

@@ -86,7 +86,7 @@ def _folder_layouts(table: Table) -> dict[str, FileLayout]:
     folders = table.data_folders()
     if not folders:
         return {}
-    files = list_files(table.spark, *folders)
+    files = list_files(table.spark, *(folders if table.spec.partition_by else [table.location]))
     sizes = files.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.count("*"), F.sum("length"))
     return {folder: FileLayout(count, total_bytes) for folder, count, total_bytes in sizes.collect()}
 

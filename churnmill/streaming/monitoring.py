@@ -19,6 +19,16 @@ from churnmill.streaming.runner import start_stream
 
 WINDOW_MINUTES = 15
 WINDOW = ["endpoint_name", "window_start"]
+# What the job reads of a logged request.
+REQUEST_COLUMNS = (
+    "request_id",
+    "prediction_timestamp",
+    "prediction",
+    "inference_time_ms",
+    "endpoint_name",
+    "endpoint_state",
+    "status_code",
+)
 
 REQUEST_COUNTS = TableSpec(
     "endpoint_request_counts",
@@ -59,7 +69,7 @@ def monitor_endpoints(
         upsert_grouped(health, endpoints.health(touched, WINDOW, window_minutes))
         _align_alerts(open_alerts, health)
 
-    requests = log.where(F.isnotnull("endpoint_name") & F.isnotnull("prediction_timestamp"))
+    requests = log.select(*REQUEST_COLUMNS).where(F.isnotnull("endpoint_name") & F.isnotnull("prediction_timestamp"))
     windowed = requests.withColumn("window_start", floor_to_minutes("prediction_timestamp", window_minutes))
     return start_stream(windowed, namespace, "endpoint_health", judge, interval)
 

@@ -66,6 +66,12 @@ def test_lookup_join_spreads_a_hot_key_even_if_its_rows_are_identical(spark, hot
         assert largest_task_share(lookup_join(facts, keyed, ["key"])) < 0.25
 
 
+def test_lookup_join_spreads_a_hot_key_that_comes_from_one_partition(spark):
+    facts = skewed(spark).withColumn("tags", F.create_map("id", "key")).coalesce(1)
+    with settings(spark, VISIBLE_TASKS):
+        assert largest_task_share(lookup_join(facts, spark.range(1000).toDF("key"), ["key"])) < 0.25
+
+
 def test_one_shuffle_of_the_facts_serves_several_tables(spark):
     tables = [spark.range(1000).selectExpr("id AS key", f"{factor} * id AS times_{factor}") for factor in (2, 3)]
     with settings(spark, VISIBLE_TASKS):

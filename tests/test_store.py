@@ -188,6 +188,11 @@ def test_compaction_merges_files_and_keeps_every_row(spark, namespace):
     assert table.statistics["num_rows"] == 3000 and table.statistics["size_in_bytes"] > 0
 
 
+def test_an_attached_file_is_measured_without_its_neighbours(namespace, empty_extract):
+    table = namespace.attach(empty_extract, "products").table("products")
+    assert maintenance.file_layout(table).files == 1 and not maintenance.compact(table)
+
+
 def test_compaction_keeps_partitions(spark, namespace):
     rows = spark.range(800, numPartitions=8).selectExpr("id", "int(id % 3) AS day")
     table = namespace.save(TableSpec("log", partition_by=("day",)), rows)
