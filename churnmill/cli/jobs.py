@@ -76,9 +76,9 @@ def clean(namespace: Namespace, options: Options) -> dict[str, Table]:
 
 
 @job("setup")
-def setup(namespace: Namespace, _: Options) -> Table:
+def setup(namespace: Namespace, options: Options) -> Table:
     """Create the feature table if it is missing."""
-    return refresh.setup_feature_store(namespace)
+    return refresh.setup_feature_store(namespace, options.buckets)
 
 
 @job("refresh")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -27,9 +27,12 @@ class RefreshResult:
     kept_out: int
 
 
-def setup_feature_store(namespace: Namespace) -> Table:
-    """Create the empty feature table with its key and description. An existing one is kept as it is."""
-    table = namespace.ensure(CUSTOMER_FEATURES)
+def setup_feature_store(namespace: Namespace, buckets: int | None = None) -> Table:
+    """Create the empty feature table with its key and description. An existing one is kept as it is.
+
+    A large table should get `buckets`, about one per five million customers.
+    """
+    table = namespace.ensure(replace(CUSTOMER_FEATURES, buckets=buckets))
     keys = table.spec.keys
     features = [name for name in table.read().columns if name not in keys]
     logger.info("%s holds the tables %s", namespace.name, [listed.name for listed in namespace.tables()])

@@ -39,13 +39,18 @@ class ForgottenTablesError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is for and how it is keyed. `schema` is DDL, or None if the rows decide it."""
+    """What a table is for and how it is keyed and laid out. `schema` is DDL, or None if the rows decide it.
+
+    With `buckets`, the rows are kept hashed by key into that many groups of files, so that merges and
+    joins on the key shuffle only their other side.
+    """
 
     name: str
     description: str = ""
     keys: tuple[str, ...] = ()
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -116,6 +121,9 @@ class Namespace:
         """Write the rows, with their own schema, for the table of this spec, without showing them yet."""
         table = self.table(spec.name)
         draft = Draft(table, replace(spec, schema=schema_ddl(rows)), table.new_location())
+        if spec.buckets:
+            # One task per bucket, so that each bucket gets one file.
+            rows = rows.repartitionById(spec.buckets, F.pmod(F.hash(*spec.keys), F.lit(spec.buckets)))
         draft.add(rows)
         return draft
 
@@ -157,7 +165,16 @@ class Draft:
         return self.table.spark.read.schema(self.spec.schema).parquet(self.location)
 
     def add(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(list(self.spec.partition_by)).parquet(self.location)
+        if not self.spec.buckets:
+            rows.write.mode("append").partitionBy(list(self.spec.partition_by)).parquet(self.location)
+            return
+        # Spark writes buckets only through a catalog entry. Dropping an external one leaves its files.
+        entry = self.table.namespace.table(unique_name(self.table.name))
+        entry.register(self.spec, self.location)
+        try:
+            entry.append(rows)
+        finally:
+            entry.spark.sql(f"DROP TABLE {entry.identifier}")
 
     def partitions(self) -> dict[str, Partition]:
         """The partitions that have rows, by folder."""
@@ -214,6 +231,7 @@ class Table:
             keys=tuple(json.loads(facts.get("table_properties", {}).get(KEYS_PROPERTY, "[]"))),
             schema=schema_ddl(self.read()),
             partition_by=tuple(facts.get("partition_columns", ())),
+            buckets=facts.get("num_buckets"),
         )
 
     @property
@@ -229,9 +247,13 @@ class Table:
         """Record row count and size in the catalog, where the optimizer finds them."""
         self.spark.sql(f"ANALYZE TABLE {self._entry.identifier} COMPUTE STATISTICS")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's columns and types, matched by name. A missing column is an error."""
+        schema = self.read().schema
+        return rows.select(*schema.names).to(schema)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns to the table's by name."""
-        rows.select(*self.read().columns).write.insertInto(self._entry.identifier)
+        self.conform(rows).write.insertInto(self._entry.identifier)
 
     def append_loads(self, rows: DataFrame, load_column: str) -> None:
         """Backfill an unpartitioned table in one job, with separate files for each value of a column."""
@@ -249,7 +271,7 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> list[Partition]:
         """Replace the partitions that occur in `rows`, each all at once, and return them."""
-        return self.namespace.draft(self.spec, rows.to(self.read().schema)).publish_partitions()
+        return self.namespace.draft(self.spec, self.conform(rows)).publish_partitions()
 
     def drop_partition(self, partition: Partition) -> None:
         """Take a partition out of the table, if it is there. Its files stay."""
@@ -321,6 +343,8 @@ class Table:
         layout = "OPTIONS (recursiveFileLookup true)"
         if spec.partition_by:
             layout = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})"
+        if spec.buckets:
+            layout += f" CLUSTERED BY ({', '.join(map(quoted, spec.keys))}) INTO {spec.buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {self.identifier} ({spec.schema}) USING parquet {layout} "
             f"LOCATION {literal(location)} COMMENT {literal(spec.description)} "

@@ -39,22 +39,23 @@ def compact(table: Table, target_file_bytes: int | None = None, slack: float = 1
     """Rewrite small files into files of about the target size, and return whether that was needed.
 
     It is needed where there are more than `slack` times as many files as the target asks for. In a
-    partitioned table only such partitions are rewritten. Nothing is shuffled. By default the target is
-    one core's share of the table, kept between 4 and 128 MB, so that scans stay parallel.
+    partitioned table only such partitions are rewritten. By default the target is one core's share of the
+    table, kept between 4 and 128 MB, so that scans stay parallel. A table with buckets gets one file per
+    bucket instead, and is the only kind that is shuffled.
     """
     folders = _folder_layouts(table)
     whole = FileLayout.total(folders.values())
     target = target_file_bytes or _default_file_bytes(table, whole)
-    partition_by, rows = table.spec.partition_by, table.read()
+    spec, rows = table.spec, table.read()
 
     def is_crowded(layout: FileLayout) -> bool:
-        return layout.files > slack * layout.files_needed(target)
+        return layout.files > slack * (spec.buckets or layout.files_needed(target))
 
     def compact_partition(folder: str) -> None:
-        partition = in_partitions(rows, [partition_of(folder, partition_by)])
+        partition = in_partitions(rows, [partition_of(folder, spec.partition_by)])
         table.overwrite_partitions(partition.coalesce(folders[folder].files_needed(target)))
 
-    if partition_by:
+    if spec.partition_by:
         crowded = [folder for folder, layout in folders.items() if is_crowded(layout)]
         map_concurrently(table.spark, compact_partition, crowded)
         return bool(crowded)
@@ -72,9 +73,11 @@ def cluster(
     the data. The rows are tiled: all columns but the last are cut into slabs at their quantiles, and
     each slab is cut along the last column. Only the last column may be text.
     """
+    spec, rows = table.spec, table.read()
+    if spec.buckets:
+        raise ValueError(f"{table} has buckets, which already decide the file of each row")
     layout = file_layout(table)
     files = max(min_files, layout.files_needed(target_file_bytes or _default_file_bytes(table, layout)))
-    spec, rows = table.spec, table.read()
     *leading, last = columns
     slabs = _slab_numbers(rows, leading, slabs=max(2, round(files ** (1 / len(columns)))))
     # The key breaks ties, so that a very common value is spread over several files.

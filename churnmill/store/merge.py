@@ -2,7 +2,8 @@
 
 The batch is written first, as a draft of the table's next version, so it is computed once and never
 cached. Its keys are then read back from those files: to check them, and to find the stored rows that it
-leaves alone. While the keys are within the broadcast threshold, those rows are copied without a shuffle.
+leaves alone. Those rows are copied without a shuffle if the table has buckets, or if the batch's keys are
+within the broadcast threshold.
 """
 
 from collections.abc import Sequence
@@ -63,8 +64,8 @@ def upsert(table: Table, batch: DataFrame, on_schema_change: SchemaChange = Sche
 
 def upsert_grouped(table: Table, batch: DataFrame) -> None:
     """As `upsert`, without its checks, for a batch that has all columns and was grouped by the key."""
-    spec, stored = table.spec, table.read()
-    _publish_with_other_keys(_draft(table, spec, batch.to(stored.schema)), spec, stored)
+    spec = table.spec
+    _publish_with_other_keys(_draft(table, spec, table.conform(batch)), spec, table.read())
 
 
 def append_new(table: Table, rows: DataFrame, among: Column | None = None) -> None:
@@ -121,7 +122,11 @@ def _publish_with_other_keys(draft: Draft, stored_spec: TableSpec, stored: DataF
     if by_partition:
         stored = in_partitions(stored, draft.partitions().values())
     if not stored.isEmpty():
-        draft.add(stored.join(draft.read().select(*keys), keys, "left_anti").select(*stored.columns))
+        batch_keys = draft.read().select(*keys)
+        if stored_spec.buckets:
+            # Only a join that runs bucket by bucket gathers each bucket's files into one again.
+            batch_keys = batch_keys.hint("merge")
+        draft.add(stored.join(batch_keys, keys, "left_anti").select(*stored.columns))
     if by_partition:
         draft.publish_partitions()
     else:

@@ -46,12 +46,21 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    defaults = STATE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if namespace.location.startswith("file:") else {})
     # A query copies the session's settings when it starts.
-    with _defaults(stream.sparkSession, defaults):
+    with _defaults(stream.sparkSession, _stream_settings(namespace)):
         return writer.start()
 
 
+def _stream_settings(namespace: Namespace) -> dict[str, str]:
+    settings, context = dict(STATE_DEFAULTS), namespace.spark.sparkContext
+    if namespace.location.startswith("file:"):
+        settings |= MOUNTED_FOLDER_DEFAULTS
+    if context.master.startswith("local"):
+        # Each state partition commits files in every batch, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

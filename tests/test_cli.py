@@ -9,7 +9,7 @@ from tests.helpers import TODAY, ago, tuples
 
 def test_the_command_line_goes_from_generated_data_to_predictions(spark, tmp_path, capsys):
     jobs = "generate setup nightly incremental snapshot clean train score optimize describe"
-    options = f"--namespace cli --location {tmp_path} --size small --as-of {TODAY}"
+    options = f"--namespace cli --location {tmp_path} --size small --buckets 2 --as-of {TODAY}"
     execute(spark, parse_arguments(f"run {jobs} {options}".split()))
     assert Namespace(spark, "cli")["churn_predictions"].dropna().count() == 1000
     assert "churn_model version 1" in capsys.readouterr().out

@@ -16,7 +16,7 @@ from churnmill.store.lookups import FeatureLookup, apply_lookups
 from churnmill.store.merge import MergeError, SchemaChange, append_new, upsert
 from churnmill.store.schema_check import schema_report
 from churnmill.store.serving import PUBLISH_LOG, Publication
-from tests.helpers import at, frame, records, run_sql, stopping, tuples
+from tests.helpers import LARGE_DATA_SETTINGS, at, frame, plan_of, records, run_sql, settings, stopping, tuples
 
 PETS = TableSpec("pets", "Pets", ("id",), "id bigint, name string, age int")
 STORED = [(1, "Rex", 3), (2, "Tom", 5)]
@@ -88,6 +88,31 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, namespace):
     assert [folder.rsplit("/", 1)[1] for folder in before & table.data_folders()] == [f"day={monday}"]
 
 
+class TestBuckets:
+    @pytest.fixture
+    def scores(self, spark, namespace):
+        """Keys 0 to 499, with the number of the last merge that brought them."""
+        table = namespace.ensure(TableSpec("scores", keys=("id",), schema="id bigint, merge int", buckets=4))
+        for number in range(4):
+            upsert(table, spark.range(100 * number, 100 * number + 200).withColumn("merge", F.lit(number)))
+        return table
+
+    def test_merges_keep_the_buckets_and_do_not_pile_up_files(self, namespace, scores):
+        assert (scores.spec.buckets, namespace.tables()) == (4, [scores])
+        assert maintenance.file_layout(scores).files == 8
+        assert maintenance.compact(scores) and not maintenance.compact(scores)
+        assert tuples(scores.read()) == [(key, min(key // 100, 3)) for key in range(500)]
+        with pytest.raises(ValueError, match="buckets"):
+            maintenance.cluster(scores, ["merge"])
+
+    def test_a_lookup_shuffles_only_its_keys_also_after_a_schema_change(self, spark, namespace, scores):
+        upsert(scores, spark.range(3).withColumn("note", F.lit("new")), SchemaChange.ADD_COLUMNS)
+        with settings(spark, LARGE_DATA_SETTINGS):
+            found = apply_lookups(spark.range(501), [FeatureLookup("scores", ["merge"], ["id"])], namespace)
+            assert plan_of(found).count("Exchange") == 1
+            assert tuples(found) == [*((key, min(key // 100, 3)) for key in range(500)), (500, None)]
+
+
 def test_append_new_skips_stored_keys(spark, pets):
     append_new(pets, frame(spark, PETS.schema, [(2, "again", 0), (3, "Kit", 1)]))
     assert tuples(pets.read()) == [*STORED, (3, "Kit", 1)]
