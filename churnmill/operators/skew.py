@@ -49,14 +49,18 @@ def has_large_group(rows: DataFrame, groups: Sequence[str]) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every key, null too, with more rows than one task should get, or None.
+    """A condition that holds for the rows of hot keys, or None if there are none. Null counts as a key.
 
-    Only the key columns are read, and only a thin sample of them is shuffled.
+    A key is hot with more rows than both the limit and one piece of an evenly split table. Only the key
+    columns are read, and only a thin sample of them is shuffled.
     """
     if is_small(rows):
         return None
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") > limit * fraction).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    counts = sample.groupingSets([keys, []], *keys).agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
+    over_limit = counts.where(F.col("_rows") > limit * fraction).orderBy(F.desc("_is_total"), F.desc("_rows"))
+    largest = over_limit.limit(1 + MAX_HOT_KEYS).collect()
+    hot = [row for row in largest[1:] if row["_rows"] > largest[0]["_rows"] / piece_count(rows.sparkSession)]
     return all_of(is_among(F.col(key), {row[key] for row in hot}) for key in keys) if hot else None

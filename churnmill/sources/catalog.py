@@ -9,7 +9,7 @@ Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from churnmill.functions.clock import utc_now
 from churnmill.functions.conditions import holds
 from churnmill.sources.ddl import literal, quoted, schema_ddl
-from churnmill.sources.files import qualified_path, source_path, subfolders
+from churnmill.sources.files import ensure_folder, qualified_path, source_path, subfolders
 from churnmill.sources.local import local_rows
 from churnmill.sources.partitions import Partition, partition_clause, partition_of
 from churnmill.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
@@ -114,7 +114,7 @@ class Namespace:
         """The table of this spec, created empty if it is missing. An existing table is left as it is."""
         table = self.table(spec.name)
         if not table.exists():
-            table.register(spec, table.new_location())
+            table.register(spec, ensure_folder(self.spark, table.new_location()))
         return table
 
     def draft(self, spec: TableSpec, rows: DataFrame) -> "Draft":
@@ -138,8 +138,9 @@ class Namespace:
         location = self.table(matching.name).new_location()
         rows.withColumn("matches", holds(condition)).write.partitionBy("matches").parquet(location)
         # The table that owns the folder goes last, so it never lists as superseded what the other reads.
-        for spec, folder in ((others, "matches=false"), (matching, "matches=true")):
-            self.table(spec.name).register(replace(spec, schema=schema_ddl(rows)), f"{location}/{folder}")
+        for spec, value in ((others, "false"), (matching, "true")):
+            folder = ensure_folder(self.spark, f"{location}/matches={value}")
+            self.table(spec.name).register(replace(spec, schema=schema_ddl(rows)), folder)
         return self.table(matching.name), self.table(others.name)
 
     def attach(self, source_dir: str, *names: str) -> "Namespace":
@@ -291,9 +292,7 @@ class Table:
         """Make the Parquet files in each folder the rows of its partition."""
         if not partitions:
             return
-        table, columns = self._entry.identifier, list(next(iter(partitions.values())))
-        listed = [partition_of(name, columns) for (name,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
-        additions = []
+        table, listed, additions = self._entry.identifier, self._listed_like(list(partitions.values())), []
         for folder, partition in partitions.items():
             if partition in listed:
                 self.spark.sql(f"ALTER TABLE {table} {partition_clause(partition)} SET LOCATION {literal(folder)}")
@@ -338,6 +337,13 @@ class Table:
         statement = f"DESCRIBE TABLE EXTENDED {self._entry.identifier} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
 
+    def _listed_like(self, partitions: Sequence[Partition]) -> list[Partition]:
+        """The table's partitions that have the values which all of these share, such as a batch id."""
+        first = partitions[0]
+        shared = {name: value for name, value in first.items() if all(other[name] == value for other in partitions)}
+        names = self.spark.sql(f"SHOW PARTITIONS {self._entry.identifier} {partition_clause(shared) if shared else ''}")
+        return [partition_of(name, list(first)) for (name,) in names.collect()]
+
     def _create(self, spec: TableSpec, location: str) -> None:
         # An unpartitioned table may keep each load in a subfolder of its own.
         layout = "OPTIONS (recursiveFileLookup true)"

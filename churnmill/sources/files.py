@@ -27,6 +27,13 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is missing, and return it. Spark warns on every read of a table without one."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def subfolders(spark: SparkSession, path: str, depth: int = 1) -> list[str]:
     """The folders that lie `depth` levels below a path, in order of name."""
     file_system, pattern = _locate(spark, path + "/*" * depth)

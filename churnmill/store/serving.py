@@ -16,6 +16,7 @@ from churnmill.functions.conditions import flag
 from churnmill.operators.latest import latest_per_key
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
+from churnmill.store.maintenance import compact
 
 PUBLISH_LOG = TableSpec(
     "publish_log",
@@ -25,6 +26,8 @@ PUBLISH_LOG = TableSpec(
     primary_keys array<string>, refresh_number int, mode string, status string, error_message string,
     published_through_micros bigint""",
 )
+# Every refresh reads the log and adds a file to it, and a stream refreshes all day.
+REFRESHES_PER_COMPACTION = 100
 
 
 @dataclass
@@ -132,3 +135,5 @@ class Publication:
             log.append_records(entry | {"status": "failed", "error_message": str(error)})
             raise
         log.append_records(entry | {"status": "success", "published_through_micros": refresh.published_through})
+        if refresh.number % REFRESHES_PER_COMPACTION == 0:
+            compact(log)

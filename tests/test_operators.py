@@ -51,6 +51,13 @@ def test_hot_keys_are_found(spark, hot_value):
         assert find_hot_keys(rows, ["key", "id"]) is None
 
 
+def test_keys_above_the_limit_are_not_hot_if_they_are_a_small_share(spark):
+    even = spark.range(30_000).withColumn("key", F.col("id") % 300)
+    with settings(spark, VISIBLE_TASKS | {GROUP_LIMIT_SETTING: "10"}):
+        assert find_hot_keys(even, ["key"]) is None
+        assert find_hot_keys(even.where("key = 7"), ["key"]) is not None
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_the_plain_join(spark, either_plan, how):
     facts = frame(spark, "key int, n int", [(key, n % 3) for n, key in enumerate([1] * 20 + [None] * 9 + [2, 3, 9])])

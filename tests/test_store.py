@@ -10,7 +10,7 @@ from churnmill.plans import store as plans
 from churnmill.plans.extract import feature_table
 from churnmill.sources.catalog import Table, TableSpec
 from churnmill.sources.schemas import SOURCE_SCHEMAS
-from churnmill.store import maintenance
+from churnmill.store import maintenance, serving
 from churnmill.store.describe import with_file_numbers
 from churnmill.store.lookups import FeatureLookup, apply_lookups
 from churnmill.store.merge import MergeError, SchemaChange, append_new, upsert
@@ -188,6 +188,14 @@ class TestPublication:
             (3, "incremental", "success", ["id"]),
         ]
 
+    def test_the_log_does_not_pile_up_files(self, namespace, publication, monkeypatch):
+        monkeypatch.setattr(serving, "REFRESHES_PER_COMPACTION", 3)
+        for _ in range(3):
+            publication.increment()
+        log = namespace.table(PUBLISH_LOG.name)
+        assert maintenance.file_layout(log).files == 2
+        assert tuples(log.read(), "refresh_number") == [(1,), (2,), (3,), (4,)]
+
     def test_a_failed_refresh_is_logged_and_made_up_for(self, namespace, publication):
         self.deliver(namespace, (1, at(3), 11, at(3)))
         with stopping(Table, "register"):
