@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnmill.operators.reshape import stack
-from churnmill.operators.skew import has_large_group, is_small, piece_count
+from churnmill.operators.skew import is_small, piece_count, ranges_needed
 from churnmill.sources.scratch import materialize
 
 
@@ -23,9 +23,10 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights:
     if is_small(rows):
         return _within_groups(rows, groups, order, weights)
     rows = materialize(rows)
-    if not has_large_group(rows, groups):
+    ranges = ranges_needed(rows, groups)
+    if ranges == 1:
         return _within_groups(rows, groups, order, weights)
-    ranged = rows.repartitionByRange(piece_count(rows.sparkSession), *groups, order)
+    ranged = rows.repartitionByRange(ranges, *groups, order)
     # The partitioner samples anew on each evaluation, so its choice is stored before it is used twice.
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     return _across_ranges(ranged, groups, order, weights)

@@ -1,5 +1,6 @@
 """Finding out how work should be spread. Nothing here affects a result, only where it is computed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,11 +42,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def has_large_group(rows: DataFrame, groups: Sequence[str]) -> bool:
-    """Whether a group has more rows than both the limit and an even share of the table."""
+def ranges_needed(rows: DataFrame, groups: Sequence[str]) -> int:
+    """Into how many ranges to cut the rows: 1 unless a group exceeds both the limit and a task's even share."""
     spark = rows.sparkSession
     largest, total = rows.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(group_limit(spark), total / task_count(spark))
+    if largest is None or largest <= max(group_limit(spark), total / task_count(spark)):
+        return 1
+    return PIECES_PER_TASK * min(task_count(spark), math.ceil(total / group_limit(spark)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -6,10 +6,10 @@ WITH dated AS (
     JOIN dated ON day = check_date OR day < DATE '2025-11-01'
 ), cumulative AS (
     SELECT *,
-           count(*) FILTER (NOT is_current) OVER (test ORDER BY value) AS baseline_rank,
-           count(*) FILTER (is_current) OVER (test ORDER BY value) AS current_rank,
-           count(*) FILTER (NOT is_current) OVER test AS n,
-           count(*) FILTER (is_current) OVER test AS m
+           sum((NOT is_current)::INT) OVER (test ORDER BY value) AS baseline_rank,
+           sum(is_current::INT) OVER (test ORDER BY value) AS current_rank,
+           sum((NOT is_current)::INT) OVER test AS n,
+           sum(is_current::INT) OVER test AS m
     FROM samples
     WINDOW test AS (PARTITION BY check_date, feature_name)
 ), gaps AS (

@@ -1,9 +1,9 @@
 WITH cumulative AS (
     SELECT feature_name,
-           count(*) FILTER (side = 'baseline') OVER (PARTITION BY feature_name ORDER BY value) AS baseline_rank,
-           count(*) FILTER (side = 'current') OVER (PARTITION BY feature_name ORDER BY value) AS current_rank,
-           nullif(count(*) FILTER (side = 'baseline') OVER (PARTITION BY feature_name), 0) AS n,
-           nullif(count(*) FILTER (side = 'current') OVER (PARTITION BY feature_name), 0) AS m
+           sum((side = 'baseline')::INT) OVER (PARTITION BY feature_name ORDER BY value) AS baseline_rank,
+           sum((side = 'current')::INT) OVER (PARTITION BY feature_name ORDER BY value) AS current_rank,
+           nullif(sum((side = 'baseline')::INT) OVER (PARTITION BY feature_name), 0) AS n,
+           nullif(sum((side = 'current')::INT) OVER (PARTITION BY feature_name), 0) AS m
     FROM {baseline_and_current_values}
 ), gaps AS (
     SELECT feature_name, max(abs(baseline_rank / n - current_rank / m)) AS ks_statistic,

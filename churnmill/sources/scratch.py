@@ -10,7 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnmill.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Cached rows are written out or passed over many times, so their partitions are sized like any other stage's.
+CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +47,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
+    with default_settings(rows.sparkSession, CACHE_DEFAULTS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -1,11 +1,11 @@
 """Starting a stream so that it resumes where it stopped."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from churnmill.session import default_settings
 from churnmill.sources.catalog import Namespace
 
 # State grows with the customers or the events, so it is kept on disk, not on the executors' heaps, and
@@ -47,7 +47,7 @@ def start_stream(
         .foreachBatch(write_batch)
     )
     # A query copies the session's settings when it starts.
-    with _defaults(stream.sparkSession, _stream_settings(namespace)):
+    with default_settings(stream.sparkSession, _stream_settings(namespace)):
         return writer.start()
 
 
@@ -59,15 +59,3 @@ def _stream_settings(namespace: Namespace) -> dict[str, str]:
         # Each state partition commits files in every batch, and adaptive execution cannot merge them.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     return settings
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
