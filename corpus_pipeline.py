@@ -14,6 +14,8 @@ from churnmill.llm.queries import token_digests
 from churnmill.llm.secret_scan import find_secrets, redact
 from churnmill.llm.tables import read_table, store
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's frequent lines, and drop the documents that are null, short, repetitive or depleted."""
@@ -22,12 +24,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that of the smallest id. Rows without an id stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that copy an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
