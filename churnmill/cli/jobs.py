@@ -197,14 +197,14 @@ def stream_features(namespace: Namespace, options: Options) -> StreamingQuery:
 def stream_events(namespace: Namespace, options: Options) -> StreamingQuery:
     """Keep daily event counts current from arriving events."""
     events = _stream(namespace, options, "stream_events")
-    return maintain_event_features(events, namespace, options.interval, options.max_delay)
+    return maintain_event_features(events, namespace, options.interval)
 
 
 @job("stream-score", needs_source=True)
 def stream_score(namespace: Namespace, options: Options) -> StreamingQuery:
     """Score the customer of each arriving event on the published features."""
     events = _stream(namespace, options, "stream_events")
-    return score_events(events, namespace, options.model, options.version, options.interval, options.max_delay)
+    return score_events(events, namespace, options.model, options.version, options.interval)
 
 
 @job("stream-monitor", needs_source=True)

@@ -98,7 +98,6 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     streams = run.add_argument_group("streams")
     streams.add_argument("--interval", help='keep running, such as "5 minutes" (default: catch up and end)')
     streams.add_argument("--files-per-batch", type=int, default=1000, help="the most files in a micro-batch")
-    streams.add_argument("--max-delay", help='forget event ids after, such as "3 days" (default: never)')
 
 
 def _list_commands() -> None:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Unless it is given a `max_delay`, none of them drops a late row, so each ends with the result of its batch
-counterpart whatever the order of arrival. Spark replays the last micro-batch after a stop; every write here
-can be repeated without harm, because it stores absolute values by key or replaces that batch's own partition.
+None of them drops a late row or file, so each ends with the result of its batch counterpart whatever the order
+of arrival. Spark replays the last micro-batch after a stop; every write here can be repeated without harm,
+because it stores absolute values by key or recognises what that batch has written before.
 """

@@ -60,17 +60,14 @@ def maintain_customer_features(
     return start_stream(totals, namespace, "customer_features", merge, interval)
 
 
-def maintain_event_features(
-    events: DataFrame, namespace: Namespace, interval: str | None = None, max_delay: str | None = None
-) -> StreamingQuery:
+def maintain_event_features(events: DataFrame, namespace: Namespace, interval: str | None = None) -> StreamingQuery:
     """Keep daily event counts and last-seen times per customer and event type.
 
-    Each event counts once; see `first_deliveries` for `max_delay`. A batch rewrites only the days that it
-    touches.
+    Each event counts once. A batch rewrites only the days that it touches.
     """
     table = namespace.ensure(EVENT_FEATURES)
     counts = (
-        first_deliveries(events.dropna(subset=EVENT_COLUMNS), EVENT_COLUMNS, max_delay)
+        first_deliveries(events.dropna(subset=EVENT_COLUMNS), EVENT_COLUMNS)
         .groupBy(KEY, utc_date("event_timestamp").alias("event_date"), "event_type")
         .agg(F.count("*").alias("event_count"), F.max("event_timestamp").alias("last_seen"))
     )

@@ -28,12 +28,10 @@ def score_events(
     model_name: str = CHURN_MODEL,
     version: int | None = None,
     interval: str | None = None,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Score each event's customer once, on the features that are published when its batch runs.
 
-    An event whose customer has no complete features is kept, without a prediction. See `first_deliveries`
-    for `max_delay`.
+    An event whose customer has no complete features is kept, without a prediction.
     """
     model, serving = load_model(namespace, model_name, version), namespace.serving()
     table = namespace.ensure(EVENT_PREDICTIONS)
@@ -43,4 +41,4 @@ def score_events(
             scored = for_delivery(model.score(requests, serving))
             table.overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)))
 
-    return start_stream(first_deliveries(events, [KEY], max_delay), namespace, "scoring", score, interval)
+    return start_stream(first_deliveries(events, [KEY]), namespace, "scoring", score, interval)

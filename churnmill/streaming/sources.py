@@ -12,11 +12,13 @@ from churnmill.sources.schemas import SOURCE_SCHEMAS
 from churnmill.sources.scratch import shared_folder, unique_name
 
 REPLAY_BATCHES = 3
+# By default Spark ignores a file that is a week older than the newest, as a restored or late delivery can be.
+ANY_FILE_AGE = "365000d"
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, under the declared schema of the source table `name`."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    """The Parquet files that land in a folder, however old, under the declared schema of the source table `name`."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -39,18 +41,12 @@ def replay_source(
     return stream_folder(spark, folder, name, math.ceil(files / batches)).select(*columns)
 
 
-def first_deliveries(events: DataFrame, columns: Sequence[str], max_delay: str | None = None) -> DataFrame:
+def first_deliveries(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `event_id` and `columns` of each event of a stream, the first time that it is delivered.
 
-    By default every id is remembered, so a copy is dropped however late it comes, and the state grows with
-    the stream. A `max_delay` such as "3 days" bounds the state: ids are forgotten after that long, and an
-    event whose `received_timestamp` trails the newest one by more than that may be dropped.
+    Every id is remembered, on the executors' disks, so a copy is dropped however late it comes.
     """
-    if max_delay is None:
-        return _thin_copies(events.select("event_id", *columns)).dropDuplicates(["event_id"])
-    timed = _thin_copies(events.select("event_id", *columns, "received_timestamp"))
-    recent = timed.withWatermark("received_timestamp", max_delay).dropDuplicatesWithinWatermark(["event_id"])
-    return recent.drop("received_timestamp")
+    return _thin_copies(events.select("event_id", *columns)).dropDuplicates(["event_id"])
 
 
 def _thin_copies(events: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Each stream is stopped after a batch's writes but before its commit, and must still end like the batch job."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from churnmill.functions.clock import SECONDS_PER_DAY
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.plans.extract import feature_table, register_model_in_service
 from churnmill.plans.statements import statement
@@ -62,7 +65,7 @@ def stop_after_writing(monkeypatch, stopped_batch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_without_losing_or_doubling(spark, namespace, awkward_extract, tmp_path, name):
+def test_a_stream_resumes_without_losing_old_files_or_doubling(spark, namespace, awkward_extract, tmp_path, name):
     table, start, result = STREAMS[name]
     namespace.attach(awkward_extract, "raw_customers")
     if name == "stream_scoring":
@@ -76,7 +79,7 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, namespace, awkward_e
         stop_after_writing(patch, stopped_batch=1)
         start(stream_folder(spark, str(tmp_path), table, files_per_batch=1), namespace).awaitTermination()
 
-    shutil.copy(late, tmp_path)
+    os.utime(shutil.copy(late, tmp_path), (time.time(), time.time() - 60 * SECONDS_PER_DAY))
     resumed = start(stream_folder(spark, str(tmp_path), table), namespace)
     resumed.awaitTermination()
     assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
@@ -104,15 +107,14 @@ def test_a_window_has_one_alert_for_as_long_as_it_is_unhealthy(spark, namespace,
     assert alerts_after(14, "READY").isEmpty()
 
 
-@pytest.mark.parametrize(("max_delay", "counted"), [(None, 3), ("2 days", 2)])
-def test_only_a_maximum_delay_drops_late_events(spark, namespace, tmp_path, max_delay, counted):
+def test_late_events_count_and_late_copies_do_not(spark, namespace, tmp_path):
     deliveries = [[("early", 10)], [("early", 10), ("recent", 20)], [("recent", 20), ("very late", 1)]]
     for delivery in deliveries:
         rows = [(event_id, 1, at(1), "purchase", "session", at(day)) for event_id, day in delivery]
         source(spark, "stream_events", rows).write.mode("append").parquet(str(tmp_path))
         events = stream_folder(spark, str(tmp_path), "stream_events")
-        features.maintain_event_features(events, namespace, max_delay=max_delay).awaitTermination()
-    assert only(namespace[features.EVENT_FEATURES.name])["event_count"] == counted
+        features.maintain_event_features(events, namespace).awaitTermination()
+    assert only(namespace[features.EVENT_FEATURES.name])["event_count"] == 3
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, namespace, tmp_path):
