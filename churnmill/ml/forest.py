@@ -17,9 +17,9 @@ from churnmill.ml.training_set import class_sizes
 
 TREES = 100
 MAX_DEPTH = 10
-# An example costs work and memory for every tree, so tasks get far fewer rows than elsewhere. Below the
-# lower bound, exchanging a task's node statistics would take longer than computing them.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 3_000, 250_000
+# An example costs work and memory for every tree, so partitions get far fewer rows than elsewhere.
+ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,17 @@ def fit_forest(
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = DEFAULT_SEED,
+    partitions: int | None = None,
 ) -> ForestModel:
-    """Grow a forest without class weights."""
+    """Grow a forest without class weights. It depends on the examples and the arguments, not on the cluster.
+
+    MLlib draws its bootstrap by partition and position. So the examples are dealt by a hash of their values into
+    `partitions`, by default one for each `ROWS_PER_PARTITION`, and sorted there.
+    """
     rows = sum(class_sizes(examples, label))
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
-    # The bootstrap depends on the order of a task's rows. Sorted, a lost partition comes back the same.
-    spread = examples.select(*features, label).repartition(tasks).sortWithinPartitions(*features, label)
+    partitions = partitions or max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+    columns = [*features, label]
+    spread = examples.select(columns).repartition(partitions, *columns).sortWithinPartitions(columns)
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol=label,

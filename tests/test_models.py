@@ -134,6 +134,15 @@ def test_the_forest_ranks_held_out_rows_about_as_well_as_the_best_feature(spark,
     assert pairwise_auc(scored["churn_probability"][is_test].to_numpy(), y) > best_single - 0.01 - 2 / len(y) ** 0.5
 
 
+def test_the_forest_is_the_same_on_any_number_of_cores_and_any_layout(spark, monkeypatch):
+    rows = spark.range(7_000).selectExpr("id % 97 AS a", "hash(id) AS b", "int(pmod(hash(id, 1), 97) < id % 97) AS y")
+    scores = []
+    for cores, layout in ((1, rows.coalesce(1)), (16, rows.repartition(7).sortWithinPartitions("b"))):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(tuples(fit_forest(layout, ["a", "b"], "y", trees=3, max_depth=3).score(rows.limit(50))))
+    assert scores[0] == scores[1]
+
+
 def test_the_search_covers_its_space_and_marks_the_first_best(spark, source_dir, examples):
     trials = plans.tune_model(spark, source_dir).toPandas().sort_values("trial")
     assert trials["trial"].tolist() == list(range(1, 101))
