@@ -25,7 +25,7 @@ from churnmill.sources.files import ensure_folder, qualified_path, source_path,
 from churnmill.sources.local import local_rows
 from churnmill.sources.partitions import Partition, partition_clause, partition_of
 from churnmill.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
-from churnmill.sources.scratch import shared_folder, unique_name
+from churnmill.sources.scratch import shared_folder, unique_name, warehouse_folder
 
 KEYS_PROPERTY = "churnmill.keys"
 SERVING_SUFFIX = "_online"
@@ -70,8 +70,7 @@ class Namespace:
         namespace = cls(spark, name)
         if spark.catalog.databaseExists(namespace.identifier):
             return namespace
-        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.split('.')[-1]}.db"
-        folder = qualified_path(spark, location or in_warehouse)
+        folder = qualified_path(spark, location or f"{warehouse_folder(spark)}/{name.split('.')[-1]}.db")
         if any(entry.endswith(VERSIONS_SUFFIX) for entry in subfolders(spark, folder)):
             raise ForgottenTablesError(
                 f"{folder} holds tables that this catalog does not know. Tables outlive a session only in a "

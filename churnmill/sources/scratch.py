@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnmill.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 # Cached rows are written out or passed over many times, so their partitions are sized like any other stage's.
 CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -31,6 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """Spark's warehouse, unless that is a folder of the submitting machine while the executors run elsewhere."""
+    folder = spark.conf.get(WAREHOUSE_SETTING)
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {WAREHOUSE_SETTING} to shared storage, or name a location that all executors reach")
+    return folder
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 

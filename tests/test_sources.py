@@ -33,6 +33,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_does_not_put_a_namespace_into_a_local_warehouse():
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn"),
+        catalog=SimpleNamespace(databaseExists=lambda name: False),
+        conf={"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"},
+    )
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        Namespace.create(cluster, "shop")
+
+
 def test_cached_releases_only_what_it_cached(spark):
     rows = spark.range(17)
     with cached(rows):
