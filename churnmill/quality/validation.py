@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.features.definitions import FEATURES, SPEND
+from churnmill.features.definitions import FEATURES, KEY, SPEND
 from churnmill.functions.conditions import any_of, holds
 
 MIN_AGE, MAX_AGE = 18, 100
@@ -46,10 +46,16 @@ def validation_report(rows: DataFrame, features: Sequence[str] = FEATURES) -> Da
     )
 
 
-def require_valid(rows: DataFrame, features: Sequence[str] = FEATURES) -> None:
-    """Raise `FeatureValidationError` with the first failing rule's message. An empty table passes."""
+def require_valid(rows: DataFrame, ignore: Sequence[str] = (KEY,)) -> None:
+    """Raise `FeatureValidationError` with the first failing rule's message. An empty table passes.
+
+    Every column but those in `ignore` counts as a feature, and the message names the ones that have nulls.
+    """
+    features = [name for name in rows.columns if name not in ignore]
     for failure in validation_report(rows, features).where("is_raised").collect():
-        raise FeatureValidationError(f"{failure.message}: {failure.bad_rows} rows")
+        with_nulls = null_counts(rows, ignore).where("null_count > 0").collect()
+        named = "".join(f", {column.null_count} in {column.column_name}" for column in with_nulls)
+        raise FeatureValidationError(f"{failure.message}: {failure.bad_rows} rows{named}")
 
 
 def null_counts(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:

@@ -37,6 +37,12 @@ def test_the_first_broken_rule_is_raised(spark, rows, message):
     assert feature_rows(spark, *rows).where(~is_valid()).count() == len(rows)
 
 
+def test_nulls_are_named_by_column_also_in_added_features(spark):
+    rows = feature_rows(spark, (30, 1.0), (None, 1.0), (40, 1.0)).selectExpr("*", "nullif(age, 30) AS income")
+    with pytest.raises(FeatureValidationError, match="Null values found in features: 2 rows, 1 in age, 2 in income$"):
+        require_valid(rows)
+
+
 def test_broken_raw_rules_are_counted_and_logged_without_stopping(spark, caplog):
     customers = source(spark, "raw_customers", [(1, None, ago(365)), (2, 30, ago(366))])
     transactions = source(spark, "raw_transactions", [(7, 1, -1.0, ago(400))] * 2 + [(8, 1, 5000.0, TODAY)])
