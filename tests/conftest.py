@@ -54,6 +54,8 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
 
 @pytest.fixture(scope="session")
 def extract() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the extract sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
