@@ -3,6 +3,7 @@
 from argparse import Namespace as Options
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from churnmill.jobs.tables import CHURN_LOOKUPS, POINT_IN_TIME_LOOKUPS
 from churnmill.ml.forest import fit_forest
 from churnmill.ml.logistic import fit_logistic
 from churnmill.sources.catalog import Namespace, Table
-from churnmill.sources.files import source_path
+from churnmill.sources.files import read_source, source_path
 from churnmill.store import describe, maintenance
 from churnmill.streaming.features import maintain_customer_features, maintain_event_features, publish_updates
 from churnmill.streaming.monitoring import monitor_endpoints
@@ -54,6 +55,13 @@ def load(namespace: Namespace, options: Options) -> DataFrame:
     return ingest.load_raw_tables(namespace, options.source, options.as_of)
 
 
+@job("append", needs_source=True)
+def append(namespace: Namespace, options: Options) -> Table:
+    """Add an extract's transactions, a new delivery, to the loaded ones."""
+    ingest.append_transactions(namespace, read_source(namespace.spark, options.source, "raw_transactions"))
+    return namespace.table("raw_transactions")
+
+
 @job("generate")
 def generate(namespace: Namespace, options: Options) -> DataFrame:
     """Generate customers, transactions, labels and the daily series."""
@@ -100,9 +108,15 @@ def snapshot(namespace: Namespace, options: Options) -> Table:
 
 
 @job("publish")
-def publish(namespace: Namespace, _: Options) -> Table:
+def publish(namespace: Namespace, options: Options) -> Table:
     """Copy the feature table to the serving namespace."""
-    return refresh.publish_features(namespace)
+    return refresh.publish_features(namespace, options.as_of)
+
+
+@job("publish-changes")
+def publish_changes(namespace: Namespace, options: Options) -> Table:
+    """Publish only the feature rows that were merged since the last publication."""
+    return refresh.publish_features(namespace, options.as_of, changes_only=True)
 
 
 @job("nightly")
@@ -116,7 +130,7 @@ def train(namespace: Namespace, options: Options) -> str:
     """Train, judge and register a new version of the model."""
     trainer, lookups = TRAINERS[options.algorithm], LOOKUPS[options.features]
     result = training.train_churn_model(
-        namespace, options.experiment, trainer=trainer, lookups=lookups, model_name=options.model
+        namespace, options.experiment, trainer=trainer, lookups=lookups, model_name=options.model, as_of=options.as_of
     )
     return f"{options.model} version {result.version}: {result.metrics}"
 
@@ -124,20 +138,21 @@ def train(namespace: Namespace, options: Options) -> str:
 @job("tune")
 def tune(namespace: Namespace, options: Options) -> str:
     """Search the logistic model's settings and register a version with the best."""
-    lookups = LOOKUPS[options.features]
-    result = training.train_tuned_model(namespace, options.experiment, lookups=lookups, model_name=options.model)
+    result = training.train_tuned_model(
+        namespace, options.experiment, lookups=LOOKUPS[options.features], model_name=options.model, as_of=options.as_of
+    )
     return f"{options.model} version {result.version}: {result.metrics}"
 
 
 @job("score")
 def score(namespace: Namespace, options: Options) -> Table:
     """Replace the predictions table."""
-    return scoring.score_batch(namespace, options.model, options.version)
+    return scoring.score_batch(namespace, options.model, options.version, as_of=options.as_of)
 
 
 @job("log-predictions")
 def log_predictions(namespace: Namespace, options: Options) -> Table:
-    """Score all customers on the feed's features at the end of the day, and append to the log."""
+    """Score all customers at the end of the day, and append to the log."""
     return scoring.log_predictions(namespace, end_of_day(options.as_of), options.model, options.version)
 
 
@@ -152,14 +167,26 @@ def monitor(namespace: Namespace, options: Options) -> str:
 
 @job("drift")
 def drift(namespace: Namespace, options: Options) -> Table:
-    """Test the last week's features against the baseline, day by day."""
+    """Test the feed's last week against its older rows, day by day."""
     return monitoring.track_feature_drift(namespace, options.as_of)
 
 
+@job("baseline")
+def baseline(namespace: Namespace, options: Options) -> Table:
+    """Keep the feature table's present distributions as the baseline."""
+    return monitoring.set_drift_baseline(namespace, options.as_of)
+
+
+@job("baseline-drift")
+def baseline_drift(namespace: Namespace, options: Options) -> Table:
+    """Test the feature table against the kept baseline."""
+    return monitoring.track_baseline_drift(namespace, options.as_of)
+
+
 @job("dashboards")
 def show_dashboards(namespace: Namespace, options: Options) -> dict[str, DataFrame]:
-    """Show every dashboard whose table exists."""
-    return dashboards.register_dashboards(namespace, options.as_of)
+    """Store the day's snapshot of every dashboard whose table exists, and point its view at it."""
+    return dashboards.publish_dashboards(namespace, options.as_of)
 
 
 @job("optimize")
@@ -189,8 +216,8 @@ def stream_publish(namespace: Namespace, options: Options) -> StreamingQuery:
 @job("stream-features", needs_source=True)
 def stream_features(namespace: Namespace, options: Options) -> StreamingQuery:
     """Keep the feature table current from arriving transactions."""
-    transactions, as_of = _stream(namespace, options, "raw_transactions"), None if options.interval else options.as_of
-    return maintain_customer_features(transactions, namespace, as_of, options.interval)
+    transactions = _stream(namespace, options, "raw_transactions")
+    return maintain_customer_features(transactions, namespace, _fixed_date(options), options.interval)
 
 
 @job("stream-events", needs_source=True)
@@ -204,7 +231,7 @@ def stream_events(namespace: Namespace, options: Options) -> StreamingQuery:
 def stream_score(namespace: Namespace, options: Options) -> StreamingQuery:
     """Score the customer of each arriving event on the published features."""
     events = _stream(namespace, options, "stream_events")
-    return score_events(events, namespace, options.model, options.version, options.interval)
+    return score_events(events, namespace, options.model, options.version, options.interval, _fixed_date(options))
 
 
 @job("stream-monitor", needs_source=True)
@@ -215,3 +242,8 @@ def stream_monitor(namespace: Namespace, options: Options) -> StreamingQuery:
 
 def _stream(namespace: Namespace, options: Options, name: str) -> DataFrame:
     return stream_folder(namespace.spark, source_path(options.source, name), name, options.files_per_batch)
+
+
+def _fixed_date(options: Options) -> date | None:
+    """A stream that keeps running follows the clock instead."""
+    return None if options.interval else options.as_of

@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.features.definitions import FEATURES, KEY, activity_totals, all_features
-from churnmill.functions.clock import days_before, end_of_day, utc_now
-from churnmill.functions.money import from_cents
+from churnmill.features.definitions import FEATURES, KEY, activity_totals, all_features, total_spend
+from churnmill.functions.clock import days_before
 from churnmill.operators.latest import latest_per_key
 
 
 def transaction_aggregates(transactions: DataFrame) -> DataFrame:
     """Per customer named in the transactions: their count, the sum and mean of amounts, the last date."""
-    spend = from_cents(F.col("spend_cents"))
+    spend = total_spend()
     return (
         transactions.dropna(subset=KEY)
         .groupBy(KEY)
@@ -53,23 +52,6 @@ def customer_activity(transactions: DataFrame, customers: DataFrame, counted: Co
     return customers.join(transactions.groupBy(KEY).agg(*activity_totals(counted)), KEY, "left")
 
 
-def feature_rows(activity: DataFrame, as_of: date) -> DataFrame:
-    """What a job merges into the feature table for customers with their activity totals.
-
-    After the features come bookkeeping columns, of which a table keeps those that it has: when the values
-    hold, where they came from, when they were written, and the dates from which the day counts follow.
-    """
-    return activity.select(
-        KEY,
-        *all_features(F.lit(as_of)),
-        F.lit(end_of_day(as_of)).alias("feature_timestamp"),
-        F.lit("computed").alias("origin"),
-        F.lit(utc_now()).alias("update_timestamp"),
-        "customer_since_date",
-        "last_transaction_date",
-    )
-
-
 def affected_customers(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """The customers named in a set of changed transactions, which are reduced to their keys first."""
     return customers.join(changes.select(KEY).distinct(), KEY, "left_semi")

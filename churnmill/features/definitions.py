@@ -1,6 +1,6 @@
 """The eight churn features, defined once for the full, windowed, incremental and streaming jobs.
 
-All of them reduce a customer's transactions to the same four activity totals. Totals can be merged, so
+All of them reduce a customer's transactions to the same few activity totals. Totals can be merged, so
 a job may add new transactions to stored totals and get exactly what a full recomputation would give.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnmill.functions.conditions import flag
-from churnmill.functions.money import from_cents, to_cents
+from churnmill.functions.money import from_parts, to_parts
 
 KEY = "customer_id"
 LABEL = "churn_label"
@@ -34,39 +34,39 @@ NEVER_BOUGHT_DAYS = 999
 HIGH_VALUE_SPEND = 1000
 FREQUENT_BUYER_TRANSACTIONS = 5
 
-ACTIVITY_DDL = "transactions bigint, priced_transactions bigint, spend_cents bigint, last_transaction_date date"
+ACTIVITY_DDL = (
+    "transactions bigint, priced_transactions bigint, spend_blocks double, spend_cents bigint, "
+    "last_transaction_date date"
+)
 
 
 def activity_totals(counted: Column | None = None) -> list[Column]:
     """Aggregates over transactions. `counted` narrows the counts and the spend, but not the last date."""
     counted = F.lit(True) if counted is None else counted
     amount = F.when(counted, F.col("amount"))
+    blocks, cents = to_parts(amount)
     return [
         F.count_if(counted).alias("transactions"),
         F.count(amount).alias("priced_transactions"),
-        F.sum(to_cents(amount)).alias("spend_cents"),
+        F.sum(blocks).alias("spend_blocks"),
+        F.sum(cents).alias("spend_cents"),
         F.max("transaction_date").alias("last_transaction_date"),
     ]
 
 
-def totals_of_one() -> list[Column]:
-    """A single transaction as activity totals, ready to be merged with stored ones."""
-    return [
-        F.lit(1).alias("transactions"),
-        flag(F.isnotnull("amount")).alias("priced_transactions"),
-        to_cents(F.col("amount")).alias("spend_cents"),
-        F.col("transaction_date").alias("last_transaction_date"),
-    ]
+def merged_totals(among: Column | None = None) -> dict[str, Column]:
+    """The aggregate that combines each activity total over several rows, or over those where `among` holds."""
 
+    def values(name: str) -> Column:
+        return F.col(name) if among is None else F.when(among, F.col(name))
 
-def merged_totals() -> dict[str, Column]:
-    """The aggregate that combines several rows of each activity total."""
-    return {
-        "transactions": F.sum("transactions"),
-        "priced_transactions": F.sum("priced_transactions"),
-        "spend_cents": F.sum("spend_cents"),
-        "last_transaction_date": F.max("last_transaction_date"),
-    }
+    sums = {name: F.sum(values(name)) for name in ("transactions", "priced_transactions", "spend_blocks", "spend_cents")}
+    return sums | {"last_transaction_date": F.max(values("last_transaction_date"))}
+
+
+def total_spend() -> Column:
+    """The spend of a row of activity totals, or null if none of its transactions has an amount."""
+    return from_parts(F.col("spend_blocks"), F.col("spend_cents"))
 
 
 def day_counts(as_of: Column) -> dict[str, Column]:
@@ -80,7 +80,7 @@ def day_counts(as_of: Column) -> dict[str, Column]:
 def activity_features(as_of: Column) -> list[Column]:
     """The six features that follow from the activity totals, with defaults where those are null."""
     transactions = F.coalesce("transactions", F.lit(0))
-    spend = from_cents(F.coalesce("spend_cents", F.lit(0)))
+    spend = F.coalesce(total_spend(), F.lit(0.0))
     return [
         transactions.alias("total_transactions_30d"),
         spend.alias(SPEND),

@@ -2,11 +2,17 @@
 
 Amounts are stored as doubles with at most two decimals. Adding doubles drifts with the order of the
 rows, which can flip a comparison such as ``spend > 1000``, so sums are taken over whole cents.
+
+A huge amount has more cents than 64 bits can count. So an amount is summed in two parts, its whole blocks and
+the cents that remain. Both are whole numbers, and unlike a wide decimal they cost no object per row.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A power of two, so that splitting an amount loses no digit.
+BLOCK = float(2**24)
+
 
 def to_cents(amount: Column) -> Column:
     return F.rint(amount * 100).cast("bigint")
@@ -20,6 +26,16 @@ def nearest_cent(amount: Column) -> Column:
     return from_cents(to_cents(amount))
 
 
+def to_parts(amount: Column) -> tuple[Column, Column]:
+    """An amount's nearest number of blocks, which is zero for any ordinary one, and the cents that remain."""
+    blocks = F.rint(amount / BLOCK)
+    return blocks, to_cents(amount - blocks * BLOCK)
+
+
+def from_parts(blocks: Column, cents: Column) -> Column:
+    return from_cents(blocks * (100 * BLOCK) + cents)
+
+
 def money_sum(amount: Column) -> Column:
     """Aggregate: the true decimal sum of the non-null amounts, or null if there is none."""
-    return from_cents(F.sum(to_cents(amount)))
+    return from_parts(*map(F.sum, to_parts(amount)))

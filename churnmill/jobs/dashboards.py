@@ -1,16 +1,23 @@
-"""The monitoring dashboards as named views, for SQL users and charting tools."""
+"""The monitoring dashboards as named views, for SQL users and charting tools.
+
+Each run stores the day's figures in a table of snapshots, and points a lasting view at them. Opening a dashboard so
+never scans a log, and what it shows changes only when the job runs.
+"""
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnmill.functions.clock import end_of_day
+from churnmill.jobs.feature_table import CurrentTables
 from churnmill.jobs.monitoring import FEATURE_DRIFT_METRICS
 from churnmill.jobs.runlog import RUN_METRICS
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.monitoring import feature_drift, feature_health, operations, predictions, serving
-from churnmill.sources.catalog import Namespace
+from churnmill.sources.catalog import Namespace, TableSpec
+from churnmill.sources.ddl import quoted, schema_ddl
 from churnmill.store.serving import PUBLISH_LOG
 
 # Each view's name, the table that it reads, and how it follows from that table and a date.
@@ -30,17 +37,25 @@ DASHBOARDS: dict[str, tuple[str, Callable[[DataFrame, date], DataFrame]]] = {
 }
 
 
-def register_dashboard(name: str, rows: DataFrame, as_of: date) -> DataFrame:
-    """Register one dashboard over `rows` as a view of this session, replacing an earlier one."""
-    _, build = DASHBOARDS[name]
-    build(rows, as_of).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def publish_dashboard(namespace: Namespace, name: str, rows: DataFrame, as_of: date) -> DataFrame:
+    """Store one dashboard over `rows` as the snapshot of a day, and make it the namespace's view of that name."""
+    figures = DASHBOARDS[name][1](rows, as_of)
+    snapshot = figures.withColumns({"position": F.monotonically_increasing_id(), "snapshot_date": F.lit(as_of)})
+    spec = TableSpec(f"{name}_snapshots", f"The {name} dashboard by day", (), schema_ddl(snapshot), ("snapshot_date",))
+    snapshots = namespace.ensure(spec)
+    snapshots.overwrite_partitions(snapshot, [{"snapshot_date": as_of.isoformat()}])
+    namespace.spark.sql(
+        f"CREATE OR REPLACE VIEW {namespace.table(name).identifier} AS "
+        f"SELECT {', '.join(map(quoted, figures.columns))} FROM {snapshots.identifier} "
+        f"WHERE snapshot_date = DATE '{as_of.isoformat()}' ORDER BY position"
+    )
+    return namespace[name]
 
 
-def register_dashboards(namespace: Namespace, as_of: date) -> dict[str, DataFrame]:
-    """Register every dashboard whose table the namespace has. Call again to see newer rows."""
+def publish_dashboards(namespace: Namespace, as_of: date) -> dict[str, DataFrame]:
+    """Publish every dashboard whose table the namespace has."""
     return {
-        name: register_dashboard(name, namespace[table], as_of)
+        name: publish_dashboard(namespace, name, CurrentTables(namespace, as_of)[table], as_of)
         for name, (table, _) in DASHBOARDS.items()
         if namespace.table(table).exists()
     }

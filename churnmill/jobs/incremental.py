@@ -4,111 +4,119 @@ A run reads just the transactions that arrived since the last one and adds them
 customer. The totals stand for the whole history, so the features equal those of a full recomputation
 although no old transaction is read again. Totals are kept for unknown customers too, in case they appear.
 
-A run makes three writes, and may be stopped between any two:
+The highest change time that a run has seen is its *mark*. Many rows share a time, and some of them may become
+visible only afterwards. So a customer's totals are also kept without the mark's instant, which the next run reads
+again.
 
-1. The totals. They carry the highest change time in them, so no transaction is ever added twice.
-2. The features of every customer whose totals changed after the last logged run.
-3. The log entry. Until it exists, the next run repeats step 2 with the same or newer values.
+A run makes three writes, and may be stopped between any two:
 
-Rows must become visible in the order of their `change_timestamp`, those of one instant together.
+1. The totals that changed. They carry the run's number and mark, so no transaction is ever added twice.
+2. The features of the customers whose totals carry that number.
+3. The log entry. Until it exists, the next run has the same number and repeats step 2.
 """
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.features.customer import feature_rows
-from churnmill.features.definitions import ACTIVITY_DDL, KEY, day_counts, merged_totals, totals_of_one
+from churnmill.features.definitions import ACTIVITY_DDL, KEY, activity_totals, merged_totals
+from churnmill.features.stored import feature_rows
 from churnmill.functions.stats import total
+from churnmill.jobs.feature_table import merge_features
+from churnmill.jobs.ingest import arrived_since
 from churnmill.jobs.tables import CUSTOMER_FEATURES
+from churnmill.operators.joins import narrowed_to
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
-from churnmill.store.merge import SchemaChange, upsert
+from churnmill.sources.scratch import cached
+from churnmill.store.maintenance import grow_buckets
+from churnmill.store.merge import upsert_grouped
 
 logger = logging.getLogger(__name__)
 
 ACTIVITY_TOTALS = TableSpec(
     "customer_activity_totals",
     "All transactions consumed so far, summed per customer",
-    schema=f"{KEY} bigint, {ACTIVITY_DDL}, last_change_micros bigint",
-)
-# The feature table as this job creates it. One that exists already keeps its own columns.
-INCREMENTAL_FEATURES = replace(
-    CUSTOMER_FEATURES,
-    schema=f"""{CUSTOMER_FEATURES.schema}, last_run int, update_timestamp timestamp, customer_since_date date,
-    last_transaction_date date""",
+    (KEY,),
+    f"{KEY} bigint, {ACTIVITY_DDL}, before_mark struct<{ACTIVITY_DDL}>, mark_micros bigint, last_run int",
 )
 INCREMENTAL_RUNS = TableSpec(
     "incremental_runs",
     "One row per incremental run",
     ("run",),
-    """run int, new_transactions bigint, refreshed_customers bigint, consumed_transactions bigint,
-    consumed_through_micros bigint""",
+    "run int, new_transactions bigint, refreshed_customers bigint, mark_micros bigint, transactions_at_mark bigint",
 )
 
 
 @dataclass(frozen=True)
 class IncrementalRun:
-    """What a run did, and how far all runs have come. Change times are microseconds since the epoch."""
+    """What a run did, and how far all runs have come. The mark is in microseconds since the epoch."""
 
     run: int = 0
     new_transactions: int = 0
     refreshed_customers: int = 0
-    consumed_transactions: int = 0
-    consumed_through_micros: int | None = None
+    mark_micros: int | None = None
+    transactions_at_mark: int = 0
+
 
+def refresh_incrementally(
+    namespace: Namespace, as_of: date, through: datetime | None = None, keep_invalid: bool = False
+) -> IncrementalRun:
+    """Consume the new transactions, or those that arrived up to `through`. Without any, only the log grows.
 
-def refresh_incrementally(namespace: Namespace, as_of: date, through: datetime | None = None) -> IncrementalRun:
-    """Consume the new transactions, or those that arrived up to `through`. Without any, only the log grows."""
-    runs, totals, features = map(namespace.ensure, (INCREMENTAL_RUNS, ACTIVITY_TOTALS, INCREMENTAL_FEATURES))
+    Customers whose features break a rule are not refreshed; see `merge_features` for `keep_invalid`.
+    """
+    runs, totals, _ = map(namespace.ensure, (INCREMENTAL_RUNS, ACTIVITY_TOTALS, CUSTOMER_FEATURES))
     logged = runs.read().orderBy(F.desc("run")).first()
     last = IncrementalRun(**logged.asDict()) if logged else IncrementalRun()
+    number = last.run + 1
+    is_of_this_run = F.col("last_run") == number
+    (stopped_at,) = totals.read().where(is_of_this_run).agg(F.max("mark_micros")).first()
 
-    transactions = namespace["raw_transactions"]
+    arrivals = arrived_since(namespace["raw_transactions"], last.mark_micros)
     if through is not None:
-        transactions = transactions.where(F.col("change_timestamp") <= through)
-    consumed, consumed_through = _add_to_totals(totals, transactions)
-
-    number, new_transactions, customers = last.run + 1, consumed - last.consumed_transactions, 0
-    if new_transactions:
-        changed = totals.read()
-        if last.consumed_through_micros is not None:
-            changed = changed.where(F.col("last_change_micros") > last.consumed_through_micros)
-        refreshed = feature_rows(changed.join(namespace["raw_customers"], KEY), as_of)
-        customers = upsert(features, refreshed.withColumn("last_run", F.lit(number)), SchemaChange.KEEP_STORED)
-
-    run = IncrementalRun(number, new_transactions, customers, consumed, consumed_through)
+        end = F.greatest(F.lit(through), F.timestamp_micros(F.lit(stopped_at).cast("bigint")))
+        arrivals = arrivals.where(F.col("change_timestamp") <= end)
+    arrived, mark, at_mark = _count_arrivals(arrivals)
+
+    if arrived > last.transactions_at_mark:
+        start = last.mark_micros if stopped_at is None else stopped_at
+        _add_to_totals(totals, arrivals, start, mark, number)
+        changed = totals.read().where(is_of_this_run)
+        activity = changed.join(narrowed_to(namespace["raw_customers"], changed, [KEY]), KEY)
+        refreshed = merge_features(namespace, feature_rows(activity, as_of, number), keep_invalid)
+        run = IncrementalRun(number, arrived - last.transactions_at_mark, refreshed, mark, at_mark)
+    else:
+        run = IncrementalRun(number, 0, 0, last.mark_micros, last.transactions_at_mark)
     runs.append_records(asdict(run))
-    logger.info("Run %d: %d new transactions, %d customers refreshed", number, new_transactions, customers)
+    logger.info("Run %d: %d new transactions, %d customers", number, run.new_transactions, run.refreshed_customers)
     return run
 
 
-def current_features(namespace: Namespace, as_of: date) -> DataFrame:
-    """The stored features with day counts as of `as_of`: customers age even when no run touches them.
-
-    This needs the two date columns of `INCREMENTAL_FEATURES`. A table without them is aged by the full refresh.
-    """
-    return namespace[INCREMENTAL_FEATURES.name].withColumns(day_counts(F.lit(as_of)))
-
-
-def _add_to_totals(totals: Table, transactions: DataFrame) -> tuple[int, int | None]:
-    """Add the transactions that are strictly later than all in the totals. Returns the new `_progress`."""
-    consumed, consumed_through = _progress(totals)
-    if consumed_through is not None:
-        transactions = transactions.where(F.col("change_timestamp") > F.timestamp_micros(F.lit(consumed_through)))
-    if transactions.isEmpty():
-        return consumed, consumed_through
-    change_time = F.unix_micros("change_timestamp").alias("last_change_micros")
-    additions = transactions.select(KEY, *totals_of_one(), change_time)
-    merged = merged_totals() | {"last_change_micros": F.max("last_change_micros")}
-    sums = [aggregate.alias(name) for name, aggregate in merged.items()]
-    totals.overwrite(stack([totals.read(), additions]).groupBy(KEY).agg(*sums))
-    return _progress(totals)
-
-
-def _progress(totals: Table) -> tuple[int, int | None]:
-    """How many transactions the totals hold, and the highest change time among them."""
-    return tuple(totals.read().agg(total("transactions"), F.max("last_change_micros")).first())
+def _count_arrivals(arrivals: DataFrame) -> tuple[int, int | None, int | None]:
+    """The number of transactions, their highest change time, and how many of them have it."""
+    instants = arrivals.groupBy(F.unix_micros("change_timestamp").alias("time")).count()
+    return tuple(instants.agg(total("count"), F.max("time"), F.max_by("count", "time")).first())
+
+
+def _add_to_totals(totals: Table, arrivals: DataFrame, start: int | None, mark: int, run: int) -> None:
+    """Add the transactions from the previous mark, `start`, up to the new one. Only changed totals are written."""
+    time, names = F.unix_micros("change_timestamp"), list(merged_totals())
+    taken = arrived_since(arrivals, start).where((time <= mark) & F.isnotnull(KEY))
+    with cached(taken.groupBy(KEY, (time < mark).alias("is_earlier")).agg(*activity_totals())) as added:
+        stored = narrowed_to(totals.read(), added, [KEY]).join(added, KEY, "left_semi")
+        before_start = F.when(F.col("mark_micros") == F.lit(start), F.col("before_mark")).otherwise(F.struct(*names))
+        earlier = stored.select(KEY, before_start.alias("totals"), F.col("transactions").alias("counted"))
+        parts = stack([added, earlier.select(KEY, "totals.*", "counted", F.lit(True).alias("is_earlier"))])
+        before_mark = (value.alias(name) for name, value in merged_totals(among=F.col("is_earlier")).items())
+        summed = parts.groupBy(KEY).agg(
+            *(value.alias(name) for name, value in merged_totals().items()),
+            F.struct(*before_mark).alias("before_mark"),
+            total("counted").alias("counted"),
+        )
+        changed = summed.where("transactions != counted")
+        upsert_grouped(totals, changed.withColumns({"mark_micros": F.lit(mark), "last_run": F.lit(run)}))
+    grow_buckets(totals)

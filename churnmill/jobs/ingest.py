@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.concurrency import map_concurrently
+from churnmill.features.definitions import KEY
 from churnmill.functions.clock import utc_date
 from churnmill.jobs import tables
 from churnmill.operators.reshape import stack_named
@@ -28,17 +29,37 @@ COMPACTION_SLACK = 2
 def load_raw_tables(namespace: Namespace, source_dir: str, as_of: date) -> DataFrame:
     """Copy an extract's customers, transactions and labels unchanged, and add the daily series.
 
-    No table changes until all four are written. Returns the verification of `publish_tables`. Loading
-    twice equals loading once.
+    The transactions are laid out by arrival. No table changes until all four are written. Returns the
+    verification of `publish_tables`. Loading twice equals loading once.
     """
-    specs = (tables.RAW_CUSTOMERS, tables.RAW_TRANSACTIONS, tables.CUSTOMER_LABELS)
-    contents = {spec: read_source(namespace.spark, source_dir, spec.name) for spec in specs}
-    contents[tables.DAILY_METRICS] = daily_metrics(contents[tables.RAW_TRANSACTIONS], as_of)
+    names = ("raw_customers", "raw_transactions", "customer_labels")
+    customers, transactions, labels = (read_source(namespace.spark, source_dir, name) for name in names)
+    contents = {
+        tables.RAW_CUSTOMERS: customers.sortWithinPartitions(KEY),
+        tables.TRANSACTIONS_BY_ARRIVAL: _by_arrival(transactions),
+        tables.CUSTOMER_LABELS: labels,
+        tables.DAILY_METRICS: daily_metrics(transactions, as_of),
+    }
     verification = publish_tables(namespace, draft_tables(namespace, contents))
     logger.info("The newest days: %s", latest_days(namespace[tables.DAILY_METRICS.name]).collect())
     return verification
 
 
+def append_transactions(namespace: Namespace, delivery: DataFrame) -> None:
+    """Add a delivery to the stored transactions, in their layout."""
+    namespace.table(tables.RAW_TRANSACTIONS.name).append(_by_arrival(delivery))
+
+
+def arrived_since(transactions: DataFrame, micros: int | None) -> DataFrame:
+    """The transactions that arrived at or after a time in microseconds since the epoch, or all of them."""
+    if micros is None:
+        return transactions
+    since = F.timestamp_micros(F.lit(micros))
+    if tables.ARRIVAL_MONTH in transactions.columns:
+        transactions = transactions.where(F.col(tables.ARRIVAL_MONTH) >= _month_of(since))
+    return transactions.where(F.col("change_timestamp") >= since)
+
+
 def draft_tables(namespace: Namespace, contents: Mapping[TableSpec, DataFrame]) -> dict[str, Draft]:
     """Write the next versions of several tables side by side. Returns them by table name."""
     drafts = map_concurrently(namespace.spark, lambda spec: namespace.draft(spec, contents[spec]), list(contents))
@@ -70,6 +91,17 @@ def clean_transactions(namespace: Namespace, as_of: date) -> tuple[Table, Table]
     return namespace.save_split(judged, is_accepted, tables.ACCEPTED_TRANSACTIONS, tables.QUARANTINED_TRANSACTIONS)
 
 
+def _by_arrival(transactions: DataFrame) -> DataFrame:
+    """Each file gets a narrow range of arrival times, so that within a month a scan skips the earlier files."""
+    ranged = transactions.repartitionByRange("change_timestamp", "transaction_id")
+    dated = ranged.withColumn(tables.ARRIVAL_MONTH, _month_of(F.col("change_timestamp")))
+    return dated.sortWithinPartitions(tables.ARRIVAL_MONTH, "change_timestamp")
+
+
+def _month_of(time: Column) -> Column:
+    return F.trunc(utc_date(time), "month")
+
+
 def _business_date(rows: DataFrame) -> Column:
     """The day that a row is about, which is its first date or timestamp column."""
     for name, data_type in rows.dtypes:

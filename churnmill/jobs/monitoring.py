@@ -3,19 +3,20 @@
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.concurrency import map_concurrently
-from churnmill.functions.clock import MINUTES_PER_DAY, days_before, start_of_day, utc_date, utc_now
+from churnmill.functions.clock import MINUTES_PER_DAY, closing_midnight, days_before, start_of_day, utc_date, utc_now
+from churnmill.jobs.feature_table import current_features
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.monitoring import alerts, endpoints
 from churnmill.monitoring.alerts import AlertRule, record_alerts
-from churnmill.monitoring.feature_drift import ks_drift_by_period
+from churnmill.monitoring.feature_drift import histogram, ks_drift_by_period, ks_drift_from_histogram
 from churnmill.monitoring.feature_health import quality_report
 from churnmill.monitoring.prediction_drift import daily_prediction_drift, prediction_drift
 from churnmill.monitoring.predictions import of_model, prediction_metrics, trailing_latency
@@ -46,6 +47,12 @@ FEATURE_DRIFT_METRICS = TableSpec(
     """check_date date, feature_name string, baseline_mean double, current_mean double, drift_percentage double,
     ks_statistic double, p_value double, drift_detected boolean""",
 )
+FEATURE_BASELINE = TableSpec(
+    "feature_baseline", "How often each feature had each value when the baseline was set", ("feature_name", "value")
+)
+BASELINE_DRIFT_METRICS = replace(
+    FEATURE_DRIFT_METRICS, name="baseline_drift_metrics", description="The feature table against its baseline, by day"
+)
 
 # The figures that the alert rules read.
 RULE_INPUTS = """check_date date, subject string, completeness_rate double, stale_fraction double,
@@ -81,16 +88,25 @@ class _Monitor:
 
 
 def run_monitors(
-    namespace: Namespace, model_name: str, version: int, endpoint: str, as_of: date, log_table: str = "inference_log"
+    namespace: Namespace,
+    model_name: str,
+    version: int,
+    endpoint: str,
+    as_of: date,
+    log_table: str = "inference_log",
+    at: datetime | None = None,
 ) -> MonitoringResult:
     """Run all checks side by side, store the report, and add the alerts that fire to the history.
 
     An error in the model, drift or endpoint check goes into the report and the others go on; an endpoint
     that cannot be measured is not healthy. Without a readable feature table the run fails.
+
+    Every run records its own alerts. A scheduler that retries a run gives both attempts the same time `at`.
     """
+    now = at or utc_now()
 
     def feature_figures() -> DataFrame:
-        return quality_report(namespace[CUSTOMER_FEATURES.name])
+        return quality_report(current_features(namespace, as_of))
 
     def model_figures() -> DataFrame:
         log = of_model(namespace[log_table], model_name, version)
@@ -118,9 +134,8 @@ def run_monitors(
         row = local_rows(namespace.spark, [figures | {"check_date": as_of, "subject": monitor.subject}], RULE_INPUTS)
         judged += [rule.check(row, "check_date", "subject") for rule in monitor.rules]
     verdicts = stack(judged)
-    record_alerts(namespace, verdicts)
+    record_alerts(namespace, verdicts.withColumn("checked_at", F.lit(now)), among=F.col("check_date") == as_of)
 
-    now = utc_now()
     report = json.dumps(
         {
             "timestamp": now.isoformat(),
@@ -135,7 +150,7 @@ def run_monitors(
 
 
 def replay_alerts(namespace: Namespace, model_name: str, version: int, first: date, last: date) -> Table:
-    """Add to the history what the latency and drift checks would have raised on each of these days."""
+    """Add to the history what the latency and drift checks would have raised at the end of each of these days."""
     log = namespace["inference_log"]
     latency = trailing_latency(of_model(log, model_name, version), first, last, LATENCY_DAYS)
     drift = daily_prediction_drift(log, first, last)
@@ -143,7 +158,7 @@ def replay_alerts(namespace: Namespace, model_name: str, version: int, first: da
         alerts.LATENCY.check(latency, "check_date").withColumn("subject", F.lit(f"{model_name}/{version}")),
         alerts.DRIFT.check(drift, "check_date").withColumn("subject", F.lit(ALL_MODELS)),
     ]
-    return record_alerts(namespace, stack(verdicts))
+    return record_alerts(namespace, stack(verdicts).withColumn("checked_at", closing_midnight("check_date")))
 
 
 def track_feature_drift(
@@ -159,3 +174,17 @@ def track_feature_drift(
     metrics = namespace.ensure(FEATURE_DRIFT_METRICS)
     upsert_grouped(metrics, ks_drift_by_period(baseline, current, "check_date"))
     return metrics
+
+
+def set_drift_baseline(namespace: Namespace, as_of: date) -> Table:
+    """Keep the feature table's present distributions, such as those that a model was trained on, for later tests."""
+    counts = histogram(current_features(namespace, as_of))
+    return namespace.save(FEATURE_BASELINE, counts.withColumn("baseline_date", F.lit(as_of)))
+
+
+def track_baseline_drift(namespace: Namespace, as_of: date) -> Table:
+    """Test the feature table against the kept baseline, and store the day's result. No old row is read again."""
+    tests = ks_drift_from_histogram(namespace[FEATURE_BASELINE.name], current_features(namespace, as_of))
+    metrics = namespace.ensure(BASELINE_DRIFT_METRICS)
+    upsert_grouped(metrics, tests.withColumn("check_date", F.lit(as_of)))
+    return metrics

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.features.customer import customer_activity, feature_rows, latest_features
+from churnmill.features.customer import customer_activity, latest_features
 from churnmill.features.definitions import KEY
 from churnmill.features.history import feature_snapshots
+from churnmill.features.stored import DELIVERED, NOT_FEATURES, aged, feature_rows, with_bookkeeping
+from churnmill.jobs.feature_table import merge_features
 from churnmill.jobs.runlog import logged_run
 from churnmill.jobs.tables import CUSTOMER_FEATURES, FEATURE_HISTORY
-from churnmill.quality.validation import is_valid, require_valid
+from churnmill.quality.validation import require_valid
 from churnmill.sources.catalog import Namespace, Table
 from churnmill.sources.scratch import cached
-from churnmill.store.merge import SchemaChange, upsert
 from churnmill.store.serving import Publication
 
 logger = logging.getLogger(__name__)
@@ -43,7 +45,7 @@ def setup_feature_store(namespace: Namespace, buckets: int | None = None) -> Tab
 def seed_from_feed(namespace: Namespace) -> Table:
     """Replace the feature table with each customer's latest row of the upstream feed, valid or not."""
     latest = latest_features(namespace["feature_updates"])
-    return namespace.save(CUSTOMER_FEATURES, latest.withColumn("origin", F.lit("stored")))
+    return namespace.save(CUSTOMER_FEATURES, latest.withColumn("origin", F.lit(DELIVERED)))
 
 
 def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = False) -> RefreshResult:
@@ -53,23 +55,35 @@ def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = Fal
     Repeating a run changes no stored value.
     """
     with logged_run(namespace, as_of) as run:
-        table = namespace.ensure(CUSTOMER_FEATURES)
-        activity = customer_activity(namespace["raw_transactions"], namespace["raw_customers"])
-        with cached(feature_rows(activity, as_of)) as computed:
-            if skip_invalid:
-                kept_out = computed.where(~is_valid()).count()
-                logger.info("Keeping %d invalid rows out of %s", kept_out, table)
-            else:
-                kept_out = 0
-                require_valid(computed)
-            run.customers = upsert(table, computed.where(is_valid()), SchemaChange.KEEP_STORED)
-    return RefreshResult(run.customers, kept_out)
-
-
-def publish_features(namespace: Namespace) -> Table:
-    """Copy the feature table to the serving namespace."""
-    publication = Publication(namespace, CUSTOMER_FEATURES.name, CUSTOMER_FEATURES.name)
-    publication.full_copy()
+        namespace.ensure(CUSTOMER_FEATURES)
+        customers = namespace["raw_customers"]
+        computed = feature_rows(customer_activity(namespace["raw_transactions"], customers), as_of)
+        if skip_invalid:
+            run.customers = merge_features(namespace, computed)
+        else:
+            with cached(computed):
+                require_valid(computed, NOT_FEATURES)
+                run.customers = merge_features(namespace, computed)
+    result = RefreshResult(run.customers, customers.count() - run.customers)
+    logger.info("Merged %d feature rows and kept %d invalid ones out", result.written, result.kept_out)
+    return result
+
+
+def publish_features(namespace: Namespace, as_of: date, changes_only: bool = False) -> Table:
+    """Copy the feature table to the serving namespace, with day counts as of `as_of`.
+
+    With `changes_only`, just the rows that were merged since the last publication move.
+    """
+    publication = replace(
+        feed_publication(namespace),
+        source_name=CUSTOMER_FEATURES.name,
+        prepare=lambda rows: _as_served(aged(rows, as_of)),
+        is_merged=True,
+    )
+    if changes_only:
+        publication.increment()
+    else:
+        publication.full_copy()
     return publication.table
 
 
@@ -81,6 +95,7 @@ def feed_publication(namespace: Namespace) -> Publication:
         CUSTOMER_FEATURES.name,
         newest_by="feature_timestamp",
         arrived_at="update_timestamp",
+        prepare=_as_served,
     )
 
 
@@ -90,15 +105,18 @@ def nightly(namespace: Namespace, as_of: date) -> Table:
     Both steps can be repeated, so after a stop at any point the job is simply started again.
     """
     refresh_features(namespace, as_of, skip_invalid=True)
-    return publish_features(namespace)
+    return publish_features(namespace, as_of)
 
 
 def backfill_history(namespace: Namespace, dates: Sequence[date]) -> Table:
     """Write the feature snapshots of these dates, replacing earlier ones of the same dates only."""
     history = namespace.ensure(FEATURE_HISTORY)
     snapshots = feature_snapshots(namespace["raw_transactions"], namespace["raw_customers"], dates)
-    written = history.overwrite_partitions(snapshots.sortWithinPartitions("feature_date", KEY))
-    for partition in ({"feature_date": day.isoformat()} for day in dates):
-        if partition not in written:
-            history.drop_partition(partition)
+    days = [{"feature_date": day.isoformat()} for day in set(dates)]
+    history.overwrite_partitions(snapshots.sortWithinPartitions("feature_date", KEY), days)
     return history
+
+
+def _as_served(rows: DataFrame) -> DataFrame:
+    """The serving table has the same columns whichever source fills it."""
+    return with_bookkeeping(rows).drop("last_run")

@@ -50,6 +50,7 @@ def logged_run(namespace: Namespace, as_of: date) -> Iterator[Run]:
         namespace.ensure(ALERT_HISTORY).append_records(
             {
                 "alert_timestamp": utc_now(),
+                "checked_at": run.started_at,
                 "check_date": as_of,
                 "check_name": FEATURE_JOB,
                 "subject": run.run_id,

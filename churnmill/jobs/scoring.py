@@ -1,21 +1,26 @@
 """Applying a registered model to batches of customers."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.customer import latest_features
 from churnmill.features.definitions import KEY
+from churnmill.functions.clock import utc_now
 from churnmill.functions.stats import to_decimals
+from churnmill.jobs.feature_table import CurrentTables
 from churnmill.jobs.refresh import refresh_features
-from churnmill.jobs.tables import CHURN_MODEL, CHURN_PREDICTIONS, CUSTOMER_FEATURES
-from churnmill.jobs.training import churn_training_set, register_with_lookups
+from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CHURN_PREDICTIONS, CUSTOMER_FEATURES, CUSTOMER_LABELS
+from churnmill.jobs.training import register_with_lookups
 from churnmill.ml.logistic import fit_logistic
 from churnmill.ml.registry import load_model
+from churnmill.ml.training_set import TrainingSet
+from churnmill.quality.validation import is_valid
 from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.sources.schemas import SOURCE_SCHEMAS
 from churnmill.sources.scratch import cached
+from churnmill.store.lookups import Tables, apply_lookups
 from churnmill.store.merge import append_new
 
 PROBABILITY_DECIMALS = 6
@@ -42,25 +47,40 @@ def score_batch(
     version: int | None = None,
     *,
     keys: DataFrame | None = None,
+    as_of: date | None = None,
+    tables: Tables | None = None,
     decimals: int | None = PROBABILITY_DECIMALS,
 ) -> Table:
-    """Replace the predictions table with a stored model's verdict on `keys`, by default all customers."""
+    """Replace the predictions table with a stored model's verdict on `keys`, by default all customers.
+
+    The model looks its features up in `tables`, by default the namespace's as of `as_of` or of the latest refresh.
+    """
     keys = namespace["raw_customers"].select(KEY) if keys is None else keys
-    scored = load_model(namespace, model_name, version).score(keys, namespace)
+    scored = load_model(namespace, model_name, version).score(keys, tables or CurrentTables(namespace, as_of))
     return namespace.save(CHURN_PREDICTIONS, for_delivery(scored, decimals))
 
 
+def feed_at(namespace: Namespace, at: datetime) -> Tables:
+    """The upstream feed as it stood at a time, also in the place of the feature table."""
+    known = namespace["feature_updates"].where(F.col("feature_timestamp") <= at)
+    return {"feature_updates": known, CUSTOMER_FEATURES.name: latest_features(known)}
+
+
 def log_predictions(
-    namespace: Namespace, at: datetime, model_name: str = CHURN_MODEL, version: int | None = None
+    namespace: Namespace,
+    at: datetime,
+    model_name: str = CHURN_MODEL,
+    version: int | None = None,
+    tables: Tables | None = None,
 ) -> Table:
-    """Score all customers on the feed's features as they stood `at` that time, and append to the log.
+    """Score all customers `at` a time, as `score_batch` does for that day, and append to the log.
 
-    What only a served request has, such as its latency, is null. Repeating a run adds no rows.
+    A midnight belongs to the day that it closes. What only a served request has, such as its latency, is null.
+    Repeating a run adds no rows.
     """
     model, day = load_model(namespace, model_name, version), at.astimezone(UTC).date()
-    known = namespace["feature_updates"].where(F.col("feature_timestamp") <= at)
-    tables = {"feature_updates": known, CUSTOMER_FEATURES.name: latest_features(known)}
-    scored = model.score(namespace["raw_customers"].select(KEY), tables, at)
+    as_of = (at.astimezone(UTC) - timedelta.resolution).date()
+    scored = model.score(namespace["raw_customers"].select(KEY), tables or CurrentTables(namespace, as_of), at)
     probability = F.col("churn_probability")
     entries = scored.withColumns(
         {
@@ -79,12 +99,17 @@ def log_predictions(
 def raw_to_predictions(namespace: Namespace, source_dir: str, as_of: date) -> Table:
     """Go from an extract to predictions: store the valid features, fit all labels, register, and score.
 
-    Customers whose features are invalid have no stored features and so get no prediction.
+    A customer whose features are invalid in this run has `is_valid` false, is not fitted and gets no prediction,
+    even if an earlier run has left a row in the feature table.
     """
     namespace.attach(source_dir, "raw_customers", "raw_transactions", "customer_labels")
+    started = utc_now()
     refresh_features(namespace, as_of, skip_invalid=True)
-    training_set = churn_training_set(namespace)
+    refreshed = {CUSTOMER_FEATURES.name: namespace[CUSTOMER_FEATURES.name].where(F.col("update_timestamp") >= started)}
+    training_set = TrainingSet.create(namespace[CUSTOMER_LABELS.name], CHURN_LOOKUPS, refreshed)
     with cached(training_set.examples()) as examples:
         model = fit_logistic(examples, training_set.features, training_set.label)
     version = register_with_lookups(namespace, CHURN_MODEL, model, training_set)
-    return score_batch(namespace, CHURN_MODEL, version, decimals=None)
+    customers = apply_lookups(namespace["raw_customers"].select(KEY), CHURN_LOOKUPS, refreshed)
+    keys = customers.select(KEY, is_valid().alias("is_valid"))
+    return score_batch(namespace, CHURN_MODEL, version, keys=keys, tables=refreshed, decimals=None)

@@ -1,11 +1,16 @@
 """The business tables that the jobs maintain. Logs are declared beside the code that writes them."""
 
+from dataclasses import replace
+
 from churnmill.features.definitions import FEATURES, FEATURES_DDL, KEY
 from churnmill.sources.catalog import TableSpec
 from churnmill.store.lookups import FeatureLookup
 
 RAW_CUSTOMERS = TableSpec("raw_customers", "The customer master", (KEY,))
 RAW_TRANSACTIONS = TableSpec("raw_transactions", "Purchases and refunds, as delivered", ("transaction_id",))
+# The transactions as a load lays them out, so that a reader of new arrivals prunes all earlier months.
+ARRIVAL_MONTH = "arrival_month"
+TRANSACTIONS_BY_ARRIVAL = replace(RAW_TRANSACTIONS, partition_by=(ARRIVAL_MONTH,))
 CUSTOMER_LABELS = TableSpec("customer_labels", "Whether each customer churned", (KEY,))
 DAILY_METRICS = TableSpec("daily_metrics", "Transactions and revenue of each day", ("metric_date",))
 

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.clock import utc_now
 from churnmill.functions.draws import DEFAULT_SEED
+from churnmill.jobs.feature_table import CurrentTables
 from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CUSTOMER_LABELS
 from churnmill.ml.logistic import fit_logistic
 from churnmill.ml.metrics import CONFUSION, classification_metrics, roc_auc
@@ -55,8 +57,11 @@ class TrainingResult:
     scored: DataFrame
 
 
-def churn_training_set(namespace: Namespace, lookups: Sequence[FeatureLookup] = CHURN_LOOKUPS) -> TrainingSet:
-    return TrainingSet.create(namespace[CUSTOMER_LABELS.name], lookups, namespace)
+def churn_training_set(
+    namespace: Namespace, lookups: Sequence[FeatureLookup] = CHURN_LOOKUPS, as_of: date | None = None
+) -> TrainingSet:
+    """The stored labels with their features as of a date, by default that of the latest refresh."""
+    return TrainingSet.create(namespace[CUSTOMER_LABELS.name], lookups, CurrentTables(namespace, as_of))
 
 
 def fit_with_holdout(
@@ -87,10 +92,11 @@ def train_churn_model(
     model_name: str = CHURN_MODEL,
     test_size: float = TEST_SIZE,
     seed: int = DEFAULT_SEED,
+    as_of: date | None = None,
 ) -> TrainingResult:
     """Fit a model, judge it on the test rows, register it as a new version, and log the run."""
     settings = settings or {}
-    training_set = churn_training_set(namespace, lookups)
+    training_set = churn_training_set(namespace, lookups, as_of)
     fit = fit_with_holdout(training_set, partial(trainer, **settings), test_size, seed)
 
     test = fit.scored.where(F.col("data_split") == "test")
@@ -130,12 +136,13 @@ def train_tuned_model(
     lookups: Sequence[FeatureLookup] = CHURN_LOOKUPS,
     model_name: str = CHURN_MODEL,
     seed: int = DEFAULT_SEED,
+    as_of: date | None = None,
 ) -> TrainingResult:
     """Search the logistic model's settings, then train with the best. The search never sees the test rows."""
-    best = random_search(churn_training_set(namespace, lookups), trials, seed).where("is_best").first()
+    best = random_search(churn_training_set(namespace, lookups, as_of), trials, seed).where("is_best").first()
     settings = {"c": best.c, "max_iter": best.max_iter}
     return train_churn_model(
-        namespace, experiment_name, settings=settings, lookups=lookups, model_name=model_name, seed=seed
+        namespace, experiment_name, settings=settings, lookups=lookups, model_name=model_name, seed=seed, as_of=as_of
     )
 
 

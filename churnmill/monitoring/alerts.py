@@ -5,7 +5,7 @@ Alerts are rows. Whatever delivers them to chat or mail reads the history, whose
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.clock import utc_now
@@ -22,10 +22,10 @@ MAX_STALE_FRACTION = 0.20
 
 ALERT_HISTORY = TableSpec(
     "alert_history",
-    "Every alert raised, once per day, check and subject",
-    ("check_date", "check_name", "subject"),
-    """alert_timestamp timestamp, check_date date, check_name string, subject string, severity string,
-    channel string, metric_value double, message string""",
+    "Every alert raised, once per check, subject and time of the check",
+    ("checked_at", "check_name", "subject"),
+    """alert_timestamp timestamp, checked_at timestamp, check_date date, check_name string, subject string,
+    severity string, channel string, metric_value double, message string""",
 )
 
 
@@ -90,9 +90,14 @@ ENDPOINT = AlertRule(
 )
 
 
-def record_alerts(namespace: Namespace, verdicts: DataFrame, channel: str = DEFAULT_CHANNEL) -> Table:
-    """Append the fired verdicts, which name their `check_date` and `subject`, unless they are there."""
+def record_alerts(
+    namespace: Namespace, verdicts: DataFrame, channel: str = DEFAULT_CHANNEL, among: Column | None = None
+) -> Table:
+    """Append the fired verdicts, which name their `checked_at`, `check_date` and `subject`, unless they are there.
+
+    `among` narrows the stored alerts that can be the same ones.
+    """
     history = namespace.ensure(ALERT_HISTORY)
     stamps = {"alert_timestamp": F.lit(utc_now()), "channel": F.lit(channel)}
-    append_new(history, verdicts.where("fired").withColumns(stamps))
+    append_new(history, verdicts.where("fired").withColumns(stamps), among)
     return history

@@ -34,6 +34,15 @@ def request_counts(requests: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def merged_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Reduce stacked `request_counts` to one row per group and latency again."""
+    return counts.groupBy(*groups, LATENCY).agg(
+        *(F.sum(name).alias(name) for name in ("rows", "errors", "positives")),
+        F.max("last_request").alias("last_request"),
+        F.max_by("last_was_ready", "last_request").alias("last_was_ready"),
+    )
+
+
 def health(counts: DataFrame, groups: Sequence[str], minutes: int) -> DataFrame:
     """Traffic, error rate, exact latency percentiles and a verdict for each group of `request_counts`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnmill.features.definitions import FEATURES
 from churnmill.functions.clock import days_before
 from churnmill.functions.conditions import holds
-from churnmill.functions.stats import kolmogorov_p_value, relative_change
+from churnmill.functions.stats import kolmogorov_p_value, relative_change, total
 from churnmill.operators.cumulative import running_totals
 from churnmill.operators.reshape import feature_values, stack, with_every_feature
 
@@ -37,10 +37,21 @@ def ks_drift(
 
     Both sides are reduced to one histogram, whose running totals are the two distribution functions.
     """
-    counts = _tagged_values(baseline, current, features).groupBy("feature_name", "value")
-    counts = counts.agg(*(F.count(side).alias(side) for side in SIDES))
-    cumulative = running_totals(counts, ["feature_name"], "value", SIDES)
-    return _verdicts(cumulative, ["feature_name"], alpha)
+    return _ks_tests(_tagged_values(baseline, current, features), alpha)
+
+
+def histogram(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """How many `rows` have each `value` of each `feature_name`: all that a later test needs of a baseline."""
+    values = feature_values(rows, features).where(F.isnotnull("value"))
+    return values.groupBy("feature_name", "value").agg(F.count("*").alias("rows"))
+
+
+def ks_drift_from_histogram(
+    baseline: DataFrame, current: DataFrame, features: Sequence[str] = FEATURES, alpha: float = SIGNIFICANCE
+) -> DataFrame:
+    """As `ks_drift`, against the `histogram` of a baseline."""
+    kept = baseline.where(F.col("feature_name").isin(*features)).selectExpr("feature_name", "value", "rows AS baseline")
+    return _ks_tests(with_every_feature(stack([kept, _tagged(current, features, "current")]), features), alpha)
 
 
 def ks_drift_by_period(
@@ -82,6 +93,11 @@ def drifted_features(tests: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     return flagged.drop("drift_detected").orderBy(F.desc("drift_percentage"), "check_date", "feature_name")
 
 
+def _ks_tests(weighted_values: DataFrame, alpha: float) -> DataFrame:
+    counts = weighted_values.groupBy("feature_name", "value").agg(*(total(side).alias(side) for side in SIDES))
+    return _verdicts(running_totals(counts, ["feature_name"], "value", SIDES), ["feature_name"], alpha)
+
+
 def _tagged(rows: DataFrame, features: Sequence[str], side: str) -> DataFrame:
     return feature_values(rows, features).where(F.isnotnull("value")).withColumn(side, F.lit(1))
 

@@ -42,9 +42,16 @@ def daily_prediction_drift(
     log: DataFrame, first: date, last: date, periods: DriftPeriods = DriftPeriods(), limit: float = DRIFT_LIMIT
 ) -> DataFrame:
     """`prediction_drift` for each `check_date` from `first` to `last` that has data, from one scan."""
+    return drift_of_counts(_daily_counts(log), first, last, periods, limit)
+
+
+def drift_of_counts(
+    counts: DataFrame, first: date, last: date, periods: DriftPeriods = DriftPeriods(), limit: float = DRIFT_LIMIT
+) -> DataFrame:
+    """As `daily_prediction_drift`, from counts of `rows` and `positives` with their `prediction_date`."""
     day = F.col("prediction_date")
     return (
-        _daily_counts(log.where(day.between(days_before(first, periods.reach), last)))
+        counts.where(day.between(days_before(first, periods.reach), last))
         .withColumn("check_date", F.explode(following_days(day, periods.reach, first, last)))
         .groupBy("check_date")
         .agg(*_period_sums(F.col("check_date"), periods))

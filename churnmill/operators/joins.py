@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
+from churnmill.functions.conditions import all_of, is_among
 from churnmill.operators.reshape import stack
 from churnmill.operators.skew import find_hot_keys, is_small, piece_count
 
@@ -14,6 +15,19 @@ from churnmill.operators.skew import find_hot_keys, is_small, piece_count
 SLICE_SECONDS = 60
 # The types of the columns from which a salt is made. A sum of doubles may differ when it is computed again.
 HASHED_TYPES = (IntegralType, StringType, DateType, TimestampType)
+# Up to this many keys are handed to a scan as a list.
+MAX_LISTED_KEYS = 256
+
+
+def narrowed_to(keyed: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored table, ready to be joined to a batch that is cached or stored.
+
+    If the batch has few keys, they become a filter, with which the scan skips all other buckets and pages.
+    """
+    listed = batch.select(*keys).distinct().take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return keyed
+    return keyed.where(all_of(is_among(F.col(key), {row[key] for row in listed}) for key in keys))
 
 
 def lookup_join(

@@ -33,13 +33,17 @@ def piece_count(spark: SparkSession) -> int:
     return PIECES_PER_TASK * task_count(spark)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to fit any one task, by ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a plain scan is that of its files.
 
     Runs no job. PySpark has no public call for the estimate that its own choice of join rests on.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to fit any one task, by ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def ranges_needed(rows: DataFrame, groups: Sequence[str]) -> int:

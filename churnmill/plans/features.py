@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from churnmill.features import customer, history, labels
 from churnmill.features.definitions import FEATURES, KEY
-from churnmill.functions.clock import month_ends, start_of_day, start_of_month
+from churnmill.functions.clock import days_before, month_ends, start_of_day, start_of_month
 from churnmill.jobs import incremental, refresh
+from churnmill.jobs.feature_table import current_features
 from churnmill.jobs.tables import CUSTOMER_FEATURES, CUSTOMER_LABELS
 from churnmill.plans.extract import AS_OF, sales, workspace
 from churnmill.quality.validation import FeatureValidationError
@@ -52,22 +53,32 @@ def feature_refresh(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     except FeatureValidationError as error:
         logger.warning("The full run wrote nothing (%s); going on with the valid customers", error)
     refresh.refresh_features(namespace, as_of, skip_invalid=True)
-    return namespace[CUSTOMER_FEATURES.name]
+    return namespace[CUSTOMER_FEATURES.name].select(KEY, *FEATURES)
 
 
 def nightly_refresh_and_publish(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The serving table after the nightly job has run over a feature table seeded from the feed."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions", "feature_updates")
     refresh.seed_from_feed(namespace)
-    return refresh.nightly(namespace, as_of).read().drop("refresh_number")
+    return refresh.nightly(namespace, as_of).read().select(KEY, "feature_timestamp", *FEATURES, "origin")
 
 
 def incremental_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Buyers' features after incremental runs at the start of the month, of the last day, and now."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
     for through in (start_of_month(as_of), start_of_day(as_of), None):
-        incremental.refresh_incrementally(namespace, as_of, through)
-    return incremental.current_features(namespace, as_of).select(KEY, *FEATURES, "last_run")
+        incremental.refresh_incrementally(namespace, as_of, through, keep_invalid=True)
+    return current_features(namespace, as_of).select(KEY, *FEATURES, "last_run")
+
+
+def publish_computed_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The serving table after a full copy of yesterday's valid buyers and a publication of today's changes alone."""
+    namespace, yesterday = workspace(spark, source_dir, "raw_customers", "raw_transactions"), days_before(as_of, 1)
+    incremental.refresh_incrementally(namespace, yesterday, through=start_of_day(as_of))
+    refresh.publish_features(namespace, yesterday)
+    incremental.refresh_incrementally(namespace, as_of)
+    refresh.publish_features(namespace, as_of, changes_only=True)
+    return current_features(namespace.serving(), as_of).select(KEY, "feature_timestamp", *FEATURES, "refresh_number")
 
 
 def feature_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

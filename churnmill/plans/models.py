@@ -121,7 +121,8 @@ def log_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     namespace = workspace(spark, source_dir, "raw_customers", "feature_updates")
     version = register_model_in_service(namespace)
     for day in (days_before(as_of, 1), as_of):
-        scoring.log_predictions(namespace, start_of_day(day) + SCORING_TIME, CHURN_MODEL, version)
+        at = start_of_day(day) + SCORING_TIME
+        scoring.log_predictions(namespace, at, CHURN_MODEL, version, scoring.feed_at(namespace, at))
     return namespace[scoring.PREDICTION_LOG.name].select(
         KEY,
         "prediction_timestamp",
@@ -135,8 +136,7 @@ def log_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
 
 def raw_to_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's prediction after one run from the raw tables, and whether their features were valid."""
-    predictions = scoring.raw_to_predictions(Namespace.scratch(spark), source_dir, as_of).read()
-    return predictions.select(KEY, F.isnotnull("prediction").alias("is_valid"), "churn_probability", "prediction")
+    return scoring.raw_to_predictions(Namespace.scratch(spark), source_dir, as_of).read()
 
 
 def _training_set(spark: SparkSession, source_dir: str) -> TrainingSet:

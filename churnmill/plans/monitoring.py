@@ -9,8 +9,17 @@ from churnmill.features.customer import latest_features
 from churnmill.features.definitions import SPEND
 from churnmill.functions.clock import days_before, end_of_day, start_of_day, start_of_month
 from churnmill.functions.conditions import holds
-from churnmill.jobs.dashboards import register_dashboard
-from churnmill.jobs.monitoring import BASELINE_AGE_DAYS, LATENCY_DAYS, replay_alerts, run_monitors, track_feature_drift
+from churnmill.jobs.dashboards import publish_dashboard
+from churnmill.jobs.incremental import refresh_incrementally
+from churnmill.jobs.monitoring import (
+    BASELINE_AGE_DAYS,
+    LATENCY_DAYS,
+    replay_alerts,
+    run_monitors,
+    set_drift_baseline,
+    track_baseline_drift,
+    track_feature_drift,
+)
 from churnmill.jobs.refresh import seed_from_feed
 from churnmill.jobs.runlog import import_runs
 from churnmill.jobs.tables import CHURN_MODEL
@@ -96,6 +105,16 @@ def drifted_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
     return feature_drift.drifted_features(tests.read(), as_of)
 
 
+def computed_feature_drift(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """A distribution test of the valid buyers' computed features against the baseline that was kept 60 days ago."""
+    namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
+    then = days_before(as_of, BASELINE_AGE_DAYS)
+    refresh_incrementally(namespace, then, through=end_of_day(then))
+    set_drift_baseline(namespace, then)
+    refresh_incrementally(namespace, as_of)
+    return track_baseline_drift(namespace, as_of).read()
+
+
 def prediction_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each model version's volume, confidence, positive rate and latency over the last week."""
     return predictions.prediction_metrics(_log(spark, source_dir), days_before(as_of, LATENCY_DAYS), as_of)
@@ -172,7 +191,7 @@ def feature_computation_health(spark: SparkSession, source_dir: str, as_of: date
 def feature_computation_performance(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The view with daily feature runs, failures, duration and mean throughput over the last week."""
     runs = _runs(spark, source_dir, operations.FEATURE_JOB)
-    return register_dashboard("feature_computation_performance", runs, as_of)
+    return publish_dashboard(workspace(spark, source_dir), "feature_computation_performance", runs, as_of)
 
 
 def job_success_rate(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

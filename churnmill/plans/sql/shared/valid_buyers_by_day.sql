@@ -1,0 +1,18 @@
+-- The valid features of each buyer on three days, over the transactions that had arrived by the end of that day.
+-- The last day takes all. `last_change` tells which buyers a run on that day had reason to refresh.
+WITH totals AS (
+    SELECT day, customer_id, age, customer_since_date,
+           max(change_timestamp) AS last_change,
+           max(transaction_date) AS last_transaction_date,
+           count(*) AS total_transactions_30d,
+           coalesce(sum(amount::DECIMAL(18, 2)), 0)::DOUBLE AS total_spend_30d,
+           coalesce(total_spend_30d / nullif(count(amount), 0), 0) AS avg_transaction_value_30d
+    FROM raw_customers
+    JOIN raw_transactions USING (customer_id)
+    JOIN (VALUES (DATE '2025-11-01'), (DATE '2025-12-30'), (DATE '2025-12-31')) days(day)
+        ON epoch_us(change_timestamp) <= epoch_us(day + 1) OR day = DATE '2025-12-31'
+    GROUP BY day, customer_id, age, customer_since_date
+)
+SELECT *, (total_spend_30d > 1000)::INT AS is_high_value, (total_transactions_30d >= 5)::INT AS is_frequent_buyer
+FROM totals
+WHERE age BETWEEN 18 AND 100 AND customer_since_date IS NOT NULL AND total_spend_30d >= 0

@@ -92,7 +92,7 @@ def publish_serving_table(spark: SparkSession, source_dir: str, as_of: date = AS
     publication = refresh.feed_publication(workspace(spark, source_dir, "feature_updates"))
     publication.full_copy(arrived_before=start_of_month(as_of).replace(day=15))
     publication.increment()
-    return publication.table.read()
+    return publication.table.read().select(KEY, "feature_timestamp", *FEATURES, "refresh_number")
 
 
 def compact_and_analyze(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnmill.features.definitions import KEY
+from churnmill.features.definitions import FEATURES, KEY
 from churnmill.jobs.refresh import feed_publication
 from churnmill.jobs.tables import CHURN_MODEL, CUSTOMER_FEATURES
-from churnmill.plans.extract import AS_OF, feature_table, register_model_in_service, workspace
+from churnmill.plans.extract import AS_OF, register_model_in_service, workspace
 from churnmill.sources.catalog import Namespace
 from churnmill.streaming import features, monitoring, scoring
 from churnmill.streaming.sources import replay_source
@@ -17,15 +17,15 @@ def stream_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving table, kept current from the stream of feature changes."""
     namespace = Namespace.scratch(spark)
     features.publish_updates(replay_source(spark, source_dir, "feature_updates"), namespace).awaitTermination()
-    return feed_publication(namespace).table.read().drop("refresh_number")
+    return feed_publication(namespace).table.read().select(KEY, "feature_timestamp", *FEATURES)
 
 
 def stream_customer_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The feature table, kept current from the stream of transactions."""
     namespace = workspace(spark, source_dir, "raw_customers")
     transactions = replay_source(spark, source_dir, "raw_transactions", features.TRANSACTION_COLUMNS)
-    features.maintain_customer_features(transactions, namespace, as_of).awaitTermination()
-    return namespace[CUSTOMER_FEATURES.name]
+    features.maintain_customer_features(transactions, namespace, as_of, keep_invalid=True).awaitTermination()
+    return namespace[CUSTOMER_FEATURES.name].select(KEY, *FEATURES)
 
 
 def stream_event_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,15 +40,15 @@ def stream_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each endpoint's health per quarter hour, kept current from the request log."""
     namespace = Namespace.scratch(spark)
     log = replay_source(spark, source_dir, "inference_log", monitoring.REQUEST_COLUMNS)
-    monitoring.monitor_endpoints(log, namespace).awaitTermination()
-    return namespace[monitoring.WINDOW_HEALTH.name]
+    monitoring.monitor_endpoints(log, namespace, backfill=True).awaitTermination()
+    return namespace[monitoring.WINDOW_HEALTH.name].drop("window_date")
 
 
 def stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prediction of the model in service for each event of the event stream."""
-    namespace = Namespace.scratch(spark)
-    namespace.serving().save(CUSTOMER_FEATURES, feature_table(spark, source_dir))
+    namespace = workspace(spark, source_dir, "feature_updates")
+    feed_publication(namespace).full_copy()
     version = register_model_in_service(namespace)
-    events = replay_source(spark, source_dir, "stream_events", ["event_id", KEY])
+    events = replay_source(spark, source_dir, "stream_events", ["event_id", *scoring.REQUEST_COLUMNS])
     scoring.score_events(events, namespace, CHURN_MODEL, version).awaitTermination()
-    return namespace[scoring.EVENT_PREDICTIONS.name].drop("batch_id")
+    return namespace[scoring.EVENT_PREDICTIONS.name].drop(*scoring.EVENT_PREDICTIONS.partition_by)

@@ -23,8 +23,8 @@ def feature_rules(features: Sequence[str] = FEATURES) -> dict[str, Column]:
     """Each rule's message with the condition that breaks it, in the order in which they are reported."""
     return {
         "Null values found in features": any_of(map(F.isnull, features)),
-        "Invalid age values found": has_invalid_age(),
-        "Negative spend values found": F.col(SPEND) < 0,
+        "Invalid age values found": has_invalid_age() if "age" in features else F.lit(False),
+        "Negative spend values found": F.col(SPEND) < 0 if SPEND in features else F.lit(False),
     }
 
 

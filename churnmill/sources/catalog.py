@@ -5,6 +5,9 @@ folder, as a `Draft`, and then points the catalog at it. So readers see either a
 a failed write changes nothing, and a job may read the table that it is replacing. Earlier folders are
 never deleted here; `Table.superseded_versions` lists them for the storage's retention policy.
 
+Between rewrites, a keyed table may be a view over two ordinary tables, its settled rows and the recent ones that
+override them. Readers, in SQL as well, see no difference.
+
 Each table expects one writer at a time.
 """
 
@@ -30,6 +33,7 @@ from churnmill.sources.scratch import shared_folder, unique_name, warehouse_fold
 KEYS_PROPERTY = "churnmill.keys"
 SERVING_SUFFIX = "_online"
 RETIRED_SUFFIX = "__retired"
+LAYER_SUFFIXES = ("__settled", "__recent")
 VERSIONS_SUFFIX = ".versions"
 
 
@@ -107,7 +111,8 @@ class Namespace:
 
     def tables(self) -> list["Table"]:
         listed = self.spark.sql(f"SHOW TABLES IN {self.identifier}").collect()
-        return [self.table(name) for name in sorted(entry.tableName for entry in listed if not entry.isTemporary)]
+        names = sorted(entry.tableName for entry in listed if not entry.isTemporary)
+        return [self.table(name) for name in names if not name.endswith(LAYER_SUFFIXES)]
 
     def ensure(self, spec: TableSpec) -> "Table":
         """The table of this spec, created empty if it is missing. An existing table is left as it is."""
@@ -193,6 +198,26 @@ class Draft:
         self.table.link_partitions(partitions)
         return list(partitions.values())
 
+    def publish_beside(self, kept: Mapping[str, Partition]) -> None:
+        """Make these rows and the partitions in the `kept` folders the whole table, all at once."""
+        self.table._redefine(self.spec, self.location, kept)
+
+    def publish_as_recent(self) -> None:
+        """Make these rows the table's recent layer, which hides the settled rows of the same keys."""
+        table, (settled, recent) = self.table, self.table.layers
+        recent.register(self.spec, self.location)
+        if table.is_layered:
+            return
+        settled.register(self.spec, table.location)
+        columns, keys = (", ".join(map(quoted, names)) for names in (self.read().columns, self.spec.keys))
+        view = table.namespace.table(unique_name(table.name))
+        table.spark.sql(
+            f"CREATE VIEW {view.identifier} AS "
+            f"SELECT {columns} FROM {settled.identifier} ANTI JOIN {recent.identifier} USING ({keys}) "
+            f"UNION ALL SELECT {columns} FROM {recent.identifier}"
+        )
+        table._swap_in(view)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -217,9 +242,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, including those that other sessions have written."""
-        identifier = self._entry.identifier
-        self.spark.catalog.refreshTable(identifier)
-        return self.spark.table(identifier)
+        entry = self._entry
+        for part in self.layers if self.is_layered else [entry]:
+            self.spark.catalog.refreshTable(part.identifier)
+        return self.spark.table(entry.identifier)
+
+    @property
+    def layers(self) -> tuple["Table", ...]:
+        """The tables of the settled and of the recent rows, for as long as `is_layered` holds."""
+        return tuple(Table(self.namespace, self.name + suffix) for suffix in LAYER_SUFFIXES)
+
+    @property
+    def is_layered(self) -> bool:
+        return self.layers[0]._is_listed() and self._entry._kind == "VIEW"
+
+    def settle(self) -> "Table":
+        """Fold the recent rows in, if there are any, so that the table is one set of files again."""
+        if self.is_layered:
+            self.overwrite(self.read())
+        return self
 
     @property
     def spec(self) -> TableSpec:
@@ -243,9 +284,16 @@ class Table:
         """The size and row count that the last `analyze` recorded, if any."""
         return self._describe().get("statistics", {})
 
+    @property
+    def properties(self) -> Mapping[str, str]:
+        return self._describe().get("table_properties", {})
+
+    def set_property(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._entry.identifier} SET TBLPROPERTIES ({literal(name)} = {literal(value)})")
+
     def analyze(self) -> None:
         """Record row count and size in the catalog, where the optimizer finds them."""
-        self.spark.sql(f"ANALYZE TABLE {self._entry.identifier} COMPUTE STATISTICS")
+        self.spark.sql(f"ANALYZE TABLE {self.settle()._entry.identifier} COMPUTE STATISTICS")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns and types, matched by name. A missing column is an error."""
@@ -253,36 +301,38 @@ class Table:
         return rows.select(*schema.names).to(schema)
 
     def append(self, rows: DataFrame) -> None:
-        self.conform(rows).write.insertInto(self._entry.identifier)
+        self.conform(rows).write.insertInto(self.settle()._entry.identifier)
 
     def append_loads(self, rows: DataFrame, load_column: str) -> None:
         """Backfill an unpartitioned table in one job, with separate files for each value of a column."""
         loads = rows.select(*self.read().columns, F.col(load_column).alias("load"))
-        loads.hint("rebalance", "load").write.mode("append").partitionBy("load").parquet(self.location)
+        loads.hint("rebalance", "load").write.mode("append").partitionBy("load").parquet(self.settle().location)
 
     def append_records(self, *records: Mapping[str, Any]) -> None:
         """Add a few rows of the calling program, such as a log entry, as one file."""
         rows = local_rows(self.spark, records, schema_ddl(self.read()))
-        rows.coalesce(1).write.insertInto(self._entry.identifier)
+        rows.coalesce(1).write.insertInto(self.settle()._entry.identifier)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema. Key, description and partitioning stay."""
         self.namespace.save(self.spec, rows)
 
-    def overwrite_partitions(self, rows: DataFrame) -> list[Partition]:
-        """Replace the partitions that occur in `rows`, each all at once, and return them."""
-        return self.namespace.draft(self.spec, self.conform(rows)).publish_partitions()
+    def overwrite_partitions(self, rows: DataFrame, covered: Sequence[Partition] = ()) -> list[Partition]:
+        """Replace the partitions that occur in `rows`, each all at once, and return them.
 
-    def drop_partition(self, partition: Partition) -> None:
-        """Take a partition out of the table, if it is there. Its files stay."""
-        self._require_external()
-        self.spark.sql(f"ALTER TABLE {self._entry.identifier} DROP IF EXISTS {partition_clause(partition)}")
+        Those of the `covered` partitions that do not occur are taken out of the table. Their files stay.
+        """
+        written = self.namespace.draft(self.spec, self.conform(rows)).publish_partitions()
+        if emptied := [partition_clause(partition) for partition in covered if partition not in written]:
+            self._require_external()
+            self.spark.sql(f"ALTER TABLE {self._entry.identifier} DROP IF EXISTS {', '.join(emptied)}")
+        return written
 
     def register(self, spec: TableSpec, location: str) -> None:
         """Make the Parquet files at `location` this table's rows."""
         if not self.exists():
             self._create(spec, location)
-        elif self._is_listed() and not spec.partition_by and self.spec == spec:
+        elif self._is_listed() and not spec.partition_by and not self.is_layered and self.spec == spec:
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {literal(location)}")
         else:
             self._redefine(spec, location)
@@ -332,9 +382,13 @@ class Table:
     def _is_listed(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
+    @property
+    def _kind(self) -> str:
+        return "VIEW" if self.spark.catalog.getTable(self.identifier).tableType == "VIEW" else "TABLE"
+
     def _describe(self) -> dict[str, Any]:
-        statement = f"DESCRIBE TABLE EXTENDED {self._entry.identifier} AS JSON"
-        return json.loads(self.spark.sql(statement).collect()[0][0])
+        described = self.layers[0] if self.is_layered else self._entry
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {described.identifier} AS JSON").collect()[0][0])
 
     def _listed_like(self, partitions: Sequence[Partition]) -> list[Partition]:
         """The table's partitions that have the values which all of these share, such as a batch id."""
@@ -349,7 +403,8 @@ class Table:
         if spec.partition_by:
             layout = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})"
         if spec.buckets:
-            layout += f" CLUSTERED BY ({', '.join(map(quoted, spec.keys))}) INTO {spec.buckets} BUCKETS"
+            keys = ", ".join(map(quoted, spec.keys))
+            layout += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {spec.buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {self.identifier} ({spec.schema}) USING parquet {layout} "
             f"LOCATION {literal(location)} COMMENT {literal(spec.description)} "
@@ -361,19 +416,28 @@ class Table:
         if self._describe()["type"] != "EXTERNAL":
             raise ValueError(f"{self} is not an external table, so this change would delete its files")
 
-    def _redefine(self, spec: TableSpec, location: str) -> None:
-        """Swap in a new catalog entry, since a Parquet table's columns cannot be dropped or retyped.
-
-        The old entry stays readable under its retired name until the new one is in place.
-        """
-        self._require_external()
+    def _redefine(self, spec: TableSpec, location: str, kept: Mapping[str, Partition] | None = None) -> None:
+        """Use a new catalog entry, since a Parquet table's columns cannot be dropped or retyped."""
         staged = Table(self.namespace, unique_name(self.name))
         staged._create(spec, location)
+        staged.link_partitions(kept or {})
+        self._swap_in(staged)
+        for layer in self.layers:
+            layer._unlist()
+
+    def _swap_in(self, staged: "Table") -> None:
+        """Give an entry this table's name. The old one stays readable under its retired name until that is done."""
+        self._require_external()
         if self._is_listed():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._retired.identifier}")
+            self._retired._unlist()
             self._rename(self._retired.name)
         staged._rename(self.name)
-        self.spark.sql(f"DROP TABLE {self._retired.identifier}")
+        self._retired._unlist()
 
     def _rename(self, name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {quoted(name)}")
+        self.spark.sql(f"ALTER {self._kind} {self.identifier} RENAME TO {quoted(name)}")
+
+    def _unlist(self) -> None:
+        """Drop a view or an external table, whose files stay."""
+        if self._is_listed():
+            self.spark.sql(f"DROP {self._kind} {self.identifier}")

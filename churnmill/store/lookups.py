@@ -1,18 +1,21 @@
 """Attaching stored features to rows that carry only a key."""
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from churnmill.features.definitions import KEY
 from churnmill.functions.clock import closing_midnight
 from churnmill.operators.joins import as_of_join, lookup_join
-from churnmill.sources.catalog import Namespace
 
-# Anything that gives a table's rows for its name.
-Tables = Namespace | Mapping[str, DataFrame]
+
+class Tables(Protocol):
+    """Anything that gives a table's rows for its name, such as a namespace or a dictionary."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
 @dataclass(frozen=True)

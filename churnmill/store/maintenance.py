@@ -1,14 +1,16 @@
 """Rewriting a table's files so that it reads faster. No row changes."""
 
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.concurrency import map_concurrently
 from churnmill.functions.conditions import bucket_of
+from churnmill.operators.skew import estimated_bytes
 from churnmill.sources.catalog import Table
 from churnmill.sources.files import list_files
 from churnmill.sources.partitions import in_partitions, partition_of
@@ -41,7 +43,7 @@ def compact(table: Table, target_file_bytes: int | None = None, slack: float = 1
     It is needed where there are more than `slack` times as many files as the target asks for. In a
     partitioned table only such partitions are rewritten. By default the target is one core's share of the
     table, kept between 4 and 128 MB, so that scans stay parallel. A table with buckets gets one file per
-    bucket instead, and is the only kind that is shuffled.
+    bucket instead, and is the only kind that is shuffled. A recent layer is always folded in.
     """
     folders = _folder_layouts(table)
     whole = FileLayout.total(folders.values())
@@ -59,9 +61,35 @@ def compact(table: Table, target_file_bytes: int | None = None, slack: float = 1
         crowded = [folder for folder, layout in folders.items() if is_crowded(layout)]
         map_concurrently(table.spark, compact_partition, crowded)
         return bool(crowded)
-    if is_crowded(whole):
+    is_needed = table.is_layered or is_crowded(whole)
+    if is_needed:
         table.overwrite(rows.coalesce(whole.files_needed(target)))
-    return is_crowded(whole)
+    return is_needed
+
+
+def fold_batches(table: Table, through: int) -> None:
+    """In a table that is partitioned by day and batch number, give each day's batches up to `through` one partition.
+
+    Days that have only one are left alone. The table changes all at once.
+    """
+    spec = table.spec
+    day, batch = spec.partition_by
+    partitions = {folder: partition_of(folder, spec.partition_by) for folder in table.data_folders()}
+    earlier = {folder: partition for folder, partition in partitions.items() if int(partition[batch]) <= through}
+    per_day = Counter(partition[day] for partition in earlier.values())
+    if crowded := {folder: partition for folder, partition in earlier.items() if per_day[partition[day]] > 1}:
+        rows = in_partitions(table.read(), crowded.values()).withColumn(batch, F.lit(through))
+        draft = table.namespace.draft(spec, table.conform(rows).hint("rebalance", day))
+        draft.publish_beside({folder: partitions[folder] for folder in partitions.keys() - crowded.keys()})
+
+
+def grow_buckets(table: Table, bucket_bytes: int = MAX_FILE_BYTES) -> None:
+    """Rewrite a keyed table with more buckets once its present ones are larger than `bucket_bytes`."""
+    if table.is_layered:
+        return
+    needed = math.ceil(estimated_bytes(table.read()) / bucket_bytes)
+    if needed > 1 and needed > ((spec := table.spec).buckets or 1):
+        table.namespace.save(replace(spec, buckets=1 << needed.bit_length()), table.read())
 
 
 def cluster(

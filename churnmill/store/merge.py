@@ -1,9 +1,13 @@
-"""Merging a batch into a keyed table.
+"""Merging a batch into a keyed table, at a cost that follows the batch.
 
-The batch is written first, as a draft of the table's next version, so it is computed once and never
-cached. Its keys are then read back from those files: to check them, and to find the stored rows that it
-leaves alone. Those rows are copied without a shuffle if the table has buckets, or if the batch's keys are
-within the broadcast threshold.
+The batch is written first, as a draft, so it is computed once. The draft is then completed with the rows of other
+keys from the smallest part of the table that it can stand in for:
+
+- the partitions that it touches, if the table is partitioned by part of its key;
+- else the table's recent layer, which leaves the settled rows unread;
+- or the whole table, once the recent layer is too large or has been copied too often.
+
+Stored rows are copied without a shuffle if the table has buckets or the batch's keys can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -14,12 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnmill.functions.conditions import any_of
+from churnmill.operators.joins import narrowed_to
 from churnmill.operators.reshape import stack
+from churnmill.operators.skew import estimated_bytes
 from churnmill.sources.catalog import Draft, Table, TableSpec
 from churnmill.sources.partitions import in_partitions
 from churnmill.sources.scratch import cached
 from churnmill.store.schema_check import compare_schemas
 
+# Every reader joins the recent layer to the settled rows, so it is kept to this share of their size.
+MAX_RECENT_SHARE = 0.25
+# How many bytes have been written for a recent layer. Folding it in pays once that is as much as the table has.
+WRITTEN_PROPERTY = "churnmill.bytesWritten"
+
 
 class SchemaChange(Enum):
     """What a merge does when the batch's columns differ from the table's."""
@@ -44,28 +55,12 @@ def upsert(table: Table, batch: DataFrame, on_schema_change: SchemaChange = Sche
     The table changes all at once or not at all. If it is partitioned by part of its key, a batch with
     the table's columns reads and rewrites only the partitions that it touches, and that holds for each.
     """
-    spec, stored = table.spec, table.read()
-    keys = list(spec.keys)
-    if not keys or not set(keys) <= set(batch.columns):
-        raise MergeError(f"{table} is keyed by {keys}, but the batch has the columns {batch.columns}")
-    schema = _merged_schema(stored.schema, batch.schema, on_schema_change)
-    batch = batch.to(StructType([field for field in schema if field.name in batch.columns]))
-
-    if batch.columns == schema.names:
-        draft = _draft(table, spec, batch)
-        rows = _count_unique_keys(draft.read(), keys)
-        _publish_with_other_keys(draft, spec, stored.to(schema))
-    else:
-        with cached(batch):
-            rows = _count_unique_keys(batch, keys)
-            table.overwrite(_update_columns(stored.to(schema), batch, keys))
-    return rows
+    return _merge(table, batch, on_schema_change, check_keys=True)
 
 
-def upsert_grouped(table: Table, batch: DataFrame) -> None:
-    """As `upsert`, without its checks, for a batch that has all columns and was grouped by the key."""
-    spec = table.spec
-    _publish_with_other_keys(_draft(table, spec, table.conform(batch)), spec, table.read())
+def upsert_grouped(table: Table, batch: DataFrame, on_schema_change: SchemaChange = SchemaChange.KEEP_STORED) -> int:
+    """As `upsert`, without the shuffle that checks the keys, for a batch that has one row per key by construction."""
+    return _merge(table, batch, on_schema_change, check_keys=False)
 
 
 def append_new(table: Table, rows: DataFrame, among: Column | None = None) -> None:
@@ -87,6 +82,33 @@ def merge_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return sides.groupBy(*keys).agg(action.otherwise("updated").alias("merge_action"))
 
 
+def _merge(table: Table, batch: DataFrame, on_schema_change: SchemaChange, check_keys: bool) -> int:
+    spec, stored = table.spec, table.read()
+    keys = list(spec.keys)
+    if not keys or not set(keys) <= set(batch.columns):
+        raise MergeError(f"{table} is keyed by {keys}, but the batch has the columns {batch.columns}")
+    schema = _merged_schema(stored.schema, batch.schema, on_schema_change)
+    batch = batch.to(StructType([field for field in schema if field.name in batch.columns]))
+
+    def count(rows: DataFrame) -> int:
+        return _count_unique_keys(rows, keys) if check_keys else rows.count()
+
+    if batch.columns == schema.names:
+        draft = _draft(table, spec, batch)
+    else:
+        with cached(batch):
+            if schema != stored.schema:
+                rows = count(batch)
+                table.overwrite(_update_columns(stored.to(schema), batch, keys))
+                return rows
+            matched = narrowed_to(stored, batch, keys).join(batch.select(*keys), keys, "left_semi")
+            draft = _draft(table, spec, _update_columns(matched.select(*stored.columns), batch, keys))
+    rows = count(draft.read())
+    if rows or draft.spec != spec:
+        _publish_with_other_keys(draft, spec, stored.to(schema))
+    return rows
+
+
 def _merged_schema(stored: StructType, incoming: StructType, on_change: SchemaChange) -> StructType:
     if on_change is SchemaChange.REPLACE:
         return incoming.toNullable()
@@ -116,23 +138,42 @@ def _draft(table: Table, spec: TableSpec, batch: DataFrame) -> Draft:
 
 
 def _publish_with_other_keys(draft: Draft, stored_spec: TableSpec, stored: DataFrame) -> None:
-    """Complete the draft with the stored rows whose key it lacks, and make it the table."""
-    keys, partition_by = list(stored_spec.keys), set(stored_spec.partition_by)
-    by_partition = partition_by and partition_by <= set(keys) and draft.spec == stored_spec
-    if by_partition:
-        stored = in_partitions(stored, draft.partitions().values())
-    if not stored.isEmpty():
-        batch_keys = draft.read().select(*keys)
-        if stored_spec.buckets:
-            # Only a join that runs bucket by bucket gathers each bucket's files into one again.
-            batch_keys = batch_keys.hint("merge")
-        draft.add(stored.join(batch_keys, keys, "left_anti").select(*stored.columns))
-    if by_partition:
+    partition_by, fits = set(stored_spec.partition_by), draft.spec == stored_spec
+    if fits and partition_by and partition_by <= set(stored_spec.keys):
+        _add_other_keys(draft, in_partitions(stored, draft.partitions().values()))
         draft.publish_partitions()
-    else:
+    elif not (fits and not partition_by and _publish_as_recent(draft)):
+        _add_other_keys(draft, stored)
         draft.publish()
 
 
+def _publish_as_recent(draft: Draft) -> bool:
+    """Merge the draft into the table's recent layer, unless it is time to rewrite the table. Says which."""
+    is_layered, (settled, recent) = draft.table.is_layered, draft.table.layers
+    settled_bytes = estimated_bytes((settled if is_layered else draft.table).read())
+    recent_bytes = estimated_bytes(draft.read()) + (estimated_bytes(recent.read()) if is_layered else 0)
+    written = recent_bytes + (int(recent.properties.get(WRITTEN_PROPERTY, 0)) if is_layered else 0)
+    if recent_bytes > MAX_RECENT_SHARE * settled_bytes or written > settled_bytes:
+        return False
+    if is_layered:
+        _add_other_keys(draft, recent.read())
+    draft.publish_as_recent()
+    recent.set_property(WRITTEN_PROPERTY, str(written))
+    return True
+
+
+def _add_other_keys(draft: Draft, stored: DataFrame) -> None:
+    """Complete the draft with those of the stored rows whose key it lacks."""
+    if not stored.inputFiles():
+        return
+    keys = list(draft.spec.keys)
+    batch_keys = draft.read().select(*keys)
+    if draft.spec.buckets:
+        # Only a join that runs bucket by bucket gathers each bucket's files into one again.
+        batch_keys = batch_keys.hint("merge")
+    draft.add(stored.join(batch_keys, keys, "left_anti").select(*stored.columns))
+
+
 def _update_columns(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of `stored` after a merge of `batch`, which has only some of its columns."""
     values = [name for name in batch.columns if name not in keys]

@@ -1,22 +1,23 @@
 """Publishing features to a keyed table of the serving namespace, and the log of those refreshes."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY
 from churnmill.functions.clock import utc_now
-from churnmill.functions.conditions import flag
+from churnmill.operators.joins import narrowed_to
 from churnmill.operators.latest import latest_per_key
-from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
-from churnmill.store.maintenance import compact
+from churnmill.sources.scratch import cached
+from churnmill.store.maintenance import compact, grow_buckets
+from churnmill.store.merge import MergeError, upsert_grouped
 
 PUBLISH_LOG = TableSpec(
     "publish_log",
@@ -24,10 +25,12 @@ PUBLISH_LOG = TableSpec(
     ("run_id",),
     """run_id string, run_timestamp timestamp, source_table string, published_table string,
     primary_keys array<string>, refresh_number int, mode string, status string, error_message string,
-    published_through_micros bigint""",
+    published_through_micros bigint, published_rows bigint""",
 )
 # Every refresh reads the log and adds a file to it, and a stream refreshes all day.
 REFRESHES_PER_COMPACTION = 100
+# A serving table is looked up by key, so it always has buckets. It gets more of them as it grows.
+MIN_BUCKETS = 8
 
 
 @dataclass
@@ -35,16 +38,19 @@ class _Refresh:
     number: int
     # The latest arrival time that the serving table reflects, in microseconds since the epoch.
     published_through: int | None
+    rows: int = 0
 
 
 @dataclass(frozen=True)
 class Publication:
-    """A serving table and the table or feed that it copies.
+    """A serving table and a table or feed that it copies. Several sources may share one serving table.
 
-    Of a key's rows in the source, the greatest `newest_by` is served, whenever it arrived; a source with
-    one row per key needs none. `arrived_at` is the source's arrival time, by which incremental refreshes
-    find the unpublished rows; rows must become visible in that order, those of one instant together.
-    Each served row carries the `refresh_number` that brought it.
+    Of a key's rows, the greatest `newest_by` is served, whenever it arrived; null is the oldest. A source with
+    one row per key needs none. `arrived_at` is the source's arrival time, by which incremental refreshes find the
+    unpublished rows. `prepare` gives source rows the columns of the serving table. Each served row carries the
+    `refresh_number` that brought it.
+
+    A source that `is_merged` has one row per key, and all rows of one arrival time appear together.
     """
 
     namespace: Namespace
@@ -53,6 +59,8 @@ class Publication:
     keys: Sequence[str] = (KEY,)
     newest_by: str | None = None
     arrived_at: str | None = None
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    is_merged: bool = False
 
     @cached_property
     def table(self) -> Table:
@@ -62,33 +70,34 @@ class Publication:
         """Replace the serving table with the source, so that keys deleted there disappear too."""
         with self._logged("full") as refresh:
             refresh.published_through = None
-            self._write(self._take_unpublished(refresh, arrived_before), refresh.number, keep_served=False)
+            self._replace(self._take_unpublished(refresh, arrived_before), refresh)
 
     def increment(self, arrived_before: datetime | None = None) -> None:
-        """Publish the source rows that arrived after those of the last successful refresh."""
+        """Publish the source rows that have arrived since the last successful refresh from this source."""
         if self.arrived_at is None or self.newest_by is None:
             raise ValueError("An incremental refresh needs `arrived_at` and `newest_by`")
         with self._logged("incremental") as refresh:
-            published_through = refresh.published_through
-            rows = self._take_unpublished(refresh, arrived_before)
-            if refresh.published_through != published_through or not self.table.exists():
-                self._write(rows, refresh.number, keep_served=True)
+            self._merge(self._take_unpublished(refresh, arrived_before), refresh)
 
     def merge(self, changes: DataFrame) -> None:
         """Publish the given rows, such as a stream's micro-batch. Repeating this changes nothing."""
         if self.newest_by is None:
             raise ValueError("Merging changes needs `newest_by`")
         with self._logged("stream") as refresh:
-            self._write(changes, refresh.number, keep_served=True)
+            self._merge(self.prepare(changes), refresh)
 
     def _take_unpublished(self, refresh: _Refresh, arrived_before: datetime | None) -> DataFrame:
-        """The source rows beyond the refresh's mark, which moves past them."""
-        rows = self.namespace[self.source_name]
+        """The source rows beyond the refresh's mark, which moves past them.
+
+        A feed may still add rows with the mark's own time, so that instant is taken again.
+        """
+        rows = self.prepare(self.namespace[self.source_name])
         if self.arrived_at is None:
             return rows
         arrival = F.col(self.arrived_at)
         if refresh.published_through is not None:
-            rows = rows.where(arrival > F.timestamp_micros(F.lit(refresh.published_through)))
+            mark = F.timestamp_micros(F.lit(refresh.published_through))
+            rows = rows.where(arrival > mark if self.is_merged else arrival >= mark)
         if arrived_before is not None:
             rows = rows.where(arrival < arrived_before)
         (latest,) = rows.agg(F.unix_micros(F.max(arrival))).first()
@@ -96,18 +105,36 @@ class Publication:
             refresh.published_through = latest
         return rows
 
-    def _write(self, rows: DataFrame, number: int, keep_served: bool) -> None:
-        table = self.table
-        rows = rows.select(
-            *(name for name in rows.columns if name != self.arrived_at), F.lit(number).alias("refresh_number")
-        )
-        if keep_served and table.exists():
-            rows = stack([table.read(), rows])
-        if self.newest_by is not None:
-            # Among equally new rows the one already served wins, so a redelivery changes nothing.
-            precedence = F.unix_micros(self.newest_by) * 2 + flag(F.col("refresh_number") < number)
-            rows = latest_per_key(rows, self.keys, precedence)
-        table.namespace.save(TableSpec(table.name, f"Serving copy of {self.source_name}", tuple(self.keys)), rows)
+    def _replace(self, rows: DataFrame, refresh: _Refresh) -> None:
+        models = (self.table, self.namespace.table(self.source_name))
+        buckets = max([MIN_BUCKETS, *(table.spec.buckets or 0 for table in models if table.exists())])
+        spec = TableSpec(self.serving_name, f"Serving copy of {self.source_name}", tuple(self.keys), buckets=buckets)
+        refresh.rows = self.table.namespace.save(spec, self._one_per_key(rows, refresh)).read().count()
+        grow_buckets(self.table)
+
+    def _merge(self, rows: DataFrame, refresh: _Refresh) -> None:
+        """Write the rows that differ from the served ones of their keys and are not older. No other row is touched."""
+        if not self.table.exists():
+            self._replace(rows, refresh)
+            return
+        keys, batch, served = list(self.keys), self._one_per_key(rows, refresh), self.table.read()
+        if differing := sorted(set(batch.dtypes) ^ set(served.dtypes)):
+            raise MergeError(f"The batch and {self.table} differ in {differing}; only a full copy changes columns")
+        values = F.struct(*(name for name in served.columns if name not in (*keys, "refresh_number")))
+        with cached(batch):
+            rivals = narrowed_to(served, batch, keys).select(*keys, self._rank().alias("_rank"), values.alias("_values"))
+            outdone = batch.join(rivals, keys).where((self._rank() < F.col("_rank")) | (values == F.col("_values")))
+            refresh.rows = upsert_grouped(self.table, batch.join(outdone.select(*keys), keys, "left_anti"))
+        grow_buckets(self.table)
+
+    def _one_per_key(self, rows: DataFrame, refresh: _Refresh) -> DataFrame:
+        rows = rows.select(*(name for name in rows.columns if name != self.arrived_at))
+        if self.newest_by is not None and not self.is_merged:
+            rows = latest_per_key(rows, self.keys, self._rank())
+        return rows.withColumn("refresh_number", F.lit(refresh.number))
+
+    def _rank(self) -> Column:
+        return F.coalesce(F.unix_micros(self.newest_by), F.lit(-(2**63)))
 
     @contextmanager
     def _logged(self, mode: str) -> Iterator[_Refresh]:
@@ -118,8 +145,10 @@ class Publication:
         """
         log = self.namespace.ensure(PUBLISH_LOG)
         succeeded = (F.col("published_table") == self.serving_name) & (F.col("status") == "success")
-        last = log.read().where(succeeded).orderBy(F.desc("refresh_number")).first()
-        refresh = _Refresh(last.refresh_number + 1, last.published_through_micros) if last else _Refresh(1, None)
+        own_number = F.when(F.col("source_table") == self.source_name, F.col("refresh_number"))
+        progress = F.max("refresh_number"), F.max_by("published_through_micros", own_number)
+        number, mark = log.read().where(succeeded).coalesce(1).agg(*progress).first()
+        refresh = _Refresh((number or 0) + 1, mark)
         entry = {
             "run_id": str(uuid.uuid4()),
             "run_timestamp": utc_now(),
@@ -134,6 +163,7 @@ class Publication:
         except Exception as error:
             log.append_records(entry | {"status": "failed", "error_message": str(error)})
             raise
-        log.append_records(entry | {"status": "success", "published_through_micros": refresh.published_through})
+        outcome = {"published_through_micros": refresh.published_through, "published_rows": refresh.rows}
+        log.append_records(entry | outcome | {"status": "success"})
         if refresh.number % REFRESHES_PER_COMPACTION == 0:
             compact(log)

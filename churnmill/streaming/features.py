@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnmill.features.customer import feature_rows
 from churnmill.features.definitions import KEY, activity_totals
+from churnmill.features.stored import feature_rows
 from churnmill.functions.clock import utc_date, utc_now
+from churnmill.jobs.feature_table import merge_features
 from churnmill.jobs.refresh import feed_publication
 from churnmill.jobs.tables import CUSTOMER_FEATURES
+from churnmill.operators.joins import narrowed_to
 from churnmill.sources.catalog import Namespace, TableSpec
 from churnmill.sources.scratch import cached
-from churnmill.store.merge import SchemaChange, upsert, upsert_grouped
+from churnmill.store.merge import upsert_grouped
 from churnmill.streaming.runner import start_stream
 from churnmill.streaming.sources import first_deliveries
 
@@ -40,22 +42,27 @@ def publish_updates(updates: DataFrame, namespace: Namespace, interval: str | No
 
 
 def maintain_customer_features(
-    transactions: DataFrame, namespace: Namespace, as_of: date | None = None, interval: str | None = None
+    transactions: DataFrame,
+    namespace: Namespace,
+    as_of: date | None = None,
+    interval: str | None = None,
+    keep_invalid: bool = False,
 ) -> StreamingQuery:
     """Keep the feature table current from arriving transactions, as of a fixed date or else of today.
 
-    Spark's state holds four totals per customer. Transactions are summed before they are shuffled, so a
-    hot customer costs no more than any other. Each batch merges the customers whose totals it changed.
+    Spark's state holds the activity totals of each customer. Transactions are summed before they are shuffled, so
+    a hot customer costs no more than any other. Each batch merges the customers whose totals it changed, if their
+    features are valid; see `merge_features` for `keep_invalid`.
     """
-    table = namespace.ensure(CUSTOMER_FEATURES)
+    namespace.ensure(CUSTOMER_FEATURES)
     totals = transactions.select(*TRANSACTION_COLUMNS).where(F.isnotnull(KEY)).groupBy(KEY).agg(*activity_totals())
 
     def merge(changed: DataFrame, _: int) -> None:
         with cached(changed):
             # State is committed as the batch is read, and the join alone might skip part of it.
             if changed.count():
-                activity = namespace["raw_customers"].join(changed, KEY)
-                upsert(table, feature_rows(activity, as_of or utc_now().date()), SchemaChange.KEEP_STORED)
+                activity = narrowed_to(namespace["raw_customers"], changed, [KEY]).join(changed, KEY)
+                merge_features(namespace, feature_rows(activity, as_of or utc_now().date()), keep_invalid)
 
     return start_stream(totals, namespace, "customer_features", merge, interval)
 

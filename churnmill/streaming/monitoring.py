@@ -1,19 +1,27 @@
 """Endpoint health in fixed windows over the streaming request log.
 
-An exact p95 cannot be updated from the previous one, and a late request may reopen any window. So each
-micro-batch stores its requests as latency counts, and the windows that it touches are judged anew from
-the counts of all batches. No window's requests are ever gathered in one row or task.
+An exact p95 cannot be updated from the previous one, and a late request may reopen any window. So requests are
+stored as latency counts, partitioned by hour, and the windows that a micro-batch touches are judged anew from them.
+A batch reads and rewrites only the counts of its own hours, and the health and alerts of its own days. No window's
+requests are ever gathered in one row or task.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnmill.functions.clock import floor_to_minutes, utc_date, utc_now
+from churnmill.functions.clock import floor_to_minutes, utc_date, utc_hour, utc_now
 from churnmill.monitoring import alerts, endpoints
+from churnmill.monitoring.prediction_drift import drift_of_counts
 from churnmill.operators.joins import lookup_join
+from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
-from churnmill.sources.partitions import in_partitions
+from churnmill.sources.partitions import Partition, in_partitions
+from churnmill.sources.scratch import cached
+from churnmill.store.maintenance import compact
 from churnmill.store.merge import upsert_grouped
 from churnmill.streaming.runner import start_stream
 
@@ -29,53 +37,107 @@ REQUEST_COLUMNS = (
     "endpoint_state",
     "status_code",
 )
+# The `window_hour` of counts that a backfill has stored for a whole day.
+WHOLE_DAY = -1
+ALL_ENDPOINTS = "all endpoints"
+# Every batch adds a file to the alert history.
+BATCHES_PER_COMPACTION = 100
 
 REQUEST_COUNTS = TableSpec(
     "endpoint_request_counts",
-    "The requests of each micro-batch, counted per endpoint, window and latency",
+    "Requests per endpoint, window and latency; those of a partition's last micro-batch are kept apart",
     schema="""endpoint_name string, window_start timestamp, inference_time_ms double, rows bigint, errors bigint,
-    positives bigint, last_request decimal(38, 0), last_was_ready boolean, window_date date, batch_id bigint""",
-    partition_by=("window_date", "batch_id"),
+    positives bigint, last_request decimal(38, 0), last_was_ready boolean, batch_id bigint, window_date date,
+    window_hour int""",
+    partition_by=("window_date", "window_hour"),
 )
 WINDOW_HEALTH = TableSpec(
     "endpoint_window_health",
     "The health of each endpoint in each window",
-    tuple(WINDOW),
+    (*WINDOW, "window_date"),
     """endpoint_name string, window_start timestamp, requests bigint, error_rate double, positive_rate double,
-    p95_latency_ms double, is_ready boolean, is_healthy boolean""",
+    p95_latency_ms double, is_ready boolean, is_healthy boolean, window_date date""",
+    partition_by=("window_date",),
 )
 WINDOW_ALERTS = TableSpec(
     "endpoint_window_alerts",
     "One alert per endpoint and window that is unhealthy",
-    tuple(WINDOW),
+    (*WINDOW, "window_date"),
     """endpoint_name string, window_start timestamp, check_name string, severity string, metric_value double,
-    message string, alert_timestamp timestamp""",
+    message string, alert_timestamp timestamp, window_date date""",
+    partition_by=("window_date",),
 )
 
 
 def monitor_endpoints(
-    log: DataFrame, namespace: Namespace, window_minutes: int = WINDOW_MINUTES, interval: str | None = None
+    log: DataFrame,
+    namespace: Namespace,
+    window_minutes: int = WINDOW_MINUTES,
+    interval: str | None = None,
+    backfill: bool = False,
 ) -> StreamingQuery:
-    """Keep every endpoint's health per window current, with one alert for each unhealthy window."""
+    """Keep every endpoint's health per window current, with one open alert for each unhealthy window.
+
+    Unhealthy windows, slow windows and drifting predictions also go into the alert history, each once.
+    A `backfill`, whose batches span weeks, stores its counts by day instead of in thousands of small files.
+    """
     counts, health, open_alerts = map(namespace.ensure, (REQUEST_COUNTS, WINDOW_HEALTH, WINDOW_ALERTS))
+    day, hour = utc_date("window_start"), utc_hour("window_start")
+    place = {"window_date": day, "window_hour": F.lit(WHOLE_DAY) if backfill else hour}
 
     def judge(requests: DataFrame, batch_id: int) -> None:
-        place = {"window_date": utc_date("window_start"), "batch_id": F.lit(batch_id)}
-        batch_counts = endpoints.request_counts(requests, WINDOW).withColumns(place)
-        arrived = namespace.draft(REQUEST_COUNTS, batch_counts.hint("rebalance", "window_date"))
-        days = [{"window_date": partition["window_date"]} for partition in arrived.publish_partitions()]
-        windows = arrived.read().select(*WINDOW).distinct()
-        touched = lookup_join(in_partitions(counts.read(), days), windows, WINDOW, "left_semi")
-        upsert_grouped(health, endpoints.health(touched, WINDOW, window_minutes))
-        _align_alerts(open_alerts, health)
+        with cached(endpoints.request_counts(requests, WINDOW).withColumns(place)) as arrived:
+            touched = arrived.select(day.cast("string"), hour.cast("string")).distinct().collect()
+            if not touched:
+                return
+            hours = [dict(zip(place, values)) for values in touched]
+            days = [{"window_date": text} for text in sorted({text for text, _ in touched})]
+            whole_days = [{**partition, "window_hour": str(WHOLE_DAY)} for partition in days]
+            _add_counts(counts, arrived, whole_days if backfill else hours, batch_id)
+            windows = arrived.select(*WINDOW).distinct()
+            reopened = lookup_join(in_partitions(counts.read(), hours + whole_days), windows, WINDOW, "left_semi")
+            upsert_grouped(health, endpoints.health(reopened, WINDOW, window_minutes).withColumn("window_date", day))
+        _align_alerts(open_alerts, health, days)
+        history = _record_alerts(health, days)
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            compact(history)
 
     requests = log.select(*REQUEST_COLUMNS).where(F.isnotnull("endpoint_name") & F.isnotnull("prediction_timestamp"))
     windowed = requests.withColumn("window_start", floor_to_minutes("prediction_timestamp", window_minutes))
     return start_stream(windowed, namespace, "endpoint_health", judge, interval)
 
 
-def _align_alerts(open_alerts: Table, health: Table) -> None:
+def _add_counts(counts: Table, arrived: DataFrame, partitions: Sequence[Partition], batch_id: int) -> None:
+    """Fold the earlier batches of these partitions together, and add this one in place of any earlier attempt."""
+    earlier = in_partitions(counts.read(), partitions).where(~F.col("batch_id").eqNullSafe(batch_id))
+    folded = endpoints.merged_counts(earlier, [*WINDOW, *REQUEST_COUNTS.partition_by])
+    rows = stack([folded, arrived.withColumn("batch_id", F.lit(batch_id))])
+    counts.overwrite_partitions(rows.hint("rebalance", *REQUEST_COUNTS.partition_by))
+
+
+def _align_alerts(open_alerts: Table, health: Table, days: Sequence[Partition]) -> None:
     """An alert keeps the time when it was first raised, and is withdrawn if late rows clear its window."""
-    fired = alerts.ENDPOINT.check(health.read(), *WINDOW).where("fired").drop("fired")
-    dated = fired.join(open_alerts.read().select(*WINDOW, "alert_timestamp"), WINDOW, "left")
-    open_alerts.overwrite(dated.withColumn("alert_timestamp", F.coalesce("alert_timestamp", F.lit(utc_now()))))
+    fired = alerts.ENDPOINT.check(in_partitions(health.read(), days), *WINDOW_ALERTS.keys).where("fired")
+    raised = in_partitions(open_alerts.read(), days).select(*WINDOW, "alert_timestamp")
+    dated = fired.join(raised, WINDOW, "left").withColumn("alert_timestamp", F.nvl("alert_timestamp", F.lit(utc_now())))
+    open_alerts.overwrite_partitions(dated.hint("rebalance", "window_date"), days)
+
+
+def _record_alerts(health: Table, days: Sequence[Partition]) -> Table:
+    """Apply the endpoint and latency rules to each window of these days, and the drift rule to each day's last."""
+    all_windows = health.read().withColumnsRenamed({"window_start": "checked_at", "endpoint_name": "subject"})
+    windows = in_partitions(all_windows, days).withColumnRenamed("window_date", "check_date")
+    dates = [date.fromisoformat(partition["window_date"]) for partition in days]
+    predictions = all_windows.selectExpr(
+        "window_date AS prediction_date", "requests AS rows", "rint(positive_rate * requests) AS positives"
+    )
+    last_windows = windows.groupBy("check_date").agg(F.max("checked_at").alias("checked_at"))
+    drift = drift_of_counts(predictions, min(dates), max(dates)).join(last_windows, "check_date")
+    checked = ("checked_at", "check_date", "subject")
+    verdicts = [
+        alerts.ENDPOINT.check(windows, *checked),
+        alerts.LATENCY.check(windows, *checked),
+        alerts.DRIFT.check(drift.withColumn("subject", F.lit(ALL_ENDPOINTS)), *checked),
+    ]
+    fired = stack(verdicts).where("fired").hint("rebalance")
+    return alerts.record_alerts(health.namespace, fired, among=F.col("check_date").isin(dates))

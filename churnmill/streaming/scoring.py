@@ -1,24 +1,35 @@
 """Scoring customers as their events arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnmill.features.definitions import KEY
+from churnmill.functions.clock import utc_date, utc_now
+from churnmill.jobs.feature_table import CurrentTables
 from churnmill.jobs.scoring import for_delivery
 from churnmill.jobs.tables import CHURN_MODEL
 from churnmill.ml.registry import load_model
+from churnmill.operators.joins import narrowed_to
 from churnmill.sources.catalog import Namespace, TableSpec
 from churnmill.sources.scratch import cached
+from churnmill.store.maintenance import fold_batches
 from churnmill.streaming.runner import start_stream
 from churnmill.streaming.sources import first_deliveries
 
+# What the job reads of an event, beside its id.
+REQUEST_COLUMNS = (KEY, "received_timestamp")
+# A batch writes partitions of its own, which it can replace if it is replayed. This often they are folded by day.
+BATCHES_PER_FOLD = 100
+
 EVENT_PREDICTIONS = TableSpec(
     "event_predictions",
     "The churn prediction made for each event",
     ("event_id",),
-    f"event_id string, {KEY} bigint, churn_probability double, prediction int, batch_id bigint",
-    partition_by=("batch_id",),
+    f"event_id string, {KEY} bigint, churn_probability double, prediction int, received_date date, batch_id bigint",
+    partition_by=("received_date", "batch_id"),
 )
 
 
@@ -28,17 +39,27 @@ def score_events(
     model_name: str = CHURN_MODEL,
     version: int | None = None,
     interval: str | None = None,
+    as_of: date | None = None,
 ) -> StreamingQuery:
-    """Score each event's customer once, on the features that are published when its batch runs.
+    """Score each event's customer once, on the published features as of a fixed date or else of today.
 
-    An event whose customer has no complete features is kept, without a prediction.
+    An event whose customer has no complete features is kept, without a prediction. The serving table has buckets,
+    so it is never shuffled, and a small batch reads only the pages of its customers.
     """
     model, serving = load_model(namespace, model_name, version), namespace.serving()
     table = namespace.ensure(EVENT_PREDICTIONS)
 
     def score(requests: DataFrame, batch_id: int) -> None:
+        published = CurrentTables(serving, as_of or utc_now().date())
         with cached(requests):
-            scored = for_delivery(model.score(requests, serving))
-            table.overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)))
+            # State is committed as the batch is read, and a look at its first keys might skip part of it.
+            if requests.count():
+                names = {lookup.table_name for lookup in model.lookups}
+                tables = {name: narrowed_to(published[name], requests, [KEY]) for name in names}
+                scored = for_delivery(model.score(requests, tables))
+                table.overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)))
+        if batch_id and batch_id % BATCHES_PER_FOLD == 0:
+            fold_batches(table, through=batch_id - 1)
 
-    return start_stream(first_deliveries(events, [KEY]), namespace, "scoring", score, interval)
+    dated = first_deliveries(events, REQUEST_COLUMNS).withColumn("received_date", utc_date("received_timestamp"))
+    return start_stream(dated.drop("received_timestamp"), namespace, "scoring", score, interval)

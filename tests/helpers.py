@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -91,6 +93,22 @@ def stopping(owner: Any, function: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: how many rows its jobs have `read`, `shuffled` and `written`."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        totals = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        moved.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords(), written=totals.outputRecords())
+
+
 def run_sql(source_dir: str, query: str) -> pa.Table:
     """The result of a DuckDB query over an extract."""
     with duckdb.connect() as connection:

@@ -31,6 +31,10 @@ def test_a_customer_who_never_bought_gets_the_defaults(spark):
         ([(10.0, 1), (None, 2), (20.0, 3)], "avg_transaction_value_30d", 15.0),
         ([(999.7, 1), (0.1, 1), (0.2, 1)], "is_high_value", 0),
         ([(1000.01, 1)], "is_high_value", 1),
+        ([(1e17, 1)], "total_spend_30d", 1e17),
+        ([(1e17, 1), (0.07, 1), (-1e17, 1)], "total_spend_30d", 0.07),
+        ([(98_765_432_109.87, 1), (0.13, 1)], "total_spend_30d", 98_765_432_110.0),
+        ([(1e300, 1), (1.0, 1)], "is_high_value", 1),
         ([(1.0, 1)] * 4, "is_frequent_buyer", 0),
         ([(1.0, 1)] * 5, "is_frequent_buyer", 1),
         ([(1.0, None)], "days_since_last_transaction", 999),

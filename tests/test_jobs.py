@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -6,15 +7,17 @@ from pyspark.sql import functions as F
 
 from churnmill.features.customer import compute_customer_features
 from churnmill.features.definitions import FEATURES, KEY
-from churnmill.functions.clock import start_of_day
-from churnmill.jobs import incremental, ingest, refresh
+from churnmill.functions.clock import end_of_day, start_of_day
+from churnmill.jobs import incremental, ingest, monitoring, refresh
+from churnmill.jobs.feature_table import current_features, merge_features
 from churnmill.jobs.runlog import RUN_METRICS
 from churnmill.jobs.tables import CUSTOMER_FEATURES, RAW_CUSTOMERS, RAW_TRANSACTIONS
 from churnmill.monitoring.alerts import ALERT_HISTORY
+from churnmill.monitoring.serving import serving_lag
 from churnmill.quality.validation import FeatureValidationError
-from churnmill.sources.catalog import Table
+from churnmill.sources.catalog import Table, TableSpec
 from churnmill.store.serving import PUBLISH_LOG
-from tests.helpers import TODAY, ago, at, only, source, stopping, tuples
+from tests.helpers import TODAY, ago, at, frame, only, plan_of, settings, source, stopping, tuples
 
 
 def deliver(namespace, *purchases):
@@ -23,7 +26,7 @@ def deliver(namespace, *purchases):
         {KEY: customer, "amount": amount, "transaction_date": at(day).date(), "change_timestamp": at(day)}
         for customer, amount, day in purchases
     ]
-    namespace.table("raw_transactions").append(source(namespace.spark, "raw_transactions", rows))
+    ingest.append_transactions(namespace, source(namespace.spark, "raw_transactions", rows))
 
 
 def set_customers(namespace, ages):
@@ -61,7 +64,7 @@ def test_one_invalid_row_fails_the_run_raises_an_alert_and_writes_nothing(shop):
 
 
 def test_nothing_is_published_after_a_failed_merge(shop):
-    with stopping(refresh, "upsert"):
+    with stopping(refresh, "merge_features"):
         refresh.nightly(shop, TODAY)
     assert shop.serving().tables() == []
 
@@ -89,7 +92,7 @@ def test_rerunning_a_snapshot_that_is_now_empty_clears_it(shop):
 
 def assert_equals_full_recomputation(shop, as_of=TODAY):
     full = compute_customer_features(shop["raw_transactions"], shop["raw_customers"], as_of)
-    assert tuples(incremental.current_features(shop, as_of), KEY, *FEATURES) == tuples(full)
+    assert tuples(current_features(shop, as_of), KEY, *FEATURES) == tuples(full)
 
 
 def test_incremental_runs_touch_only_customers_with_new_rows(shop):
@@ -97,11 +100,11 @@ def test_incremental_runs_touch_only_customers_with_new_rows(shop):
     deliver(shop, (1, 50.0, 20), (99, 1.0, 20))
     second = incremental.refresh_incrementally(shop, TODAY)
     assert [(run.new_transactions, run.refreshed_customers) for run in (first, second)] == [(3, 2), (2, 1)]
-    stored = tuples(shop[incremental.INCREMENTAL_FEATURES.name])
+    stored = tuples(shop[CUSTOMER_FEATURES.name])
     idle = incremental.refresh_incrementally(shop, TODAY)
     assert (idle.run, idle.new_transactions, idle.refreshed_customers) == (3, 0, 0)
-    assert tuples(shop[incremental.INCREMENTAL_FEATURES.name]) == stored
-    current = incremental.current_features(shop, TODAY)
+    assert tuples(shop[CUSTOMER_FEATURES.name]) == stored
+    current = current_features(shop, TODAY)
     assert tuples(current, KEY, "total_spend_30d", "last_run") == [(1, 150.0, 2), (2, 10.0, 1)]
     assert_equals_full_recomputation(shop)
 
@@ -110,7 +113,7 @@ def test_incremental_and_full_runs_keep_the_same_table_current(shop):
     refresh.nightly(shop, TODAY)
     deliver(shop, (1, 50.0, 20))
     incremental.refresh_incrementally(shop, TODAY)
-    assert tuples(refresh.publish_features(shop).read(), KEY, "total_spend_30d") == [(1, 150.0), (2, 10.0)]
+    assert tuples(refresh.publish_features(shop, TODAY).read(), KEY, "total_spend_30d") == [(1, 150.0), (2, 10.0)]
 
 
 def test_a_full_run_updates_the_dates_that_incremental_runs_keep(shop):
@@ -123,7 +126,7 @@ def test_a_full_run_updates_the_dates_that_incremental_runs_keep(shop):
 def test_a_run_that_finds_nothing_still_has_a_number(shop):
     incremental.refresh_incrementally(shop, TODAY, through=start_of_day(ago(90)))
     incremental.refresh_incrementally(shop, TODAY)
-    assert tuples(incremental.current_features(shop, TODAY), "last_run") == [(2,), (2,)]
+    assert tuples(current_features(shop, TODAY), "last_run") == [(2,), (2,)]
 
 
 def test_a_customer_who_becomes_known_gets_their_whole_history(shop):
@@ -135,7 +138,81 @@ def test_a_customer_who_becomes_known_gets_their_whole_history(shop):
     assert_equals_full_recomputation(shop)
 
 
-@pytest.mark.parametrize("step", [(Table, "overwrite"), (incremental, "upsert"), (Table, "append_records")])
+def test_rows_that_appear_late_with_the_time_of_the_mark_count_once(shop):
+    incremental.refresh_incrementally(shop, TODAY)
+    runs = []
+    for delivery in ([(2, 5.0, 1)], [(1, 20.0, 1), (1, 3.0, 2)], [(2, 0.5, 2)]):
+        deliver(shop, *delivery)
+        runs.append(incremental.refresh_incrementally(shop, TODAY))
+    assert [(run.new_transactions, run.refreshed_customers) for run in runs] == [(1, 1), (2, 1), (1, 1)]
+    assert tuples(current_features(shop), KEY, "total_spend_30d", "last_run") == [(1, 123.0, 3), (2, 15.5, 4)]
+
+
+def test_refreshed_rows_are_stamped_and_all_rows_age_in_a_table_that_was_set_up(shop):
+    assert len(refresh.setup_feature_store(shop, buckets=2).read().columns) == 9
+    incremental.refresh_incrementally(shop, ago(30))
+    deliver(shop, (1, 50.0, 20))
+    incremental.refresh_incrementally(shop, TODAY)
+    (_, later), (_, earlier) = tuples(shop[CUSTOMER_FEATURES.name], KEY, "update_timestamp")
+    assert earlier < later
+    for rows in (current_features(shop), refresh.publish_features(shop, TODAY).read()):
+        assert tuples(rows, KEY, "days_since_last_transaction", "customer_tenure_days") == [(1, 11, 400), (2, 30, 400)]
+
+
+def test_a_second_publication_moves_only_the_changed_rows(shop):
+    refresh.nightly(shop, ago(1))
+    incremental.refresh_incrementally(shop, ago(1))
+    for amount in (50.0, 1.0):
+        deliver(shop, (1, amount, 31))
+        incremental.refresh_incrementally(shop, TODAY)
+        served = refresh.publish_features(shop, TODAY, changes_only=True).read()
+    assert tuples(served, KEY, "total_spend_30d") == [(1, 151.0), (2, 10.0)]
+    refresh.publish_features(shop, TODAY, changes_only=True)
+    assert tuples(shop[PUBLISH_LOG.name], "refresh_number", "published_rows")[2:] == [(3, 1), (4, 0)]
+
+
+@pytest.mark.parametrize("order", ["nightly stream increment", "increment nightly stream", "stream increment nightly"])
+def test_the_feed_and_the_nightly_job_share_the_serving_table(spark, shop, order):
+    later = end_of_day(ago(-1))
+    updates = source(spark, "feature_updates", [(key, later, 60, 1, 1, 1.0, 1.0, 1, 0, 0, later) for key in (1, 3)])
+    shop.save(TableSpec("feature_updates"), updates.where(F.col(KEY) == 3))
+    feed, served = refresh.feed_publication(shop), {}
+    steps = {
+        "nightly": (lambda: refresh.nightly(shop, TODAY), None),
+        "stream": (lambda: feed.merge(updates.where(F.col(KEY) == 1)), 1),
+        "increment": (feed.increment, 3),
+    }
+    for step, own_key in map(steps.get, order.split()):
+        step()
+        before, served = served, {row[0]: row for row in tuples(feed.table.read(), KEY, *FEATURES, "refresh_number")}
+        assert all(None not in row for row in served.values())
+        assert own_key is None or (served == before | {own_key: served[own_key]} and served[own_key][1] == 60)
+    assert only(serving_lag(feed.table.read(), updates, later))["served_customers"] == len(served)
+
+
+def test_an_added_feature_is_validated_and_survives_later_refreshes(spark, shop):
+    refresh.refresh_features(shop, TODAY)
+    assert merge_features(shop, frame(spark, f"{KEY} bigint, income bigint", [(1, 50_000), (2, None)])) == 1
+    deliver(shop, (1, 50.0, 20))
+    incremental.refresh_incrementally(shop, TODAY)
+    assert tuples(current_features(shop), KEY, "total_spend_30d", "income") == [(1, 150.0, 50_000), (2, 10.0, None)]
+
+
+def test_computed_features_are_tested_against_the_kept_baseline(shop):
+    refresh.refresh_features(shop, TODAY)
+    monitoring.set_drift_baseline(shop, TODAY)
+    deliver(shop, (1, 110.0, 1))
+    refresh.refresh_features(shop, TODAY)
+    for _ in range(2):
+        tests = monitoring.track_baseline_drift(shop, TODAY).read()
+    figures = {name: rest for name, *rest in tuples(tests, "feature_name", "baseline_mean", "current_mean", "ks_statistic")}
+    assert tests.count() == 8
+    assert (figures["age"], figures["total_spend_30d"]) == ([35.0, 35.0, 0.0], [55.0, 110.0, 0.5])
+
+
+@pytest.mark.parametrize(
+    "step", [(incremental, "upsert_grouped"), (incremental, "merge_features"), (Table, "append_records")]
+)
 def test_an_incremental_run_stopped_before_any_write_loses_and_doubles_nothing(shop, step):
     incremental.refresh_incrementally(shop, TODAY)
     deliver(shop, (1, 50.0, 2))
@@ -155,6 +232,12 @@ def test_a_load_replaces_rows_and_schema_and_records_statistics(spark, namespace
         table = namespace.table(name)
         assert table.statistics["num_rows"] == rows and table.spec.description and table.spec.keys
 
+    deliver(namespace, (1, 12345.0, 31))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        recent = ingest.arrived_since(namespace["raw_transactions"], int(at(31).timestamp() * 1e6))
+        assert re.search(r"PartitionFilters: \[.*arrival_month#\d+ >= 2025-12-01", plan_of(recent))
+    assert (12345.0,) in tuples(recent, "amount")
+
 
 def test_no_table_of_a_load_changes_if_one_cannot_be_written(spark, shop):
     contents = {RAW_CUSTOMERS: spark.range(5), RAW_TRANSACTIONS: spark.range(5).selectExpr("id div 0 AS id")}

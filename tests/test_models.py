@@ -273,12 +273,12 @@ def test_an_unknown_model_version_is_an_error(namespace):
 def test_logged_predictions_are_not_doubled_and_the_monitors_can_read_them(spark, awkward_extract):
     namespace = workspace(spark, awkward_extract, "raw_customers", "feature_updates")
     register_model_in_service(namespace)
+    seed_from_feed(namespace)
     for _ in range(2):
         log = scoring.log_predictions(namespace, at(31, 3))
     figures = only(prediction_metrics(log.read(), TODAY, TODAY))
     assert (figures["total_predictions"], figures["p95_latency_ms"]) == (namespace["raw_customers"].count(), None)
 
-    seed_from_feed(namespace)
     report = json.loads(run_monitors(namespace, CHURN_MODEL, 1, "batch", TODAY, log_table=log.name).report)
     assert not [section for section, found in report["checks"].items() if "error" in found]
 
@@ -287,7 +287,8 @@ def test_a_point_in_time_model_scores_keys_on_the_features_of_the_scoring_time(s
     namespace = workspace(spark, awkward_extract, "raw_customers", "feature_updates")
     register_model_in_service(namespace)
     register_model(namespace, CHURN_MODEL, MODEL_IN_SERVICE, POINT_IN_TIME_LOOKUPS, FEATURES_DDL)
+    feed = scoring.feed_at(namespace, at(15))
     for version in (1, 2):
-        log = scoring.log_predictions(namespace, at(15), version=version).read()
+        log = scoring.log_predictions(namespace, at(15), version=version, tables=feed).read()
     by_version = [tuples(log.where(f"model_version = {version}"), KEY, "prediction_confidence") for version in (1, 2)]
     assert by_version[0] == by_version[1] and any(confidence for _, confidence in by_version[0])

@@ -4,7 +4,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from churnmill.jobs.dashboards import DASHBOARDS, register_dashboards
+from churnmill.jobs.dashboards import DASHBOARDS, publish_dashboards
 from churnmill.jobs.monitoring import MONITORING_REPORTS, replay_alerts, run_monitors, track_feature_drift
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.monitoring import alerts, endpoints, feature_drift, feature_health
@@ -187,10 +187,18 @@ def watched(namespace):
     return namespace
 
 
-def test_a_run_reports_all_figures_and_records_each_alert_once(spark, watched):
+def test_two_incidents_on_one_day_are_two_alerts(spark, watched):
+    for hour, state in ((9, "NOT_READY"), (12, "READY"), (15, "NOT_READY")):
+        watched.save(TableSpec("inference_log"), log_of(spark, {"endpoint_state": state}))
+        run_monitors(watched, "churn_model", 1, "main", TODAY, at=at(31, hour))
+    outages = watched[alerts.ALERT_HISTORY.name].where("check_name = 'endpoint'")
+    assert tuples(outages, "checked_at") == [(at(31, 9),), (at(31, 15),)]
+
+
+def test_a_run_reports_all_figures_and_its_retry_records_no_alert_again(spark, watched):
     watched.save(TableSpec("inference_log"), log_of(spark, {}, {"prediction_date": ago(3)}))
     for _ in range(2):
-        result = run_monitors(watched, "churn_model", 1, "main", TODAY)
+        result = run_monitors(watched, "churn_model", 1, "main", TODAY, at=at(31, 9))
     report = json.loads(result.report)
     assert report["checks"]["model_performance"]["total_predictions"] == 2
     assert report["checks"]["endpoint"]["is_healthy"] is True
@@ -233,6 +241,20 @@ def test_dashboards_come_in_descending_order(spark, extract, plan, column):
 
 
 def test_dashboards_become_views_where_their_tables_exist(spark, extract):
-    views = register_dashboards(workspace(spark, extract, "inference_log", "compute_usage"), TODAY)
+    namespace = workspace(spark, extract, "inference_log", "compute_usage")
+    views = publish_dashboards(namespace, TODAY)
     assert set(views) == {"model_performance_7d", "accuracy_trend", "hourly_latency", "compute_cost"} < set(DASHBOARDS)
-    assert_same_table(spark.sql("SELECT * FROM compute_cost"), run_sql(extract, statement("compute_cost")))
+    for name in ("compute_cost", "hourly_latency"):
+        assert_same_table(spark.newSession().table(f"{namespace.name}.{name}"), run_sql(extract, statement(name)))
+
+
+def test_a_dashboard_changes_when_its_job_runs_and_only_then(spark, watched, either_plan):
+    def shown():
+        return tuples(watched["feature_quality"], "check_date", "total_features")
+
+    publish_dashboards(watched, ago(1))
+    watched.table(CUSTOMER_FEATURES.name).append_records({"customer_id": 2})
+    assert shown() == [(ago(1), 1)]
+    publish_dashboards(watched, TODAY)
+    assert shown() == [(TODAY, 2)]
+    assert tuples(watched["feature_freshness_snapshots"], "stale_fraction") == [(0.5,), (1.0,)]

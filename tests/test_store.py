@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -16,7 +17,18 @@ from churnmill.store.lookups import FeatureLookup, apply_lookups
 from churnmill.store.merge import MergeError, SchemaChange, append_new, upsert
 from churnmill.store.schema_check import schema_report
 from churnmill.store.serving import PUBLISH_LOG, Publication
-from tests.helpers import LARGE_DATA_SETTINGS, at, frame, plan_of, records, run_sql, settings, stopping, tuples
+from tests.helpers import (
+    LARGE_DATA_SETTINGS,
+    at,
+    frame,
+    plan_of,
+    records,
+    rows_moved,
+    run_sql,
+    settings,
+    stopping,
+    tuples,
+)
 
 PETS = TableSpec("pets", "Pets", ("id",), "id bigint, name string, age int")
 STORED = [(1, "Rex", 3), (2, "Tom", 5)]
@@ -113,6 +125,64 @@ class TestBuckets:
             assert tuples(found) == [*((key, min(key // 100, 3)) for key in range(500)), (500, None)]
 
 
+class TestSmallMergesIntoALargeTable:
+    SPEC = TableSpec("scores", "Scores", ("id",), "id bigint, score bigint, note string")
+    ROWS = 50_000
+
+    @pytest.fixture
+    def scores(self, request, spark, namespace):
+        rows = spark.range(self.ROWS).selectExpr("id", "xxhash64(id) AS score", "'old' AS note")
+        return namespace.save(replace(self.SPEC, buckets=getattr(request, "param", None)), rows)
+
+    def merge(self, table, *keys, note="new"):
+        upsert(table, frame(table.spark, self.SPEC.schema, [(key, 0, note) for key in keys]))
+
+    def changes(self, table):
+        return tuples(table.spark.sql(f"SELECT id, note FROM {table.identifier} WHERE note != 'old'"))
+
+    @pytest.mark.parametrize("scores", [None, 4], indirect=True)
+    def test_a_merge_costs_what_its_batch_costs_and_sql_sees_it(self, spark, namespace, scores):
+        spec = scores.spec
+        with rows_moved(spark) as moved:
+            self.merge(scores, 7, 8, -1)
+            self.merge(scores, 8, 9, note="newer")
+        assert 0 < moved["written"] and max(moved.values()) < 50
+        assert self.changes(scores) == [(-1, "new"), (7, "new"), (8, "newer"), (9, "newer")]
+        assert (scores.read().count(), scores.spec, namespace.tables()) == (self.ROWS + 1, spec, [scores])
+
+    def test_every_other_kind_of_write_keeps_the_recent_rows(self, spark, scores):
+        self.merge(scores, 1)
+        upsert(scores, frame(spark, "id bigint, note string", [(2, "part")]), SchemaChange.KEEP_STORED)
+        reader = scores.read()
+        assert scores.is_layered and maintenance.compact(scores) and not scores.is_layered
+        self.merge(scores, 3)
+        scores.append_records({"id": -4, "note": "appended"})
+        self.merge(scores, 5)
+        upsert(scores, frame(spark, "id bigint, legs int", [(1, 4)]), SchemaChange.ADD_COLUMNS)
+        assert self.changes(scores) == [(-4, "appended"), (1, "new"), (2, "part"), (3, "new"), (5, "new")]
+        assert (scores.read().where("score IS NOT NULL").count(), reader.count()) == (self.ROWS, self.ROWS)
+
+    def test_the_recent_rows_are_folded_in_before_they_outgrow_the_table(self, spark, scores):
+        layered = []
+        for first in range(0, 20_000, 5_000):
+            upsert(scores, spark.range(first, first + 5_000).selectExpr("id", "xxhash64(-id) score", "'new' note"))
+            layered.append(scores.is_layered)
+        assert layered == [True, True, False, True]
+        assert tuples(scores.read().groupBy("note").count()) == [("new", 20_000), ("old", 30_000)]
+
+    def test_a_stopped_merge_leaves_nothing_that_a_later_one_shows(self, scores):
+        with stopping(Table, "_swap_in"):
+            self.merge(scores, 1)
+        assert self.changes(scores) == []
+        self.merge(scores, 2)
+        assert self.changes(scores) == [(2, "new")]
+
+    def test_buckets_grow_with_the_table(self, scores):
+        for _ in range(2):
+            maintenance.grow_buckets(scores, bucket_bytes=250_000)
+        assert (scores.spec.buckets, scores.read().count()) == (4, self.ROWS)
+
+
 def test_append_new_skips_stored_keys(spark, pets):
     append_new(pets, frame(spark, PETS.schema, [(2, "again", 0), (3, "Kit", 1)]))
     assert tuples(pets.read()) == [*STORED, (3, "Kit", 1)]
@@ -188,6 +258,27 @@ class TestPublication:
             (3, "incremental", "success", ["id"]),
         ]
 
+    def test_a_row_that_appears_late_with_the_last_arrival_time_is_published(self, namespace, publication):
+        self.deliver(namespace, (3, at(2), 30, at(2)))
+        publication.increment()
+        assert tuples(publication.table.read(), "value", "refresh_number") == [(10, 1), (20, 1), (30, 2)]
+
+    def test_a_row_without_a_time_is_the_oldest_and_other_columns_are_refused(self, spark, publication):
+        publication.merge(frame(spark, self.FEED.schema, [(1, None, 0), (3, None, 30), (4, None, 0), (4, at(1), 40)]))
+        with pytest.raises(MergeError, match="value"):
+            publication.merge(frame(spark, "id bigint, valid timestamp", [(1, at(9))]))
+        assert tuples(publication.table.read(), "value") == [(10,), (20,), (30,), (40,)]
+
+    def test_a_small_batch_moves_few_rows_of_a_large_serving_table(self, spark, namespace):
+        times = {"valid": F.lit(at(2)), "arrived": F.lit(at(2))}
+        namespace.save(self.FEED, spark.range(80_000).withColumn("value", F.hash("id")).withColumns(times))
+        publication = Publication(namespace, "feed", "served", ["id"], newest_by="valid", arrived_at="arrived")
+        publication.full_copy()
+        with rows_moved(spark) as moved:
+            publication.merge(frame(spark, self.FEED.schema, [(7, at(3), 0)] * 2))
+        assert moved["read"] < 80_000 / 6 and moved["shuffled"] < 50 and moved["written"] == 2
+        assert tuples(publication.table.read().groupBy("refresh_number").count()) == [(1, 79_999), (2, 1)]
+
     def test_the_log_does_not_pile_up_files(self, namespace, publication, monkeypatch):
         monkeypatch.setattr(serving, "REFRESHES_PER_COMPACTION", 3)
         for _ in range(3):

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from churnmill.functions.clock import SECONDS_PER_DAY
 from churnmill.jobs.tables import CUSTOMER_FEATURES
+from churnmill.monitoring.alerts import ALERT_HISTORY
 from churnmill.plans.extract import feature_table, register_model_in_service
 from churnmill.plans.statements import statement
 from churnmill.sources.files import read_source
@@ -29,7 +30,7 @@ STREAMS = {
     ),
     "stream_customer_features": (
         "raw_transactions",
-        lambda stream, namespace: features.maintain_customer_features(stream, namespace, TODAY),
+        lambda stream, namespace: features.maintain_customer_features(stream, namespace, TODAY, keep_invalid=True),
         lambda namespace: namespace[CUSTOMER_FEATURES.name],
     ),
     "stream_event_features": (
@@ -87,24 +88,59 @@ def test_a_stream_resumes_without_losing_old_files_or_doubling(spark, namespace,
     assert_same_table(result(namespace).select(*expected.column_names), expected)
 
 
-def test_a_window_has_one_alert_for_as_long_as_it_is_unhealthy(spark, namespace, tmp_path):
+def monitor(namespace, folder, *changes, backfill=False):
+    """Run the monitoring stream on more requests, each healthy but for what its entry says."""
+    healthy = {"endpoint_name": "main", "inference_time_ms": 20.0, "endpoint_state": "READY", "prediction": 1}
+    requests = [healthy | {"request_id": number} | change for number, change in enumerate(changes)]
+    source(namespace.spark, "inference_log", requests).write.mode("append").parquet(str(folder))
+    log = stream_folder(namespace.spark, str(folder), "inference_log")
+    monitoring.monitor_endpoints(log, namespace, backfill=backfill).awaitTermination()
+
+
+def test_a_window_has_one_alert_for_as_long_as_it_is_unhealthy(namespace, tmp_path):
     def alerts_after(minute, state):
-        request = {
-            "request_id": minute,
-            "endpoint_name": "main",
-            "prediction_timestamp": at(31, 8, minute),
-            "inference_time_ms": 20.0,
-            "endpoint_state": state,
-        }
-        source(spark, "inference_log", [request]).write.mode("append").parquet(str(tmp_path))
-        log = stream_folder(spark, str(tmp_path), "inference_log")
-        monitoring.monitor_endpoints(log, namespace).awaitTermination()
+        monitor(namespace, tmp_path, {"prediction_timestamp": at(31, 8, minute), "endpoint_state": state})
         return namespace[monitoring.WINDOW_ALERTS.name]
 
     raised = only(alerts_after(5, "NOT_READY"))
     assert (raised["window_start"], raised["severity"]) == (at(31, 8), "critical")
     assert only(alerts_after(1, "READY")) == raised
     assert alerts_after(14, "READY").isEmpty()
+    assert tuples(namespace[ALERT_HISTORY.name], "checked_at", "check_name", "subject") == [(at(31, 8), "endpoint", "main")]
+
+
+def test_a_batch_rewrites_only_its_own_hour_and_day_and_all_rules_apply(namespace, tmp_path):
+    times = [at(25, 8), at(31, 8), at(31, 9)]
+    monitor(namespace, tmp_path, *({"prediction_timestamp": time} for time in times), backfill=True)
+    monitor(namespace, tmp_path, {"prediction_timestamp": at(31, 9)})
+    tables = [namespace.table(spec.name) for spec in (monitoring.REQUEST_COUNTS, monitoring.WINDOW_HEALTH)]
+    before = [table.data_folders() for table in tables]
+    monitor(namespace, tmp_path, {"prediction_timestamp": at(31, 8, 1), "inference_time_ms": 1020.0, "prediction": 0})
+
+    rewritten = [folder.split("window_date=")[1] for t, old in zip(tables, before) for folder in t.data_folders() - old]
+    assert rewritten == ["2025-12-31/window_hour=8", "2025-12-31"]
+    assert tuples(tables[1].read(), "window_start", "requests", "p95_latency_ms") == [
+        (at(25, 8), 1, 20.0),
+        (at(31, 8), 2, 970.0),
+        (at(31, 9), 2, 20.0),
+    ]
+    assert tuples(namespace[ALERT_HISTORY.name], "check_name", "checked_at", "metric_value") == [
+        ("drift", at(31, 9), 0.25),
+        ("endpoint", at(31, 8), 0.0),
+        ("latency", at(31, 8), 970.0),
+    ]
+
+
+def test_the_batches_of_scored_events_are_folded_by_day(spark, namespace, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "BATCHES_PER_FOLD", 2)
+    namespace.serving().ensure(CUSTOMER_FEATURES)
+    register_model_in_service(namespace)
+    for batch, days in enumerate([(30, 31), (31,), (31,)]):
+        rows = [{"event_id": f"{batch} {day}", "received_timestamp": at(day)} for day in days]
+        source(spark, "stream_events", rows).write.mode("append").parquet(str(tmp_path))
+        scoring.score_events(stream_folder(spark, str(tmp_path), "stream_events"), namespace).awaitTermination()
+    stored = tuples(namespace[scoring.EVENT_PREDICTIONS.name], "event_id", "batch_id")
+    assert stored == [("0 30", 0), ("0 31", 1), ("1 31", 1), ("2 31", 2)]
 
 
 def test_late_events_count_and_late_copies_do_not(spark, namespace, tmp_path):
