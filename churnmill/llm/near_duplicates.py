@@ -5,15 +5,16 @@
    document must share some, so a line that a third of the corpus has makes no long list.
 3. Each document is compared with one *leader*, the most typical member of its longest list. That connects a group
    of near copies, however large, with one comparison for each member.
-4. Lists that still hold several components are finished exactly: documents outside a list's largest component
-   visit the bounded blocks in which its other members reside.
+4. Lists that still hold several components are finished exactly. A document outside a list's largest component
+   first counts its shingles that any other component has. That bounds the size of a partner, and rules out the
+   many documents that merely share a passage. The rest visit the followers of the leaders in their lists.
 
 A comparison is the union-sketch estimate and then, for the pairs that pass it, the Jaccard index of the full sets.
-No step emits the pairs of a list, and no task holds more than one block and its share of visitors.
+No step emits the pairs of a list, and no task holds more than one block of followers and one of visitors.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.llm.batches import with_computed
@@ -51,10 +52,13 @@ def find_near_duplicates(
 
         suspect_texts = texts.join(broadcast_if_few(suspects.select("doc_id")), "doc_id", "left_semi").distinct()
         sets = keep(with_computed(suspect_texts, ["text"], similarity.full_sets, "shingles array<bigint>").drop("text"))
-        groups = connected_components(_links_to_leaders(suspects, distinct, sets, similarity, keep), keep)
-        residents = keep(_residents(suspects, groups, block_documents, keep))
-        visits = keep(_visits(postings, residents, keep))
-        remaining = _links_in_blocks(visits, residents, sets, similarity, block_documents, keep)
+        followers = suspects.where("doc_id != leader").withColumn("component", F.col("doc_id"))
+        leaders = followers.selectExpr("leader", "leader AS doc_id", "leader AS component", "1D AS weight").distinct()
+        groups = connected_components(_compare(leaders, followers, sets, similarity, block_documents, keep), keep)
+
+        unsettled = keep(_unsettled(postings, suspects, groups, keep))
+        hopeful = keep(_hopeful(unsettled, sets, similarity, keep))
+        remaining = _compare(keep(_visits(unsettled, hopeful, keep)), hopeful, sets, similarity, block_documents, keep)
 
         components = connected_components(copies.union(groups).union(remaining), keep)
         labelled = lookup_join(sketched.select("doc_id", "n_shingles"), components, ["doc_id"])
@@ -105,6 +109,7 @@ def _postings(distinct: DataFrame, similarity: Similarity, keep: Store) -> DataF
     shared = lookup_join(values, frequencies, ["value"], "inner")
     by_document = shared.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"),
+        F.min("n_shingles").alias("fewest_shingles"),
         F.min(similarity.overlap_needed(F.col("n_shingles"))).alias("needed"),
         F.sort_array(F.collect_list(F.struct("frequency", "value")))["value"].alias("values"),
     )
@@ -112,6 +117,7 @@ def _postings(distinct: DataFrame, similarity: Similarity, keep: Store) -> DataF
     own_values = F.least("n_shingles", F.lit(similarity.sketch_size)) - F.size("values")
     return by_document.where(F.size("values") >= F.col("needed")).select(
         "doc_id",
+        "fewest_shingles",
         F.greatest(F.lit(1.0), F.col("n_shingles") / ORDINARY_SHINGLES).alias("weight"),
         meetings.alias("meetings"),
         # Lowest for the documents with the fewest values of their own; the low bits break ties.
@@ -127,70 +133,71 @@ def _choose_leaders(postings: DataFrame, keep: Store) -> DataFrame:
     return listed.groupBy("doc_id", "weight").agg(F.max(F.struct("length", "leader"))["leader"].alias("leader"))
 
 
-def _links_to_leaders(
-    suspects: DataFrame, distinct: DataFrame, sets: DataFrame, similarity: Similarity, keep: Store
-) -> DataFrame:
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        values = table.select("doc_id", column)
-        with_leader = lookup_join(pairs, values.toDF("leader", "other"), ["leader"], "inner")
-        return with_leader.join(values.toDF("doc_id", "own"), "doc_id")
-
-    own, other = F.col("own"), F.col("other")
-    proposed = with_both(suspects.where("doc_id != leader").select("doc_id", "leader"), distinct, "sketch")
-    likely = keep(proposed.where(similarity.may_hold(own, other)).select("doc_id", "leader"))
-    sizes = (F.size(shingles).cast("bigint") for shingles in (F.array_intersect(own, other), own, other))
-    verified = with_both(likely, sets.where(F.size("shingles") > 0), "shingles").where(similarity.holds(*sizes))
-    return verified.select("doc_id", "leader")
-
+def _unsettled(postings: DataFrame, suspects: DataFrame, groups: DataFrame, keep: Store) -> DataFrame:
+    """The postings of the lists that hold several components, with each document's `leader` and `component`.
 
-def _residents(suspects: DataFrame, groups: DataFrame, block_documents: int, keep: Store) -> DataFrame:
-    """Each suspect's `component` so far, its `standing`, which is lowest for the largest component, and its `block`."""
+    `standing` is lowest for the largest component. A document `is_outside` of a list's largest one or not.
+    """
     placed = suspects.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
-    followers = keep(groups.groupBy(F.col("component_id").alias("component")).count())
-    sized = keep(lookup_join(placed, followers, ["component"]))
-    pieces = keep(_pieces(suspects, "leader", block_documents))
-    return lookup_join(sized, pieces, ["leader"], "inner").select(
-        "doc_id",
-        "weight",
-        "component",
-        F.struct((-F.coalesce("count", F.lit(0))).alias("size"), "component").alias("standing"),
-        F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))).alias("block"),
-    )
+    sizes = keep(groups.groupBy(F.col("component_id").alias("component")).count())
+    standing = F.struct((-F.coalesce("count", F.lit(0))).alias("size"), "component").alias("standing")
+    ranked = lookup_join(placed, sizes, ["component"]).select("doc_id", "leader", "component", standing)
+    posted = keep(postings.drop("oddness").join(ranked, "doc_id"))
+    lists = posted.groupBy("value").agg(F.min("standing").alias("largest"), F.max("standing").alias("smallest"))
+    mixed = lookup_join(posted, keep(lists.where("largest != smallest").drop("smallest")), ["value"], "inner")
+    return mixed.withColumn("is_outside", F.col("standing") != F.col("largest")).drop("largest")
 
 
-def _visits(postings: DataFrame, residents: DataFrame, keep: Store) -> DataFrame:
-    """For each document, the blocks with which it shares enough lists and in which a larger component resides."""
-    posted = keep(postings.select("value", "doc_id", "meetings").join(residents, "doc_id"))
-    lists = posted.groupBy("value").agg(F.min("standing").alias("largest"), F.max("standing").alias("smallest"))
-    mixed = keep(lists.where("largest != smallest").drop("smallest"))
-    unsettled = keep(lookup_join(posted, mixed, ["value"], "inner"))
-    blocks = keep(unsettled.groupBy("value", "block").agg(F.min("standing").alias("largest_resident")))
-    outsiders = unsettled.where("standing != largest").drop("block")
-    met = lookup_join(outsiders, blocks, ["value"], "inner").where("largest_resident < standing")
-    overlaps = met.groupBy("block", "doc_id", "component", "weight", "meetings").count()
-    return overlaps.where("count >= meetings").select("block", "doc_id", "component", "weight")
+def _hopeful(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
+    """The unsettled documents that may have a link left. A partner of an outsider has at most `reach` shingles."""
+    by_document = unsettled.groupBy("doc_id", "leader", "component", "weight")
+    documents = keep(by_document.agg(F.bool_or("is_outside").alias("is_outsider")))
+    shingles = sets.join(broadcast_if_few(documents), "doc_id").select(
+        "doc_id", "component", "is_outsider", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    shared = lookup_join(shingles.where("is_outsider"), keep(spread.where("is_shared")), ["shingle"], "left_semi")
+    count, size = F.col("count"), F.col("size")
+    possible = shared.groupBy("doc_id", "size").count().where(similarity.holds(count, size, count))
+    reaches = possible.groupBy("doc_id").agg(F.max(similarity.largest_partner(count, size)).alias("reach"))
+    return documents.join(reaches, "doc_id", "left").where("NOT is_outsider OR reach IS NOT NULL")
+
+
+def _visits(unsettled: DataFrame, hopeful: DataFrame, keep: Store) -> DataFrame:
+    """For each outsider, every `leader` whose followers meet it in enough lists and may hold a partner for it."""
+    posted = keep(unsettled.join(broadcast_if_few(hopeful.select("doc_id", "reach")), "doc_id"))
+    followers = posted.groupBy("value", "leader").agg(
+        F.min("standing").alias("best_standing"), F.min("fewest_shingles").alias("shortest")
+    )
+    met = lookup_join(posted.where("is_outside").drop("leader"), keep(followers), ["value"], "inner")
+    worthwhile = met.where("best_standing < standing AND shortest <= reach")
+    return worthwhile.groupBy("leader", "doc_id", "component", "weight", "meetings").count().where("count >= meetings")
 
 
-def _links_in_blocks(
-    visits: DataFrame, residents: DataFrame, sets: DataFrame, similarity: Similarity, block_documents: int, keep: Store
+def _compare(
+    visitors: DataFrame, followers: DataFrame, sets: DataFrame, similarity: Similarity, block_documents: int, keep: Store
 ) -> DataFrame:
-    """A block with many visitors receives them in several sittings, each in a task of its own."""
-    pieces = keep(_pieces(visits, "block", block_documents))
-    visitors = lookup_join(visits, pieces, ["block"], "inner").withColumns(
-        {"sitting": F.pmod(F.xxhash64("doc_id", "block"), F.col("pieces")), "is_visitor": F.lit(True)}
-    )
-    hosts = residents.join(pieces, "block").withColumns(
-        {"sitting": F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)), "is_visitor": F.lit(False)}
+    """Links that join the components of each `leader`'s visitors with those of its similar followers.
+
+    Both sides are dealt into blocks, and each block of visitors meets each block of followers as a group of its own.
+    """
+    columns, is_visitor = ["leader", "doc_id", "component", "weight"], F.col("is_visitor")
+    sides = visitors.select(*columns, F.lit(True).alias("is_visitor")).union(followers.select(*columns, F.lit(False)))
+
+    def blocks_of(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("weight"))) / block_documents)
+
+    blocks = sides.groupBy("leader").agg(blocks_of(is_visitor).alias("visiting"), blocks_of(~is_visitor).alias("hosting"))
+    visiting, hosting = F.col("visiting"), F.col("hosting")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(is_visitor, visiting).otherwise(hosting))
+    meetings = F.when(is_visitor, F.sequence(own * hosting, (own + 1) * hosting - 1))
+    meetings = meetings.otherwise(F.sequence(own, visiting * hosting - 1, hosting))
+    dealt = lookup_join(sides, keep(blocks.dropna()), ["leader"], "inner").withColumn("meetings", meetings)
+    present = dealt.join(sets.where(F.size("shingles") > 0), "doc_id").select(
+        "leader", F.explode("meetings").alias("meeting"), "is_visitor", "component", "shingles"
     )
-    columns = ["block", "sitting", "is_visitor", "doc_id", "component"]
-    present = visitors.select(columns).union(hosts.select(columns)).join(sets.where(F.size("shingles") > 0), "doc_id")
 
     def link(rows: pa.Table) -> pa.Table:
         return similarity.link_block(rows)
 
-    return present.groupBy("block", "sitting").applyInArrow(link, "doc_id bigint, other_id bigint")
-
-
-def _pieces(rows: DataFrame, key: str, block_documents: int) -> DataFrame:
-    """Into how many `pieces` the documents of each key must be dealt so that each is about one block."""
-    return rows.groupBy(key).agg(F.ceil(F.sum("weight") / block_documents).alias("pieces"))
+    return present.groupBy("leader", "meeting").applyInArrow(link, "doc_id bigint, other_id bigint")

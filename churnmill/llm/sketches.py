@@ -3,6 +3,7 @@
 import hashlib
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -27,7 +28,7 @@ class Similarity:
     sketch_size: int = 64
     miss_rate: float = 1e-7
 
-    @property
+    @cached_property
     def least_shared(self) -> int:
         """How many values of a full union sketch must lie in both sets: a quantile of the binomial distribution."""
         size, chance = self.sketch_size, self.percent / 100
@@ -66,18 +67,21 @@ class Similarity:
         estimated = F.least(n_shingles, F.lit(self.sketch_size)) * self.least_shared / self.sketch_size
         return F.ceil(F.when(union_fits, n_shingles * self.percent / 100).otherwise(estimated)).cast("int")
 
-    def may_hold(self, sketch: Column, other: Column) -> Column:
-        """The estimate: enough of the smallest values of the union lie in both sketches."""
-        union = F.slice(F.sort_array(F.array_union(sketch, other)), 1, self.sketch_size)
-        shared = F.array_intersect(F.array_intersect(sketch, other), union)
-        return self.sketch_size * F.size(shared) >= self.least_shared * F.size(union)
-
     def holds(self, shared: Column | int, size: Column | int, other_size: Column | int) -> Column | bool:
         """The exact test, from the sizes of two sets and of their intersection."""
         return (100 + self.percent) * shared >= self.percent * (size + other_size)
 
+    def largest_partner(self, shared: Column, size: Column) -> Column:
+        """The size of the largest set that is similar to one of `size` if they have no more than `shared` in common."""
+        return F.floor((100 + self.percent) * shared / self.percent) - size
+
+    def likely_partners(self, shingles: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which rows of a matrix of sketches, padded at the end, pass the estimate against a set, likeliest first."""
+        estimates = _union_estimates(shingles[: self.sketch_size], sketches, sizes)
+        return np.argsort(-estimates)[: np.count_nonzero(estimates >= self.least_shared / self.sketch_size)]
+
     def link_block(self, rows: pa.Table) -> pa.Table:
-        """Compare each visitor with the block's residents, and return enough links to join all similar components.
+        """Compare each visitor with the other rows, and return enough links to join all similar components.
 
         The rows have a `component`, `shingles` and `is_visitor`. Pairs that are connected already are skipped,
         so a block of copies costs one exact comparison for each.
@@ -89,13 +93,11 @@ class Similarity:
         for row, shingles in enumerate(sets):
             sketches[row, : len(shingles)] = shingles[: self.sketch_size]
 
-        links, least_estimate = [], self.least_shared / self.sketch_size
+        links = []
         for visitor in np.flatnonzero(is_visitor):
             sizes_allow = self.holds(np.minimum(sizes, sizes[visitor]), sizes, sizes[visitor])
             others = np.flatnonzero(~is_visitor & sizes_allow & (components != components[visitor]))
-            estimates = _union_estimates(sets[visitor][: self.sketch_size], sketches[others], sizes[others])
-            likeliest_first = np.argsort(-estimates)[: np.count_nonzero(estimates >= least_estimate)]
-            for other in others[likeliest_first]:
+            for other in others[self.likely_partners(sets[visitor], sketches[others], sizes[others])]:
                 pair = components[visitor], components[other]
                 if pair[0] != pair[1] and self.holds(_shared(sets[visitor], sets[other]), sizes[visitor], sizes[other]):
                     links.append(pair)

@@ -4,8 +4,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
+from churnmill.llm import near_duplicates
 from churnmill.llm.components import connected_components
 from churnmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from churnmill.llm.queries import near_duplicate_groups
@@ -70,14 +70,26 @@ def test_null_and_repeated_ids_leave_one_row_of_each_group(spark):
     assert tuples(kept, "doc_id", "text") == [(-(2**63), a), (5, b), (11, None), (None, a), (None, a)]
 
 
-def test_pairs_at_the_threshold_pass_the_estimate_and_distant_ones_do_not(spark):
+def test_documents_that_only_share_a_passage_or_have_drifted_from_a_group_visit_nobody(spark, monkeypatch):
+    passage, base = prose("passage", 100), prose("base", 150)
+    texts = [
+        *(f"{passage} {prose(number, 25)}" for number in range(150)),
+        base,
+        *(edited(base, [number], number) for number in range(150)),
+        *(edited(base, range(5 + number % 20, 145, 25), f"far{number}") for number in range(150)),
+    ]
+    visits, find_visits = [], near_duplicates._visits
+    monkeypatch.setattr(near_duplicates, "_visits", lambda *a: visits.append((rows := find_visits(*a)).count()) or rows)
+    assert tuples(find_near_duplicates(documents(spark, texts), block_documents=16)) == brute_force(enumerate(texts))
+    assert visits == [0]
+
+
+def test_pairs_at_the_threshold_pass_the_estimate_and_distant_ones_do_not():
     draws, similarity = np.random.default_rng(0), Similarity()
-    pairs = []
     for shared in [750] * 300 + [150] * 300:
         values, own = draws.integers(-(2**63), 2**63, 1000), (1000 - shared) // 2
-        pairs.append((shared, np.sort(values[:-own])[:64].tolist(), np.sort(values[own:])[:64].tolist()))
-    rows = frame(spark, "shared int, a array<bigint>, b array<bigint>", pairs)
-    assert tuples(rows.where(similarity.may_hold(F.col("a"), F.col("b"))).groupBy("shared").count()) == [(750, 300)]
+        sketch = np.sort(values[own:])[None, :64]
+        assert len(similarity.likely_partners(np.sort(values[:-own]), sketch, np.array([1000 - own]))) == (shared == 750)
 
 
 def test_a_block_of_near_copies_yields_one_link_for_each():
