@@ -29,24 +29,43 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(first, end - first)
 
 
+def windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, gathered until they hold `size` bytes."""
+    window, held = [], 0
+    for batch in batches:
+        window.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield window
+            window, held = [], 0
+    if window:
+        yield window
+
+
 def with_computed(
-    rows: DataFrame,
-    inputs: Sequence[Column | str],
-    compute: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, inputs: Sequence[Column | str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same name.
 
     `compute` gets slices of the `inputs`, one of which is named `text`, and returns a value per row for each
     new column. All other columns stay in the JVM.
     """
+    return with_streamed(rows, inputs, lambda batches: map(compute, batches), schema)
+
+
+def with_streamed(
+    rows: DataFrame,
+    inputs: Sequence[Column | str],
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """As `with_computed`, for a function that reads some slices ahead of the values that it yields."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in slices(map(pa.RecordBatch.from_struct_array, structs), slice_bytes):
-            yield pa.record_batch(dict(compute(batch)), arrow_schema).to_struct_array()
+        for columns in compute(slices(map(pa.RecordBatch.from_struct_array, structs))):
+            yield pa.record_batch(dict(columns), arrow_schema).to_struct_array()
 
     # Spark would otherwise run the function a second time in order to push a filter on its result down.
     computed = F.arrow_udf(run, fields).asNondeterministic()(F.struct(*inputs))

@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-A task cuts its texts at white space and encodes only the distinct chunks that it has not met yet: their words go
-into a trie, where shared prefixes are encoded once (see `merges`). Nothing is shuffled. The ``tokenizers`` library
+A task takes a window of texts at a time, cuts them at white space and encodes only the distinct chunks: their words
+go into a trie, where shared prefixes are encoded once (see `merges`). Nothing is shuffled. The ``tokenizers`` library
 only normalises chunks and splits them into words, so that both follow the Unicode tables the vocabulary was made with.
 """
 
@@ -9,6 +9,9 @@ import json
 import os
 import re
 from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import count
 from pathlib import Path
 
@@ -19,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnmill.llm.batches import Columns, list_array, offsets_of, with_computed
+from churnmill.llm.batches import Columns, list_array, offsets_of, windows, with_streamed
 from churnmill.llm.merges import MergeTable
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# A task forgets the chunks that it has encoded once they take about this much memory.
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 130
+# The more text is taken at a time, the more its words repeat. A task needs about ten times this much memory.
+WINDOW_BYTES = 32 << 20
+# A window's trie is built and walked one range of words at a time, so that only this many words' nodes exist at once.
+WORDS_PER_BRANCH = 4_096
+TOKEN_LISTS = pa.list_(pa.int32())
 
 # Byte-level vocabularies write a printable Latin-1 byte as itself, and the other bytes as U+0100, U+0101, ...
 PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -39,7 +44,11 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     the folder that the environment variable ``TOKENIZER_DIR`` names; only the submitting process reads it.
     """
     codec = Codec(tokenizer_path)
-    return with_computed(documents, ["text"], lambda batch: {"ids": codec.encode(batch["text"])}, "ids array<int>")
+
+    def one_way(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"ids": ids} for ids in codec.encode_batches(batches))
+
+    return with_streamed(documents, ["text"], one_way, "ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -53,12 +62,12 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
     """`encode` and `decode` in one pass. Also adds `packed_ids`: the ids as little-endian 32-bit integers."""
     codec = Codec(tokenizer_path)
 
-    def both_ways(batch: pa.RecordBatch) -> Columns:
-        ids = codec.encode(batch["text"])
-        packed = _binaries(pa.py_buffer(ids.values.to_numpy().astype("<u4")), 4 * ids.offsets.to_numpy())
-        return {"ids": ids, "packed_ids": packed, "decoded": codec.decode(ids)}
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for ids in codec.encode_batches(batches):
+            packed = _binaries(pa.py_buffer(ids.values.to_numpy().astype("<u4")), 4 * ids.offsets.to_numpy())
+            yield {"ids": ids, "packed_ids": packed, "decoded": codec.decode(ids)}
 
-    return with_computed(documents, ["text"], both_ways, "ids array<int>, packed_ids binary, decoded string")
+    return with_streamed(documents, ["text"], both_ways, "ids array<int>, packed_ids binary, decoded string")
 
 
 class Codec:
@@ -68,23 +77,18 @@ class Codec:
         path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
         self._description = path.read_text(encoding="utf-8")
         _check_supported(json.loads(self._description))
-        self._vocabulary: _Vocabulary | None = None
-        self._encoded: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
 
-    @property
+    @cached_property
     def vocabulary(self) -> "_Vocabulary":
-        if self._vocabulary is None:
-            self._vocabulary = _Vocabulary(json.loads(self._description))
-        return self._vocabulary
+        return _Vocabulary(json.loads(self._description))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, first_chunks = _cut_at_white_space(texts)
-        coded = chunks.dictionary_encode()
-        packed = self._encode_distinct(coded.dictionary.to_pylist())
-        distinct = list_array(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
-        by_chunk = distinct.take(coded.indices)
-        return pa.ListArray.from_arrays(by_chunk.offsets.take(first_chunks), by_chunk.values)
+        return next(self._encode_together([texts]))
+
+    def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+        """The ids of each batch's `text` column."""
+        for window in windows(batches, WINDOW_BYTES):
+            yield from self._encode_together([batch["text"] for batch in window])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         spellings = self.vocabulary.spellings
@@ -96,14 +100,14 @@ class Codec:
             return pc.binary_join(tokens, b" ").view(pa.string())
         return pa.array([raw.decode(errors="replace") for raw in pc.binary_join(tokens, b"").to_pylist()], pa.string())
 
-    def _encode_distinct(self, chunks: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > CACHE_BYTES:
-            self._encoded, self._cached_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._encoded]
-        packed = self.vocabulary.encode_chunks(new)
-        self._encoded.update(zip(new, packed))
-        self._cached_bytes += CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
-        return [self._encoded[chunk] for chunk in chunks]
+    def _encode_together(self, columns: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
+        chunks, first_chunks = zip(*map(_cut_at_white_space, columns))
+        coded = pa.concat_arrays(chunks).dictionary_encode()
+        del chunks
+        distinct, start = self.vocabulary.encode_chunks(coded.dictionary), 0
+        for firsts in first_chunks:
+            yield _joined(distinct.take(coded.indices.slice(start, firsts[-1])), firsts)
+            start += firsts[-1]
 
 
 class _Vocabulary:
@@ -137,14 +141,23 @@ class _Vocabulary:
             tokens = [token if token in self._added else token.translate(to_bytes).encode("latin-1") for token in tokens]
         self.spellings = pa.array(tokens, pa.binary())
 
-    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each chunk, packed."""
-        pieces = [self._pieces(chunk.decode(errors="replace")) for chunk in chunks]
-        words = list({piece for chunk in pieces for piece in chunk} - set(self._added.values()))
-        symbols = ([*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]] for word in words)
-        packed = {word: array("i", tokens).tobytes() for word, tokens in zip(words, self._merges.encode(symbols))}
-        packed |= {number: array("i", [number]).tobytes() for number in self._added.values()}
-        return [b"".join(map(packed.__getitem__, chunk)) for chunk in pieces]
+    def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk. Every distinct word is encoded once, beside those with the same beginning."""
+        numbers, pieces, ends = defaultdict(count().__next__), array("i"), array("i", [0])
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            pieces.extend(map(numbers.__getitem__, self._pieces(chunk.decode(errors="replace"))))
+            ends.append(len(pieces))
+        added = [piece for piece in numbers if isinstance(piece, int)]
+        words = sorted(piece for piece in numbers if isinstance(piece, str))
+        encoded = [pa.array([[token] for token in added], TOKEN_LISTS)]
+        for first in range(0, len(words), WORDS_PER_BRANCH):
+            branch = map(self._symbols, words[first : first + WORDS_PER_BRANCH])
+            encoded.append(pa.array(self._merges.encode(branch), TOKEN_LISTS))
+        places = np.argsort([numbers[piece] for piece in (*added, *words)])
+        return _joined(pa.concat_arrays(encoded).take(places[np.asarray(pieces)]), np.asarray(ends))
+
+    def _symbols(self, word: str) -> list[int]:
+        return [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]]
 
     def _pieces(self, chunk: str) -> list[str | int]:
         """The chunk's words in the vocabulary's letters, with the ids of added tokens between them."""
@@ -198,6 +211,11 @@ def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return _binaries(pa.py_buffer(raw), cuts), np.searchsorted(cuts, text_offsets)
 
 
+def _joined(lists: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """Consecutive lists as one, for each range between neighbouring `firsts`."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+
+
 def _binaries(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
     """The bytes between neighbouring offsets, without copying them."""
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])

@@ -90,11 +90,15 @@ def test_null_and_unknown_ids_give_no_text(spark):
     assert tuples(bpe.decode(rows), "n", "decoded") == [(0, ""), (1, '! "')]
 
 
-def test_forgetting_encoded_chunks_changes_nothing(both, monkeypatch):
+@pytest.mark.parametrize("window_bytes", [1, 40, 1_000])
+def test_the_sizes_of_windows_and_branches_change_nothing(both, monkeypatch, window_bytes):
     codec, library = both
-    monkeypatch.setattr(bpe, "CACHE_BYTES", 0)
-    for text in ("a lower bound", "a lowest bound"):
-        assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", window_bytes)
+    monkeypatch.setattr(bpe, "WORDS_PER_BRANCH", 2)
+    columns = [["a lower bound", ""], [""], ["a lowest bound<|endoftext|>"], ["low", "bounds"]]
+    encoded = codec.encode_batches(pa.record_batch({"text": texts}) for texts in columns)
+    expected = [[library.encode(text, add_special_tokens=False).ids for text in texts] for texts in columns]
+    assert [ids.to_pylist() for ids in encoded] == expected
 
 
 def test_a_tokenizer_of_another_kind_is_refused(tmp_path):
