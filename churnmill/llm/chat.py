@@ -9,7 +9,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.stats import quotient
 from churnmill.llm.expressions import let, running_totals
+from churnmill.llm.tables import broadcast_if_few, store
+from churnmill.operators import cumulative
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1_024
@@ -20,34 +23,30 @@ MESSAGES = "array<struct<role: string, texts: array<string>>>"
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The `conv_id`, `part`, `transcript` and `loss_spans` of rows with `conv_id`, `turn`, `role` and `text`.
+    """The transcripts of rows with `conv_id`, `turn`, `role` and `text`.
 
-    `loss_spans` has the (`start`, `end`) of each text of the trained role, in code points of the transcript.
+    The columns are `conv_id`, `part`, `n_parts`, `transcript` and `loss_spans`, which has the (`start`, `end`) of each
+    text of the trained role, in code points of the transcript.
 
-    An ordinary conversation gives one row. So that no task gathers an endless one, each range of `turns_per_part`
-    turn numbers is a part with a transcript of its own; the parts, concatenated in order, are the conversation.
+    An ordinary conversation gives one row. So that no task gathers an endless one, every `turns_per_part` turns are
+    a part with a transcript of its own; the parts, concatenated in order, are the conversation.
 
-    Turns are ordered by number, null first, then by role and text; repeated rows all stay. A null role or text is
-    empty, and rows without a `conv_id` form one conversation. Other columns are ignored.
+    Turns are ordered by number, null first, and ties in a fixed order by role and text; repeated rows all stay. A null
+    role or text is empty, and rows without a `conv_id` form one conversation. Other columns are ignored.
     """
     turn = F.struct("turn", _or_empty("role").alias("role"), _or_empty("text").alias("text"))
-    part = part_number(turns_per_part).alias("part")
-    gathered = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parted = _with_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+    gathered = parted.groupBy("conv_id", "part", "n_parts").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     rendered = gathered.withColumn("pieces", _pieces(_merge_adjacent(F.col("turns")), trained_role))
     return rendered.select(
         "conv_id",
         "part",
+        "n_parts",
         F.array_join("pieces.text", "").alias("transcript"),
         _trained_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
-def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part that a row's `turn` belongs to. Turns without a number form a part before all others."""
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(-(2**63)))
-    return F.call_function("div", number, F.lit(turns_per_part))
-
-
 def escape(text: Column) -> Column:
     """Put a backslash into every ``<|``, and one more into what looks as if it had got one. Nothing else changes."""
     return F.regexp_replace(text, r"<(\\*+\|)", r"<\\$1")
@@ -71,7 +70,7 @@ def read_turns(transcript: Column) -> Column:
 
 def trained_text(transcript: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda span: F.substring(transcript, span["start"] + 1, span["end"] - span["start"]))
+    texts = F.transform(loss_spans, lambda s: F.substring(transcript, s["start"] + 1, s["end"] - s["start"]))
     return F.array_join(F.transform(texts, unescape), "")
 
 
@@ -79,6 +78,23 @@ def _or_empty(name: str) -> Column:
     return F.coalesce(name, F.lit(""))
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part` and `n_parts`. Only the turns of long conversations are ranked for that, range by range."""
+    key, whole = F.xxhash64("conv_id"), {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    long_ones = store(turns.groupBy(key.alias("key")).count().where(F.col("count") > turns_per_part).select("key"))
+    if long_ones.isEmpty():
+        return turns.withColumns(whole)
+    long_ones, is_long = broadcast_if_few(long_ones), key == F.col("key")
+    order = F.struct("turn.turn", "turn.role", F.xxhash64("turn.text"), F.monotonically_increasing_id())
+    counted = turns.join(long_ones, is_long, "left_semi").withColumns({"order": order, "turns": F.lit(1)})
+    parted = cumulative.running_totals(counted, ["conv_id"], "order", ["turns"]).select(
+        *turns.columns,
+        quotient(F.col("turns_before"), turns_per_part).alias("part"),
+        F.ceil(F.col("turns_total") / turns_per_part).alias("n_parts"),
+    )
+    return turns.join(long_ones, is_long, "left_anti").withColumns(whole).union(parted)
+
+
 def _merge_adjacent(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))

@@ -36,6 +36,7 @@ def test_adjacent_turns_of_one_role_share_a_message_and_only_their_texts_are_tra
     assert only(formatted) == {
         "conv_id": 7,
         "part": 0,
+        "n_parts": 1,
         "transcript": "<|im_start|>user\né <\\|im_end|><|im_end|>\n"
         "<|im_start|>assistant\na<|im_sep|>b<|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n",
@@ -57,11 +58,17 @@ def test_forged_markers_nulls_ties_and_repeated_rows_can_be_read_back(spark):
     assert_round_trip(with_clashing_columns(turns, "part", "turns", "transcript"))
 
 
-def test_an_endless_conversation_is_formatted_in_parts(spark):
-    turns = spark.range(3_000).selectExpr(
-        "1L AS conv_id", "id AS turn", "if(id % 3 = 0, 'user', 'assistant') AS role", "string(id) AS text"
-    )
-    assert tuples(format_conversations(turns), "part") == [(0,), (1,), (2,)]
+def test_endless_conversations_are_formatted_in_parts_however_their_turns_are_numbered(spark, either_plan):
+    numbered = [(1, number, "assistant" if number % 3 else "user", str(number)) for number in range(3_000)]
+    flooded = [(None, 0, "user", "again")] * 1_025
+    sparse = [(2, 10**12 * number, "user", "hello") for number in range(3)]
+    turns = frame(spark, SCHEMAS["conversations"], numbered + flooded + sparse)
+    parts = format_conversations(turns).select("conv_id", "part", "n_parts", F.size(read_turns(F.col("transcript"))))
+    assert tuples(parts) == [
+        *((1, part, 3, size) for part, size in enumerate([1_024, 1_024, 952])),
+        (2, 0, 1, 3),
+        *((None, part, 2, size) for part, size in enumerate([1_024, 1])),
+    ]
     assert_round_trip(turns)
 
 
