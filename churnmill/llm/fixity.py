@@ -1,32 +1,33 @@
 """Auditing replicas of WARC files with Merkle trees.
 
-Every file is hashed once, where it is read: its records are the leaves, ranges of offsets are the branches, and the
-file is the root. Replicas are then compared from the roots down, and only below nodes that differ. Sound files so
-cost one row each in the comparison, and a damaged record a few dozen.
+A file's records are the leaves of its tree, ordered ranges of offsets are the branches, and the file is the root.
+Tasks hash the records of one split of a file each, and every higher level is an aggregation of the one below.
+Replicas are then compared from the roots down, and only below nodes that differ. Sound files so cost one row each
+in the comparison, and a damaged record a few hundred.
 """
 
-import hashlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from churnmill.llm.tables import broadcast_if_few, new_folder, store
-from churnmill.llm.warc import Extent, locate, read_extents
+from churnmill.llm.warc import locate, read_extents
+from churnmill.operators.reshape import stack, stack_named
+from churnmill.operators.skew import task_count
 from churnmill.sources.files import list_files, qualified_path
 
-# A node of level 1, 2 or 3 holds what starts within a range of 2**16, 2**22 or 2**63 bytes. Level 0 are the records.
-RANGE_BITS = (16, 22, 63)
-ROOT_LEVEL = len(RANGE_BITS)
-NODES = (
-    "replica string, archive string, level int, parent bigint, position bigint, digest binary, "
-    "length bigint, record_id string, url string"
-)
+# A node of level 1, 2 or 3 holds what starts within a range of 2**16, 2**24 or 2**63 bytes, and its `position` is the
+# number of that range. Level 0 are the records, whose position is their offset.
+RANGE_BITS = (0, 16, 24, 63)
+ROOT_LEVEL = len(RANGE_BITS) - 1
+NODES = "replica string, archive string, position bigint, digest binary, length bigint, record_id string, url string"
+SPLIT_BYTES = 64 << 20
+RECORDS_PER_BATCH = 10_000
 
 
 def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
@@ -34,30 +35,23 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFram
     return compare_trees(build_trees(spark, replicas), list(replicas))
 
 
-def build_trees(spark: SparkSession, replicas: Mapping[str, str], path: str | None = None) -> DataFrame:
-    """The nodes of the tree of every ``.warc`` and ``.warc.gz`` file below the folders, stored by level at `path`.
+def build_trees(
+    spark: SparkSession, replicas: Mapping[str, str], path: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The nodes of the tree of every ``.warc`` and ``.warc.gz`` file below the folders, stored by `level` at `path`.
 
     Trees that are kept can stand in for a replica in later audits.
     """
-    listings = []
-    for replica, folder in replicas.items():
-        root = qualified_path(spark, folder)
-        files = list_files(spark, root).where(F.col("path").rlike(r"\.warc(\.gz)?$"))
-        archive = F.substr("path", F.lit(len(root) + 2))
-        listings.append(files.select(F.lit(replica).alias("replica"), archive.alias("archive"), "path"))
-    schema = to_arrow_schema(StructType.fromDDL(NODES))
-
-    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            file_system, location = locate(listed["path"])
-            with file_system.open_input_file(location) as file:
-                nodes = (listed | node for node in tree_nodes(read_extents(file, location.endswith(".gz"))))
-                while some := list(islice(nodes, 10_000)):
-                    yield pa.RecordBatch.from_pylist(some, schema)
-
     path = path or new_folder(spark, "trees")
-    reduce(DataFrame.union, listings).mapInArrow(hash_files, NODES).write.partitionBy("level").parquet(path)
-    return spark.read.schema(NODES).parquet(path)
+    files = stack_named("replica", {name: _list_archives(spark, folder) for name, folder in replicas.items()})
+    _leaves(files, split_bytes).write.parquet(f"{path}/level=0")
+    for level in range(1, ROOT_LEVEL + 1):
+        children = spark.read.schema(NODES).parquet(f"{path}/level={level - 1}")
+        entries = F.sort_array(F.collect_list(F.format_string("%016x%s", "position", F.hex("digest"))))
+        digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(str(level)), entries), 256))
+        parents = children.groupBy("replica", "archive", _parent(level - 1).alias("position"))
+        parents.agg(digest.alias("digest")).write.parquet(f"{path}/level={level}")
+    return spark.read.schema(f"{NODES}, level int").parquet(path)
 
 
 def compare_trees(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
@@ -75,7 +69,7 @@ def compare_trees(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """
     leaves = differing_nodes(nodes, len(replicas))[0]
     place = [F.col("position").alias("offset"), "length", "record_id", "url"]
-    unreadable = leaves.where("record_id IS NULL").select("replica", "archive", F.lit("unreadable").alias("problem"), *place)
+    unreadable = leaves.where("record_id IS NULL").select("replica", "archive", *place)
 
     records = leaves.where("record_id IS NOT NULL")
     precedence = F.array_position(F.lit(list(replicas)), F.col("replica"))
@@ -101,7 +95,7 @@ def compare_trees(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
         "right.url",
         "right.sound_in",
     )
-    return faulty.where("problem IS NOT NULL").unionByName(unreadable, allowMissingColumns=True)
+    return stack([faulty.where("problem IS NOT NULL"), unreadable.withColumn("problem", F.lit("unreadable"))])
 
 
 def differing_nodes(nodes: DataFrame, n_replicas: int) -> dict[int, DataFrame]:
@@ -111,7 +105,7 @@ def differing_nodes(nodes: DataFrame, n_replicas: int) -> dict[int, DataFrame]:
         visited = nodes.where(F.col("level") == level)
         if level < ROOT_LEVEL:
             above = broadcast_if_few(differing[level + 1].select(F.xxhash64("archive", "position").alias("branch")))
-            visited = visited.join(above, F.xxhash64("archive", "parent") == F.col("branch"), "left_semi")
+            visited = visited.join(above, F.xxhash64("archive", _parent(level)) == F.col("branch"), "left_semi")
         # A node has one row in each replica at most.
         grouped = visited.groupBy("archive", "position").agg(F.collect_list(F.struct("*")).alias("copies"))
         differs = (F.size("copies") < n_replicas) | (F.array_min("copies.digest") != F.array_max("copies.digest"))
@@ -119,32 +113,29 @@ def differing_nodes(nodes: DataFrame, n_replicas: int) -> dict[int, DataFrame]:
     return differing
 
 
-def tree_nodes(extents: Iterable[Extent]) -> Iterator[dict]:
-    """All nodes of one file's tree, children before their parents. Only one open node for each level is held."""
-    nodes = (
-        {"level": 0, "parent": extent.offset >> RANGE_BITS[0], "position": extent.offset, **extent._asdict()}
-        for extent in extents
-    )
-    for level in range(1, ROOT_LEVEL + 1):
-        nodes = _with_parents(nodes, level)
-    return nodes
-
-
-def _with_parents(nodes: Iterable[dict], level: int) -> Iterator[dict]:
-    """Pass the nodes on, and add those of `level`, which hash the positions and digests of their children."""
-
-    def finished() -> dict:
-        parent = (position << RANGE_BITS[level - 1]) >> RANGE_BITS[min(level, ROOT_LEVEL - 1)]
-        return {"level": level, "parent": parent, "position": position, "digest": digest.digest()}
-
-    position = digest = None
-    for node in nodes:
-        if node["level"] == level - 1:
-            if node["parent"] != position:
-                if digest is not None:
-                    yield finished()
-                position, digest = node["parent"], hashlib.sha256(bytes([level]))
-            digest.update(node["position"].to_bytes(8, "big") + node["digest"])
-        yield node
-    if digest is not None:
-        yield finished()
+def _parent(level: int) -> Column:
+    """The position of the parent of a node of this level."""
+    return F.shiftright("position", RANGE_BITS[level + 1] - RANGE_BITS[level])
+
+
+def _list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `length` of each WARC file, and its name below the folder as `archive`."""
+    root = qualified_path(spark, folder)
+    files = list_files(spark, root).where(F.col("path").rlike(r"\.warc(\.gz)?$"))
+    return files.withColumn("archive", F.substr("path", F.lit(len(root) + 2)))
+
+
+def _leaves(files: DataFrame, split_bytes: int) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(NODES))
+
+    def hash_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            file_system, location = locate(split["path"])
+            with file_system.open_input_file(location) as file:
+                extents = read_extents(file, location.endswith(".gz"), split["start"], split["start"] + split_bytes)
+                leaves = (split | extent._asdict() | {"position": extent.offset} for extent in extents)
+                while some := list(islice(leaves, RECORDS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, schema)
+
+    splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), "length", F.lit(split_bytes))))
+    return splits.repartition(task_count(files.sparkSession)).mapInArrow(hash_splits, NODES)

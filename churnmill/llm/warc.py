@@ -26,8 +26,10 @@ ARCHIVE_BYTES = 1 << 30
 GZIP_MAGIC, WARC_MAGIC = b"\x1f\x8b\x08", b"WARC/1."
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
-READ_BYTES = 1 << 13
+# A remote store answers each read with a request, so files are fetched in blocks and parsed in smaller chunks.
+BLOCK_BYTES, CHUNK_BYTES = 4 << 20, 8 << 10
 MAX_HEADER_BYTES = 1 << 20
+VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 HEADER_FIELD = re.compile(r"^([\w-]+):[ \t]*(.*?)[ \t]*\r?$", re.MULTILINE)
 
 
@@ -71,25 +73,33 @@ def write_archives(
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for a qualified path as Spark spells it."""
-    return FileSystem.from_uri(quote(path, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
-def read_extents(file: pa.NativeFile, compressed: bool) -> Iterator[Extent]:
+def read_extents(source: pa.NativeFile, compressed: bool, start: int = 0, end: int | None = None) -> Iterator[Extent]:
     """Cut a file into extents without gaps. After damage, reading resumes at the next sound record.
 
     A record is sound if it is complete and its gzip checksum and block digest, where it has them, are right.
+
+    A split of the file, from `start` up to `end`, gives the records that begin in it and the unreadable bytes that
+    follow them. So the splits of a file can be read apart, and together give what the whole file does.
     """
-    size, offset, unreadable_from = file.size(), 0, 0
-    while offset < size:
+    file, offset = _BufferedFile(source), start
+    size = file.size
+    end = size if end is None else min(end, size)
+    unreadable_from = None if start else 0
+    while offset < (end if unreadable_from is None else size):
         record = _read_record(file, offset, compressed)
         if record is None:
             offset = _find(file, GZIP_MAGIC if compressed else WARC_MAGIC, offset + 1)
             continue
-        if unreadable_from < offset:
+        if unreadable_from is not None and unreadable_from < offset:
             yield _extent(file, unreadable_from, offset)
+        if offset >= end:
+            return
         yield record
         unreadable_from = offset = offset + record.length
-    if unreadable_from < size:
+    if unreadable_from is not None and unreadable_from < size:
         yield _extent(file, unreadable_from, size)
 
 
@@ -131,39 +141,51 @@ class _RollingWriter:
             self._stream, self._finished, self._offset = None, self._finished + 1, 0
 
 
-def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    for offset in range(start, end, READ_BYTES):
-        yield file.read_at(min(READ_BYTES, end - offset), offset)
+class _BufferedFile:
+    def __init__(self, source: pa.NativeFile) -> None:
+        self.size = source.size()
+        self._source, self._start, self._block = source, 0, b""
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        end = min(offset + length, self.size)
+        if offset < self._start or end > self._start + len(self._block):
+            self._start, self._block = offset, self._source.read_at(min(BLOCK_BYTES, self.size - offset), offset)
+        return self._block[offset - self._start : end - self._start]
+
+
+def _chunks(file: _BufferedFile, start: int, end: int) -> Iterator[bytes]:
+    for offset in range(start, end, CHUNK_BYTES):
+        yield file.read_at(min(CHUNK_BYTES, end - offset), offset)
 
 
-def _extent(file: pa.NativeFile, start: int, end: int) -> Extent:
+def _extent(file: _BufferedFile, start: int, end: int) -> Extent:
     digest = hashlib.sha256()
     for chunk in _chunks(file, start, end):
         digest.update(chunk)
     return Extent(start, end - start, digest.digest())
 
 
-def _find(file: pa.NativeFile, magic: bytes, start: int) -> int:
+def _find(file: _BufferedFile, magic: bytes, start: int) -> int:
     """The offset of the next `magic`, or else the end of the file."""
-    for offset in range(start, file.size(), READ_BYTES):
-        if (found := file.read_at(READ_BYTES + len(magic) - 1, offset).find(magic)) >= 0:
+    for offset in range(start, file.size, CHUNK_BYTES):
+        if (found := file.read_at(CHUNK_BYTES + len(magic) - 1, offset).find(magic)) >= 0:
             return offset + found
-    return file.size()
+    return file.size
 
 
-def _read_record(file: pa.NativeFile, offset: int, compressed: bool) -> Extent | None:
+def _read_record(file: _BufferedFile, offset: int, compressed: bool) -> Extent | None:
     inflater, end = zlib.decompressobj(GZIP_WINDOW), offset
 
     def inflated() -> Iterator[bytes]:
         nonlocal end
-        for chunk in _chunks(file, offset, file.size()):
+        for chunk in _chunks(file, offset, file.size):
             yield inflater.decompress(chunk)
             end += len(chunk) - len(inflater.unused_data)
             if inflater.eof:
                 return
         raise ValueError("The gzip member is cut short")
 
-    content = inflated() if compressed else _chunks(file, offset, file.size())
+    content = inflated() if compressed else _chunks(file, offset, file.size)
     try:
         fields, length, surplus = _parse_record(content)
         if compressed and (surplus or any(content)):
@@ -184,7 +206,7 @@ def _parse_record(content: Iterator[bytes]) -> tuple[dict[str, str], int, bytes]
             break
     header, separator, rest = opening.partition(BLANK_LINE)
     fields = {name.lower(): value for name, value in HEADER_FIELD.findall(header.decode(errors="replace"))}
-    if not (separator and header.startswith(WARC_MAGIC) and "warc-record-id" in fields):
+    if not (separator and VERSION_LINE.match(header) and "warc-record-id" in fields):
         raise ValueError("No WARC header")
     size = int(fields.get("content-length", ""))
     surplus = _check_block(chain([rest], content), size, fields.get("warc-block-digest", ""))

@@ -58,6 +58,18 @@ def test_damage_to_any_byte_of_a_record_leaves_its_neighbours_readable(compresse
         assert (first, damaged[:2], last) == (sound[0], sound[1][:2], sound[2]) and damaged.digest != sound[1].digest
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+def test_the_splits_of_a_damaged_file_give_what_the_whole_file_does(compressed):
+    parts = [plain_record(number, prose(number, 5 * number)) for number in range(6)]
+    a, b, c, d, e, f = [gzip.compress(part) for part in parts] if compressed else parts
+    content = b"junk" + a + b + c[:-9] + d[3:] + e + f[:50]
+    whole = list(read_extents(pa.BufferReader(content), compressed))
+    assert [extent.record_id for extent in whole] == [None, "0", "1", None, "4", None]
+    for size in (1, 7, 100, len(a) + 4, 400):
+        starts = range(0, len(content) + 1, size)
+        assert [e for at in starts for e in read_extents(pa.BufferReader(content), compressed, at, at + size)] == whole
+
+
 def test_only_the_branch_of_a_damaged_record_is_descended(spark, tmp_path, either_plan):
     pages = frame(spark, SCHEMAS["pages"], [(n, f"http://a.example/{n}", prose(n, 300)) for n in range(800)])
     index = records(write_archives(pages.repartition(2), str(tmp_path / "a"), FETCHED_AT))
@@ -67,7 +79,7 @@ def test_only_the_branch_of_a_damaged_record_is_descended(spark, tmp_path, eithe
     content[victim["offset"] + 100] ^= 1
     (tmp_path / "b" / victim["archive"]).write_bytes(content)
 
-    nodes = build_trees(spark, folders)
+    nodes = build_trees(spark, folders, split_bytes=50_000)
     assert nodes.where("level = 1").count() > 16
     assert [differing.count() for differing in differing_nodes(nodes, 2).values()] == [2, 2, 2, 2]
     place = victim["offset"], victim["length"]
