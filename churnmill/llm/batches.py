@@ -29,12 +29,12 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(first, end - first)
 
 
-def windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
-    """Consecutive batches, gathered until they hold `size` bytes."""
+def windows(arrays: Iterable[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """Consecutive arrays, gathered until they hold `size` bytes."""
     window, held = [], 0
-    for batch in batches:
-        window.append(batch)
-        held += batch.nbytes
+    for array in arrays:
+        window.append(array)
+        held += array.nbytes
         if held >= size:
             yield window
             window, held = [], 0

@@ -26,8 +26,8 @@ from churnmill.llm.batches import Columns, list_array, offsets_of, windows, with
 from churnmill.llm.merges import MergeTable
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# The more text is taken at a time, the more its words repeat. A task needs about ten times this much memory.
-WINDOW_BYTES = 32 << 20
+# The more chunks are taken at a time, the more their words repeat. A task needs about five times this much memory.
+WINDOW_BYTES = 48 << 20
 # A window's trie is built and walked one range of words at a time, so that only this many words' nodes exist at once.
 WORDS_PER_BRANCH = 4_096
 TOKEN_LISTS = pa.list_(pa.int32())
@@ -83,12 +83,12 @@ class Codec:
         return _Vocabulary(json.loads(self._description))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return next(self._encode_together([texts]))
+        return next(self._encode_together([_cut_at_white_space(texts)]))
 
     def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
         """The ids of each batch's `text` column."""
-        for window in windows(batches, WINDOW_BYTES):
-            yield from self._encode_together([batch["text"] for batch in window])
+        for window in windows((_cut_at_white_space(batch["text"]) for batch in batches), WINDOW_BYTES):
+            yield from self._encode_together(window)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         spellings = self.vocabulary.spellings
@@ -100,14 +100,14 @@ class Codec:
             return pc.binary_join(tokens, b" ").view(pa.string())
         return pa.array([raw.decode(errors="replace") for raw in pc.binary_join(tokens, b"").to_pylist()], pa.string())
 
-    def _encode_together(self, columns: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
-        chunks, first_chunks = zip(*map(_cut_at_white_space, columns))
-        coded = pa.concat_arrays(chunks).dictionary_encode()
-        del chunks
-        distinct, start = self.vocabulary.encode_chunks(coded.dictionary), 0
-        for firsts in first_chunks:
-            yield _joined(distinct.take(coded.indices.slice(start, firsts[-1])), firsts)
-            start += firsts[-1]
+    def _encode_together(self, columns: Sequence[pa.ListArray]) -> Iterator[pa.ListArray]:
+        """The ids of some columns of texts that are cut into chunks."""
+        merged = pa.concat_arrays([column.values.dictionary for column in columns]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        distinct, numbers = self.vocabulary.encode_chunks(merged.dictionary), merged.indices
+        for column in columns:
+            yield _joined(distinct.take(numbers.take(column.values.indices)), column.offsets)
+            numbers = numbers[len(column.values.dictionary) :]
 
 
 class _Vocabulary:
@@ -144,8 +144,8 @@ class _Vocabulary:
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk. Every distinct word is encoded once, beside those with the same beginning."""
         numbers, pieces, ends = defaultdict(count().__next__), array("i"), array("i", [0])
-        for chunk in chunks.to_numpy(zero_copy_only=False):
-            pieces.extend(map(numbers.__getitem__, self._pieces(chunk.decode(errors="replace"))))
+        for chunk in chunks:
+            pieces.extend(map(numbers.__getitem__, self._pieces(chunk.as_py().decode(errors="replace"))))
             ends.append(len(pieces))
         added = [piece for piece in numbers if isinstance(piece, int)]
         words = sorted(piece for piece in numbers if isinstance(piece, str))
@@ -193,8 +193,8 @@ def _check_supported(description: dict) -> None:
         raise ValueError(f"The tokenizer {' and '.join(found)}")
 
 
-def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of all texts, and the offsets of each text's chunks among them.
+def _cut_at_white_space(texts: pa.Array) -> pa.ListArray:
+    """The chunks of each text, dictionary-encoded.
 
     A cut lies before a space or line feed that follows a visible ASCII character or a two-byte letter. No word
     reaches across such a place, and neither does normalisation.
@@ -208,10 +208,11 @@ def _cut_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = ((current == ord(" ")) | (current == ord("\n"))) & after_visible
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return _binaries(pa.py_buffer(raw), cuts), np.searchsorted(cuts, text_offsets)
+    chunks = _binaries(pa.py_buffer(raw), cuts).dictionary_encode()
+    return list_array(chunks, np.diff(np.searchsorted(cuts, text_offsets)))
 
 
-def _joined(lists: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+def _joined(lists: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListArray:
     """Consecutive lists as one, for each range between neighbouring `firsts`."""
     return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
 
