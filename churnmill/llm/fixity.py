@@ -44,13 +44,12 @@ def build_trees(
     """
     path = path or new_folder(spark, "trees")
     files = stack_named("replica", {name: _list_archives(spark, folder) for name, folder in replicas.items()})
-    _leaves(files, split_bytes).write.parquet(f"{path}/level=0")
+    nodes = store(_leaves(files, split_bytes), f"{path}/level=0")
     for level in range(1, ROOT_LEVEL + 1):
-        children = spark.read.schema(NODES).parquet(f"{path}/level={level - 1}")
         entries = F.sort_array(F.collect_list(F.format_string("%016x%s", "position", F.hex("digest"))))
         digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(str(level)), entries), 256))
-        parents = children.groupBy("replica", "archive", _parent(level - 1).alias("position"))
-        parents.agg(digest.alias("digest")).write.parquet(f"{path}/level={level}")
+        parents = nodes.groupBy("replica", "archive", _parent(level - 1).alias("position"))
+        nodes = store(parents.agg(digest.alias("digest")), f"{path}/level={level}")
     return spark.read.schema(f"{NODES}, level int").parquet(path)
 
 

@@ -45,7 +45,7 @@ def find_near_duplicates(
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     with working_tables(documents.sparkSession) as keep:
         schema = "n_shingles bigint, fingerprint binary, sketch array<bigint>"
-        sketched = keep(with_computed(texts, ["text"], similarity.sketch, schema).drop("text"))
+        sketched = keep(with_computed(texts, ["text"], similarity.sketch, schema).drop("text"), bulk=True)
         distinct, copies = _collapse_copies(sketched.where("doc_id IS NOT NULL AND n_shingles > 0"), keep)
         postings = keep(_postings(distinct, similarity, keep))
         suspects = keep(_choose_leaders(postings, keep))

@@ -1,13 +1,16 @@
 """The corpus tables, and intermediate tables that survive the loss of an executor."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnmill.operators.joins import lookup_join
+from churnmill.operators.skew import estimated_bytes
 from churnmill.sources.files import source_path
-from churnmill.sources.scratch import shared_folder, unique_name
+from churnmill.sources.scratch import cached, shared_folder, unique_name
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -19,8 +22,11 @@ SCHEMAS = {
 
 # A list of 64-bit keys of at most this length, about 100 MB as a hash table, may be sent to every executor.
 MAX_BROADCAST_KEYS = 2_000_000
+# A stored table gets one file for each core, as long as the files stay within these sizes.
+MIN_FILE_BYTES, MAX_FILE_BYTES = 2 << 20, 32 << 20
 
-Store = Callable[[DataFrame], DataFrame]
+# `store` without its path.
+Store = Callable[..., DataFrame]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,9 +41,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as Parquet in the shared folder. Readers then know their size and prune columns."""
-    return _written(rows, new_folder(rows.sparkSession, "table"))
+def store(rows: DataFrame, path: str | None = None, bulk: bool = False) -> DataFrame:
+    """Compute the rows once, as Parquet in the shared folder. Readers then know their size and prune columns.
+
+    The rows are measured first, so that a small result of many tasks does not become as many small files. `bulk`
+    rows, of which every task has plenty, are written straight away.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "table")
+    if bulk:
+        rows.write.parquet(path)
+    else:
+        with cached(rows):
+            rows.count()
+            size = estimated_bytes(rows.select("*"))
+            one_per_core = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+            rows.coalesce(max(1, one_per_core, math.ceil(size / MAX_FILE_BYTES))).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -45,7 +65,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Like `store`, for tables that only the block reads. They share a new folder, which is removed afterwards."""
     folder = new_folder(spark, "work")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{unique_name('table')}")
+        yield lambda rows, bulk=False: store(rows, f"{folder}/{unique_name('table')}", bulk)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -56,11 +76,20 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def with_lists(rows: DataFrame, key: Column, entries: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
+    """Give each row arrays of the hashes in those stored `entries` whose first column equals its `key`, or nulls.
+
+    The caller bounds the entries of one key. The rows stay in place unless all entries are too many to broadcast.
+    """
+    name = unique_name("key")
+    by_key = entries.groupBy(F.xxhash64(entries.columns[0]).alias(name))
+    gathered = store(by_key.agg(*(F.collect_list(value).alias(column) for column, value in lists.items())))
+    keyed = rows.withColumn(name, F.xxhash64(key))
+    if entries.count() <= MAX_BROADCAST_KEYS:
+        return keyed.join(F.broadcast(gathered), name, "left").drop(name)
+    return lookup_join(keyed, gathered, [name]).drop(name)
+
+
 def document_key() -> Column:
     """A 64-bit key that tells documents apart even where `doc_id` is null or repeated."""
     return F.xxhash64("doc_id", "text")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
