@@ -7,33 +7,35 @@
 3. The unique runs of blocks that remain are the text. Without an ``article`` element, only the runs within the
    element around the headline count.
 
-A large host is dealt at random into shards with a suffix array each, so every page is indexed and no task holds more
-than one shard. Limits are shares of a shard's pages, which a template reaches in every shard.
+A large host is dealt by content into shards with a suffix array each, so every page is indexed and no task holds
+more than one shard. The shards' counts are added up before any limit applies. Only hashed tokens are shuffled; the
+pages are parsed a second time where they lie, with their host's template beside them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.llm.batches import Columns, offsets_of, with_computed
+from churnmill.llm import words as W
+from churnmill.llm.batches import Columns, list_array, map_slices, offsets_of, with_computed
 from churnmill.llm.html_blocks import Block, Region, read_blocks
-from churnmill.llm.suffix_array import SharedSubstrings
-from churnmill.llm.tables import store
-from churnmill.llm.words import sum_runs
+from churnmill.llm.suffix_array import count_pages
+from churnmill.llm.tables import broadcast_if_few, store, with_lists, working_tables
 from churnmill.operators.joins import lookup_join
 
-HOST_OF_URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-BLOCKS = (
-    "blocks array<struct<text: string, tag: string, region: int, furniture: int, mostly_links: boolean, "
-    "shared_depth: int>>"
-)
+HOST_OF_URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,253})"
 # A block with this many words, outside links, is prose.
 PROSE_WORDS = 10
+# The run under which every page is counted, which gives the size of its host.
+ANY_RUN = 0
+# A shard with this many pages does not report the runs that only one of them has. For a run of a fifth of the host's
+# pages, the chance of that is below one in ten million.
+WELL_MIXED_PAGES = 96
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,14 @@ class Template:
     """What counts as a host's template: runs of `tokens` words and tags that enough of its distinct pages share.
 
     Enough is `pages` and `share` of the pages. Inside an ``article`` element, where quotations and reprints repeat
-    as well, it is `article_pages` and `article_share`. A block goes if such runs cover `coverage` of it.
+    as well, it is `article_pages` and `article_share`. Shares are taken of two pages more than the host has, so that
+    a handful cannot reach them by chance. A block goes if such runs cover `coverage` of it.
     """
 
     tokens: int = 6
     pages: int = 3
     share: float = 0.2
-    article_pages: int = 6
+    article_pages: int = 4
     article_share: float = 0.6
     coverage: float = 0.6
     shard_pages: int = 256
@@ -60,24 +63,53 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     A page whose `html` is null, empty or all furniture has an empty text. Pages with equal blocks count as one, so
     repeated rows all keep their text. A page without a host is compared with no other. Other columns are ignored.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST_OF_URL, 1))
-    located = pages.select("page_id", "url", "html", host.alias("host"))
-    by_size = F.sum(F.octet_length("html")) / template.shard_bytes
-    shards = located.groupBy("host").agg(F.ceil(F.greatest(F.count("*") / template.shard_pages, by_size)).alias("shards"))
 
-    parsed = with_computed(located, [F.col("html").alias("text")], _parse, BLOCKS)
-    draw = F.xxhash64("page_id", "url", F.octet_length("html"))
-    dealt = lookup_join(parsed.withColumn("draw", draw).drop("html"), store(shards.where("shards > 1")), ["host"])
-    shard = F.pmod("draw", F.coalesce("shards", F.lit(1))).alias("shard")
+    def extract(batch: pa.RecordBatch) -> Columns:
+        stream = _TokenStream(batch["text"])
+        anywhere, in_articles = (stream.covered(batch[name], template) for name in ("runs", "article_runs"))
+        return {"text": list(map(_main_text, stream.pages, anywhere, in_articles))}
 
-    def extract(rows: pa.Table) -> pa.Table:
-        blocks = [tuple(Block(**block) for block in page) for page in rows["blocks"].to_pylist()]
-        groups = [blocks] if rows["host"][0].as_py() else [[page] for page in blocks]
-        texts = [text for group in groups for text in main_texts(group, template)]
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    lists = {"runs": F.col("run"), "article_runs": F.when(F.col("in_articles"), F.col("run"))}
+    located = with_lists(pages.select("page_id", "url", "html"), _host(), template_runs(pages, template), lists)
+    extracted = with_computed(located, [F.col("html").alias("text"), *lists], extract, "text string")
+    return extracted.select("page_id", "url", "text")
 
-    schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, text string"
-    return dealt.select("host", shard, "page_id", "url", "blocks").groupBy("host", "shard").applyInArrow(extract, schema)
+
+def template_runs(pages: DataFrame, template: Template = Template()) -> DataFrame:
+    """Each `host` with each hashed `run` of its template, its `n_pages`, and whether it also counts `in_articles`.
+
+    A host has at most its mean number of tokens per page, divided by `template.share`, such runs.
+    """
+    hosted = pages.select(_host().alias("host"), F.col("html").alias("text")).where("host != ''")
+    needed = F.greatest(F.count("*") / template.shard_pages, F.sum(F.octet_length("text")) / template.shard_bytes)
+
+    def count_runs(shard: pa.Table) -> pa.Table:
+        tokens = pc.list_flatten(shard["tokens"]).to_numpy()
+        starts, counts = count_pages(tokens, pc.list_value_length(shard["tokens"]).to_numpy(), template.tokens)
+        is_whole_host = shard["shards"].null_count > 0
+        reported = counts >= (template.pages if is_whole_host else 2 if len(shard) >= WELL_MIXED_PAGES else 1)
+        runs = np.append(_runs(tokens, template)[starts[reported]], ANY_RUN)
+        counts = np.append(counts[reported], len(shard))
+        return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs, "n_pages": counts})
+
+    def reaches(n_pages: int, share: float) -> Column:
+        return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * (F.col("host_pages") + 2))
+
+    with working_tables(pages.sparkSession) as keep:
+        shards = keep(hosted.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
+        streams = map_slices(hosted, _distinct_streams, "host string, content bigint, tokens array<int>")
+        dealt = streams.join(broadcast_if_few(shards), "host", "left")
+        dealt = dealt.withColumn("shard", F.pmod("content", "shards")).repartition("host", "shard")
+        by_shard = dealt.distinct().groupBy("host", "shard")
+        found = by_shard.applyInArrow(count_runs, "host string, run bigint, n_pages bigint")
+        summed = found.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
+        counts = keep(summed.where(F.col("n_pages") >= template.pages))
+
+        is_total = F.col("run") == ANY_RUN
+        sizes = counts.where(is_total).select("host", F.col("n_pages").alias("host_pages"))
+        runs = lookup_join(counts.where(~is_total), sizes, ["host"]).where(reaches(template.pages, template.share))
+        in_articles = reaches(template.article_pages, template.article_share)
+        return store(runs.select("host", "run", "n_pages", in_articles.alias("in_articles")))
 
 
 def content_blocks(html: str) -> list[Block]:
@@ -88,8 +120,7 @@ def content_blocks(html: str) -> list[Block]:
     level = 0 if has_free_prose else min((b.furniture for b in blocks if b.region or b.tag == "h1"), default=0)
     if not any(block.furniture == level and _is_prose(block) for block in blocks):
         level = 0
-    wanted = [b.furniture == level and (b.region == Region.ARTICLE or b.tag == "h1" or not b.mostly_links) for b in blocks]
-    blocks = _select(blocks, wanted)
+    blocks = _select(blocks, [block.furniture == level and not _is_navigation(block) for block in blocks])
 
     # A marked region is believed if it has the headline or a good part of the text, and so is no mere teaser.
     for region in (Region.ARTICLE, Region.MAIN):
@@ -99,47 +130,53 @@ def content_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def main_texts(pages: Sequence[tuple[Block, ...]], template: Template) -> list[str]:
-    """The text of each page of one host."""
-    distinct = list(dict.fromkeys(pages))
-    is_template = np.split(_template_blocks(distinct, template), offsets_of([len(page) for page in distinct])[1:-1])
-    texts = {}
-    for page, repeated in zip(distinct, is_template):
-        unique = _select(page, ~repeated)
-        if all(block.region == Region.ARTICLE for block in page):
-            # An article that is mostly repeated is a reprint, not a template.
-            kept = unique if 2 * _size(unique) > _size(page) else page
-        else:
-            kept = _around_headline(unique)
-        texts[page] = "\n\n".join(block.text for block in kept)
-    return [texts[page] for page in pages]
-
-
-def _parse(batch: pa.RecordBatch) -> Columns:
-    sources = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-    pages = [content_blocks(source.decode(errors="replace")) for source in sources]
-    return {"blocks": [[tuple(block) for block in page] for page in pages]}
-
-
-def _template_blocks(pages: Sequence[Sequence[Block]], template: Template) -> np.ndarray:
-    """For all blocks of the pages in order, whether shared substrings cover them."""
-    blocks = [block for page in pages for block in page]
-    if len(pages) < template.pages or not blocks:
-        return np.zeros(len(blocks), bool)
-    streams = pc.split_pattern(pa.array([f"<{b.tag}> {b.text} </{b.tag}>" for b in blocks], pa.large_string()), " ")
-    coded, block_offsets = streams.values.dictionary_encode(), streams.offsets.to_numpy()
-    page_ends = block_offsets[np.cumsum([len(page) for page in pages])]
-    numbers = np.arange(len(pages))
-    tokens = np.insert(coded.indices.to_numpy(), page_ends, len(coded.dictionary) + numbers)
-    shared = SharedSubstrings(tokens, np.repeat(numbers, np.diff(page_ends, prepend=0) + 1), template.tokens)
-
-    def is_covered(min_pages: int, share: float) -> np.ndarray:
-        covered = np.delete(shared.covered(max(min_pages, share * len(pages))), page_ends + numbers)
-        return sum_runs(covered, block_offsets) >= template.coverage * np.diff(block_offsets)
-
-    in_article = [block.region == Region.ARTICLE for block in blocks]
-    strictly = is_covered(template.article_pages, template.article_share)
-    return np.where(in_article, strictly, is_covered(template.pages, template.share))
+class _TokenStream:
+    """The content blocks of some pages, and their words and tags in order as 32-bit hashes."""
+
+    def __init__(self, sources: pa.Array) -> None:
+        encoded = sources.cast(pa.binary()).fill_null(b"").to_pylist()
+        self.pages = [content_blocks(source.decode(errors="replace")) for source in encoded]
+        tagged = [f"<{block.tag}> {block.text} </{block.tag}>" for page in self.pages for block in page]
+        words = W.split_words(pa.array([*tagged, ""]), W.AS_WRITTEN)
+        self.tokens = words.hashes.astype(np.int32)
+        self._block_offsets, self._first_blocks = words.offsets[:-1], offsets_of([len(page) for page in self.pages])
+        self.lengths = np.diff(self._block_offsets[self._first_blocks])
+
+    def covered(self, runs: pa.ListArray, template: Template) -> list[np.ndarray]:
+        """For each page, which of its blocks the runs in its list cover."""
+        complete = W.positions_in_runs(self.lengths) + template.tokens <= np.repeat(self.lengths, self.lengths)
+        starts = complete & W.is_listed(_runs(self.tokens, template), self.lengths, runs)
+        covered = W.sum_runs(W.covered_by(starts, template.tokens), self._block_offsets)
+        return np.split(covered >= template.coverage * np.diff(self._block_offsets), self._first_blocks[1:-1])
+
+
+def _host() -> Column:
+    return F.lower(F.regexp_extract("url", HOST_OF_URL, 1))
+
+
+def _runs(tokens: np.ndarray, template: Template) -> np.ndarray:
+    return W.hash_windows(tokens.astype(np.uint64), template.tokens).view(np.int64)
+
+
+def _distinct_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The tokens of the pages. Copies within a slice go at once, so that a flood of them is thin before the shuffle."""
+    for batch in batches:
+        stream = _TokenStream(batch["text"])
+        contents = W.hash_runs(stream.tokens.astype(np.uint64), stream.lengths).view(np.int64)
+        firsts = np.unique(contents + batch["host"].dictionary_encode().indices.to_numpy(), return_index=True)[1]
+        tokens = list_array(stream.tokens, stream.lengths)
+        yield {"host": batch["host"].take(firsts), "content": contents[firsts], "tokens": tokens.take(firsts)}
+
+
+def _main_text(page: Sequence[Block], repeated: np.ndarray, repeated_in_articles: np.ndarray) -> str:
+    in_article = [block.region == Region.ARTICLE for block in page]
+    kept = _select(page, ~np.where(in_article, repeated_in_articles, repeated))
+    if not all(in_article):
+        kept = _around_headline(kept)
+    elif 2 * _size(kept) <= _size(page):
+        # An article that is mostly repeated is a reprint, not a template.
+        kept = page
+    return "\n\n".join(block.text for block in kept)
 
 
 def _around_headline(blocks: Sequence[Block]) -> Sequence[Block]:
@@ -172,6 +209,10 @@ def _select(blocks: Sequence[Block], wanted: Sequence[bool]) -> list[Block]:
     return selected
 
 
+def _is_navigation(block: Block) -> bool:
+    return block.mostly_links and block.region != Region.ARTICLE and block.tag != "h1"
+
+
 def _is_prose(block: Block) -> bool:
     return not block.mostly_links and block.text.count(" ") + 1 >= PROSE_WORDS
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnmill.llm import words as W
 from churnmill.llm.batches import Columns, list_array, map_slices, with_computed
-from churnmill.llm.tables import store, working_tables
+from churnmill.llm.tables import store, with_lists, working_tables
 from churnmill.operators.joins import lookup_join
 from churnmill.sources.scratch import unique_name
 
@@ -62,17 +62,15 @@ def apply_quality_rules(
     so repeated rows get equal results. The texts are read twice, and are shuffled only if the table of frequent
     lines is too large to broadcast.
     """
-    host_column, lines_column = unique_name("host"), unique_name("lines")
-    by_host = frequent_lines(documents, host, limits).groupBy("host").agg(F.collect_list("line"))
-    by_host = store(by_host.toDF(host_column, lines_column))
-    located = lookup_join(documents.withColumn(host_column, _host_name(host)), by_host, [host_column])
+    lines_column, frequent = unique_name("lines"), frequent_lines(documents, host, limits)
+    located = with_lists(documents, _host_name(host), frequent, {lines_column: F.col("line")})
     measured = with_computed(located, ["text", F.col(lines_column).alias("frequent")], _measure, MEASURES)
 
     n_words, removed = F.col("n_words"), F.col("n_removed_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     depleted = (n_words - removed < MIN_WORDS) | (removed > limits.removed_share * n_words)
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
-    return measured.withColumns(verdicts).drop(host_column, lines_column)
+    return measured.withColumns(verdicts).drop(lines_column)
 
 
 def frequent_lines(
@@ -121,15 +119,10 @@ def _normalised_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return W.hash_runs(words.hashes, words_per_line).view(np.int64), first_lines
 
 
-def _within_text(hashes: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """The hashes, changed so that only those of the same text can be equal."""
-    return hashes.view(np.uint64) + np.repeat(W.mix(np.arange(len(per_text), dtype=np.uint64)), per_text)
-
-
 def _repeated_words(words: W.Words) -> np.ndarray:
     windows, complete = words.windows(REPEAT_WINDOW)
     repeats = np.zeros(len(windows), bool)
-    repeats[complete] = pd.Index(_within_text(windows, words.counts)[complete]).duplicated(keep=False)
+    repeats[complete] = pd.Index(W.within_runs(windows, words.counts)[complete]).duplicated(keep=False)
     return W.covered_by(repeats, REPEAT_WINDOW)
 
 
@@ -143,10 +136,8 @@ def _measure(batch: pa.RecordBatch) -> Columns:
     lines_per_text, words_per_line = np.diff(first_lines), np.diff(np.searchsorted(words.starts, line_offsets))
 
     exact_lines = W.hash_ranges(padded, line_offsets[:-1], line_offsets[1:])
-    seen_before = pd.Index(_within_text(exact_lines, lines_per_text)).duplicated() & (words_per_line > 0)
-    listed = pc.list_value_length(batch["frequent"]).fill_null(0).to_numpy()
-    frequent = _within_text(batch["frequent"].flatten().to_numpy(), listed)
-    removed = pd.Index(_within_text(_normalised_lines(texts)[0], lines_per_text)).isin(frequent)
+    seen_before = pd.Index(W.within_runs(exact_lines, lines_per_text)).duplicated() & (words_per_line > 0)
+    removed = W.is_listed(_normalised_lines(texts)[0], lines_per_text, batch["frequent"])
     n_removed = W.sum_runs(removed, first_lines)
 
     cleaned = texts.cast(pa.binary()).to_pylist()

@@ -1,8 +1,7 @@
 """Finding the substrings that several pages share, with a suffix array of their concatenated tokens."""
 
 import numpy as np
-
-from churnmill.llm.words import covered_by
+import pandas as pd
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,17 +23,17 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         ranks[suffixes] = np.cumsum(~repeats)
 
 
-class SharedSubstrings:
-    """The repeats of at least `length` tokens in some pages, each of which ends in a token that no other has."""
-
-    def __init__(self, tokens: np.ndarray, pages: np.ndarray, length: int) -> None:
-        suffixes, repeats = sort_suffixes(tokens, length)
-        intervals = np.cumsum(~repeats) - 1
-        first_of_page = ~repeats | (np.diff(pages[suffixes], prepend=-1) != 0)
-        self._length = length
-        self._page_counts = np.empty(len(tokens), np.int64)
-        self._page_counts[suffixes] = np.bincount(intervals[first_of_page])[intervals]
+def count_pages(tokens: np.ndarray, page_lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct run of `length` tokens in concatenated pages: where it first starts, and how many pages have it.
 
-    def covered(self, min_pages: float) -> np.ndarray:
-        """Which tokens lie in a repeat that at least this many pages have."""
-        return covered_by(self._page_counts >= min_pages, self._length)
+    Every page is closed by a token of its own, so that no repeat reaches into the next page.
+    """
+    codes, distinct = pd.factorize(tokens)
+    numbers, ends = np.arange(len(page_lengths)), np.cumsum(page_lengths)
+    suffixes, repeats = sort_suffixes(np.insert(codes, ends, len(distinct) + numbers), length)
+    pages = np.repeat(numbers, page_lengths + 1)[suffixes]
+    first_of_page = ~repeats | (np.diff(pages, prepend=-1) != 0)
+    counts = np.bincount((np.cumsum(~repeats) - 1)[first_of_page])
+    starts = (suffixes - pages)[~repeats]
+    complete = starts + length <= ends[pages[~repeats]]
+    return starts[complete], counts[complete]

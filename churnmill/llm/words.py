@@ -55,12 +55,8 @@ class Words:
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the hash of the `width` words from it on, and whether they all lie in its text."""
-        padded = np.concatenate([self.hashes, np.zeros(width - 1, np.uint64)])
-        hashes = self.hashes.copy()
-        for shift in range(1, width):
-            hashes *= ODD_MULTIPLIER
-            hashes += padded[shift : shift + len(hashes)]
-        return mix(hashes), np.arange(len(hashes)) + width <= np.repeat(self.offsets[1:], self.counts)
+        complete = np.arange(len(self.hashes)) + width <= np.repeat(self.offsets[1:], self.counts)
+        return hash_windows(self.hashes, width), complete
 
     def beginnings(self, size: int) -> np.ndarray:
         """A hash of each word's first `size` bytes, at most eight."""
@@ -105,6 +101,27 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes)
 
 
+def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` values from each position on. Beyond the end they are zero."""
+    padded = np.concatenate([hashes, np.zeros(width - 1, np.uint64)])
+    windows = padded[: len(hashes)].copy()
+    for shift in range(1, width):
+        windows *= ODD_MULTIPLIER
+        windows += padded[shift : shift + len(windows)]
+    return mix(windows)
+
+
+def within_runs(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes, changed so that only those of the same run can be equal."""
+    return hashes.view(np.uint64) + np.repeat(mix(np.arange(len(lengths), dtype=np.uint64)), lengths)
+
+
+def is_listed(hashes: np.ndarray, lengths: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each hash is in the list that belongs to its run. A null list is empty."""
+    listed = within_runs(lists.flatten().to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy())
+    return pc.is_in(within_runs(hashes, lengths), pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
 def hash_runs(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One hash for each consecutive run of the hashes, which depends on their order. An empty run gives 0."""
     places = (positions_in_runs(lengths) + 1).astype(np.uint64)

@@ -1,15 +1,16 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnmill.llm.html_extraction import Template, content_blocks, extract_main_text, main_texts
+from churnmill.llm.html_extraction import Template, _main_text, content_blocks, extract_main_text, template_runs
 from churnmill.llm.queries import page_texts
-from churnmill.llm.suffix_array import SharedSubstrings, sort_suffixes
+from churnmill.llm.suffix_array import count_pages, sort_suffixes
 from churnmill.llm.tables import SCHEMAS, read_table
 from tests.helpers import frame, tuples
 from tests.llm.samples import prose, with_clashing_columns
@@ -17,8 +18,9 @@ from tests.llm.samples import prose, with_clashing_columns
 STORY = prose("story", 40)
 
 
-def text_of(*pages):
-    return main_texts([tuple(content_blocks(page)) for page in pages], Template())[0]
+def text_of(page):
+    blocks = content_blocks(page)
+    return _main_text(blocks, *np.zeros((2, len(blocks)), bool))
 
 
 def unmarked_page(number, body=None):
@@ -69,7 +71,7 @@ def test_markup_decides_what_a_single_page_keeps(page, text):
 @given(st.lists(st.sampled_from("< > </ <p <h1> <a href= ' \" <!-- <svg <br> <article> </div> <li> & x".split())))
 @settings(database=None, deadline=None)
 def test_broken_markup_never_fails(pieces):
-    text = text_of(*("".join(pieces[start:]) for start in range(4)))
+    text = text_of("".join(pieces))
     assert text == text.strip()
 
 
@@ -85,11 +87,23 @@ def test_what_a_host_repeats_goes_in_every_shard_and_only_there(spark, either_pl
     assert [text[:7] for _, text in texts[120:]] == ["Welcome", "", "", "Welcome", "Welcome", "Welcome"]
 
 
-def test_an_article_keeps_quotations_and_reprints_but_not_the_template():
+@pytest.mark.parametrize("shard_pages", [5, 120, 1_000])
+def test_a_template_right_at_the_limit_is_found_whatever_the_size_of_the_shards(spark, shard_pages):
+    def page(number):
+        notes = [note for note, pages in (("just a fifth here", 50), ("one page too few", 49)) if number < pages]
+        return "".join(f"<p>{text}<p>{number} and {number}" for text in (*notes, prose(number, 12)))
+
+    pages = frame(spark, SCHEMAS["pages"], [(number, "http://a.example/", page(number)) for number in range(248)])
+    assert tuples(template_runs(pages, Template(shard_pages=shard_pages)), "n_pages") == [(50,)] * 2
+
+
+def test_an_article_keeps_quotations_and_reprints_but_not_the_template(spark):
     plea, quotation = "Please share this story with all your friends", prose("quotation", 15)
-    pages = [f"<article><p>{prose(n, 40)}<p>{quotation if n < 4 else ''}<p>{plea}</article>" for n in range(10)]
-    assert text_of(*pages) == f"{prose(0, 40)}\n\n{quotation}"
-    assert text_of(*(f"<article><p>{STORY}<p>edition {n}</article>" for n in range(10))) == f"{STORY}\n\nedition 0"
+    quoting = [f"<article><p>{prose(n, 40)}<p>{quotation if n < 4 else ''}<p>{plea}</article>" for n in range(10)]
+    reprints = [f"<article><p>{STORY}<p>edition {n}</article>" for n in range(10)]
+    rows = [(n, f"//host{n // 10}.example", page) for n, page in enumerate([*quoting, *reprints])]
+    texts = dict(tuples(extract_main_text(frame(spark, SCHEMAS["pages"], rows)), "page_id", "text"))
+    assert (texts[0], texts[10]) == (f"{prose(0, 40)}\n\n{quotation}", f"{STORY}\n\nedition 0")
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3, 6, 300])
@@ -101,9 +115,10 @@ def test_suffixes_are_sorted_and_repeats_are_counted_by_page(depth):
     windows = [tokens[at : at + depth] for at in range(len(tokens))]
     assert sort_suffixes(np.array(tokens), depth)[0].tolist() == sorted(range(len(tokens)), key=windows.__getitem__)
 
-    shared = [at for at, window in enumerate(windows) if len({p for p, w in zip(pages, windows) if w == window}) >= 3]
-    covered = SharedSubstrings(np.array(tokens), np.array(pages), depth).covered(3)
-    assert set(np.flatnonzero(covered)) == {at + shift for at in shared for shift in range(depth)}
+    bare = [token for stream in streams for token in stream[:-1]]
+    starts, counts = count_pages(np.array(bare), np.array([len(stream) - 1 for stream in streams]), depth)
+    expected = Counter(window for window, _ in {(tuple(w), page) for w, page in zip(windows, pages) if max(w) < 2})
+    assert {tuple(bare[at : at + depth]): count for at, count in zip(starts, counts)} == expected
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
