@@ -4,8 +4,9 @@ Tokens are the words of a text, with A-Z in lower case, and one end. Both models
 
 - Tokens are counted in a table that grows with the corpus. Only its bounded head travels to tasks; the rarer
   tokens of each text are looked up by a join.
-- Every task trains a copy of the neural model on its own texts, and the copies are averaged after each pass.
-  A word outside the shortlist gets its class's probability, divided among the class by the counts.
+- Documents are dealt by their hash into shards of bounded size. Each shard trains a copy of the neural model, and
+  the copies are averaged after each of a few phases. So the model depends on the corpus, not on its files or on
+  the cluster. A word outside the shortlist gets its class's probability, divided among the class by the counts.
 """
 
 import math
@@ -15,14 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.llm import words as W
 from churnmill.llm.batches import Columns, list_array, map_slices, with_computed
 from churnmill.llm.log_bilinear import LogBilinear, ModelSettings
-from churnmill.llm.tables import store
+from churnmill.llm.tables import document_key, store, working_tables
 from churnmill.operators.joins import lookup_join
 
 SMOOTHING = 0.5
@@ -43,6 +43,10 @@ class Vocabulary:
     shortlist: int
     classes: int
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(self.shortlist + self.classes)
+
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each token's hash, its rank here or else -1, and its symbol; and the offsets of the texts."""
         tokens, classes, offsets = _tokenize(texts, self.classes)
@@ -66,9 +70,11 @@ class LanguageModel:
 def train_language_model(
     documents: DataFrame, settings: ModelSettings = ModelSettings(), head_tokens: int = HEAD_TOKENS
 ) -> LanguageModel:
-    """A model of every `text`. A null text counts as empty, and repeated rows count each time."""
-    texts = documents.select("text")
-    counts = store(_count_tokens(texts, settings.classes))
+    """A model of every `text`. A null text counts as empty.
+
+    Rows that repeat both `doc_id` and text are counted each time, but the network sees them once.
+    """
+    counts = store(_count_tokens(documents.select("text"), settings.classes))
     by_class = counts.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toPandas()
     n_tokens, n_distinct = int(by_class["tokens"].sum()), int(by_class["distinct"].sum())
 
@@ -86,10 +92,7 @@ def train_language_model(
     np.subtract.at(class_masses, listed["class"], listed["count"] + SMOOTHING * (listed["count"] > 0))
     masses = np.concatenate([listed["count"] + SMOOTHING, class_masses])
 
-    network = LogBilinear.untrained(masses / masses.sum(), settings)
-    for number, share in enumerate(settings.pass_shares):
-        chosen = texts if share >= 1 else texts.where(F.pmod(F.xxhash64("text"), F.lit(1_024)) < 1_024 * share)
-        network = _train_pass(chosen, network, vocabulary, number)
+    network = _train(documents, LogBilinear.untrained(masses / masses.sum(), settings), vocabulary, n_tokens)
     normalisers = _log_normalisers(documents.sparkSession, network)
     return LanguageModel(counts, n_tokens, n_distinct, vocabulary, masses, network, normalisers)
 
@@ -120,7 +123,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "n_tokens bigint, head_known bigint, head_log_counts double, log_per_count double, tail array<bigint>"
     heads = with_computed(documents.select("doc_id", "text"), ["text"], score_head, schema).drop("text")
-    heads = store(heads.withColumn("row", F.monotonically_increasing_id()))
+    heads = store(heads.withColumn("row", F.monotonically_increasing_id()), bulk=True)
     rare = lookup_join(heads.select("row", F.explode("tail").alias("token")), model.counts.drop("class"), ["token"])
     tails = rare.groupBy("row").agg(
         F.count("count").alias("tail_known"), F.sum(F.log10(_or_zero("count") + SMOOTHING)).alias("tail_log_counts")
@@ -179,18 +182,37 @@ def _count_tokens(texts: DataFrame, n_classes: int) -> DataFrame:
     return partial.groupBy("token").agg(F.min("class").alias("class"), F.sum("count").alias("count"))
 
 
-def _train_pass(texts: DataFrame, start: LogBilinear, vocabulary: Vocabulary, number: int) -> LogBilinear:
-    """Train a copy in each task and average them, row by row in Spark, weighted by the tokens that each has seen."""
+def _train(documents: DataFrame, network: LogBilinear, vocabulary: Vocabulary, n_tokens: int) -> LogBilinear:
+    """The network after every document has been trained on once."""
+    phases = network.settings.averagings
+    n_shards = phases * max(1, math.ceil(n_tokens / (phases * network.settings.shard_tokens)))
+
+    def pack(batch: pa.RecordBatch) -> Columns:
+        _, _, symbols, offsets = vocabulary.read(batch["text"])
+        return {"symbols": [text.tobytes() for text in np.split(symbols.astype(vocabulary.symbol_type), offsets[1:-1])]}
+
+    packed = with_computed(documents.select(document_key().alias("key"), "text"), ["text"], pack, "symbols binary")
+    dealt = packed.drop("text").distinct().withColumn("shard", F.pmod("key", F.lit(n_shards)))
+    with working_tables(documents.sparkSession) as keep:
+        shards = keep(dealt.withColumn("phase", F.col("shard") % phases))
+        for phase in range(phases):
+            network = _train_copies(shards.where(F.col("phase") == phase), network, vocabulary.symbol_type)
+    return network
+
+
+def _train_copies(shards: DataFrame, start: LogBilinear, symbol_type: np.dtype) -> LogBilinear:
+    """Train a copy on each shard and average them, row by row in Spark, weighted by the tokens that each has seen."""
     names = [f"p{column}" for column in range(start.parameters.shape[1])]
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def train(shard: pa.Table) -> pa.Table:
+        symbols = np.frombuffer(b"".join(shard.sort_by("key")["symbols"].to_pylist()), symbol_type).astype(np.int64)
         copy = LogBilinear(start.parameters, start.unigram, start.settings)
-        random = np.random.default_rng([start.settings.seed, number, TaskContext.get().partitionId()])
-        if seen := copy.train((vocabulary.read(batch["text"])[2] for batch in batches), random):
-            rows = np.arange(len(copy.parameters))
-            yield {"row": rows, "seen": np.full(len(rows), seen), **dict(zip(names, copy.parameters.T))}
+        copy.train(symbols, np.random.default_rng([start.settings.seed, shard["shard"][0].as_py()]))
+        rows = np.arange(len(copy.parameters))
+        return pa.table({"row": rows, "seen": np.full(len(rows), len(symbols)), **dict(zip(names, copy.parameters.T))})
 
-    copies = map_slices(texts, train, ", ".join(["row bigint", "seen bigint", *(f"{name} float" for name in names)]))
+    schema = ", ".join(["row bigint", "seen bigint", *(f"{name} float" for name in names)])
+    copies = shards.groupBy("shard").applyInArrow(train, schema)
     means = ((F.sum(F.col(name).cast("double") * F.col("seen")) / F.sum("seen")).alias(name) for name in names)
     averaged = copies.groupBy("row").agg(*means).toArrow().sort_by("row").select(names).to_pandas().to_numpy()
     return LogBilinear(np.ascontiguousarray(averaged), start.unigram, start.settings) if len(averaged) else start

@@ -4,7 +4,6 @@ The embeddings of the two preceding symbols, each multiplied by a matrix for its
 A symbol's score is the product of its embedding with that prediction, plus a bias.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,17 +19,18 @@ class ModelSettings:
     Two places back, only the first `far_symbols` are told apart. That keeps the contexts few enough to sum the
     softmax of each once, which makes scores exactly normalised at the cost of one product per token.
 
-    Training makes one pass for each of `pass_shares`, over that share of the documents.
+    Training deals all documents into shards of about `shard_tokens`, and the shards into `averagings` phases.
     """
 
-    shortlist: int = 3_584
-    classes: int = 512
+    shortlist: int = 2_048
+    classes: int = 2_048
     far_symbols: int = 32
     dimensions: int = 16
     noise_samples: int = 16
     batch_size: int = 2_048
     learning_rate: float = 0.1
-    pass_shares: tuple[float, ...] = (0.125, 1.0)
+    shard_tokens: int = 1 << 20
+    averagings: int = 3
     seed: int = 0
 
 
@@ -78,20 +78,18 @@ class LogBilinear:
             sums.append(highest[:, 0] + np.log(np.exp(scores - highest).sum(axis=1)))
         return np.concatenate(sums)
 
-    def train(self, series: Iterable[np.ndarray], random: np.random.Generator) -> int:
-        """One Adagrad pass over some series of symbols, in place. Returns the number of symbols."""
-        squares, cumulative, seen = np.ones_like(self.parameters), np.cumsum(self.unigram)[:-1], 0
-        for symbols in series:
-            contexts, order = self.contexts(symbols), random.permutation(len(symbols))
-            for start in range(0, len(order), self.settings.batch_size):
-                batch = order[start : start + self.settings.batch_size]
-                groups = np.resize(batch, (-(-len(batch) // self.GROUP), self.GROUP))
-                noise = cumulative.searchsorted(random.random((len(groups), self.settings.noise_samples)))
-                gradient = self.gradient(contexts[groups], symbols[groups], noise)
-                squares += gradient**2
-                self.parameters += self.settings.learning_rate * gradient / np.sqrt(squares)
-            seen += len(symbols)
-        return seen
+    def train(self, symbols: np.ndarray, random: np.random.Generator) -> None:
+        """One Adagrad pass over the symbols of some whole texts, in place. The steps fade over its last third."""
+        squares, cumulative = np.ones_like(self.parameters), np.cumsum(self.unigram)[:-1]
+        contexts, order = self.contexts(symbols), random.permutation(len(symbols))
+        for start in range(0, len(order), self.settings.batch_size):
+            batch = order[start : start + self.settings.batch_size]
+            groups = np.resize(batch, (-(-len(batch) // self.GROUP), self.GROUP))
+            noise = cumulative.searchsorted(random.random((len(groups), self.settings.noise_samples)))
+            gradient = self.gradient(contexts[groups], symbols[groups], noise)
+            squares += gradient**2
+            rate = self.settings.learning_rate * min(1, 3 * (1 - start / len(order)))
+            self.parameters += rate * gradient / np.sqrt(squares)
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling symbols from noise. Each argument has a row per group."""
@@ -115,11 +113,13 @@ class LogBilinear:
             (near, by_prediction @ positions[:size].T),
             (far, by_prediction @ positions[size:].T * far_counts),
         ):
-            by_embedding += np.bincount((rows[..., None] * size + np.arange(size)).ravel(), values.ravel(), embeddings.size)
+            cells = rows[..., None] * size + np.arange(size)
+            by_embedding += np.bincount(cells.ravel(), values.ravel(), embeddings.size)
 
         gradient, n = np.zeros_like(self.parameters), len(biases)
         gradient[:n, :-1] = by_embedding.reshape(embeddings.shape)
-        gradient[:n, -1] = np.bincount(symbols.ravel(), pull.ravel(), n) - np.bincount(noise.ravel(), push.sum(1).ravel(), n)
+        gradient[:n, -1] = np.bincount(symbols.ravel(), pull.ravel(), n)
+        gradient[:n, -1] -= np.bincount(noise.ravel(), push.sum(axis=1).ravel(), n)
         gradient[n:, :-1] = inputs.reshape(-1, 2 * size).T @ by_prediction.reshape(-1, size)
         return gradient
 

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -56,12 +57,18 @@ def test_rare_tokens_of_odd_rows_are_looked_up_by_the_join(spark, either_plan):
 
 
 def test_the_model_learns_word_order_two_places_back(spark):
-    model = train_language_model(documents(spark, ["a x b", "c x d"] * 2_000).coalesce(2), SMALL)
+    model = train_language_model(documents(spark, ["a x b", "c x d"] * 20_000).coalesce(2), SMALL)
     scored = score_documents(documents(spark, ["a x b", "a x d", "b x a"]), model)
     fluent, crossed, backwards = (10**score for _, score in tuples(scored, "doc_id", "score"))
     assert 0.4 < fluent < 0.6 and backwards < crossed < 0.05
 
 
+def test_the_model_does_not_depend_on_the_layout_of_the_corpus(spark):
+    rows, in_shards = documents(spark, [prose(number, 50) for number in range(60)]), replace(SMALL, shard_tokens=400)
+    one, other = (train_language_model(layout, in_shards) for layout in (rows.coalesce(1), rows.repartition(5)))
+    assert one.network.parameters == pytest.approx(other.network.parameters, abs=1e-6)
+
+
 def test_without_training_texts_every_token_is_unknown(spark):
     model = train_language_model(documents(spark, []), SMALL)
     row = only(score_documents(documents(spark, ["two words"]), model))
