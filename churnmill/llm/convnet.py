@@ -12,20 +12,31 @@ from churnmill.llm.batches import offsets_of, slices
 
 # The embedding of padding and of every hash that training did not see. It stays zero.
 UNKNOWN = 0
-# A word is embedded as the sum of two rows, one for its hash and one for the hash of this many leading bytes.
-STEM_BYTES = 5
+# As evidence for a label, a hash counts at most this many times in one text.
+MAX_MENTIONS = 8
+# Tens of thousands of hashes are rated, so chance alone puts some this many standard errors from the usual.
+STANDARD_ERRORS = 5.0
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Only hashes that `min_documents` training texts have get an embedding: at most the `max_embeddings` commonest."""
+    """A word's embedding is the sum of those of its hash and of the hashes of its first `stem_bytes` bytes.
+
+    Only hashes that `min_documents` training texts have get an embedding: at most the `max_embeddings` commonest.
+    Pooling keeps the `pooled` strongest distinct responses of each filter.
+
+    Training takes `steps` batches, but no more than `max_epochs` passes, so that a few texts are not memorised.
+    """
 
     dimensions: int = 8
+    stem_bytes: tuple[int, ...] = (5, 7)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
+    pooled: int = 3
     min_documents: int = 2
     max_embeddings: int = 1 << 18
     steps: int = 600
+    max_epochs: int = 20
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.1
@@ -33,7 +44,10 @@ class NetworkSettings:
 
 
 class ConvNet:
-    """Scores a text by the strongest response of each filter anywhere in it, so length does not dilute a finding."""
+    """Scores a text by the strongest responses of each filter anywhere in it (k-max pooling).
+
+    So length does not dilute a finding, and several findings weigh more than one word that merely looks like an insult.
+    """
 
     def __init__(self, hashes: np.ndarray, evidence: np.ndarray, settings: NetworkSettings) -> None:
         """The first dimension of each hash's embedding starts as its `evidence`, which the filters start to detect."""
@@ -50,14 +64,14 @@ class ConvNet:
         filters[:, :, 0] += 1 / widths
         self._filters = (filters * self._in_width).astype(np.float32)
         self._filter_biases = np.full(len(widths), -1, np.float32)
-        self._weights = np.full(len(widths), 1 / len(widths), np.float32)
+        self._weights = np.full((settings.pooled, len(widths)), 1 / (settings.pooled * len(widths)), np.float32)
         self._bias = np.full(1, -1, np.float32)
 
     @classmethod
     def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, settings: NetworkSettings) -> "ConvNet":
         """Minimise the cross-entropy. Without texts, the network gives every text the same score, below a half."""
         batches = list(slices(pa.table({"text": texts}).to_batches()))
-        hashes, in_positives, in_all = _document_frequencies(batches, labels, settings)
+        hashes, in_positives, in_all = _count_mentions(batches, labels, settings)
         network = cls(hashes, _evidence(in_positives, in_all), settings)
         examples = []
         for batch in batches:
@@ -70,21 +84,20 @@ class ConvNet:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         rows, offsets = self._embedding_rows(texts)
-        strongest = np.maximum.reduceat(self._convolve(self._embed(rows)), offsets[:-1], axis=1)
-        return self._classify(strongest.T)[1]
+        return self._classify(self._pool(self._convolve(self._embed(rows)), offsets)[0])[1]
 
     def _embedding_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The two rows of each word, and each text's offset. Padding around a text keeps filters within it."""
+        """The embedding rows of each word, and each text's offset. Padding around a text keeps filters within it."""
         words, padding = W.plain_words(texts), len(self._filters) - 1
         offsets = offsets_of(words.counts + 2 * padding + 1)
-        rows = np.full((2, offsets[-1]), UNKNOWN, np.int32)
+        rows = np.full((1 + len(self._settings.stem_bytes), offsets[-1]), UNKNOWN, np.int32)
         places = np.repeat(offsets[:-1] + padding, words.counts) + W.positions_in_runs(words.counts)
-        for row, hashes in zip(rows, _features(words)):
+        for row, hashes in zip(rows, _features(words, self._settings)):
             row[places] = self._hashes.get_indexer(hashes) + 1
         return rows, offsets
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return self._embeddings.take(rows[0], axis=0) + self._embeddings.take(rows[1], axis=0)
+        return sum(self._embeddings.take(row, axis=0) for row in rows)
 
     def _convolve(self, embedded: np.ndarray) -> np.ndarray:
         """Each filter's response to the window that starts at each position."""
@@ -93,9 +106,25 @@ class ConvNet:
             responses[:, :-offset] += self._filters[offset] @ embedded[offset:].T
         return responses
 
+    def _pool(self, responses: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strongest distinct responses, and where they are, as (text, rank, filter). Uses the responses up.
+
+        A taken response becomes zero, which is also what the padding of every text gives.
+        """
+        owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        strongest = np.zeros((len(offsets) - 1, *self._weights.shape), np.float32)
+        places = np.zeros(strongest.shape, np.int64)
+        for rank in range(len(self._weights)):
+            highest = np.maximum.reduceat(responses, offsets[:-1], axis=1)
+            is_highest = responses == np.repeat(np.where(highest > 0, highest, np.nan), np.diff(offsets), axis=1)
+            filters, positions = np.divmod(np.flatnonzero(is_highest), len(owners))
+            strongest[:, rank], places[owners[positions], rank, filters] = highest.T, positions
+            responses[filters, positions] = 0
+        return strongest, places
+
     def _classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(strongest + self._filter_biases, 0)
-        logits = hidden.astype(np.float64) @ self._weights + self._bias
+        logits = np.einsum("bkf,kf->b", hidden.astype(np.float64), self._weights) + self._bias
         return hidden, 0.5 + 0.5 * np.tanh(logits / 2)
 
     def _train(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> None:
@@ -103,10 +132,12 @@ class ConvNet:
         settings, random = self._settings, np.random.default_rng(self._settings.seed)
         parameters = [self._filters, self._filter_biases, self._weights, self._bias]
         means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-        order = np.resize(random.permutation(len(examples)), (settings.steps, min(settings.batch_size, len(examples))))
+        batch_size = min(settings.batch_size, len(examples))
+        steps = min(settings.steps, settings.max_epochs * len(examples) // batch_size)
+        order = np.resize(random.permutation(len(examples)), (steps, batch_size))
         for step, chosen in enumerate(order, start=1):
             gradients = self._backpropagate([examples[number] for number in chosen], labels[chosen])
-            rate = settings.learning_rate * min(1, 2 * (1 - (step - 1) / settings.steps))
+            rate = settings.learning_rate * min(1, 2 * (1 - (step - 1) / steps))
             for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -114,51 +145,54 @@ class ConvNet:
 
     def _backpropagate(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         """Move the embeddings, and return the gradients of the other parameters. Only pooled windows take part."""
-        lengths = [example.shape[1] for example in examples]
-        rows, starts = np.concatenate(examples, axis=1), offsets_of(lengths)[:-1]
+        rows = np.concatenate(examples, axis=1)
         embedded = self._embed(rows)
-        responses = self._convolve(embedded)
-        best = np.stack([at + responses[:, at : at + length].argmax(axis=1) for at, length in zip(starts, lengths)])
-        hidden, probabilities = self._classify(responses[np.arange(len(responses)), best])
+        strongest, best = self._pool(self._convolve(embedded), offsets_of([example.shape[1] for example in examples]))
+        hidden, probabilities = self._classify(strongest)
 
         by_logit = ((probabilities - labels) / len(labels)).astype(np.float32)
-        by_response = by_logit[:, None] * self._weights * (hidden > 0)
-        windows = np.minimum(best + np.arange(len(self._filters))[:, None, None], len(embedded) - 1)
-        by_filter = np.einsum("bf,obfd->ofd", by_response, embedded[windows]) * self._in_width
-        by_embedding = np.einsum("bf,ofd->obfd", by_response, self._filters)
+        by_response = by_logit[:, None, None] * self._weights * (hidden > 0)
+        windows = np.minimum(np.add.outer(np.arange(len(self._filters)), best), len(embedded) - 1)
+        by_filter = np.einsum("bkf,obkfd->ofd", by_response, embedded[windows]) * self._in_width
+        by_embedding = np.einsum("bkf,ofd->obkfd", by_response, self._filters)
         for feature_rows in rows:
             np.subtract.at(self._embeddings, feature_rows[windows], self._settings.embedding_rate * by_embedding)
         self._embeddings[UNKNOWN] = 0
-        return [by_filter, by_response.sum(axis=0), by_logit @ hidden, by_logit.sum(keepdims=True)]
+        by_weight = np.einsum("b,bkf->kf", by_logit, hidden)
+        return [by_filter, by_response.sum(axis=(0, 1)), by_weight, by_logit.sum(keepdims=True)]
 
 
-def _features(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes, words.beginnings(STEM_BYTES)
+def _features(words: W.Words, settings: NetworkSettings) -> list[np.ndarray]:
+    return [words.hashes, *(words.beginnings(size) + np.uint64(size) for size in settings.stem_bytes)]
 
 
-def _document_frequencies(
+def _count_mentions(
     batches: Sequence[pa.RecordBatch], labels: np.ndarray, settings: NetworkSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes that get an embedding, and how many positive texts, and how many texts at all, have each."""
-    per_text = []
+    """The hashes that get an embedding, and how often each is mentioned in positive texts and in all texts."""
+    per_text, mentions = [np.zeros(0, np.uint64)], [np.zeros(0, np.int8)]
     for batch in batches:
         words = W.plain_words(batch["text"])
-        per_text += [pd.unique(part.ravel()) for part in np.split(np.stack(_features(words), 1), words.offsets[1:-1])]
-    codes, hashes = pd.factorize(np.concatenate([np.zeros(0, np.uint64), *per_text]))
-    in_all = np.bincount(codes)
-    in_positives = np.bincount(codes, np.repeat(labels, [len(features) for features in per_text]))
-    commonest = np.argsort(-in_all, kind="stable")[: settings.max_embeddings]
-    chosen = commonest[in_all[commonest] >= settings.min_documents]
+        for features in np.split(np.stack(_features(words, settings), axis=1), words.offsets[1:-1]):
+            distinct, counts = np.unique(features, return_counts=True)
+            per_text.append(distinct)
+            mentions.append(np.minimum(counts, MAX_MENTIONS).astype(np.int8))
+    is_positive = np.repeat(labels > 0, [len(distinct) for distinct in per_text[1:]])
+    (codes, hashes), mentions = pd.factorize(np.concatenate(per_text)), np.concatenate(mentions)
+    n_texts, in_all = np.bincount(codes), np.bincount(codes, mentions)
+    in_positives = np.bincount(codes[is_positive], mentions[is_positive], len(hashes))
+    commonest = np.argsort(-n_texts, kind="stable")[: settings.max_embeddings]
+    chosen = commonest[n_texts[commonest] >= settings.min_documents]
     return hashes[chosen], in_positives[chosen], in_all[chosen]
 
 
 def _evidence(in_positives: np.ndarray, in_all: np.ndarray) -> np.ndarray:
     """By how much a hash raises the log-odds of label 1 beyond doubt.
 
-    That is the lower end of a Wilson interval of three standard errors, against the share of all occurrences
-    that lie in positive texts. A word that a few positive texts have by chance so gets next to nothing.
+    That is the lower end of a Wilson interval, against the share of all mentions that lie in positive texts.
+    A word that a few positive texts have by chance so gets next to nothing.
     """
-    z, share = 3.0, in_positives / in_all
+    z, share = STANDARD_ERRORS, in_positives / in_all
     spread = z * np.sqrt(share * (1 - share) / in_all + (z / in_all / 2) ** 2)
     at_least = (share + z**2 / in_all / 2 - spread) / (1 + z**2 / in_all)
     usual = (in_positives.sum() + 1) / (in_all.sum() + 2)
