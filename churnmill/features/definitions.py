@@ -60,7 +60,8 @@ def merged_totals(among: Column | None = None) -> dict[str, Column]:
     def values(name: str) -> Column:
         return F.col(name) if among is None else F.when(among, F.col(name))
 
-    sums = {name: F.sum(values(name)) for name in ("transactions", "priced_transactions", "spend_blocks", "spend_cents")}
+    summed = ("transactions", "priced_transactions", "spend_blocks", "spend_cents")
+    sums = {name: F.sum(values(name)) for name in summed}
     return sums | {"last_transaction_date": F.max(values("last_transaction_date"))}
 
 

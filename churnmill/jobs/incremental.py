@@ -82,7 +82,7 @@ def refresh_incrementally(
         arrivals = arrivals.where(F.col("change_timestamp") <= end)
     arrived, mark, at_mark = _count_arrivals(arrivals)
 
-    if arrived > last.transactions_at_mark:
+    if arrived and (mark, at_mark) != (last.mark_micros, last.transactions_at_mark):
         start = last.mark_micros if stopped_at is None else stopped_at
         _add_to_totals(totals, arrivals, start, mark, number)
         changed = totals.read().where(is_of_this_run)

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With isolation, each stream has a class loader of its own and compiles all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A job of many steps generates more classes than the default of 100, and would compile them anew on each run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -121,9 +121,10 @@ class Publication:
         if differing := sorted(set(batch.dtypes) ^ set(served.dtypes)):
             raise MergeError(f"The batch and {self.table} differ in {differing}; only a full copy changes columns")
         values = F.struct(*(name for name in served.columns if name not in (*keys, "refresh_number")))
+        rank = self._rank()
         with cached(batch):
-            rivals = narrowed_to(served, batch, keys).select(*keys, self._rank().alias("_rank"), values.alias("_values"))
-            outdone = batch.join(rivals, keys).where((self._rank() < F.col("_rank")) | (values == F.col("_values")))
+            rivals = narrowed_to(served, batch, keys).select(*keys, rank.alias("_rank"), values.alias("_values"))
+            outdone = batch.join(rivals, keys).where((rank < F.col("_rank")) | (values == F.col("_values")))
             refresh.rows = upsert_grouped(self.table, batch.join(outdone.select(*keys), keys, "left_anti"))
         grow_buckets(self.table)
 

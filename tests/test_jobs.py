@@ -205,7 +205,8 @@ def test_computed_features_are_tested_against_the_kept_baseline(shop):
     refresh.refresh_features(shop, TODAY)
     for _ in range(2):
         tests = monitoring.track_baseline_drift(shop, TODAY).read()
-    figures = {name: rest for name, *rest in tuples(tests, "feature_name", "baseline_mean", "current_mean", "ks_statistic")}
+    rows = tuples(tests, "feature_name", "baseline_mean", "current_mean", "ks_statistic")
+    figures = {name: rest for name, *rest in rows}
     assert tests.count() == 8
     assert (figures["age"], figures["total_spend_30d"]) == ([35.0, 35.0, 0.0], [55.0, 110.0, 0.5])
 

@@ -106,7 +106,8 @@ def test_a_window_has_one_alert_for_as_long_as_it_is_unhealthy(namespace, tmp_pa
     assert (raised["window_start"], raised["severity"]) == (at(31, 8), "critical")
     assert only(alerts_after(1, "READY")) == raised
     assert alerts_after(14, "READY").isEmpty()
-    assert tuples(namespace[ALERT_HISTORY.name], "checked_at", "check_name", "subject") == [(at(31, 8), "endpoint", "main")]
+    history = namespace[ALERT_HISTORY.name]
+    assert tuples(history, "checked_at", "check_name", "subject") == [(at(31, 8), "endpoint", "main")]
 
 
 def test_a_batch_rewrites_only_its_own_hour_and_day_and_all_rules_apply(namespace, tmp_path):
