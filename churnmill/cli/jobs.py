@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from churnmill.datagen.datasets import PRESETS, ShopDataset
-from churnmill.functions.clock import end_of_day
-from churnmill.jobs import dashboards, incremental, ingest, monitoring, refresh, scoring, synthetic, training
+from churnmill.functions.clock import end_of_day, utc_now
+from churnmill.jobs import dashboards, erasure, incremental, ingest, monitoring, refresh, scoring, synthetic, training
+from churnmill.jobs.daily import run_day
+from churnmill.jobs.intraday import IntradayResult, refresh_and_publish_changes
+from churnmill.jobs.live_views import install_views
+from churnmill.jobs.prediction_log import settle_predictions
 from churnmill.jobs.tables import CHURN_LOOKUPS, POINT_IN_TIME_LOOKUPS
 from churnmill.ml.forest import fit_forest
 from churnmill.ml.logistic import fit_logistic
@@ -18,6 +22,7 @@ from churnmill.sources.catalog import Namespace, Table
 from churnmill.sources.files import read_source, source_path
 from churnmill.store import describe, maintenance
 from churnmill.streaming.features import maintain_customer_features, maintain_event_features, publish_updates
+from churnmill.streaming.model_alerts import monitor_model
 from churnmill.streaming.monitoring import monitor_endpoints
 from churnmill.streaming.scoring import score_events
 from churnmill.streaming.sources import stream_folder
@@ -125,6 +130,18 @@ def nightly(namespace: Namespace, options: Options) -> Table:
     return refresh.nightly(namespace, options.as_of)
 
 
+@job("intraday")
+def intraday(namespace: Namespace, options: Options) -> IntradayResult:
+    """Merge and publish the valid features that have changed, also through the customer master."""
+    return refresh_and_publish_changes(namespace, options.as_of, utc_now())
+
+
+@job("daily")
+def daily(namespace: Namespace, options: Options) -> str:
+    """Refresh, publish, score, log and monitor one day."""
+    return run_day(namespace, options.as_of, options.model, options.version).report
+
+
 @job("train")
 def train(namespace: Namespace, options: Options) -> str:
     """Train, judge and register a new version of the model."""
@@ -156,6 +173,12 @@ def log_predictions(namespace: Namespace, options: Options) -> Table:
     return scoring.log_predictions(namespace, end_of_day(options.as_of), options.model, options.version)
 
 
+@job("settle")
+def settle(namespace: Namespace, options: Options) -> Table:
+    """Write the stored labels into the logged predictions that have no outcome yet."""
+    return settle_predictions(namespace, options.model, namespace["customer_labels"])
+
+
 @job("monitor")
 def monitor(namespace: Namespace, options: Options) -> str:
     """Check features, model, drift and endpoint, and record the alerts."""
@@ -173,14 +196,14 @@ def drift(namespace: Namespace, options: Options) -> Table:
 
 @job("baseline")
 def baseline(namespace: Namespace, options: Options) -> Table:
-    """Keep the feature table's present distributions as the baseline."""
+    """Keep the distributions of the day's computed features as the baseline."""
     return monitoring.set_drift_baseline(namespace, options.as_of)
 
 
 @job("baseline-drift")
 def baseline_drift(namespace: Namespace, options: Options) -> Table:
-    """Test the feature table against the kept baseline."""
-    return monitoring.track_baseline_drift(namespace, options.as_of)
+    """Test the day's computed features against the kept baseline."""
+    return monitoring.track_baseline_drift(namespace, [options.as_of])
 
 
 @job("dashboards")
@@ -189,6 +212,18 @@ def show_dashboards(namespace: Namespace, options: Options) -> dict[str, DataFra
     return dashboards.publish_dashboards(namespace, options.as_of)
 
 
+@job("views")
+def views(namespace: Namespace, _: Options) -> dict[str, Table]:
+    """Install the dashboard views that follow the date and their tables by themselves."""
+    return install_views(namespace)
+
+
+@job("erase")
+def erase(namespace: Namespace, _: Options) -> DataFrame:
+    """Delete from every table the customers that the customer master no longer has."""
+    return erasure.erase_customers(namespace, erasure.customers_missing_from(namespace["raw_customers"], namespace))
+
+
 @job("optimize")
 def optimize(namespace: Namespace, options: Options) -> dict[str, object]:
     """Compact or cluster a table, analyze it, and list its folders that are no longer needed."""
@@ -240,6 +275,13 @@ def stream_monitor(namespace: Namespace, options: Options) -> StreamingQuery:
     return monitor_endpoints(_stream(namespace, options, "inference_log"), namespace, interval=options.interval)
 
 
+@job("stream-model-alerts", needs_source=True)
+def stream_model_alerts(namespace: Namespace, options: Options) -> StreamingQuery:
+    """Apply the model's latency and drift rules per quarter hour to arriving requests."""
+    log = _stream(namespace, options, "inference_log")
+    return monitor_model(log, namespace, options.model, options.version or 1, interval=options.interval)
+
+
 def _stream(namespace: Namespace, options: Options, name: str) -> DataFrame:
     return stream_folder(namespace.spark, source_path(options.source, name), name, options.files_per_batch)
 

@@ -30,6 +30,10 @@ def end_of_day(day: date) -> datetime:
     return start_of_day(day) + timedelta(days=1)
 
 
+def last_instant(day: date) -> datetime:
+    return end_of_day(day) - timedelta.resolution
+
+
 def start_of_month(day: date) -> datetime:
     return start_of_day(day.replace(day=1))
 

@@ -1,7 +1,7 @@
 """The monitoring dashboards as named views, for SQL users and charting tools.
 
-Each run stores the day's figures in a table of snapshots, and points a lasting view at them. Opening a dashboard so
-never scans a log, and what it shows changes only when the job runs.
+Each run stores the day's figures in a table of snapshots, and points the view ``<name>_latest`` at them. Opening it
+so never scans a log, and what it shows changes only when the job runs. `live_views` has the views that need no run.
 """
 
 from collections.abc import Callable
@@ -38,18 +38,19 @@ DASHBOARDS: dict[str, tuple[str, Callable[[DataFrame, date], DataFrame]]] = {
 
 
 def publish_dashboard(namespace: Namespace, name: str, rows: DataFrame, as_of: date) -> DataFrame:
-    """Store one dashboard over `rows` as the snapshot of a day, and make it the namespace's view of that name."""
+    """Store one dashboard over `rows` as the snapshot of a day, and point its view at that."""
     figures = DASHBOARDS[name][1](rows, as_of)
     snapshot = figures.withColumns({"position": F.monotonically_increasing_id(), "snapshot_date": F.lit(as_of)})
     spec = TableSpec(f"{name}_snapshots", f"The {name} dashboard by day", (), schema_ddl(snapshot), ("snapshot_date",))
     snapshots = namespace.ensure(spec)
     snapshots.overwrite_partitions(snapshot, [{"snapshot_date": as_of.isoformat()}])
+    view = namespace.table(f"{name}_latest")
     namespace.spark.sql(
-        f"CREATE OR REPLACE VIEW {namespace.table(name).identifier} AS "
+        f"CREATE OR REPLACE VIEW {view.identifier} AS "
         f"SELECT {', '.join(map(quoted, figures.columns))} FROM {snapshots.identifier} "
         f"WHERE snapshot_date = DATE '{as_of.isoformat()}' ORDER BY position"
     )
-    return namespace[name]
+    return view.read()
 
 
 def publish_dashboards(namespace: Namespace, as_of: date) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ customers age even when no run touches them.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,17 @@ def current_features(namespace: Namespace, as_of: date | None = None) -> DataFra
 
 @dataclass(frozen=True)
 class CurrentTables:
-    """A namespace's tables for feature lookups, with the feature table read by `current_features`."""
+    """A namespace's tables for feature lookups, with the feature table read by `current_features`.
+
+    With `updated_since`, feature rows that were written before that time are left out.
+    """
 
     namespace: Namespace
     as_of: date | None = None
+    updated_since: datetime | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return current_features(self.namespace, self.as_of) if name == CUSTOMER_FEATURES.name else self.namespace[name]
+        if name != CUSTOMER_FEATURES.name:
+            return self.namespace[name]
+        rows = current_features(self.namespace, self.as_of)
+        return rows if self.updated_since is None else rows.where(F.col("update_timestamp") >= self.updated_since)

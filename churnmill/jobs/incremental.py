@@ -16,6 +16,8 @@ A run makes three writes, and may be stopped between any two:
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
@@ -51,7 +53,7 @@ INCREMENTAL_RUNS = TableSpec(
 )
 
 
-@dataclass(frozen=True)
+@dataclass
 class IncrementalRun:
     """What a run did, and how far all runs have come. The mark is in microseconds since the epoch."""
 
@@ -69,12 +71,22 @@ def refresh_incrementally(
 
     Customers whose features break a rule are not refreshed; see `merge_features` for `keep_invalid`.
     """
+    with incremental_run(namespace, through) as run:
+        if run.new_transactions:
+            changed = namespace[ACTIVITY_TOTALS.name].where(F.col("last_run") == run.run)
+            activity = changed.join(narrowed_to(namespace["raw_customers"], changed, [KEY]), KEY)
+            run.refreshed_customers = merge_features(namespace, feature_rows(activity, as_of, run.run), keep_invalid)
+    return run
+
+
+@contextmanager
+def incremental_run(namespace: Namespace, through: datetime | None = None) -> Iterator[IncrementalRun]:
+    """Bring the activity totals up to date, let the block refresh features from them, and then log the run."""
     runs, totals, _ = map(namespace.ensure, (INCREMENTAL_RUNS, ACTIVITY_TOTALS, CUSTOMER_FEATURES))
     logged = runs.read().orderBy(F.desc("run")).first()
     last = IncrementalRun(**logged.asDict()) if logged else IncrementalRun()
     number = last.run + 1
-    is_of_this_run = F.col("last_run") == number
-    (stopped_at,) = totals.read().where(is_of_this_run).agg(F.max("mark_micros")).first()
+    (stopped_at,) = totals.read().where(F.col("last_run") == number).agg(F.max("mark_micros")).first()
 
     arrivals = arrived_since(namespace["raw_transactions"], last.mark_micros)
     if through is not None:
@@ -85,15 +97,14 @@ def refresh_incrementally(
     if arrived and (mark, at_mark) != (last.mark_micros, last.transactions_at_mark):
         start = last.mark_micros if stopped_at is None else stopped_at
         _add_to_totals(totals, arrivals, start, mark, number)
-        changed = totals.read().where(is_of_this_run)
-        activity = changed.join(narrowed_to(namespace["raw_customers"], changed, [KEY]), KEY)
-        refreshed = merge_features(namespace, feature_rows(activity, as_of, number), keep_invalid)
-        run = IncrementalRun(number, arrived - last.transactions_at_mark, refreshed, mark, at_mark)
+        # Rows at the old mark are counted again, unless the table has been replaced by one without them.
+        again = last.transactions_at_mark if arrived > last.transactions_at_mark else 0
+        run = IncrementalRun(number, arrived - again, 0, mark, at_mark)
     else:
         run = IncrementalRun(number, 0, 0, last.mark_micros, last.transactions_at_mark)
+    yield run
     runs.append_records(asdict(run))
     logger.info("Run %d: %d new transactions, %d customers", number, run.new_transactions, run.refreshed_customers)
-    return run
 
 
 def _count_arrivals(arrivals: DataFrame) -> tuple[int, int | None, int | None]:

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.concurrency import map_concurrently
+from churnmill.features.history import feature_snapshots
 from churnmill.functions.clock import MINUTES_PER_DAY, closing_midnight, days_before, start_of_day, utc_date, utc_now
 from churnmill.jobs.feature_table import current_features
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.monitoring import alerts, endpoints
 from churnmill.monitoring.alerts import AlertRule, record_alerts
 from churnmill.monitoring.feature_drift import histogram, ks_drift_by_period, ks_drift_from_histogram
-from churnmill.monitoring.feature_health import quality_report
+from churnmill.monitoring.feature_health import feature_statistics, quality_report
 from churnmill.monitoring.prediction_drift import daily_prediction_drift, prediction_drift
 from churnmill.monitoring.predictions import of_model, prediction_metrics, trailing_latency
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.sources.local import local_rows
-from churnmill.store.merge import upsert_grouped
+from churnmill.sources.scratch import cached
+from churnmill.store.merge import append_new, upsert_grouped
 
 logger = logging.getLogger(__name__)
 
@@ -50,8 +52,11 @@ FEATURE_DRIFT_METRICS = TableSpec(
 FEATURE_BASELINE = TableSpec(
     "feature_baseline", "How often each feature had each value when the baseline was set", ("feature_name", "value")
 )
+BASELINE_STATISTICS = TableSpec(
+    "feature_baseline_statistics", "Each feature's mean, spread and percentiles in the baseline", ("feature_name",)
+)
 BASELINE_DRIFT_METRICS = replace(
-    FEATURE_DRIFT_METRICS, name="baseline_drift_metrics", description="The feature table against its baseline, by day"
+    FEATURE_DRIFT_METRICS, name="baseline_drift_metrics", description="Computed features against their baseline, by day"
 )
 
 # The figures that the alert rules read.
@@ -91,7 +96,7 @@ def run_monitors(
     namespace: Namespace,
     model_name: str,
     version: int,
-    endpoint: str,
+    endpoint: str | None,
     as_of: date,
     log_table: str = "inference_log",
     at: datetime | None = None,
@@ -102,6 +107,7 @@ def run_monitors(
     that cannot be measured is not healthy. Without a readable feature table the run fails.
 
     Every run records its own alerts. A scheduler that retries a run gives both attempts the same time `at`.
+    A log of batch predictions has no `endpoint` to check.
     """
     now = at or utc_now()
 
@@ -125,8 +131,9 @@ def run_monitors(
         _Monitor("data_quality", CUSTOMER_FEATURES.name, feature_figures, feature_rules, may_fail=False),
         _Monitor("model_performance", f"{model_name}/{version}", model_figures, [alerts.LATENCY]),
         _Monitor("prediction_drift", ALL_MODELS, drift_figures, [alerts.DRIFT]),
-        _Monitor("endpoint", endpoint, endpoint_figures, [alerts.ENDPOINT]),
     ]
+    if endpoint is not None:
+        monitors.append(_Monitor("endpoint", endpoint, endpoint_figures, [alerts.ENDPOINT]))
     measured = list(zip(monitors, map_concurrently(namespace.spark, _Monitor.measure, monitors)))
 
     judged = []
@@ -145,7 +152,7 @@ def run_monitors(
         }
     )
     entry = {"report_timestamp": now, "check_date": as_of, "report": report}
-    namespace.ensure(MONITORING_REPORTS).append_records(entry)
+    append_new(namespace.ensure(MONITORING_REPORTS), local_rows(namespace.spark, [entry], MONITORING_REPORTS.schema))
     return MonitoringResult(report, verdicts)
 
 
@@ -176,15 +183,29 @@ def track_feature_drift(
     return metrics
 
 
-def set_drift_baseline(namespace: Namespace, as_of: date) -> Table:
-    """Keep the feature table's present distributions, such as those that a model was trained on, for later tests."""
-    counts = histogram(current_features(namespace, as_of))
-    return namespace.save(FEATURE_BASELINE, counts.withColumn("baseline_date", F.lit(as_of)))
+def set_drift_baseline(namespace: Namespace, day: date) -> Table:
+    """Keep the distributions that the computed features had on a day, such as a model's training day."""
+    dated = {"baseline_date": F.lit(day)}
+    with cached(_features_on(namespace, [day])) as features:
+        namespace.save(BASELINE_STATISTICS, feature_statistics(features).withColumns(dated))
+        return namespace.save(FEATURE_BASELINE, histogram(features).withColumns(dated))
+
 
+def track_baseline_drift(namespace: Namespace, days: Sequence[date]) -> Table:
+    """Test the computed features of these days against the kept baseline, which is only read.
 
-def track_baseline_drift(namespace: Namespace, as_of: date) -> Table:
-    """Test the feature table against the kept baseline, and store the day's result. No old row is read again."""
-    tests = ks_drift_from_histogram(namespace[FEATURE_BASELINE.name], current_features(namespace, as_of))
+    Every test is stored, and the flagged ones are logged. Testing a day again replaces its rows.
+    """
+    current = _features_on(namespace, days).withColumnRenamed("feature_date", "check_date")
     metrics = namespace.ensure(BASELINE_DRIFT_METRICS)
-    upsert_grouped(metrics, tests.withColumn("check_date", F.lit(as_of)))
+    upsert_grouped(metrics, ks_drift_from_histogram(namespace[FEATURE_BASELINE.name], current, "check_date", days))
+    for test in metrics.read().where(F.col("drift_detected") & F.col("check_date").isin(*days)).collect():
+        figures = test.feature_name, test.check_date, test.drift_percentage, test.p_value
+        logger.warning("%s has drifted on %s: its mean has moved by %s of the baseline's, p = %.3g", *figures)
     return metrics
+
+
+def _features_on(namespace: Namespace, days: Sequence[date]) -> DataFrame:
+    """Mean amounts are rounded to six decimals, so that equal ones tie although their last bits differ."""
+    snapshots = feature_snapshots(namespace["raw_transactions"], namespace["raw_customers"], days)
+    return snapshots.withColumn("avg_transaction_value_30d", F.round(F.col("avg_transaction_value_30d") * 1e6) / 1e6)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +48,20 @@ def seed_from_feed(namespace: Namespace) -> Table:
     return namespace.save(CUSTOMER_FEATURES, latest.withColumn("origin", F.lit(DELIVERED)))
 
 
-def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = False) -> RefreshResult:
+def refresh_features(
+    namespace: Namespace, as_of: date, skip_invalid: bool = False, through: datetime | None = None
+) -> RefreshResult:
     """Compute, validate and merge all customers' features, and log the run.
 
     One invalid row fails the run before anything is written, unless `skip_invalid` keeps such rows out.
-    Repeating a run changes no stored value.
+    Repeating a run changes no stored feature. A backfill sees only the transactions that had arrived `through` a time.
     """
     with logged_run(namespace, as_of) as run:
         namespace.ensure(CUSTOMER_FEATURES)
-        customers = namespace["raw_customers"]
-        computed = feature_rows(customer_activity(namespace["raw_transactions"], customers), as_of)
+        transactions, customers = namespace["raw_transactions"], namespace["raw_customers"]
+        if through is not None:
+            transactions = transactions.where(F.col("change_timestamp") <= through)
+        computed = feature_rows(customer_activity(transactions, customers), as_of)
         if skip_invalid:
             run.customers = merge_features(namespace, computed)
         else:
@@ -72,7 +76,7 @@ def refresh_features(namespace: Namespace, as_of: date, skip_invalid: bool = Fal
 def publish_features(namespace: Namespace, as_of: date, changes_only: bool = False) -> Table:
     """Copy the feature table to the serving namespace, with day counts as of `as_of`.
 
-    With `changes_only`, just the rows that were merged since the last publication move.
+    With `changes_only`, every publication but the first moves just the rows that were merged since the last one.
     """
     publication = replace(
         feed_publication(namespace),
@@ -80,10 +84,8 @@ def publish_features(namespace: Namespace, as_of: date, changes_only: bool = Fal
         prepare=lambda rows: _as_served(aged(rows, as_of)),
         is_merged=True,
     )
-    if changes_only:
-        publication.increment()
-    else:
-        publication.full_copy()
+    moved = publication.increment() if changes_only and publication.table.exists() else publication.full_copy()
+    logger.info("Published %d rows to %s", moved, publication.table)
     return publication.table
 
 

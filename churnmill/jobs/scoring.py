@@ -10,6 +10,7 @@ from churnmill.features.definitions import KEY
 from churnmill.functions.clock import utc_now
 from churnmill.functions.stats import to_decimals
 from churnmill.jobs.feature_table import CurrentTables
+from churnmill.jobs.prediction_log import append_predictions
 from churnmill.jobs.refresh import refresh_features
 from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CHURN_PREDICTIONS, CUSTOMER_FEATURES, CUSTOMER_LABELS
 from churnmill.jobs.training import register_with_lookups
@@ -17,22 +18,12 @@ from churnmill.ml.logistic import fit_logistic
 from churnmill.ml.registry import load_model
 from churnmill.ml.training_set import TrainingSet
 from churnmill.quality.validation import is_valid
-from churnmill.sources.catalog import Namespace, Table, TableSpec
-from churnmill.sources.schemas import SOURCE_SCHEMAS
+from churnmill.sources.catalog import Namespace, Table
 from churnmill.sources.scratch import cached
 from churnmill.store.lookups import Tables, apply_lookups
-from churnmill.store.merge import append_new
 
 PROBABILITY_DECIMALS = 6
 
-PREDICTION_LOG = TableSpec(
-    "prediction_log",
-    "Every batch prediction, with the columns of the inference log so that all monitors can read it",
-    (KEY, "prediction_timestamp", "model_name", "model_version"),
-    SOURCE_SCHEMAS["inference_log"],
-    partition_by=("prediction_date",),
-)
-
 
 def for_delivery(scored: DataFrame, decimals: int | None = PROBABILITY_DECIMALS) -> DataFrame:
     """Cut the probability to the decimals that consumers get. The prediction is made before that."""
@@ -75,25 +66,28 @@ def log_predictions(
 ) -> Table:
     """Score all customers `at` a time, as `score_batch` does for that day, and append to the log.
 
-    A midnight belongs to the day that it closes. What only a served request has, such as its latency, is null.
-    Repeating a run adds no rows.
+    A midnight belongs to the day that it closes. Repeating a run adds no rows.
     """
-    model, day = load_model(namespace, model_name, version), at.astimezone(UTC).date()
-    as_of = (at.astimezone(UTC) - timedelta.resolution).date()
+    model, as_of = load_model(namespace, model_name, version), (at.astimezone(UTC) - timedelta.resolution).date()
     scored = model.score(namespace["raw_customers"].select(KEY), tables or CurrentTables(namespace, as_of), at)
-    probability = F.col("churn_probability")
-    entries = scored.withColumns(
-        {
-            "prediction_timestamp": F.lit(at),
-            "prediction_date": F.lit(day),
-            "model_name": F.lit(model.name),
-            "model_version": F.lit(model.version),
-            "prediction_confidence": F.greatest(probability, 1 - probability),
-        }
-    )
-    log = namespace.ensure(PREDICTION_LOG)
-    append_new(log, entries.to(log.read().schema), among=F.col("prediction_date") == day)
-    return log
+    return append_predictions(namespace, scored, model.name, model.version, at)
+
+
+def refresh_valid(namespace: Namespace, as_of: date, through: datetime | None = None) -> Tables:
+    """Refresh the valid features, and return the namespace's tables with only those rows in the feature table.
+
+    A customer who has become invalid keeps an earlier row in the stored table, but has none here.
+    """
+    started = utc_now()
+    refresh_features(namespace, as_of, skip_invalid=True, through=through)
+    return CurrentTables(namespace, as_of, updated_since=started)
+
+
+def score_valid(namespace: Namespace, model_name: str, version: int | None, refreshed: Tables) -> Table:
+    """As `score_batch` on the result of `refresh_valid`, with exact probabilities and each customer's `is_valid`."""
+    customers = apply_lookups(namespace["raw_customers"].select(KEY), CHURN_LOOKUPS, refreshed)
+    keys = customers.select(KEY, is_valid().alias("is_valid"))
+    return score_batch(namespace, model_name, version, keys=keys, tables=refreshed, decimals=None)
 
 
 def raw_to_predictions(namespace: Namespace, source_dir: str, as_of: date) -> Table:
@@ -103,13 +97,9 @@ def raw_to_predictions(namespace: Namespace, source_dir: str, as_of: date) -> Ta
     even if an earlier run has left a row in the feature table.
     """
     namespace.attach(source_dir, "raw_customers", "raw_transactions", "customer_labels")
-    started = utc_now()
-    refresh_features(namespace, as_of, skip_invalid=True)
-    refreshed = {CUSTOMER_FEATURES.name: namespace[CUSTOMER_FEATURES.name].where(F.col("update_timestamp") >= started)}
+    refreshed = refresh_valid(namespace, as_of)
     training_set = TrainingSet.create(namespace[CUSTOMER_LABELS.name], CHURN_LOOKUPS, refreshed)
     with cached(training_set.examples()) as examples:
         model = fit_logistic(examples, training_set.features, training_set.label)
     version = register_with_lookups(namespace, CHURN_MODEL, model, training_set)
-    customers = apply_lookups(namespace["raw_customers"].select(KEY), CHURN_LOOKUPS, refreshed)
-    keys = customers.select(KEY, is_valid().alias("is_valid"))
-    return score_batch(namespace, CHURN_MODEL, version, keys=keys, tables=refreshed, decimals=None)
+    return score_valid(namespace, CHURN_MODEL, version, refreshed)

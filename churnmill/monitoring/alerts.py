@@ -23,7 +23,7 @@ MAX_STALE_FRACTION = 0.20
 ALERT_HISTORY = TableSpec(
     "alert_history",
     "Every alert raised, once per check, subject and time of the check",
-    ("checked_at", "check_name", "subject"),
+    ("check_date", "checked_at", "check_name", "subject"),
     """alert_timestamp timestamp, checked_at timestamp, check_date date, check_name string, subject string,
     severity string, channel string, metric_value double, message string""",
 )

@@ -47,11 +47,17 @@ def histogram(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def ks_drift_from_histogram(
-    baseline: DataFrame, current: DataFrame, features: Sequence[str] = FEATURES, alpha: float = SIGNIFICANCE
+    baseline: DataFrame,
+    current: DataFrame,
+    period: str,
+    periods: Sequence[date],
+    features: Sequence[str] = FEATURES,
+    alpha: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """As `ks_drift`, against the `histogram` of a baseline."""
+    """As `ks_drift` against the `histogram` of a baseline, for each of a few `periods` in `current`'s column."""
     kept = baseline.where(F.col("feature_name").isin(*features)).selectExpr("feature_name", "value", "rows AS baseline")
-    return _ks_tests(with_every_feature(stack([kept, _tagged(current, features, "current")]), features), alpha)
+    for_each = with_every_feature(kept, features).withColumn(period, F.explode(F.lit(sorted(set(periods)))))
+    return _ks_tests(stack([for_each, _tagged(current, features, "current", [period])]), alpha, [period])
 
 
 def ks_drift_by_period(
@@ -93,13 +99,14 @@ def drifted_features(tests: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     return flagged.drop("drift_detected").orderBy(F.desc("drift_percentage"), "check_date", "feature_name")
 
 
-def _ks_tests(weighted_values: DataFrame, alpha: float) -> DataFrame:
-    counts = weighted_values.groupBy("feature_name", "value").agg(*(total(side).alias(side) for side in SIDES))
-    return _verdicts(running_totals(counts, ["feature_name"], "value", SIDES), ["feature_name"], alpha)
+def _ks_tests(weighted_values: DataFrame, alpha: float, by: Sequence[str] = ()) -> DataFrame:
+    groups = [*by, "feature_name"]
+    counts = weighted_values.groupBy(*groups, "value").agg(*(total(side).alias(side) for side in SIDES))
+    return _verdicts(running_totals(counts, groups, "value", SIDES), groups, alpha)
 
 
-def _tagged(rows: DataFrame, features: Sequence[str], side: str) -> DataFrame:
-    return feature_values(rows, features).where(F.isnotnull("value")).withColumn(side, F.lit(1))
+def _tagged(rows: DataFrame, features: Sequence[str], side: str, keep: Sequence[str] = ()) -> DataFrame:
+    return feature_values(rows, features, keep).where(F.isnotnull("value")).withColumn(side, F.lit(1))
 
 
 def _tagged_values(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whether the share of positive predictions has moved."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -42,21 +43,17 @@ def daily_prediction_drift(
     log: DataFrame, first: date, last: date, periods: DriftPeriods = DriftPeriods(), limit: float = DRIFT_LIMIT
 ) -> DataFrame:
     """`prediction_drift` for each `check_date` from `first` to `last` that has data, from one scan."""
-    return drift_of_counts(_daily_counts(log), first, last, periods, limit)
+    day = F.col("prediction_date")
+    daily = _daily_counts(log.where(day.between(days_before(first, periods.reach), last)))
+    seen = daily.withColumn("check_date", F.explode(following_days(day, periods.reach, first, last)))
+    return drift_of_checks(seen, ["check_date"], periods, limit)
 
 
-def drift_of_counts(
-    counts: DataFrame, first: date, last: date, periods: DriftPeriods = DriftPeriods(), limit: float = DRIFT_LIMIT
+def drift_of_checks(
+    counts: DataFrame, check: Sequence[str], periods: DriftPeriods = DriftPeriods(), limit: float = DRIFT_LIMIT
 ) -> DataFrame:
-    """As `daily_prediction_drift`, from counts of `rows` and `positives` with their `prediction_date`."""
-    day = F.col("prediction_date")
-    return (
-        counts.where(day.between(days_before(first, periods.reach), last))
-        .withColumn("check_date", F.explode(following_days(day, periods.reach, first, last)))
-        .groupBy("check_date")
-        .agg(*_period_sums(F.col("check_date"), periods))
-        .select("check_date", *_verdict(limit))
-    )
+    """The verdict of each check, from the `rows` and `positives` by `prediction_date` that its `check_date` covers."""
+    return counts.groupBy(*check).agg(*_period_sums(F.col("check_date"), periods)).select(*check, *_verdict(limit))
 
 
 def drift_by_model(log: DataFrame, baseline_days: int = 7, limit: float = DRIFT_LIMIT) -> DataFrame:

@@ -1,15 +1,16 @@
 """Plans that compute customer features and labels."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.features import customer, history, labels
 from churnmill.features.definitions import FEATURES, KEY
-from churnmill.functions.clock import days_before, month_ends, start_of_day, start_of_month
-from churnmill.jobs import incremental, refresh
+from churnmill.features.stored import with_bookkeeping
+from churnmill.functions.clock import end_of_day, month_ends, start_of_day, start_of_month
+from churnmill.jobs import incremental, intraday, refresh
 from churnmill.jobs.feature_table import current_features
 from churnmill.jobs.tables import CUSTOMER_FEATURES, CUSTOMER_LABELS
 from churnmill.plans.extract import AS_OF, sales, workspace
@@ -21,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 WINDOW_DAYS = 30
 HISTORY_MONTHS = 12
+# The UTC hours of the runs during a day. One more follows at its end.
+INTRADAY_HOURS = (2, 14)
 
 
 def customer_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -68,17 +71,16 @@ def incremental_features(spark: SparkSession, source_dir: str, as_of: date = AS_
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
     for through in (start_of_month(as_of), start_of_day(as_of), None):
         incremental.refresh_incrementally(namespace, as_of, through, keep_invalid=True)
-    return current_features(namespace, as_of).select(KEY, *FEATURES, "last_run")
+    return with_bookkeeping(current_features(namespace, as_of)).select(KEY, *FEATURES, "last_run")
 
 
 def publish_computed_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The serving table after a full copy of yesterday's valid buyers and a publication of today's changes alone."""
-    namespace, yesterday = workspace(spark, source_dir, "raw_customers", "raw_transactions"), days_before(as_of, 1)
-    incremental.refresh_incrementally(namespace, yesterday, through=start_of_day(as_of))
-    refresh.publish_features(namespace, yesterday)
-    incremental.refresh_incrementally(namespace, as_of)
-    refresh.publish_features(namespace, as_of, changes_only=True)
-    return current_features(namespace.serving(), as_of).select(KEY, "feature_timestamp", *FEATURES, "refresh_number")
+    """The serving table after three runs of one day, each publishing only the valid rows that have changed."""
+    namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
+    for run_time in (start_of_day(as_of) + timedelta(hours=hour) for hour in INTRADAY_HOURS):
+        intraday.refresh_and_publish_changes(namespace, as_of, run_time, through=run_time)
+    intraday.refresh_and_publish_changes(namespace, as_of, end_of_day(as_of))
+    return namespace.serving()[CUSTOMER_FEATURES.name].select(KEY, "feature_timestamp", *FEATURES)
 
 
 def feature_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

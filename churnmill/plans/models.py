@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY, LABEL
-from churnmill.functions.clock import days_before, start_of_day
-from churnmill.jobs import scoring, training
+from churnmill.functions.clock import days_before, last_instant, start_of_day, start_of_month
+from churnmill.functions.conditions import holds
+from churnmill.jobs import daily, prediction_log, scoring, training
 from churnmill.jobs.refresh import seed_from_feed
 from churnmill.jobs.tables import CHURN_LOOKUPS, CHURN_MODEL, CUSTOMER_FEATURES, POINT_IN_TIME_LOOKUPS
 from churnmill.ml import metrics, search
@@ -123,7 +124,7 @@ def log_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     for day in (days_before(as_of, 1), as_of):
         at = start_of_day(day) + SCORING_TIME
         scoring.log_predictions(namespace, at, CHURN_MODEL, version, scoring.feed_at(namespace, at))
-    return namespace[scoring.PREDICTION_LOG.name].select(
+    return namespace[prediction_log.PREDICTION_LOG.name].select(
         KEY,
         "prediction_timestamp",
         "prediction_date",
@@ -134,6 +135,27 @@ def log_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     )
 
 
+def settle_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The logged requests after the observed churn has been written into them, in two deliveries."""
+    namespace, labels = Namespace.scratch(spark), read_source(spark, source_dir, "customer_labels")
+    log = prediction_log.import_requests(namespace, read_source(spark, source_dir, "inference_log"))
+    is_early = holds(F.col("label_timestamp") < start_of_month(as_of).replace(day=15))
+    for delivery in (labels.where(is_early), labels.where(~is_early)):
+        prediction_log.settle_predictions(namespace, CHURN_MODEL, delivery)
+    return log.read().select("request_id", KEY, "prediction_date", "prediction", "actual_label", "label_source")
+
+
+def daily_scoring_cycle(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The prediction log after the whole daily job has run at the end of last month, yesterday and today."""
+    namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
+    version = register_model_in_service(namespace)
+    for day in (days_before(as_of.replace(day=1), 1), days_before(as_of, 1)):
+        daily.run_day(namespace, day, CHURN_MODEL, version, through=last_instant(day))
+    daily.run_day(namespace, as_of, CHURN_MODEL, version)
+    log = namespace[prediction_log.PREDICTION_LOG.name]
+    return log.select(KEY, "prediction_date", "is_valid", "prediction", "prediction_confidence")
+
+
 def raw_to_predictions(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's prediction after one run from the raw tables, and whether their features were valid."""
     return scoring.raw_to_predictions(Namespace.scratch(spark), source_dir, as_of).read()

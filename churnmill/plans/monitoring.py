@@ -9,8 +9,7 @@ from churnmill.features.customer import latest_features
 from churnmill.features.definitions import SPEND
 from churnmill.functions.clock import days_before, end_of_day, start_of_day, start_of_month
 from churnmill.functions.conditions import holds
-from churnmill.jobs.dashboards import publish_dashboard
-from churnmill.jobs.incremental import refresh_incrementally
+from churnmill.jobs.live_views import install_views, set_view_date
 from churnmill.jobs.monitoring import (
     BASELINE_AGE_DAYS,
     LATENCY_DAYS,
@@ -25,13 +24,17 @@ from churnmill.jobs.runlog import import_runs
 from churnmill.jobs.tables import CHURN_MODEL
 from churnmill.monitoring import endpoints, feature_drift, feature_health, operations, predictions, serving
 from churnmill.monitoring import prediction_drift as drift
+from churnmill.operators.reshape import stack, stack_named
 from churnmill.plans.extract import AS_OF, feature_table, workspace
+from churnmill.sources.catalog import TableSpec
 from churnmill.sources.files import read_source
+from churnmill.sources.scratch import materialize
 
 # What is in service: the model version, its endpoint, and how often the serving table is refreshed.
 SERVED_VERSION = 1
 MAIN_ENDPOINT = "churn-main"
 PUBLISH_INTERVAL = timedelta(hours=1)
+DRIFT_WEEKS = 4
 
 
 def monitoring_run(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -106,13 +109,12 @@ def drifted_features(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
 
 
 def computed_feature_drift(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """A distribution test of the valid buyers' computed features against the baseline that was kept 60 days ago."""
+    """Four weekly distribution tests of the computed features against the baseline kept a week before the first."""
     namespace = workspace(spark, source_dir, "raw_customers", "raw_transactions")
-    then = days_before(as_of, BASELINE_AGE_DAYS)
-    refresh_incrementally(namespace, then, through=end_of_day(then))
-    set_drift_baseline(namespace, then)
-    refresh_incrementally(namespace, as_of)
-    return track_baseline_drift(namespace, as_of).read()
+    baseline_day, *days = (days_before(as_of, 7 * weeks) for weeks in range(DRIFT_WEEKS, -1, -1))
+    set_drift_baseline(namespace, baseline_day)
+    figures = ["ks_statistic", "p_value", "baseline_mean", "current_mean", "drift_percentage", "drift_detected"]
+    return track_baseline_drift(namespace, days).read().select("check_date", "feature_name", *figures)
 
 
 def prediction_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -190,8 +192,33 @@ def feature_computation_health(spark: SparkSession, source_dir: str, as_of: date
 
 def feature_computation_performance(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The view with daily feature runs, failures, duration and mean throughput over the last week."""
-    runs = _runs(spark, source_dir, operations.FEATURE_JOB)
-    return publish_dashboard(workspace(spark, source_dir), "feature_computation_performance", runs, as_of)
+    namespace = workspace(spark, source_dir, "job_runs")
+    set_view_date(namespace, as_of)
+    return install_views(namespace)["feature_computation_performance"].read()
+
+
+def dashboard_views(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The figures of the live views in the middle of the month and, with the later rows added, now."""
+    namespace, middle, later = workspace(spark, source_dir), as_of.replace(day=15), {}
+    for name, time in {"job_runs": "run_timestamp", "feature_updates": "update_timestamp"}.items():
+        rows, is_early = read_source(spark, source_dir, name), holds(F.col(time) < end_of_day(middle))
+        later[namespace.save(TableSpec(name), rows.where(is_early))] = rows.where(~is_early)
+    views = install_views(namespace)
+
+    def figures(view: DataFrame) -> DataFrame:
+        day, *metrics = view.columns
+        doubles = view.select(F.col(day).alias("row_date"), *(F.col(name).cast("double") for name in metrics))
+        return doubles.unpivot("row_date", metrics, "metric", "metric_value")
+
+    def read_on(today: date) -> DataFrame:
+        set_view_date(namespace, today)
+        shown = stack_named("view_name", {name: figures(view.read()) for name, view in views.items()})
+        return materialize(shown.select(F.lit(today).alias("read_date"), "*"))
+
+    first_reading = read_on(middle)
+    for table, rows in later.items():
+        table.append(rows)
+    return stack([first_reading, read_on(as_of)])
 
 
 def job_success_rate(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

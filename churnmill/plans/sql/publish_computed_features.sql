@@ -1,11 +1,9 @@
-SELECT customer_id,
-       to_timestamp(epoch(day + 1)) AS feature_timestamp,
-       age,
-       (DATE '2025-12-31' - customer_since_date)::INT AS customer_tenure_days,
-       total_transactions_30d, total_spend_30d, avg_transaction_value_30d,
-       coalesce(DATE '2025-12-31' - last_transaction_date, 999)::INT AS days_since_last_transaction,
-       is_high_value, is_frequent_buyer,
-       (day - DATE '2025-12-29')::INT AS refresh_number
-FROM {valid_buyers_by_day}
-WHERE day >= DATE '2025-12-30'
-QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_change DESC, day) = 1
+WITH runs(run_time, day, seen_through) AS (
+    VALUES (TIMESTAMPTZ '2025-12-31 02:00:00+00', DATE '2025-12-31', TIMESTAMPTZ '2025-12-31 02:00:00+00'),
+           (TIMESTAMPTZ '2025-12-31 14:00:00+00', DATE '2025-12-31', TIMESTAMPTZ '2025-12-31 14:00:00+00'),
+           (TIMESTAMPTZ '2026-01-01 00:00:00+00', DATE '2025-12-31', NULL)
+)
+SELECT customer_id, run_time AS feature_timestamp, * EXCLUDE (customer_id, run_time, day, seen_through, is_valid)
+FROM {features_by_run}
+WHERE is_valid
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY total_transactions_30d DESC, run_time) = 1

@@ -9,23 +9,35 @@ from pyspark.sql.types import StructType
 from churnmill.features.customer import latest_features
 from churnmill.features.definitions import FEATURES, FEATURES_DDL, KEY, RECENCY, SPEND
 from churnmill.functions.clock import start_of_month
-from churnmill.jobs import ingest, refresh
+from churnmill.jobs import erasure, ingest, refresh
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.operators.latest import latest_per_key
 from churnmill.operators.reshape import stack_named
 from churnmill.plans.extract import AS_OF, feature_table, workspace
 from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.sources.files import read_source, source_path
-from churnmill.sources.schemas import SOURCE_SCHEMAS
+from churnmill.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from churnmill.store import describe, maintenance
 from churnmill.store.lookups import FeatureLookup, apply_lookups
 from churnmill.store.merge import SchemaChange, merge_actions, upsert
 from churnmill.store.schema_check import schema_report
+from churnmill.store.serving import Publication
 
 # The feature table's first schema, from before customer ids needed 64 bits.
 NARROW_KEY_SCHEMA = f"{KEY} int, {FEATURES_DDL}"
 # Six slabs of six files: a filter on either clustering column then reads about a quarter of the table.
 CLUSTERED_FILES = 36
+# The source tables, beside the master, whose rows belong to customers.
+PERSONAL_TABLES = (
+    "raw_transactions",
+    "basket_lines",
+    "customer_labels",
+    "feature_updates",
+    "stream_events",
+    "inference_log",
+    "ab_assignments",
+    "ab_outcomes",
+)
 
 
 def setup_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,6 +107,19 @@ def publish_serving_table(spark: SparkSession, source_dir: str, as_of: date = AS
     return publication.table.read().select(KEY, "feature_timestamp", *FEATURES, "refresh_number")
 
 
+def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What goes from stored copies of all tables when the customers that the master lacks are deleted."""
+    namespace = Namespace.scratch(spark)
+    specs = (TableSpec(name, "A copy of the source table", SOURCE_KEYS.get(name, ())) for name in PERSONAL_TABLES)
+    copies = {spec: read_source(spark, source_dir, spec.name) for spec in specs}
+    copies[CUSTOMER_FEATURES] = feature_table(spark, source_dir)
+    for draft in ingest.draft_tables(namespace, copies).values():
+        draft.publish()
+    Publication(namespace, CUSTOMER_FEATURES.name, "serving_features").full_copy()
+    missing = erasure.customers_missing_from(read_source(spark, source_dir, "raw_customers"), namespace)
+    return erasure.erase_customers(namespace, missing).drop("namespace", "earlier_versions")
+
+
 def compact_and_analyze(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inference log after it has been stored one day per file, compacted and analyzed."""
     spec = TableSpec("inference_log", "Requests answered by the models", schema=SOURCE_SCHEMAS["inference_log"])

@@ -8,8 +8,9 @@ from churnmill.features.definitions import FEATURES, KEY
 from churnmill.jobs.refresh import feed_publication
 from churnmill.jobs.tables import CHURN_MODEL, CUSTOMER_FEATURES
 from churnmill.plans.extract import AS_OF, register_model_in_service, workspace
+from churnmill.plans.monitoring import SERVED_VERSION
 from churnmill.sources.catalog import Namespace
-from churnmill.streaming import features, monitoring, scoring
+from churnmill.streaming import features, model_alerts, monitoring, scoring
 from churnmill.streaming.sources import replay_source
 
 
@@ -44,6 +45,14 @@ def stream_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return namespace[monitoring.WINDOW_HEALTH.name].drop("window_date")
 
 
+def stream_model_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latency and drift checks at the end of each quarter hour, kept current from the request log."""
+    namespace = Namespace.scratch(spark)
+    log = replay_source(spark, source_dir, "inference_log", model_alerts.REQUEST_COLUMNS)
+    model_alerts.monitor_model(log, namespace, CHURN_MODEL, SERVED_VERSION).awaitTermination()
+    return namespace[model_alerts.MODEL_CHECKS.name].drop("subject", "error_message")
+
+
 def stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prediction of the model in service for each event of the event stream."""
     namespace = workspace(spark, source_dir, "feature_updates")

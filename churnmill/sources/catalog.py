@@ -2,8 +2,8 @@
 
 A table's key and description are catalog properties. Replacing a table's rows writes them to a new
 folder, as a `Draft`, and then points the catalog at it. So readers see either all old or all new rows,
-a failed write changes nothing, and a job may read the table that it is replacing. Earlier folders are
-never deleted here; `Table.superseded_versions` lists them for the storage's retention policy.
+a failed write changes nothing, and a job may read the table that it is replacing. Folders of earlier
+runs are never deleted here; `Table.superseded_versions` lists them for the storage's retention policy.
 
 Between rewrites, a keyed table may be a view over two ordinary tables, its settled rows and the recent ones that
 override them. Readers, in SQL as well, see no difference.
@@ -13,7 +13,7 @@ Each table expects one writer at a time.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnmill.functions.clock import utc_now
 from churnmill.functions.conditions import holds
 from churnmill.sources.ddl import literal, quoted, schema_ddl
-from churnmill.sources.files import ensure_folder, qualified_path, source_path, subfolders
+from churnmill.sources.files import OwnFolders, ensure_folder, qualified_path, source_path, subfolders
 from churnmill.sources.local import local_rows
 from churnmill.sources.partitions import Partition, partition_clause, partition_of
 from churnmill.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
@@ -63,6 +63,8 @@ class Namespace:
 
     spark: SparkSession
     name: str
+    # The version folders that have been made through this object, and so by the present run.
+    own_versions: OwnFolders = field(default_factory=OwnFolders, init=False, compare=False, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str | None = None) -> "Namespace":
@@ -101,6 +103,10 @@ class Namespace:
 
     def serving(self) -> "Namespace":
         """The sibling namespace that holds the published copies, created if it is missing."""
+        return self._serving
+
+    @cached_property
+    def _serving(self) -> "Namespace":
         return Namespace.create(self.spark, self.name + SERVING_SUFFIX, self.location + SERVING_SUFFIX)
 
     def table(self, name: str) -> "Table":
@@ -256,6 +262,11 @@ class Table:
     def is_layered(self) -> bool:
         return self.layers[0]._is_listed() and self._entry._kind == "VIEW"
 
+    @property
+    def is_report(self) -> bool:
+        """Whether this is a view that has no rows of its own, such as a dashboard."""
+        return self._entry._kind == "VIEW" and not self.is_layered
+
     def settle(self) -> "Table":
         """Fold the recent rows in, if there are any, so that the table is one set of files again."""
         if self.is_layered:
@@ -352,7 +363,7 @@ class Table:
 
     def new_location(self) -> str:
         """An unused folder for a version of this table. The names sort by time."""
-        return f"{self._versions_folder}/{unique_name(utc_now().strftime('v%Y%m%dT%H%M%S%f'))}"
+        return self.namespace.own_versions.new(self._versions_folder, utc_now().strftime("v%Y%m%dT%H%M%S%f"))
 
     def data_folders(self) -> set[str]:
         """The folders that hold the current files."""

@@ -1,9 +1,12 @@
 """Reading an extract: a folder with one ``<table>.parquet`` file or folder per source table."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.sources.schemas import SOURCE_SCHEMAS
+from churnmill.sources.scratch import unique_name
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -41,6 +44,24 @@ def subfolders(spark: SparkSession, path: str, depth: int = 1) -> list[str]:
     return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
 
 
+class OwnFolders:
+    """Hands out new folders under unique names. Only those can be removed again, and only through the same object."""
+
+    def __init__(self) -> None:
+        self._paths: dict[str, str] = {}
+
+    def new(self, parent: str, label: str) -> str:
+        name = unique_name(label)
+        self._paths[name] = f"{parent}/{name}"
+        return self._paths[name]
+
+    def remove(self, spark: SparkSession, in_use: Iterable[str] = ()) -> None:
+        """Remove all of them that hold none of the paths `in_use`."""
+        for name in self._paths.keys() - {part for path in in_use for part in path.split("/")}:
+            file_system, location = _locate(spark, self._paths.pop(name))
+            file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

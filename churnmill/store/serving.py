@@ -50,7 +50,8 @@ class Publication:
     unpublished rows. `prepare` gives source rows the columns of the serving table. Each served row carries the
     `refresh_number` that brought it.
 
-    A source that `is_merged` has one row per key, and all rows of one arrival time appear together.
+    A source that `is_merged` has one row per key, which is always the one to serve, and all its rows of one arrival
+    time appear together. Every kind of refresh returns the number of rows that it has moved.
     """
 
     namespace: Namespace
@@ -66,25 +67,28 @@ class Publication:
     def table(self) -> Table:
         return self.namespace.serving().table(self.serving_name)
 
-    def full_copy(self, arrived_before: datetime | None = None) -> None:
+    def full_copy(self, arrived_before: datetime | None = None) -> int:
         """Replace the serving table with the source, so that keys deleted there disappear too."""
         with self._logged("full") as refresh:
             refresh.published_through = None
             self._replace(self._take_unpublished(refresh, arrived_before), refresh)
+        return refresh.rows
 
-    def increment(self, arrived_before: datetime | None = None) -> None:
+    def increment(self, arrived_before: datetime | None = None) -> int:
         """Publish the source rows that have arrived since the last successful refresh from this source."""
         if self.arrived_at is None or self.newest_by is None:
             raise ValueError("An incremental refresh needs `arrived_at` and `newest_by`")
         with self._logged("incremental") as refresh:
             self._merge(self._take_unpublished(refresh, arrived_before), refresh)
+        return refresh.rows
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame) -> int:
         """Publish the given rows, such as a stream's micro-batch. Repeating this changes nothing."""
         if self.newest_by is None:
             raise ValueError("Merging changes needs `newest_by`")
         with self._logged("stream") as refresh:
             self._merge(self.prepare(changes), refresh)
+        return refresh.rows
 
     def _take_unpublished(self, refresh: _Refresh, arrived_before: datetime | None) -> DataFrame:
         """The source rows beyond the refresh's mark, which moves past them.
@@ -124,7 +128,8 @@ class Publication:
         rank = self._rank()
         with cached(batch):
             rivals = narrowed_to(served, batch, keys).select(*keys, rank.alias("_rank"), values.alias("_values"))
-            outdone = batch.join(rivals, keys).where((rank < F.col("_rank")) | (values == F.col("_values")))
+            is_older = F.lit(False) if self.is_merged else rank < F.col("_rank")
+            outdone = batch.join(rivals, keys).where(is_older | (values == F.col("_values")))
             refresh.rows = upsert_grouped(self.table, batch.join(outdone.select(*keys), keys, "left_anti"))
         grow_buckets(self.table)
 

@@ -7,7 +7,6 @@ requests are ever gathered in one row or task.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnmill.functions.clock import floor_to_minutes, utc_date, utc_hour, utc_now
 from churnmill.monitoring import alerts, endpoints
-from churnmill.monitoring.prediction_drift import drift_of_counts
 from churnmill.operators.joins import lookup_join
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table, TableSpec
@@ -78,7 +76,7 @@ def monitor_endpoints(
 ) -> StreamingQuery:
     """Keep every endpoint's health per window current, with one open alert for each unhealthy window.
 
-    Unhealthy windows, slow windows and drifting predictions also go into the alert history, each once.
+    Each alert also goes into the alert history, once, and stays there.
     A `backfill`, whose batches span weeks, stores its counts by day instead of in thousands of small files.
     """
     counts, health, open_alerts = map(namespace.ensure, (REQUEST_COUNTS, WINDOW_HEALTH, WINDOW_ALERTS))
@@ -98,7 +96,7 @@ def monitor_endpoints(
             reopened = lookup_join(in_partitions(counts.read(), hours + whole_days), windows, WINDOW, "left_semi")
             upsert_grouped(health, endpoints.health(reopened, WINDOW, window_minutes).withColumn("window_date", day))
         _align_alerts(open_alerts, health, days)
-        history = _record_alerts(health, days)
+        history = _record_alerts(open_alerts, days)
         if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
             compact(history)
 
@@ -123,21 +121,8 @@ def _align_alerts(open_alerts: Table, health: Table, days: Sequence[Partition])
     open_alerts.overwrite_partitions(dated.hint("rebalance", "window_date"), days)
 
 
-def _record_alerts(health: Table, days: Sequence[Partition]) -> Table:
-    """Apply the endpoint and latency rules to each window of these days, and the drift rule to each day's last."""
-    all_windows = health.read().withColumnsRenamed({"window_start": "checked_at", "endpoint_name": "subject"})
-    windows = in_partitions(all_windows, days).withColumnRenamed("window_date", "check_date")
-    dates = [date.fromisoformat(partition["window_date"]) for partition in days]
-    predictions = all_windows.selectExpr(
-        "window_date AS prediction_date", "requests AS rows", "rint(positive_rate * requests) AS positives"
-    )
-    last_windows = windows.groupBy("check_date").agg(F.max("checked_at").alias("checked_at"))
-    drift = drift_of_counts(predictions, min(dates), max(dates)).join(last_windows, "check_date")
-    checked = ("checked_at", "check_date", "subject")
-    verdicts = [
-        alerts.ENDPOINT.check(windows, *checked),
-        alerts.LATENCY.check(windows, *checked),
-        alerts.DRIFT.check(drift.withColumn("subject", F.lit(ALL_ENDPOINTS)), *checked),
-    ]
-    fired = stack(verdicts).where("fired").hint("rebalance")
-    return alerts.record_alerts(health.namespace, fired, among=F.col("check_date").isin(dates))
+def _record_alerts(open_alerts: Table, days: Sequence[Partition]) -> Table:
+    names = {"window_start": "checked_at", "window_date": "check_date", "endpoint_name": "subject"}
+    fired = in_partitions(open_alerts.read(), days).withColumnsRenamed(names).withColumn("fired", F.lit(True))
+    since = F.col("check_date") >= min(partition["window_date"] for partition in days)
+    return alerts.record_alerts(open_alerts.namespace, fired.hint("rebalance"), among=since)

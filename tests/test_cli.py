@@ -8,7 +8,7 @@ from tests.helpers import TODAY, ago, tuples
 
 
 def test_the_command_line_goes_from_generated_data_to_predictions(spark, tmp_path, capsys):
-    jobs = "generate setup nightly incremental snapshot clean train score optimize describe"
+    jobs = "generate setup nightly incremental snapshot clean train score erase optimize describe"
     options = f"--namespace cli --location {tmp_path} --size small --buckets 2 --as-of {TODAY}"
     execute(spark, parse_arguments(f"run {jobs} {options}".split()))
     assert Namespace(spark, "cli")["churn_predictions"].dropna().count() == 1000
@@ -17,7 +17,7 @@ def test_the_command_line_goes_from_generated_data_to_predictions(spark, tmp_pat
 
 def test_the_command_line_monitors_and_streams_an_extract(spark, awkward_extract, capsys):
     streams = "stream-publish stream-features stream-events stream-monitor"
-    jobs = f"attach {streams} train stream-score log-predictions monitor drift dashboards"
+    jobs = f"attach {streams} train stream-score log-predictions settle monitor drift dashboards views describe"
     execute(spark, parse_arguments(f"run {jobs} --namespace watch --source {awkward_extract} --as-of {TODAY}".split()))
     execute(spark, parse_arguments(["show", "label_profile", awkward_extract]))
     printed = capsys.readouterr().out

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from churnmill.features.customer import compute_customer_features
 from churnmill.features.definitions import FEATURES, KEY
 from churnmill.functions.clock import end_of_day, start_of_day
-from churnmill.jobs import incremental, ingest, monitoring, refresh
+from churnmill.jobs import erasure, incremental, ingest, intraday, monitoring, prediction_log, refresh
 from churnmill.jobs.feature_table import current_features, merge_features
 from churnmill.jobs.runlog import RUN_METRICS
 from churnmill.jobs.tables import CUSTOMER_FEATURES, RAW_CUSTOMERS, RAW_TRANSACTIONS
 from churnmill.monitoring.alerts import ALERT_HISTORY
 from churnmill.monitoring.serving import serving_lag
 from churnmill.quality.validation import FeatureValidationError
-from churnmill.sources.catalog import Table, TableSpec
+from churnmill.sources.catalog import Namespace, Table, TableSpec
 from churnmill.store.serving import PUBLISH_LOG
 from tests.helpers import TODAY, ago, at, frame, only, plan_of, settings, source, stopping, tuples
 
@@ -199,16 +199,64 @@ def test_an_added_feature_is_validated_and_survives_later_refreshes(spark, shop)
 
 
 def test_computed_features_are_tested_against_the_kept_baseline(shop):
-    refresh.refresh_features(shop, TODAY)
-    monitoring.set_drift_baseline(shop, TODAY)
+    monitoring.set_drift_baseline(shop, ago(20))
+    monitoring.track_baseline_drift(shop, [ago(1), TODAY])
     deliver(shop, (1, 110.0, 1))
-    refresh.refresh_features(shop, TODAY)
+    tests = monitoring.track_baseline_drift(shop, [TODAY]).read()
+    is_spend = F.col("feature_name") == "total_spend_30d"
+    assert tests.count() == 2 * 8
+    assert tuples(tests.where(is_spend), "check_date", "baseline_mean", "current_mean", "ks_statistic") == [
+        (ago(1), 55.0, 55.0, 0.0),
+        (TODAY, 55.0, 110.0, 0.5),
+    ]
+    statistics = only(shop[monitoring.BASELINE_STATISTICS.name].where(is_spend))
+    assert [statistics[name] for name in ("min_value", "p50", "p95", "max_value")] == [10.0, 55.0, 95.5, 100.0]
+
+
+def test_during_the_day_only_valid_changes_move_also_after_a_stop(spark, shop):
+    refresh.nightly(shop, TODAY)
+    set_customers(shop, {1: 31, 2: 40, 3: None})
+    deliver(shop, (2, -99.0, 31))
+    with stopping(intraday, "publish_features"):
+        intraday.refresh_and_publish_changes(shop, TODAY, at(31, 14))
+    resumed, repeated = (intraday.refresh_and_publish_changes(shop, TODAY, at(31, 14)) for _ in range(2))
+    assert resumed == repeated == intraday.IntradayResult(0, {"age": 1}, end_of_day(TODAY), -600)
+    assert tuples(shop[PUBLISH_LOG.name], "refresh_number", "published_rows") == [(1, 2), (2, 1), (3, 0)]
+    served = tuples(shop.serving()[CUSTOMER_FEATURES.name], KEY, "age", "total_spend_30d", "feature_timestamp")
+    assert served == [(1, 31, 100.0, at(31, 14)), (2, 40, 10.0, end_of_day(TODAY))]
+
+
+def test_a_label_settles_only_earlier_open_predictions_of_the_model(spark, namespace):
+    usual = {KEY: 1, "model_name": "churn", "prediction_date": TODAY, "prediction_timestamp": at(9), "status_code": 500}
+    changes = [{}, {"prediction_timestamp": at(9, 0, 0, 1)}, {"actual_label": 0}, {"model_name": "upsell"}, {KEY: 2}]
+    requests = [usual | {"request_id": number} | change for number, change in enumerate(changes)]
     for _ in range(2):
-        tests = monitoring.track_baseline_drift(shop, TODAY).read()
-    rows = tuples(tests, "feature_name", "baseline_mean", "current_mean", "ks_statistic")
-    figures = {name: rest for name, *rest in rows}
-    assert tests.count() == 8
-    assert (figures["age"], figures["total_spend_30d"]) == ([35.0, 35.0, 0.0], [55.0, 110.0, 0.5])
+        prediction_log.import_requests(namespace, source(spark, "inference_log", requests * 2))
+        labels = source(spark, "customer_labels", [(1, 1, at(9)), (2, 7, at(9))])
+        log = prediction_log.settle_predictions(namespace, "churn", labels).read()
+    assert tuples(log.where("status_code = 500"), "request_id", "actual_label", "label_source") == [
+        (0, 1, "settled"),
+        (1, None, "open"),
+        (2, 0, "logged"),
+        (3, None, "open"),
+        (4, None, "open"),
+    ]
+
+
+def test_erasure_resumes_and_removes_only_the_versions_that_its_own_run_wrote(spark, namespace):
+    earlier_run = Namespace(spark, namespace.name)
+    lines = earlier_run.save(TableSpec("basket_lines"), source(spark, "basket_lines", [(7, 1), (8, 1), (99, 1)]))
+    kept_folder = lines.location
+    sales = namespace.save(RAW_TRANSACTIONS, source(spark, "raw_transactions", [(7, 1), (7, 1), (8, 2), (9, None)]))
+    spec, erased = sales.spec, frame(spark, f"{KEY} bigint", [(1,), (None,)])
+    with stopping(erasure, "_remove_own_unused_versions"):
+        erasure.erase_customers(namespace, erased)
+    assert tuples(erasure.erase_customers(namespace, erased).drop("namespace")) == [
+        ("basket_lines", 2, 2, 0, 1, [kept_folder]),
+        ("raw_transactions", 2, 2, 0, 1, []),
+    ]
+    assert tuples(lines.read(), "transaction_id") == [(8,), (99,)]
+    assert (tuples(sales.read(), KEY), sales.spec) == ([(2,), (None,)], spec)
 
 
 @pytest.mark.parametrize(

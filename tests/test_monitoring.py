@@ -4,7 +4,9 @@ from datetime import date
 import numpy as np
 import pytest
 
+from churnmill.functions.clock import utc_now
 from churnmill.jobs.dashboards import DASHBOARDS, publish_dashboards
+from churnmill.jobs.live_views import install_views, set_view_date
 from churnmill.jobs.monitoring import MONITORING_REPORTS, replay_alerts, run_monitors, track_feature_drift
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.monitoring import alerts, endpoints, feature_drift, feature_health
@@ -245,12 +247,13 @@ def test_dashboards_become_views_where_their_tables_exist(spark, extract):
     views = publish_dashboards(namespace, TODAY)
     assert set(views) == {"model_performance_7d", "accuracy_trend", "hourly_latency", "compute_cost"} < set(DASHBOARDS)
     for name in ("compute_cost", "hourly_latency"):
-        assert_same_table(spark.newSession().table(f"{namespace.name}.{name}"), run_sql(extract, statement(name)))
+        view = f"{namespace.name}.{name}_latest"
+        assert_same_table(spark.newSession().table(view), run_sql(extract, statement(name)))
 
 
 def test_a_dashboard_changes_when_its_job_runs_and_only_then(spark, watched, either_plan):
     def shown():
-        return tuples(watched["feature_quality"], "check_date", "total_features")
+        return tuples(watched["feature_quality_latest"], "check_date", "total_features")
 
     publish_dashboards(watched, ago(1))
     watched.table(CUSTOMER_FEATURES.name).append_records({"customer_id": 2})
@@ -258,3 +261,21 @@ def test_a_dashboard_changes_when_its_job_runs_and_only_then(spark, watched, eit
     publish_dashboards(watched, TODAY)
     assert shown() == [(TODAY, 2)]
     assert tuples(watched["feature_freshness_snapshots"], "stale_fraction") == [(0.5,), (1.0,)]
+
+
+def test_a_live_view_follows_its_table_and_the_date_in_any_session(spark, namespace, either_plan):
+    def shown():
+        return tuples(spark.newSession().table(f"{namespace.name}.feature_freshness"))
+
+    def update(day, recency):
+        return {"customer_id": 1, "feature_timestamp": at(day), "days_since_last_transaction": recency}
+
+    feed = namespace.save(TableSpec("feature_updates"), source(spark, "feature_updates", [update(1, 999)]))
+    for _ in range(2):
+        assert list(install_views(namespace)) == ["feature_freshness"]
+    set_view_date(namespace, TODAY)
+    assert shown() == [(TODAY, 1, 999, 1, 1.0)]
+    set_view_date(namespace, None)
+    feed.append_records(update(2, 60))
+    started = utc_now().date()
+    assert shown() in ([(day, 1, 60, 0, 0.0)] for day in (started, utc_now().date()))

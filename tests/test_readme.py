@@ -5,6 +5,7 @@ from pathlib import Path
 
 ROOT = Path(__file__).parents[1]
 README = (ROOT / "README.md").read_text(encoding="utf-8")
+OPTIONAL_PACKAGES = {"llm"}
 
 
 def test_the_examples_run(spark, awkward_extract):
@@ -17,7 +18,7 @@ def test_each_package_uses_only_those_listed_before_it():
     first_cells = re.findall(r"^\| (`.*?`) \|", README.split("## Layout")[1], re.MULTILINE)
     layers = [re.findall(r"\w+", cell) for cell in first_cells]
     packages = {path.parent.name for path in ROOT.glob("churnmill/*/__init__.py")}
-    assert {package for layer in layers for package in layer} == packages
+    assert {package for layer in layers for package in layer} == packages | OPTIONAL_PACKAGES
 
     allowed = set()
     for layer in layers:

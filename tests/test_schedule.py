@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnmill.features.definitions import KEY, RECENCY
 from churnmill.functions.clock import end_of_day
-from churnmill.jobs import incremental, ingest, refresh, scoring
+from churnmill.jobs import daily, incremental, ingest, refresh, scoring
 from churnmill.jobs.monitoring import run_monitors
 from churnmill.jobs.tables import CHURN_MODEL, CUSTOMER_FEATURES, RAW_CUSTOMERS, RAW_TRANSACTIONS
 from churnmill.ml.registry import load_model
@@ -16,7 +16,7 @@ from churnmill.quality.validation import is_valid
 from churnmill.sources.catalog import Namespace
 from churnmill.streaming.features import maintain_customer_features
 from churnmill.streaming.sources import stream_folder
-from tests.helpers import TODAY, ago, at, source, tuples
+from tests.helpers import TODAY, ago, at, source, stopping, tuples
 
 
 def customers(spark, ages):
@@ -56,6 +56,26 @@ def test_over_two_days_no_invalid_row_is_served_or_scored_and_every_reader_sees_
     assert report["checks"]["data_quality"]["max_recency"] == 30
 
 
+def test_a_day_can_be_resumed_and_repeated_and_scores_only_who_is_valid_on_it(spark, namespace):
+    namespace.save(RAW_CUSTOMERS, customers(spark, {1: 30, 2: 40}))
+    namespace.save(RAW_TRANSACTIONS, purchases(spark, 31, {1: -5.0}))
+    register_model_in_service(namespace)
+    daily.run_day(namespace, ago(1), through=at(30))
+    with stopping(daily, "run_monitors"):
+        daily.run_day(namespace, TODAY)
+    for _ in range(2):
+        daily.run_day(namespace, TODAY)
+    assert tuples(namespace["prediction_log"], KEY, "prediction_date", "is_valid", "prediction") == [
+        (1, ago(1), True, 1),
+        (1, TODAY, False, None),
+        (2, ago(1), True, 1),
+        (2, TODAY, True, 1),
+    ]
+    alerts = tuples(namespace["alert_history"], "check_date", "check_name")
+    assert alerts == [(ago(1), "staleness"), (TODAY, "drift"), (TODAY, "staleness")]
+    assert namespace["monitoring_reports"].count() == 2
+
+
 def test_a_customer_who_has_become_invalid_is_neither_fitted_nor_scored_again(spark, namespace, tmp_path):
     def run(target, folder, ages):
         tables = {

@@ -16,7 +16,7 @@ from churnmill.plans.extract import feature_table, register_model_in_service
 from churnmill.plans.statements import statement
 from churnmill.sources.files import read_source
 from churnmill.store.serving import PUBLISH_LOG
-from churnmill.streaming import features, monitoring, scoring
+from churnmill.streaming import features, model_alerts, monitoring, scoring
 from churnmill.streaming.runner import STATE_DEFAULTS, start_stream
 from churnmill.streaming.sources import first_deliveries, replay_source, stream_folder
 from tests.helpers import TODAY, assert_same_table, at, only, run_sql, source, tuples
@@ -43,6 +43,11 @@ STREAMS = {
         monitoring.monitor_endpoints,
         lambda namespace: namespace[monitoring.WINDOW_HEALTH.name],
     ),
+    "stream_model_alerts": (
+        "inference_log",
+        lambda stream, namespace: model_alerts.monitor_model(stream, namespace, "churn_model", 1),
+        lambda namespace: namespace[model_alerts.MODEL_CHECKS.name],
+    ),
     "stream_scoring": (
         "stream_events",
         scoring.score_events,
@@ -110,7 +115,7 @@ def test_a_window_has_one_alert_for_as_long_as_it_is_unhealthy(namespace, tmp_pa
     assert tuples(history, "checked_at", "check_name", "subject") == [(at(31, 8), "endpoint", "main")]
 
 
-def test_a_batch_rewrites_only_its_own_hour_and_day_and_all_rules_apply(namespace, tmp_path):
+def test_a_batch_rewrites_only_its_own_hour_and_day(namespace, tmp_path):
     times = [at(25, 8), at(31, 8), at(31, 9)]
     monitor(namespace, tmp_path, *({"prediction_timestamp": time} for time in times), backfill=True)
     monitor(namespace, tmp_path, {"prediction_timestamp": at(31, 9)})
@@ -125,11 +130,26 @@ def test_a_batch_rewrites_only_its_own_hour_and_day_and_all_rules_apply(namespac
         (at(31, 8), 2, 970.0),
         (at(31, 9), 2, 20.0),
     ]
-    assert tuples(namespace[ALERT_HISTORY.name], "check_name", "checked_at", "metric_value") == [
-        ("drift", at(31, 9), 0.25),
-        ("endpoint", at(31, 8), 0.0),
-        ("latency", at(31, 8), 970.0),
-    ]
+    assert tuples(namespace[ALERT_HISTORY.name], "check_name", "checked_at") == [("endpoint", at(31, 8))]
+
+
+def test_model_checks_outlive_an_error_and_late_rows_correct_them(spark, namespace, tmp_path):
+    def checks_after(*requests):
+        rows = [(0, 1, "churn", 1, time.date(), time, positive, 1.0, latency) for time, positive, latency in requests]
+        source(spark, "inference_log", rows).write.mode("append").parquet(str(tmp_path))
+        log = stream_folder(spark, str(tmp_path), "inference_log")
+        model_alerts.monitor_model(log, namespace, "churn", 1).awaitTermination()
+        last_window = namespace[model_alerts.MODEL_CHECKS.name].where("day(window_start) = 31")
+        return tuples(last_window, "check_name", "metric_value", "fired", "error_message")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(model_alerts, "running_latency", lambda *_: 1 / 0)
+        first = checks_after((at(25, 8), 1, 20.0), (at(31, 8, 14), 0, 1020.0))
+    assert first == [("drift", 1.0, True, None), ("latency", None, False, "division by zero")]
+    corrected = checks_after((at(30, 8), 1, 20.0))
+    assert corrected == [("drift", 0.5, True, None), ("latency", pytest.approx(920), True, None)]
+    history = namespace[ALERT_HISTORY.name]
+    assert tuples(history, "check_name", "checked_at") == [("drift", at(31, 8)), ("latency", at(31, 8))]
 
 
 def test_the_batches_of_scored_events_are_folded_by_day(spark, namespace, tmp_path, monkeypatch):
