@@ -21,12 +21,15 @@ Columns = Mapping[str, Any]
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches whose `text` column holds about `size` bytes. No batch is empty."""
+    """The rows again, in batches whose `text` column holds about `size` bytes. No batch is empty.
+
+    Bytes that are not UTF-8, which crawled texts can have, become U+FFFD.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
         for first, end in pairwise([*firsts, len(lengths)]):
-            yield batch.slice(first, end - first)
+            yield _with_valid_text(batch.slice(first, end - first))
 
 
 def windows(arrays: Iterable[pa.Array], size: int) -> Iterator[list[pa.Array]]:
@@ -67,8 +70,8 @@ def with_streamed(
         for columns in compute(slices(map(pa.RecordBatch.from_struct_array, structs))):
             yield pa.record_batch(dict(columns), arrow_schema).to_struct_array()
 
-    # Spark would otherwise run the function a second time in order to push a filter on its result down.
-    computed = F.arrow_udf(run, fields).asNondeterministic()(F.struct(*inputs))
+    # Without the generator, Spark would run the function a second time in order to push a filter on its result down.
+    computed = F.explode(F.array(F.arrow_udf(run, fields)(F.struct(*inputs))))
     holder = unique_name("computed")
     unpacked = {name: F.col(holder)[name] for name in fields.names}
     return rows.withColumn(holder, computed).withColumns(unpacked).drop(holder)
@@ -102,3 +105,12 @@ def unpack_lists(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    try:
+        batch["text"].validate(full=True)
+        return batch
+    except pa.ArrowInvalid:
+        texts = [raw and raw.decode(errors="replace") for raw in batch["text"].cast(pa.binary()).to_pylist()]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))

@@ -138,14 +138,14 @@ class _Vocabulary:
         tokens = [by_id[number] for number in range(len(by_id))]
         if self.decodes_bytes:
             to_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
-            tokens = [token if token in self._added else token.translate(to_bytes).encode("latin-1") for token in tokens]
+            tokens = [text if text in self._added else text.translate(to_bytes).encode("latin-1") for text in tokens]
         self.spellings = pa.array(tokens, pa.binary())
 
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk. Every distinct word is encoded once, beside those with the same beginning."""
         numbers, pieces, ends = defaultdict(count().__next__), array("i"), array("i", [0])
         for chunk in chunks:
-            pieces.extend(map(numbers.__getitem__, self._pieces(chunk.as_py().decode(errors="replace"))))
+            pieces.extend(map(numbers.__getitem__, self._pieces(chunk.as_py().decode())))
             ends.append(len(pieces))
         added = [piece for piece in numbers if isinstance(piece, int)]
         words = sorted(piece for piece in numbers if isinstance(piece, str))

@@ -170,20 +170,18 @@ def _count_mentions(
     batches: Sequence[pa.RecordBatch], labels: np.ndarray, settings: NetworkSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes that get an embedding, and how often each is mentioned in positive texts and in all texts."""
-    per_text, mentions = [np.zeros(0, np.uint64)], [np.zeros(0, np.int8)]
+    totals, first = pd.DataFrame({"texts": 0, "all": 0, "positives": 0}, np.zeros(0, np.uint64), dtype=np.int32), 0
     for batch in batches:
         words = W.plain_words(batch["text"])
-        for features in np.split(np.stack(_features(words, settings), axis=1), words.offsets[1:-1]):
-            distinct, counts = np.unique(features, return_counts=True)
-            per_text.append(distinct)
-            mentions.append(np.minimum(counts, MAX_MENTIONS).astype(np.int8))
-    is_positive = np.repeat(labels > 0, [len(distinct) for distinct in per_text[1:]])
-    (codes, hashes), mentions = pd.factorize(np.concatenate(per_text)), np.concatenate(mentions)
-    n_texts, in_all = np.bincount(codes), np.bincount(codes, mentions)
-    in_positives = np.bincount(codes[is_positive], mentions[is_positive], len(hashes))
-    commonest = np.argsort(-n_texts, kind="stable")[: settings.max_embeddings]
-    chosen = commonest[n_texts[commonest] >= settings.min_documents]
-    return hashes[chosen], in_positives[chosen], in_all[chosen]
+        by_text = np.split(np.stack(_features(words, settings), axis=1), words.offsets[1:-1])
+        hashes, counts = zip(*(np.unique(features, return_counts=True) for features in by_text))
+        mentions = np.minimum(np.concatenate(counts), MAX_MENTIONS)
+        is_positive = np.repeat(labels[first : first + len(batch)] > 0, [len(distinct) for distinct in hashes])
+        found = {"texts": 1, "all": mentions, "positives": mentions * is_positive}
+        both = pd.concat([totals, pd.DataFrame(found, np.concatenate(hashes), dtype=np.int32)])
+        totals, first = both.groupby(level=0, sort=False).sum(), first + len(batch)
+    chosen = totals[totals["texts"] >= settings.min_documents].nlargest(settings.max_embeddings, "texts")
+    return chosen.index.to_numpy(), chosen["positives"].to_numpy(), chosen["all"].to_numpy()
 
 
 def _evidence(in_positives: np.ndarray, in_all: np.ndarray) -> np.ndarray:

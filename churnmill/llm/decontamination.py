@@ -122,7 +122,8 @@ def _distinct_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
             "grams": list_array(grams[complete].view(np.int64), W.sum_runs(complete, words.offsets)),
         }
 
-    items = with_computed(benchmark.select("item_id", "text"), ["text"], split, "words array<bigint>, grams array<bigint>")
+    schema = "words array<bigint>, grams array<bigint>"
+    items = with_computed(benchmark.select("item_id", "text"), ["text"], split, schema)
     usable = items.where(F.size("words") >= max(matching.min_item_words, matching.seed_words))
     distinct = usable.groupBy("words", "grams").agg(F.min("item_id").cast("bigint").alias("item_id"))
     return distinct.withColumn("item", F.xxhash64("words"))

@@ -22,7 +22,8 @@ def running_totals(numbers: Column) -> Column:
         return F.aggregate(values, start, lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
 
     def blocks_of(values: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(values), F.lit(BLOCK)), lambda at: F.slice(values, at + 1, BLOCK))
+        starts = F.sequence(F.lit(0), F.size(values), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.slice(values, at + 1, BLOCK))
 
     def totals_of(blocks: Column) -> Column:
         zero = F.lit(0).cast("bigint")

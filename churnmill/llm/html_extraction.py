@@ -134,8 +134,7 @@ class _TokenStream:
     """The content blocks of some pages, and their words and tags in order as 32-bit hashes."""
 
     def __init__(self, sources: pa.Array) -> None:
-        encoded = sources.cast(pa.binary()).fill_null(b"").to_pylist()
-        self.pages = [content_blocks(source.decode(errors="replace")) for source in encoded]
+        self.pages = [content_blocks(source or "") for source in sources.to_pylist()]
         tagged = [f"<{block.tag}> {block.text} </{block.tag}>" for page in self.pages for block in page]
         words = W.split_words(pa.array([*tagged, ""]), W.AS_WRITTEN)
         self.tokens = words.hashes.astype(np.int32)

@@ -175,7 +175,12 @@ def _visits(unsettled: DataFrame, hopeful: DataFrame, keep: Store) -> DataFrame:
 
 
 def _compare(
-    visitors: DataFrame, followers: DataFrame, sets: DataFrame, similarity: Similarity, block_documents: int, keep: Store
+    visitors: DataFrame,
+    followers: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    block_documents: int,
+    keep: Store,
 ) -> DataFrame:
     """Links that join the components of each `leader`'s visitors with those of its similar followers.
 
@@ -187,12 +192,13 @@ def _compare(
     def blocks_of(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, F.col("weight"))) / block_documents)
 
-    blocks = sides.groupBy("leader").agg(blocks_of(is_visitor).alias("visiting"), blocks_of(~is_visitor).alias("hosting"))
+    blocks = sides.groupBy("leader").agg(blocks_of(is_visitor), blocks_of(~is_visitor))
+    blocks = keep(blocks.toDF("leader", "visiting", "hosting").dropna())
     visiting, hosting = F.col("visiting"), F.col("hosting")
     own = F.pmod(F.xxhash64("doc_id"), F.when(is_visitor, visiting).otherwise(hosting))
     meetings = F.when(is_visitor, F.sequence(own * hosting, (own + 1) * hosting - 1))
     meetings = meetings.otherwise(F.sequence(own, visiting * hosting - 1, hosting))
-    dealt = lookup_join(sides, keep(blocks.dropna()), ["leader"], "inner").withColumn("meetings", meetings)
+    dealt = lookup_join(sides, blocks, ["leader"], "inner").withColumn("meetings", meetings)
     present = dealt.join(sets.where(F.size("shingles") > 0), "doc_id").select(
         "leader", F.explode("meetings").alias("meeting"), "is_visitor", "component", "shingles"
     )

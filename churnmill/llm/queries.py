@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.llm import bpe
+from churnmill.llm.chat import format_conversations
 from churnmill.llm.decontamination import flag_contaminated
+from churnmill.llm.fixity import audit_replicas
 from churnmill.llm.html_extraction import extract_main_text
 from churnmill.llm.language_model import score_documents, train_language_model
 from churnmill.llm.near_duplicates import find_near_duplicates
@@ -12,6 +14,7 @@ from churnmill.llm.quality import apply_quality_rules
 from churnmill.llm.secret_scan import BASE_RULES, find_secrets
 from churnmill.llm.tables import read_table
 from churnmill.llm.toxicity import rate_toxicity
+from churnmill.sources.files import subfolders
 
 TOXIC_SCORE = 0.7
 TOXICITY_FOLDS = 3
@@ -23,6 +26,11 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, source_dir, "documents"))
 
 
+def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's token ids."""
+    return bpe.encode(read_table(spark, source_dir, "documents")).select("doc_id", "ids")
+
+
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     return bpe.round_trip(read_table(spark, source_dir, "documents")).select("doc_id", *token_digests())
@@ -54,6 +62,11 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversation's transcript, and the spans of it to train on."""
+    return format_conversations(read_table(spark, source_dir, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's log10 probability under models that have not seen the `held_out` fifth of the documents."""
     documents, held_out = read_table(spark, source_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
@@ -66,6 +79,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
 
 
+def replica_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The damage to the WARC files of some replicas, which are the subfolders of the source."""
+    return audit_replicas(spark, {folder.rpartition("/")[2]: folder for folder in subfolders(spark, source_dir)})
+
+
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
 

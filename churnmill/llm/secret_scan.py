@@ -70,8 +70,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
-        ordered,
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        ordered, lambda s: F.struct(kinds[s["rule"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
     return documents.withColumn("spans", spans).drop(key, wanted)
 

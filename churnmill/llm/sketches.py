@@ -7,12 +7,13 @@ from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnmill.llm import words as W
-from churnmill.llm.batches import Columns, list_array, unpack_lists
+from churnmill.llm.batches import Columns, list_array, offsets_of, unpack_lists
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class Similarity:
         """Compare each visitor with the other rows, and return enough links to join all similar components.
 
         The rows have a `component`, `shingles` and `is_visitor`. Pairs that are connected already are skipped,
-        so a block of copies costs one exact comparison for each.
+        so a block of copies yields one link for each.
         """
         sets, components = unpack_lists(rows["shingles"]), rows["component"].to_numpy().copy()
         is_visitor = rows["is_visitor"].to_numpy()
@@ -92,16 +93,21 @@ class Similarity:
         sketches = np.full((len(sets), self.sketch_size), np.iinfo(np.int64).max)
         for row, shingles in enumerate(sets):
             sketches[row, : len(shingles)] = shingles[: self.sketch_size]
+        (codes, distinct), offsets = pd.factorize(np.concatenate(sets)), offsets_of(sizes)
 
         links = []
         for visitor in np.flatnonzero(is_visitor):
-            sizes_allow = self.holds(np.minimum(sizes, sizes[visitor]), sizes, sizes[visitor])
-            others = np.flatnonzero(~is_visitor & sizes_allow & (components != components[visitor]))
-            for other in others[self.likely_partners(sets[visitor], sketches[others], sizes[others])]:
-                pair = components[visitor], components[other]
-                if pair[0] != pair[1] and self.holds(_shared(sets[visitor], sets[other]), sizes[visitor], sizes[other]):
-                    links.append(pair)
-                    components[components == pair[0]] = pair[1]
+            own, size = components[visitor], sizes[visitor]
+            sizes_allow = self.holds(np.minimum(sizes, size), sizes, size)
+            others = np.flatnonzero(~is_visitor & sizes_allow & (components != own))
+            likely = others[self.likely_partners(sets[visitor], sketches[others], sizes[others])]
+            if len(likely):
+                in_visitor = np.zeros(len(distinct), np.int32)
+                in_visitor[codes[offsets[visitor] : offsets[visitor + 1]]] = 1
+                shared = np.add.reduceat(in_visitor.take(codes), offsets[:-1])[likely]
+                for joined in set(components[likely[self.holds(shared, size, sizes[likely])]]):
+                    links.append((own, joined))
+                    components[components == joined] = own
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
 
 
@@ -109,10 +115,6 @@ def _as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return list_array(np.concatenate(arrays), [len(array) for array in arrays])
 
 
-def _shared(ordered: np.ndarray, other: np.ndarray) -> int:
-    return np.count_nonzero(ordered.take(ordered.searchsorted(other), mode="clip") == other)
-
-
 def _union_estimates(sketch: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
     """The share of each union sketch that lies in both, for one sketch and a matrix of others, padded at the end."""
     size = others.shape[1]

@@ -24,7 +24,7 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
 
 def count_pages(tokens: np.ndarray, page_lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct run of `length` tokens in concatenated pages: where it first starts, and how many pages have it.
+    """For each distinct run of `length` tokens in concatenated pages: its first start, and how many pages have it.
 
     Every page is closed by a token of its own, so that no repeat reaches into the next page.
     """

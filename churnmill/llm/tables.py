@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnmill.operators.joins import lookup_join
 from churnmill.operators.skew import estimated_bytes
-from churnmill.sources.files import source_path
+from churnmill.sources.files import OwnFolders, source_path
 from churnmill.sources.scratch import cached, shared_folder, unique_name
 
 SCHEMAS = {
@@ -62,13 +62,12 @@ def store(rows: DataFrame, path: str | None = None, bulk: bool = False) -> DataF
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """Like `store`, for tables that only the block reads. They share a new folder, which is removed afterwards."""
-    folder = new_folder(spark, "work")
+    """Like `store`, for tables that only the block reads. They are removed afterwards."""
+    folders = OwnFolders()
     try:
-        yield lambda rows, bulk=False: store(rows, f"{folder}/{unique_name('table')}", bulk)
+        yield lambda rows, bulk=False: store(rows, folders.new(shared_folder(spark), "work"), bulk)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        folders.remove(spark)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

@@ -106,6 +106,6 @@ def _choose_sample(documents: DataFrame, known: DataFrame, sample: SampleLimits)
 def _within_limits(rows: DataFrame, sample: SampleLimits) -> DataFrame:
     """Of each class, the rows with the lowest `draw` whose number and total `size` stay within the limits."""
     rows = rows.fillna({"size": 0}).where(F.col("size") <= sample.text_bytes)
-    toxic, clean = (rows.where(F.col("toxic") == side).orderBy("draw").limit(sample.documents) for side in (True, False))
+    toxic, clean = (rows.where(side).orderBy("draw").limit(sample.documents) for side in ("toxic", "NOT toxic"))
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
     return toxic.union(clean).withColumn("fits", so_far <= sample.text_bytes).where("fits").drop("fits")

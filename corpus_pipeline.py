@@ -1,8 +1,12 @@
 """From raw documents to token ids: quality rules, near duplicates, benchmark leaks, secrets, and encoding.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of documents.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from churnmill.llm.quality import apply_quality_rules
 from churnmill.llm.queries import token_digests
 from churnmill.llm.secret_scan import find_secrets, redact
 from churnmill.llm.tables import read_table, store
+from churnmill.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,3 +68,8 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The columns of the documents table, with a new text and its length."""
     rewritten = docs.select("doc_id", text.alias("text"), "lang", "source")
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    corpus, output = sys.argv[1:]
+    run(build_session(), corpus).write.parquet(output)

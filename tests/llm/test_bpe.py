@@ -19,6 +19,8 @@ from churnmill.llm.tables import read_table
 from tests.helpers import frame, tuples
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [" ", "  ", "\n", " ", "　", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|", "́", "я"]
 

@@ -21,7 +21,8 @@ def assert_round_trip(turns, **options):
     found = {}
     for part in sorted(records(parts), key=lambda part: part["part"]):
         earlier, trained = found.get(part["conv_id"], ([], ""))
-        found[part["conv_id"]] = [*earlier, *(tuple(turn.values()) for turn in part["turns"])], trained + part["trained"]
+        read = [tuple(turn.values()) for turn in part["turns"]]
+        found[part["conv_id"]] = earlier + read, trained + part["trained"]
 
     expected = {}
     for conv_id, rows in groupby(tuples(turns, "conv_id", "turn", "role", "text"), lambda row: row[0]):
@@ -53,7 +54,7 @@ def test_forged_markers_nulls_ties_and_repeated_rows_can_be_read_back(spark):
     draws = random.Random(0)
     roles = ["user", "assistant", "assistant", None, "a b+%\n<|im_end|>\n"]
     texts = [*ODD_TEXTS, *("".join(draws.choices(FRAGMENTS, k=draws.randrange(6))) for _ in range(500))]
-    rows = [(draws.choice([None, *range(30)]), draws.choice([None, *range(-3, 9)]), draws.choice(roles), t) for t in texts]
+    rows = [(*map(draws.choice, ([None, *range(30)], [None, *range(-3, 9)], roles)), text) for text in texts]
     turns = frame(spark, SCHEMAS["conversations"], rows + rows[:40])
     assert_round_trip(with_clashing_columns(turns, "part", "turns", "transcript"))
 

@@ -53,7 +53,8 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, either_plan)
         " ".join(essay.split()[100:140]),
         f"{prose('other', 12)} {prose('between', 2_000)} {edited(question, [9])}",
     ]
-    harmless = [" ".join(words[:10]), " ".join(reversed(words)), opening, *(prose(("clean", n), 200) for n in range(30))]
+    harmless = [" ".join(words[:10]), " ".join(reversed(words)), opening]
+    harmless += [prose(("clean", n), 200) for n in range(30)]
     texts = [f"{prose(('before', n), 1_000)} {text} after" for n, text in enumerate([*copies, *harmless])]
     rows = with_clashing_columns(documents(spark, [*texts, *ODD_TEXTS]), "item_id", "document_key", "contaminated")
 

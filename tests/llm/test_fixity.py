@@ -91,8 +91,8 @@ def test_only_the_branch_of_a_damaged_record_is_descended(spark, tmp_path, eithe
 
 def test_the_majority_decides_which_replica_is_at_fault(spark, tmp_path):
     x, y, z = (plain_record(name, "body") for name in "xyz")
-    whole = x + y + z
-    folders = replicas(tmp_path, a=x + plain_record("y", "forged") + z, b=whole, c=whole[:-9], d=whole + b"junk", e=None)
+    whole, forged = x + y + z, x + plain_record("y", "forged") + z
+    folders = replicas(tmp_path, a=forged, b=whole, c=whole[:-9], d=whole + b"junk", e=None)
     assert tuples(audit_replicas(spark, folders), "replica", "problem", "record_id", "sound_in", "archive") == [
         (*fault, "2025/crawl 1.warc")
         for fault in [

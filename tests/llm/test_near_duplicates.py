@@ -65,7 +65,8 @@ def test_no_link_near_the_threshold_is_lost_in_small_blocks(spark, either_plan):
 
 def test_null_and_repeated_ids_leave_one_row_of_each_group(spark):
     a, b, c = (prose(name, 60) for name in "abc")
-    rows = [(None, a), (None, a), (2**63 - 1, a), (-(2**63), a), (-(2**63), a), (5, b), (7, b), (7, c), (9, c), (11, None)]
+    rows = [(None, a), (None, a), (2**63 - 1, a), (-(2**63), a), (-(2**63), a)]
+    rows += [(5, b), (7, b), (7, c), (9, c), (11, None)]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, SCHEMAS["documents"], rows), "kept", "n_rows"))
     assert tuples(kept, "doc_id", "text") == [(-(2**63), a), (5, b), (11, None), (None, a), (None, a)]
 
@@ -89,7 +90,8 @@ def test_pairs_at_the_threshold_pass_the_estimate_and_distant_ones_do_not():
     for shared in [750] * 300 + [150] * 300:
         values, own = draws.integers(-(2**63), 2**63, 1000), (1000 - shared) // 2
         sketch = np.sort(values[own:])[None, :64]
-        assert len(similarity.likely_partners(np.sort(values[:-own]), sketch, np.array([1000 - own]))) == (shared == 750)
+        partners = similarity.likely_partners(np.sort(values[:-own]), sketch, np.array([1000 - own]))
+        assert len(partners) == (shared == 750)
 
 
 def test_a_block_of_near_copies_yields_one_link_for_each():

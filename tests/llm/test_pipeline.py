@@ -1,6 +1,4 @@
-import os
-from pathlib import Path
-
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,7 +8,7 @@ from tests.helpers import frame, tuples
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
-def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, tokenizer_dir):
     original, question, banner = prose("original", 200), prose("question", 30), "Accept all our cookies"
     texts = {
         **{number: f"{prose(number, 60)}\n{banner}" for number in range(8)},
@@ -38,11 +36,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
     cleaned = {n: texts[n].removesuffix(f"\n{banner}").replace("made-up-password", "[REDACTED]") for n in ids[-1]}
     assert tuples(docs, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in cleaned.items()]
-    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER))
+    library = Tokenizer.from_file(str(tokenizer_dir / DEFAULT_TOKENIZER))
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert tuples(encoded, "doc_id", "ids") == [(n, library.encode(text).ids) for n, text in cleaned.items()]
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, SCHEMAS["benchmark"], [(1, prose(1, 20))]).write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -41,7 +41,7 @@ def test_measures_of_odd_texts_and_at_the_limits(spark):
 
 def test_frequent_lines_go_on_their_own_host_only(spark, either_plan):
     banners = [f"{'SUBSCRIBE' if number % 2 else 'Subscribe,'}  now for {number} euros!" for number in range(7)]
-    rows = [(number, f"{banner}\n{prose(number, 30)}\n\nend{'x' * number}", "en", None) for number, banner in enumerate(banners)]
+    rows = [(n, f"{banner}\n{prose(n, 30)}\n\nend{'x' * n}", "en", None) for n, banner in enumerate(banners)]
     rows += [
         (10, f"{banners[0]}\n{prose(10, 30)}", "en", "elsewhere"),
         (11, f"{banners[0]}\n{prose(11, 17)}", "en", None),

@@ -8,7 +8,7 @@ from churnmill.llm import words as W
 from churnmill.llm.batches import slices, with_computed
 from churnmill.llm.bloom import build_filter, may_contain
 from churnmill.llm.expressions import BLOCK, running_totals
-from churnmill.llm.tables import working_tables
+from churnmill.llm.tables import store, working_tables
 from churnmill.sources.files import subfolders
 from churnmill.sources.scratch import shared_folder
 from tests.helpers import frame, plan_of, tuples
@@ -31,9 +31,16 @@ def test_slices_hold_every_row_once_and_never_cut_a_text():
     assert pieces == [["a" * 6, None, "b" * 6], ["c" * 100], ["", "d"]]
 
 
+def test_bytes_that_are_not_utf8_are_replaced():
+    # The second text is deliberately corrupted for the test.
+    texts = pa.array([None, b"caf\xe9 Noir", b""], pa.binary()).view(pa.string())
+    (piece,) = slices([pa.record_batch({"text": texts})])
+    assert piece["text"].to_pylist() == [None, "caf\ufffd Noir", ""]
+
+
 def test_a_filter_on_a_computed_column_does_not_compute_it_twice(spark):
     rows = documents(spark, ["a b", None, "c"])
-    counted = with_computed(rows, ["text"], lambda batch: {"N_CHARS": W.plain_words(batch["text"]).counts}, "N_CHARS int")
+    counted = with_computed(rows, ["text"], lambda b: {"N_CHARS": W.plain_words(b["text"]).counts}, "N_CHARS int")
     several = counted.where("n_chars > 1")
     assert plan_of(several).count("ArrowEvalPython") == 1
     assert tuples(several) == [(0, "a b", "en", "site", 2)]
@@ -52,6 +59,12 @@ def test_a_bloom_filter_passes_its_hashes_and_few_others(spark):
     assert passes[:10_000].all() and passes[10_000:].sum() < 5
 
 
+def test_a_stored_table_has_files_by_its_size_not_by_its_tasks(spark):
+    few, many = (store(spark.range(rows, numPartitions=20).selectExpr("xxhash64(id) AS id")) for rows in (100, 600_000))
+    assert (len(few.inputFiles()), few.count()) == (1, 100)
+    assert len(many.inputFiles()) == min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_working_tables_are_removed_after_their_block(spark):
     before = subfolders(spark, shared_folder(spark))
     with working_tables(spark) as keep:
