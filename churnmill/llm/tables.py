@@ -24,14 +24,23 @@ SCHEMAS = {
 MAX_BROADCAST_KEYS = 2_000_000
 # A stored table gets one file for each core, as long as the files stay within these sizes.
 MIN_FILE_BYTES, MAX_FILE_BYTES = 2 << 20, 32 << 20
+# A Parquet file is split only between its row groups, which are commonly this large.
+ROW_GROUP_BYTES = 128 << 20
 
 # `store` without its path.
 Store = Callable[..., DataFrame]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One corpus table with its declared columns and types. Other columns of the files are left out."""
+    """One corpus table with its declared columns and types. Other columns of the files are left out.
+
+    Work on texts costs far more than moving them, so a table whose few files would leave most cores idle is dealt out.
+    """
     rows = spark.read.parquet(source_path(source_dir, name))
+    size = estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+    if 2 * max(1, len(rows.inputFiles()), size // ROW_GROUP_BYTES) < tasks:
+        rows = rows.repartition(tasks)
     declared = (column.split() for column in SCHEMAS[name].split(", "))
     return rows.select(*(F.col(column).cast(data_type).alias(column) for column, data_type in declared))
 
