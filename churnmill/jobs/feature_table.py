@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.features.stored import COMPUTED, aged, can_age, feature_names
-from churnmill.functions.clock import utc_date
+from churnmill.functions.clock import utc_date, utc_now
 from churnmill.jobs.tables import CUSTOMER_FEATURES
 from churnmill.quality.validation import is_valid
 from churnmill.sources.catalog import Namespace
@@ -19,21 +19,23 @@ from churnmill.store.merge import SchemaChange, upsert_grouped
 
 
 def merge_features(namespace: Namespace, rows: DataFrame, keep_invalid: bool = False) -> int:
-    """Merge the valid ones of some rows, one per customer, and return their number.
+    """Stamp and merge the valid ones of some rows, one per customer, and return their number.
 
     Every feature column is validated, also one that the table gains by this merge. `keep_invalid` is for a table
     that is only inspected, and never served or scored.
     """
     accepted = rows if keep_invalid else rows.where(is_valid(feature_names(rows)))
-    return upsert_grouped(namespace.ensure(CUSTOMER_FEATURES), accepted, SchemaChange.ADD_COLUMNS)
+    stamped = accepted.withColumn("update_timestamp", F.lit(utc_now()))
+    return upsert_grouped(namespace.ensure(CUSTOMER_FEATURES), stamped, SchemaChange.ADD_COLUMNS)
 
 
 def current_features(namespace: Namespace, as_of: date | None = None) -> DataFrame:
     """The feature table, or its serving copy, as of a date. The default is the latest date that a refresh has used."""
     rows = namespace[CUSTOMER_FEATURES.name]
     if as_of is None and can_age(rows):
-        closed_day = F.date_sub(utc_date(F.max("feature_timestamp")), 1)
-        (as_of,) = rows.where(F.col("origin") == COMPUTED).agg(closed_day).first()
+        # A midnight belongs to the day that it closes.
+        latest_day = utc_date(F.timestamp_micros(F.unix_micros(F.max("feature_timestamp")) - 1))
+        (as_of,) = rows.where(F.col("origin") == COMPUTED).agg(latest_day).first()
     return rows if as_of is None else aged(rows, as_of)
 
 

@@ -15,7 +15,7 @@ from churnmill.operators.reshape import stack_named
 from churnmill.quality.integrity import table_summary
 from churnmill.quality.row_rules import ACCEPTED, judge_transactions
 from churnmill.retail.daily import daily_metrics, latest_days
-from churnmill.sources.catalog import Draft, Namespace, Table, TableSpec
+from churnmill.sources.catalog import VERSIONS_SUFFIX, Draft, Namespace, Table, TableSpec
 from churnmill.sources.files import read_source
 from churnmill.store.describe import PREVIEW_ROWS
 from churnmill.store.maintenance import compact
@@ -46,8 +46,11 @@ def load_raw_tables(namespace: Namespace, source_dir: str, as_of: date) -> DataF
 
 
 def append_transactions(namespace: Namespace, delivery: DataFrame) -> None:
-    """Add a delivery to the stored transactions, in their layout."""
-    namespace.table(tables.RAW_TRANSACTIONS.name).append(_by_arrival(delivery))
+    """Add a delivery to the stored transactions, in their layout. An attached extract is never written to."""
+    table = namespace.table(tables.RAW_TRANSACTIONS.name)
+    if f"{table.name}{VERSIONS_SUFFIX}" not in table.location:
+        raise ValueError(f"{table} is attached, not loaded; add the delivery to its extract instead")
+    table.append(_by_arrival(delivery))
 
 
 def arrived_since(transactions: DataFrame, micros: int | None) -> DataFrame:

@@ -45,9 +45,9 @@ def refresh_and_publish_changes(
         computed = feature_rows(activity, as_of, run.run).withColumn("feature_timestamp", F.lit(run_time))
         stored, values = current_features(namespace, as_of), F.struct(*FEATURES)
         added = [name for name in feature_names(stored) if name not in FEATURES]
-        compared = computed.join(stored.select(KEY, *added, values.alias("_stored")), KEY, "left")
-        with cached(compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")) as changed:
-            with_nulls = null_counts(changed, NOT_FEATURES).where("null_count > 0").collect()
+        with cached(computed.join(stored.select(KEY, *added, values.alias("_stored")), KEY, "left")) as compared:
+            with_nulls = null_counts(compared, [*NOT_FEATURES, "_stored"]).where("null_count > 0").collect()
+            changed = compared.where(~values.eqNullSafe(F.col("_stored"))).drop("_stored")
             run.refreshed_customers = merge_features(namespace, changed)
 
     served, latest = publish_features(namespace, as_of, changes_only=True).read(), F.max("feature_timestamp")

@@ -76,7 +76,8 @@ def refresh_features(
 def publish_features(namespace: Namespace, as_of: date, changes_only: bool = False) -> Table:
     """Copy the feature table to the serving namespace, with day counts as of `as_of`.
 
-    With `changes_only`, every publication but the first moves just the rows that were merged since the last one.
+    With `changes_only`, just the rows that were merged since the last publication move, unless this is the first
+    one or the table has gained a column.
     """
     publication = replace(
         feed_publication(namespace),
@@ -84,7 +85,7 @@ def publish_features(namespace: Namespace, as_of: date, changes_only: bool = Fal
         prepare=lambda rows: _as_served(aged(rows, as_of)),
         is_merged=True,
     )
-    moved = publication.increment() if changes_only and publication.table.exists() else publication.full_copy()
+    moved = publication.increment() if changes_only and not publication.needs_full_copy() else publication.full_copy()
     logger.info("Published %d rows to %s", moved, publication.table)
     return publication.table
 

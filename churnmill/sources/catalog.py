@@ -13,11 +13,13 @@ Each table expects one writer at a time.
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ SERVING_SUFFIX = "_online"
 RETIRED_SUFFIX = "__retired"
 LAYER_SUFFIXES = ("__settled", "__recent")
 VERSIONS_SUFFIX = ".versions"
+READ_RETRIES = 4
 
 
 class ForgottenTablesError(RuntimeError):
@@ -248,10 +251,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, including those that other sessions have written."""
-        entry = self._entry
-        for part in self.layers if self.is_layered else [entry]:
-            self.spark.catalog.refreshTable(part.identifier)
-        return self.spark.table(entry.identifier)
+        for _ in range(READ_RETRIES):
+            # A writer may exchange the catalog entries while they are being looked up.
+            with suppress(AnalysisException):
+                return self._read_entry()
+        return self._read_entry()
 
     @property
     def layers(self) -> tuple["Table", ...]:
@@ -390,6 +394,12 @@ class Table:
         """The catalog entry that holds the rows: the retired one while a redefinition is half done."""
         return self if self._is_listed() or not self._retired._is_listed() else self._retired
 
+    def _read_entry(self) -> DataFrame:
+        entry = self._entry
+        for part in self.layers if self.is_layered else [entry]:
+            self.spark.catalog.refreshTable(part.identifier)
+        return self.spark.table(entry.identifier)
+
     def _is_listed(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 

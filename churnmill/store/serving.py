@@ -67,6 +67,11 @@ class Publication:
     def table(self) -> Table:
         return self.namespace.serving().table(self.serving_name)
 
+    def needs_full_copy(self) -> bool:
+        """Whether the serving table is missing, or has other columns than the source would give it."""
+        rows = self._one_per_key(self.prepare(self.namespace[self.source_name]), _Refresh(0, None))
+        return not self.table.exists() or set(rows.dtypes) != set(self.table.read().dtypes)
+
     def full_copy(self, arrived_before: datetime | None = None) -> int:
         """Replace the serving table with the source, so that keys deleted there disappear too."""
         with self._logged("full") as refresh:

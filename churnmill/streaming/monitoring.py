@@ -37,7 +37,6 @@ REQUEST_COLUMNS = (
 )
 # The `window_hour` of counts that a backfill has stored for a whole day.
 WHOLE_DAY = -1
-ALL_ENDPOINTS = "all endpoints"
 # Every batch adds a file to the alert history.
 BATCHES_PER_COMPACTION = 100
 

@@ -226,6 +226,21 @@ def test_during_the_day_only_valid_changes_move_also_after_a_stop(spark, shop):
     assert served == [(1, 31, 100.0, at(31, 14)), (2, 40, 10.0, end_of_day(TODAY))]
 
 
+def test_during_the_day_an_added_feature_is_validated_and_published(spark, shop):
+    intraday.refresh_and_publish_changes(shop, TODAY, at(31, 2))
+    merge_features(shop, frame(spark, f"{KEY} bigint, income bigint", [(1, 50_000)]))
+    deliver(shop, (1, 1.0, 30), (2, 1.0, 30))
+    result = intraday.refresh_and_publish_changes(shop, TODAY, at(31, 14))
+    assert result == intraday.IntradayResult(1, {"income": 1}, at(31, 14), 0)
+    served = current_features(shop.serving())
+    assert tuples(served, KEY, "days_since_last_transaction", "income") == [(1, 1, 50_000), (2, 30, None)]
+
+
+def test_a_delivery_is_not_appended_to_an_attached_extract(namespace, awkward_extract):
+    with pytest.raises(ValueError, match="attached"):
+        deliver(namespace.attach(awkward_extract, "raw_transactions"), (1, 1.0, 31))
+
+
 def test_a_label_settles_only_earlier_open_predictions_of_the_model(spark, namespace):
     usual = {KEY: 1, "model_name": "churn", "prediction_date": TODAY, "prediction_timestamp": at(9), "status_code": 500}
     changes = [{}, {"prediction_timestamp": at(9, 0, 0, 1)}, {"actual_label": 0}, {"model_name": "upsell"}, {KEY: 2}]

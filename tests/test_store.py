@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
@@ -177,6 +178,19 @@ class TestSmallMergesIntoALargeTable:
         self.merge(scores, 2)
         assert self.changes(scores) == [(2, "new")]
 
+    def test_a_reader_always_finds_all_rows_while_they_are_merged_and_folded(self, scores):
+        def write():
+            for key in range(3):
+                self.merge(scores, key)
+                scores.settle()
+
+        with ThreadPoolExecutor(1) as pool:
+            writer, counts = pool.submit(write), set()
+            while not writer.done():
+                counts.add(scores.read().count())
+        writer.result()
+        assert counts == {self.ROWS}
+
     def test_buckets_grow_with_the_table(self, scores):
         for _ in range(2):
             maintenance.grow_buckets(scores, bucket_bytes=250_000)

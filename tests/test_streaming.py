@@ -148,6 +148,7 @@ def test_model_checks_outlive_an_error_and_late_rows_correct_them(spark, namespa
     assert first == [("drift", 1.0, True, None), ("latency", None, False, "division by zero")]
     corrected = checks_after((at(30, 8), 1, 20.0))
     assert corrected == [("drift", 0.5, True, None), ("latency", pytest.approx(920), True, None)]
+    assert namespace[model_alerts.MODEL_CHECKS.name].dropna(subset="error_message").isEmpty()
     history = namespace[ALERT_HISTORY.name]
     assert tuples(history, "check_name", "checked_at") == [("drift", at(31, 8)), ("latency", at(31, 8))]
 
