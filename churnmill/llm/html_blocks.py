@@ -26,10 +26,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that start like this describe a layout or a topic, not the element that bears them.
 DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
