@@ -1,31 +1,33 @@
-"""A Bloom filter of fixed size for 64-bit hashes. Too many hashes make it pass more, but never hide one."""
+"""A Bloom filter of bounded size for 64-bit hashes. Too many hashes make it pass more, but never hide one."""
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The top bits of a hash choose one of 2**19 cells, 4 MB in all, and three groups of its low bits choose bits there.
-CELL_BITS = 19
-BIT_CHOICES = (0, 6, 12)
+# The top bits of a hash choose a 64-bit cell, and groups of its low bits choose bits there. There are at least two
+# cells for each hash, as long as that makes between 0.5 and 64 MB.
+MIN_CELL_BITS, MAX_CELL_BITS = 16, 23
+BIT_CHOICES = (0, 6, 12, 18, 24, 30)
 
 
 def build_filter(rows: DataFrame, column: str) -> Broadcast:
     """The filter of a column's hashes. Spark merges the bits, so at most one row per cell is collected."""
+    cell_bits = min(max(rows.count().bit_length() + 1, MIN_CELL_BITS), MAX_CELL_BITS)
     value, mask = F.col(column), F.lit(0)
     for shift in BIT_CHOICES:
         place = F.shiftrightunsigned(value, shift).bitwiseAND(63).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    cell = F.shiftrightunsigned(value, 64 - CELL_BITS).alias("cell")
+    cell = F.shiftrightunsigned(value, 64 - cell_bits).alias("cell")
     merged = rows.groupBy(cell).agg(F.bit_or(mask).alias("bits")).toArrow()
-    cells = np.zeros(1 << CELL_BITS, np.int64)
+    cells = np.zeros(1 << cell_bits, np.int64)
     cells[merged["cell"].to_numpy()] = merged["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
 def may_contain(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes.view(np.uint64)
-    bits, passes = cells[(hashes >> np.uint64(64 - CELL_BITS)).view(np.int64)], np.uint64(1)
+    hashes, cell_bits = hashes.view(np.uint64), len(cells).bit_length() - 1
+    bits, passes = cells[(hashes >> np.uint64(64 - cell_bits)).view(np.int64)], np.uint64(1)
     for shift in BIT_CHOICES:
         passes = passes & (bits >> ((hashes >> np.uint64(shift)) & np.uint64(63)))
     return passes.astype(bool)

@@ -1,7 +1,7 @@
 """Finding copies of benchmark items, verbatim or edited, in training documents.
 
 1. The n-grams of each item are rated by how often their words occur in the corpus. The rare ones are its seeds.
-2. The passages around seeds are cut out of the documents, behind a Bloom filter of fixed size.
+2. The passages around seeds are cut out of the documents, behind a Bloom filter of bounded size.
 3. Passages are joined to items on the seeds, so the benchmark may be of any size.
 4. Each such pair is aligned word by word with Smith-Waterman, which tolerates replaced, added and dropped words.
 
@@ -165,7 +165,11 @@ def _rare_seeds(items: DataFrame, documents: DataFrame, matching: Matching, keep
 
 
 def _passages(documents: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """The stretches of text within `reach` words of a likely seed: their `words`, and the `seeds` at their `places`."""
+    """The stretches of text within `reach` words of a likely seed: their `words`, and the `seeds` at their `places`.
+
+    A document that is full of seeds, such as a dump of the benchmark, gives many overlapping passages of at most three
+    times that length.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -177,7 +181,8 @@ def _passages(documents: DataFrame, seeds: Broadcast, seed_words: int, reach: in
             rows = words.offsets.searchsorted(hits, side="right") - 1
             lows = np.maximum(hits - reach, words.offsets[rows])
             highs = np.minimum(hits + reach, words.offsets[rows + 1])
-            firsts = np.flatnonzero(np.append(True, lows[1:] >= highs[:-1]))
+            stretches = (hits - words.offsets[rows]) // reach
+            firsts = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(stretches) != 0)))
             n_hits = np.diff(firsts, append=len(hits))
             starts, lengths = lows[firsts], highs[firsts + n_hits - 1] - lows[firsts]
             covered = np.repeat(starts, lengths) + W.positions_in_runs(lengths)

@@ -2,8 +2,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from churnmill.llm import decontamination
 from churnmill.llm.alignment import align
-from churnmill.llm.decontamination import drop_contaminated, flag_contaminated
+from churnmill.llm.decontamination import Matching, drop_contaminated, find_copies, flag_contaminated
 from churnmill.llm.queries import benchmark_leaks
 from churnmill.llm.tables import SCHEMAS, read_table
 from tests.helpers import frame, records, tuples
@@ -73,6 +74,21 @@ def test_an_item_that_most_documents_copy_keeps_its_seeds(spark):
     assert tuples(kept, "doc_id", "text") == [(1, clean), (1, clean), (None, clean)]
 
 
+def test_a_dump_of_the_whole_benchmark_is_cut_into_short_passages_and_every_item_is_found(spark, monkeypatch):
+    items = [prose(("item", number), 20) for number in range(300)]
+    longest, cut = [], decontamination._passages
+
+    def measured(*arguments):
+        passages = cut(*arguments)
+        longest.append(passages.selectExpr("max(size(words))").first()[0])
+        return passages
+
+    monkeypatch.setattr(decontamination, "_passages", measured)
+    copies = find_copies(documents(spark, ["\n".join(items)]), frame(spark, SCHEMAS["benchmark"], enumerate(items)))
+    assert tuples(copies, "item_id", "similarity", "start_word") == [(n, 1.0, 20 * n) for n in range(300)]
+    assert longest[0] <= 3 * Matching().reach(20)
+
+
 def test_without_items_every_document_is_clean(spark):
     flagged = flag_contaminated(documents(spark, ["some words", None]), frame(spark, SCHEMAS["benchmark"], []))
     assert tuples(flagged, "contaminated", "similarity") == [(False, 0.0)] * 2
