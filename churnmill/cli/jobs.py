@@ -103,6 +103,8 @@ def refresh_all(namespace: Namespace, options: Options) -> refresh.RefreshResult
 @job("incremental")
 def refresh_changed(namespace: Namespace, options: Options) -> incremental.IncrementalRun:
     """Refresh only the customers with new transactions."""
+    if options.start_over:
+        incremental.start_over(namespace)
     return incremental.refresh_incrementally(namespace, options.as_of)
 
 

@@ -77,6 +77,7 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     tables.add_argument("--tables", nargs="+", default=list(SOURCE_SCHEMAS), help="what to attach (default: all)")
     tables.add_argument("--buckets", type=int, help="set the feature table up with this many buckets")
     tables.add_argument("--skip-invalid", action="store_true", help="keep invalid features out instead of failing")
+    tables.add_argument("--start-over", action="store_true", help="let the incremental job read all transactions again")
     tables.add_argument("--table", default=CUSTOMER_FEATURES.name, help="the table to optimize")
     tables.add_argument("--cluster-by", nargs="+", help="cluster on these columns instead of compacting")
 

@@ -6,7 +6,7 @@ although no old transaction is read again. Totals are kept for unknown customers
 
 The highest change time that a run has seen is its *mark*. Many rows share a time, and some of them may become
 visible only afterwards. So a customer's totals are also kept without the mark's instant, which the next run reads
-again.
+again. Rows that are corrected or backfilled with an earlier time are no arrivals; call `start_over` after that.
 
 A run makes three writes, and may be stopped between any two:
 
@@ -79,12 +79,17 @@ def refresh_incrementally(
     return run
 
 
+def start_over(namespace: Namespace) -> None:
+    """Make the next run take every transaction again, as the first one did."""
+    runs = namespace.ensure(INCREMENTAL_RUNS)
+    runs.append_records(asdict(IncrementalRun(_last_run(runs).run + 1)))
+
+
 @contextmanager
 def incremental_run(namespace: Namespace, through: datetime | None = None) -> Iterator[IncrementalRun]:
     """Bring the activity totals up to date, let the block refresh features from them, and then log the run."""
     runs, totals, _ = map(namespace.ensure, (INCREMENTAL_RUNS, ACTIVITY_TOTALS, CUSTOMER_FEATURES))
-    logged = runs.read().orderBy(F.desc("run")).first()
-    last = IncrementalRun(**logged.asDict()) if logged else IncrementalRun()
+    last = _last_run(runs)
     number = last.run + 1
     (stopped_at,) = totals.read().where(F.col("last_run") == number).agg(F.max("mark_micros")).first()
 
@@ -107,6 +112,11 @@ def incremental_run(namespace: Namespace, through: datetime | None = None) -> It
     logger.info("Run %d: %d new transactions, %d customers", number, run.new_transactions, run.refreshed_customers)
 
 
+def _last_run(runs: Table) -> IncrementalRun:
+    logged = runs.read().orderBy(F.desc("run")).first()
+    return IncrementalRun(**logged.asDict()) if logged else IncrementalRun()
+
+
 def _count_arrivals(arrivals: DataFrame) -> tuple[int, int | None, int | None]:
     """The number of transactions, their highest change time, and how many of them have it."""
     instants = arrivals.groupBy(F.unix_micros("change_timestamp").alias("time")).count()
@@ -114,20 +124,32 @@ def _count_arrivals(arrivals: DataFrame) -> tuple[int, int | None, int | None]:
 
 
 def _add_to_totals(totals: Table, arrivals: DataFrame, start: int | None, mark: int, run: int) -> None:
-    """Add the transactions from the previous mark, `start`, up to the new one. Only changed totals are written."""
-    time, names = F.unix_micros("change_timestamp"), list(merged_totals())
+    """Add the transactions from the previous mark, `start`, up to the new one. Only changed totals are written.
+
+    Without a previous mark, the totals are replaced.
+    """
+    time, stamps = F.unix_micros("change_timestamp"), {"mark_micros": F.lit(mark), "last_run": F.lit(run)}
     taken = arrived_since(arrivals, start).where((time <= mark) & F.isnotnull(KEY))
-    with cached(taken.groupBy(KEY, (time < mark).alias("is_earlier")).agg(*activity_totals())) as added:
-        stored = narrowed_to(totals.read(), added, [KEY]).join(added, KEY, "left_semi")
-        before_start = F.when(F.col("mark_micros") == F.lit(start), F.col("before_mark")).otherwise(F.struct(*names))
-        earlier = stored.select(KEY, before_start.alias("totals"), F.col("transactions").alias("counted"))
-        parts = stack([added, earlier.select(KEY, "totals.*", "counted", F.lit(True).alias("is_earlier"))])
-        before_mark = (value.alias(name) for name, value in merged_totals(among=F.col("is_earlier")).items())
-        summed = parts.groupBy(KEY).agg(
-            *(value.alias(name) for name, value in merged_totals().items()),
-            F.struct(*before_mark).alias("before_mark"),
-            total("counted").alias("counted"),
-        )
-        changed = summed.where("transactions != counted")
-        upsert_grouped(totals, changed.withColumns({"mark_micros": F.lit(mark), "last_run": F.lit(run)}))
+    added = taken.groupBy(KEY, (time < mark).alias("is_earlier")).agg(*activity_totals(), F.lit(0).alias("counted"))
+    if start is None:
+        totals.overwrite(totals.conform(_changed_totals(added).withColumns(stamps)))
+    else:
+        with cached(added):
+            stored = narrowed_to(totals.read(), added, [KEY]).join(added, KEY, "left_semi")
+            whole = F.struct(*merged_totals())
+            before_start = F.when(F.col("mark_micros") == start, F.col("before_mark")).otherwise(whole)
+            earlier = stored.select(KEY, before_start.alias("totals"), F.col("transactions").alias("counted"))
+            parts = stack([added, earlier.select(KEY, "totals.*", "counted", F.lit(True).alias("is_earlier"))])
+            upsert_grouped(totals, _changed_totals(parts).withColumns(stamps))
     grow_buckets(totals)
+
+
+def _changed_totals(parts: DataFrame) -> DataFrame:
+    """Each customer's sum of the parts and of those that are earlier than the mark, unless it was `counted` before."""
+    before_mark = (value.alias(name) for name, value in merged_totals(among=F.col("is_earlier")).items())
+    summed = parts.groupBy(KEY).agg(
+        *(value.alias(name) for name, value in merged_totals().items()),
+        F.struct(*before_mark).alias("before_mark"),
+        F.sum("counted").alias("counted"),
+    )
+    return summed.where("transactions != counted")

@@ -148,6 +148,15 @@ def test_rows_that_appear_late_with_the_time_of_the_mark_count_once(shop):
     assert tuples(current_features(shop), KEY, "total_spend_30d", "last_run") == [(1, 123.0, 3), (2, 15.5, 4)]
 
 
+def test_starting_over_takes_in_backfilled_rows(shop):
+    deliver(shop, (1, 1.0, 9))
+    incremental.refresh_incrementally(shop, TODAY)
+    deliver(shop, (2, 5.0, 2))
+    incremental.start_over(shop)
+    assert incremental.refresh_incrementally(shop, TODAY).new_transactions == 5
+    assert_equals_full_recomputation(shop)
+
+
 def test_refreshed_rows_are_stamped_and_all_rows_age_in_a_table_that_was_set_up(shop):
     assert len(refresh.setup_feature_store(shop, buckets=2).read().columns) == 9
     incremental.refresh_incrementally(shop, ago(30))
