@@ -31,8 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
-import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -94,19 +94,27 @@ def stopping(owner: Any, function: str) -> Iterator[None]:
 
 
 @contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: how many rows its jobs have `read`, `shuffled` and `written`."""
-    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Once the block has ended: how many rows its tasks have `read`, `shuffled` and `written`, by an event log."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
     try:
         yield moved
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        totals = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        moved.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords(), written=totals.outputRecords())
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += task["Output Metrics"]["Records Written"]
 
 
 def run_sql(source_dir: str, query: str) -> pa.Table:

@@ -142,9 +142,9 @@ class TestSmallMergesIntoALargeTable:
         return tuples(table.spark.sql(f"SELECT id, note FROM {table.identifier} WHERE note != 'old'"))
 
     @pytest.mark.parametrize("scores", [None, 4], indirect=True)
-    def test_a_merge_costs_what_its_batch_costs_and_sql_sees_it(self, spark, namespace, scores):
+    def test_a_merge_costs_what_its_batch_costs_and_sql_sees_it(self, spark, namespace, scores, tmp_path):
         spec = scores.spec
-        with rows_moved(spark) as moved:
+        with rows_moved(spark, tmp_path) as moved:
             self.merge(scores, 7, 8, -1)
             self.merge(scores, 8, 9, note="newer")
         assert 0 < moved["written"] and max(moved.values()) < 50
@@ -283,12 +283,12 @@ class TestPublication:
             publication.merge(frame(spark, "id bigint, valid timestamp", [(1, at(9))]))
         assert tuples(publication.table.read(), "value") == [(10,), (20,), (30,), (40,)]
 
-    def test_a_small_batch_moves_few_rows_of_a_large_serving_table(self, spark, namespace):
+    def test_a_small_batch_moves_few_rows_of_a_large_serving_table(self, spark, namespace, tmp_path):
         times = {"valid": F.lit(at(2)), "arrived": F.lit(at(2))}
         namespace.save(self.FEED, spark.range(80_000).withColumn("value", F.hash("id")).withColumns(times))
         publication = Publication(namespace, "feed", "served", ["id"], newest_by="valid", arrived_at="arrived")
         publication.full_copy()
-        with rows_moved(spark) as moved:
+        with rows_moved(spark, tmp_path) as moved:
             publication.merge(frame(spark, self.FEED.schema, [(7, at(3), 0)] * 2))
         assert moved["read"] < 80_000 / 6 and moved["shuffled"] < 50 and moved["written"] == 2
         assert tuples(publication.table.read().groupBy("refresh_number").count()) == [(1, 79_999), (2, 1)]
