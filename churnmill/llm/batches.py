@@ -95,6 +95,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | Sequence[int
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def unpack_lists(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """Each list of numbers as a NumPy array; a null list is empty."""
     values = pc.list_flatten(lists).to_numpy()

@@ -1,18 +1,14 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-A task takes a window of texts at a time, cuts them at white space and encodes only the distinct chunks: their words
-go into a trie, where shared prefixes are encoded once (see `merges`). Nothing is shuffled. The ``tokenizers`` library
-only normalises chunks and splits them into words, so that both follow the Unicode tables the vocabulary was made with.
+A task takes a window of texts at a time and splits them into words (see `pretokenizer`). The distinct words go into a
+trie, where shared prefixes are encoded once (see `merges`). Nothing is shuffled.
 """
 
 import json
 import os
 import re
-from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from churnmill.llm.batches import Columns, list_array, offsets_of, windows, with_streamed
+from churnmill.llm.batches import Columns, binary_array, list_array, offsets_of, windows, with_streamed
 from churnmill.llm.merges import MergeTable
+from churnmill.llm.pretokenizer import ADDED_MARK, BYTE_LETTERS, Pretokenizer, cut_at_white_space, spelled_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # The more chunks are taken at a time, the more their words repeat. A task needs about five times this much memory.
@@ -32,9 +28,6 @@ WINDOW_BYTES = 48 << 20
 WORDS_PER_BRANCH = 4_096
 TOKEN_LISTS = pa.list_(pa.int32())
 
-# Byte-level vocabularies write a printable Latin-1 byte as itself, and the other bytes as U+0100, U+0101, ...
-PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-
 
 def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Every row with `ids`, the tokens of its whole `text`, replacing any column of that name.
@@ -64,7 +57,7 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for ids in codec.encode_batches(batches):
-            packed = _binaries(pa.py_buffer(ids.values.to_numpy().astype("<u4")), 4 * ids.offsets.to_numpy())
+            packed = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
             yield {"ids": ids, "packed_ids": packed, "decoded": codec.decode(ids)}
 
     return with_streamed(documents, ["text"], both_ways, "ids array<int>, packed_ids binary, decoded string")
@@ -83,11 +76,11 @@ class Codec:
         return _Vocabulary(json.loads(self._description))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return next(self._encode_together([_cut_at_white_space(texts)]))
+        return next(self._encode_together([cut_at_white_space(texts)]))
 
     def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
         """The ids of each batch's `text` column."""
-        for window in windows((_cut_at_white_space(batch["text"]) for batch in batches), WINDOW_BYTES):
+        for window in windows((cut_at_white_space(batch["text"]) for batch in batches), WINDOW_BYTES):
             yield from self._encode_together(window)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -117,57 +110,42 @@ class _Vocabulary:
         model = description["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        by_id = {number: token for token, number in (ids | self._added).items()}
+        added = {token["content"]: token["id"] for token in description["added_tokens"]}
+        by_id = {number: token for token, number in (ids | added).items()}
         self._merges = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], len(by_id))
-
-        stand_ins = count(0x100)
-        letters = [chr(byte if byte in PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
-        self._inner = {letter: ids[letter] for letter in letters}
-        self._final = {letter: ids[letter + suffix] for letter in letters}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
-        splitter = Tokenizer.from_str(json.dumps(description | no_model))
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._pretokenizer = Pretokenizer(description)
+        self._added_words = pa.array([ADDED_MARK + token.encode() for token in added], pa.binary())
+        self._added_ids = pa.array([[number] for number in added.values()], TOKEN_LISTS)
+        # The symbol of each byte inside a word, and at its end.
+        self._inner = np.array([ids[letter] for letter in BYTE_LETTERS], np.int32)
+        self._final = np.array([ids[letter + suffix] for letter in BYTE_LETTERS], np.int32)
 
         # Without a decoder, the text of some tokens is their spellings with spaces between them.
         self.decodes_bytes = description["decoder"] is not None
         tokens = [by_id[number] for number in range(len(by_id))]
         if self.decodes_bytes:
-            to_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
-            tokens = [text if text in self._added else text.translate(to_bytes).encode("latin-1") for text in tokens]
+            tokens = [token if token in added else spelled_bytes(token) for token in tokens]
         self.spellings = pa.array(tokens, pa.binary())
 
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk. Every distinct word is encoded once, beside those with the same beginning."""
-        numbers, pieces, ends = defaultdict(count().__next__), array("i"), array("i", [0])
-        for chunk in chunks:
-            pieces.extend(map(numbers.__getitem__, self._pieces(chunk.as_py().decode())))
-            ends.append(len(pieces))
-        added = [piece for piece in numbers if isinstance(piece, int)]
-        words = sorted(piece for piece in numbers if isinstance(piece, str))
-        encoded = [pa.array([[token] for token in added], TOKEN_LISTS)]
-        for first in range(0, len(words), WORDS_PER_BRANCH):
-            branch = map(self._symbols, words[first : first + WORDS_PER_BRANCH])
-            encoded.append(pa.array(self._merges.encode(branch), TOKEN_LISTS))
-        places = np.argsort([numbers[piece] for piece in (*added, *words)])
-        return _joined(pa.concat_arrays(encoded).take(places[np.asarray(pieces)]), np.asarray(ends))
-
-    def _symbols(self, word: str) -> list[int]:
-        return [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]]
-
-    def _pieces(self, chunk: str) -> list[str | int]:
-        """The chunk's words in the vocabulary's letters, with the ids of added tokens between them."""
-        pieces: list[str | int] = []
-        for part in self._added_pattern.split(chunk):
-            if part in self._added:
-                pieces.append(self._added[part])
-            else:
-                pieces += [word for word, _ in self._split(self._normalize(part))]
-        return pieces
+        split, n_added = self._pretokenizer.split(chunks), len(self._added_words)
+        # The added tokens go first, so that they get the first numbers.
+        numbered = pa.concat_arrays([self._added_words, split.values]).dictionary_encode()
+        words = numbered.dictionary[n_added:]
+        order = pc.sort_indices(words).to_numpy()
+        branches = (words.take(order[at : at + WORDS_PER_BRANCH]) for at in range(0, len(words), WORDS_PER_BRANCH))
+        encoded = pa.concat_arrays([self._added_ids, *map(self._merges.encode, map(self._symbols, branches))])
+        places = np.arange(len(encoded), dtype=np.int32)
+        places[n_added + order] = places[n_added:].copy()
+        return _joined(encoded.take(places[numbered.indices[n_added:].to_numpy()]), split.offsets)
+
+    def _symbols(self, words: pa.Array) -> pa.ListArray:
+        lengths = pc.binary_length(words).to_numpy()
+        data = np.frombuffer(pc.binary_join(list_array(words, [len(words)]), b"")[0].as_py(), np.uint8)
+        symbols, lasts = self._inner[data], np.cumsum(lengths)[lengths > 0] - 1
+        symbols[lasts] = self._final[data[lasts]]
+        return list_array(symbols, lengths)
 
 
 def _check_supported(description: dict) -> None:
@@ -191,32 +169,9 @@ def _check_supported(description: dict) -> None:
     }
     if found := [problem for problem, applies in problems.items() if applies]:
         raise ValueError(f"The tokenizer {' and '.join(found)}")
+    Pretokenizer(description).check()
 
 
-def _cut_at_white_space(texts: pa.Array) -> pa.ListArray:
-    """The chunks of each text, dictionary-encoded.
-
-    A cut lies before a space or line feed that follows a visible ASCII character or a two-byte letter. No word
-    reaches across such a place, and neither does normalisation.
-    """
-    texts = texts.cast(pa.binary()).fill_null(b"")
-    text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    raw = b"".join(texts.to_pylist())
-    data = np.frombuffer(b"  " + raw + b" ", np.uint8)
-    two_back, previous, current = data[:-2], data[1:-1], data[2:]
-    after_visible = ((previous > 0x20) & (previous < 0x7F)) | ((two_back > 0xC2) & (two_back < 0xE0))
-    is_cut = ((current == ord(" ")) | (current == ord("\n"))) & after_visible
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = _binaries(pa.py_buffer(raw), cuts).dictionary_encode()
-    return list_array(chunks, np.diff(np.searchsorted(cuts, text_offsets)))
-
-
-def _joined(lists: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListArray:
+def _joined(lists: pa.ListArray, firsts: pa.Array) -> pa.ListArray:
     """Consecutive lists as one, for each range between neighbouring `firsts`."""
     return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
-
-
-def _binaries(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
-    """The bytes between neighbouring offsets, without copying them."""
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])

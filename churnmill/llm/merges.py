@@ -5,10 +5,38 @@ prefix is all the state that encoding needs, and words that share a prefix share
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import islice
+from typing import NamedTuple
 
-# In a trie node, the key under which the number of the word that ends there is kept. Symbols are never negative.
-WORD_END = -1
+import numpy as np
+import pyarrow as pa
+
+from churnmill.llm.batches import list_array, offsets_of
+from churnmill.llm.words import positions_in_runs, sum_runs
+
+
+class Trie(NamedTuple):
+    """A trie as the `symbols` of its nodes in depth-first order.
+
+    Each word follows the path of the word before it down to the depth in `forks`, and goes on with nodes of its own.
+    """
+
+    symbols: list[int]
+    forks: list[int]
+    own_nodes: list[int]
+
+    @classmethod
+    def of(cls, words: pa.ListArray) -> "Trie":
+        """Insert sorted words. A symbol needs a new node once its word has differed from the one before it."""
+        symbols, lengths = words.flatten().to_numpy(), words.value_lengths().to_numpy()
+        offsets, depths = offsets_of(lengths), positions_in_runs(lengths)
+        length_before = np.repeat(np.append(0, lengths)[:-1], lengths)
+        symbol_before = symbols[np.arange(len(symbols)) - length_before]
+        differences = offsets_of((depths >= length_before) | (symbols != symbol_before))
+        is_new = differences[1:] > np.repeat(differences[offsets[:-1]], lengths)
+        own_nodes = sum_runs(is_new, offsets)
+        return cls(symbols[is_new].tolist(), (lengths - own_nodes).tolist(), own_nodes.tolist())
 
 
 class MergeTable:
@@ -29,25 +57,24 @@ class MergeTable:
             self._partners[right][left] = rank, merged
             self._right_ends[merged] = (*self._right_ends[right][:-1], (right, rank), (merged, math.inf))
 
-    def encode(self, words: Iterable[Sequence[int]]) -> list[list[int]]:
-        """The tokens of each of some distinct words, which are given as the ids of their symbols."""
-        trie, count = _build_trie(words)
-        encodings: list[list[int]] = [[] for _ in range(count)]
+    def encode(self, words: pa.ListArray) -> pa.ListArray:
+        """The tokens of each word, which is given as the ids of its symbols. Sorted words share the most work."""
+        trie, token_lengths = Trie.of(words), self._lengths
+        nodes, backwards, ends = iter(trie.symbols), [], [0]
         # The last token of each prefix on the path from the root to the node at hand.
         last_tokens: list[int] = []
-        unvisited = [iter(trie.items())]
-        while unvisited:
-            for symbol, below in unvisited[-1]:
-                if symbol == WORD_END:
-                    encodings[below] = self._read_back(last_tokens)
-                else:
-                    last_tokens.append(self._last_token(last_tokens, symbol))
-                    unvisited.append(iter(below.items()))
-                    break
-            else:
-                unvisited.pop()
-                del last_tokens[-1:]
-        return encodings
+        for fork, own_nodes in zip(trie.forks, trie.own_nodes):
+            del last_tokens[fork:]
+            for symbol in islice(nodes, own_nodes):
+                last_tokens.append(self._last_token(last_tokens, symbol))
+            depth = fork + own_nodes
+            while depth:
+                backwards.append(token := last_tokens[depth - 1])
+                depth -= token_lengths[token]
+            ends.append(len(backwards))
+        counts = np.diff(ends)
+        forwards = np.repeat(np.cumsum(counts) - 1, counts) - positions_in_runs(counts)
+        return list_array(np.array(backwards, np.int32)[forwards], counts)
 
     def _last_token(self, last_tokens: list[int], symbol: int) -> int:
         """The last token once `symbol` is appended.
@@ -65,25 +92,3 @@ class MergeTable:
             else:
                 break
         return token
-
-    def _read_back(self, last_tokens: list[int]) -> list[int]:
-        tokens, end = [], len(last_tokens)
-        while end:
-            tokens.append(token := last_tokens[end - 1])
-            end -= self._lengths[token]
-        return tokens[::-1]
-
-
-def _build_trie(words: Iterable[Sequence[int]]) -> tuple[dict, int]:
-    """Nested dictionaries from symbols to nodes, and the number of words."""
-    trie: dict = {}
-    count = 0
-    for word in words:
-        node = trie
-        for symbol in word:
-            if symbol not in node:
-                node[symbol] = {}
-            node = node[symbol]
-        node[WORD_END] = count
-        count += 1
-    return trie, count

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from churnmill.llm import bpe
+from churnmill.llm import bpe, pretokenizer
 from churnmill.llm.merges import MergeTable
 from churnmill.llm.queries import token_round_trip
 from churnmill.llm.tables import read_table
@@ -44,6 +44,23 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(both, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(tokens, skip_special_tokens=False) for tokens in expected]
 
 
+def test_every_letter_and_mark_of_a_plain_chunk_is_encoded_as_the_library_does(both):
+    codec, library = both
+    draws, letters = random.Random(0), pretokenizer.PLAIN_LETTERS
+    endings = ["", *pretokenizer.PLAIN_MARKS, "..", "\n", ".\n"]
+    texts = [f"{c} a{c}Z\n\n{c}{draws.choice(letters)}  {c}{draws.choice(endings)}" for c in letters]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_an_added_token_of_letters_is_found_inside_a_word(tmp_path):
+    library, text = Tokenizer.from_file(path_of(WORD_ENDS)), "unMASKed MASK, Mask"
+    library.add_special_tokens(["MASK"])
+    library.save(str(tmp_path / "masked.json"))
+    encoded = bpe.Codec(str(tmp_path / "masked.json")).encode(pa.array([text]))
+    assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_trie_walk_equals_merging_by_rank(seed):
     draws, merges = random.Random(seed), {}
@@ -60,14 +77,16 @@ def test_the_trie_walk_equals_merging_by_rank(seed):
 
     words = [word for length in range(10) for word in product((0, 1), repeat=length)]
     table = MergeTable([(*pair, merged) for pair, merged in merges.items()], 16)
-    assert table.encode(words) == [merge_by_rank(word) for word in words]
+    for ordered in (words, sorted(words)):
+        assert table.encode(pa.array(ordered)).to_pylist() == [merge_by_rank(word) for word in ordered]
 
 
 def test_a_shared_prefix_is_encoded_once(monkeypatch):
     table, steps = MergeTable([(0, 1, 3)], 4), []
     step = table._last_token
     monkeypatch.setattr(table, "_last_token", lambda *state: steps.append(state) or step(*state))
-    assert table.encode([[0, 1] * 10 + [last] for last in range(3)]) == [[3] * 10 + [last] for last in range(3)]
+    words = pa.array([[0, 1] * 10 + [last] for last in range(3)])
+    assert table.encode(words).to_pylist() == [[3] * 10 + [last] for last in range(3)]
     assert len(steps) == 20 + 3
 
 
@@ -97,12 +116,21 @@ def test_the_sizes_of_windows_and_branches_change_nothing(both, monkeypatch, win
     codec, library = both
     monkeypatch.setattr(bpe, "WINDOW_BYTES", window_bytes)
     monkeypatch.setattr(bpe, "WORDS_PER_BRANCH", 2)
+    monkeypatch.setattr(pretokenizer, "CHUNKS_AT_ONCE", 3)
     columns = [["a lower bound", ""], [""], ["a lowest bound<|endoftext|>"], ["low", "bounds"]]
     encoded = codec.encode_batches(pa.record_batch({"text": texts}) for texts in columns)
     expected = [[library.encode(text, add_special_tokens=False).ids for text in texts] for texts in columns]
     assert [ids.to_pylist() for ids in encoded] == expected
 
 
+def test_a_tokenizer_that_splits_runs_of_letters_is_refused(tmp_path):
+    description = json.loads(Path(path_of(WORD_ENDS)).read_text(encoding="utf-8"))
+    description["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\p{L}{1,20}|\S"}
+    (tmp_path / "other.json").write_text(json.dumps(description))
+    with pytest.raises(ValueError, match="runs of letters"):
+        bpe.Codec(str(tmp_path / "other.json"))
+
+
 def test_a_tokenizer_of_another_kind_is_refused(tmp_path):
     description = json.loads(Path(path_of(BYTE_LEVEL)).read_text(encoding="utf-8"))
     description["pre_tokenizer"]["add_prefix_space"] = True
