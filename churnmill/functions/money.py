@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # A power of two, so that splitting an amount loses no digit.
 BLOCK = float(2**24)
+BLOCK_CENTS = int(100 * BLOCK)
 
 
 def to_cents(amount: Column) -> Column:
@@ -33,9 +34,16 @@ def to_parts(amount: Column) -> tuple[Column, Column]:
 
 
 def from_parts(blocks: Column, cents: Column) -> Column:
-    return from_cents(blocks * (100 * BLOCK) + cents)
+    return from_cents(blocks * BLOCK_CENTS + cents)
 
 
 def money_sum(amount: Column) -> Column:
     """Aggregate: the true decimal sum of the non-null amounts, or null if there is none."""
     return from_parts(*map(F.sum, to_parts(amount)))
+
+
+def priced_sum(price: Column, quantity: Column) -> Column:
+    """Aggregate: as `money_sum`, of prices times 32-bit quantities. Whole blocks of each product are carried over."""
+    blocks, cents = (part * quantity for part in to_parts(price))
+    remaining = cents % BLOCK_CENTS
+    return from_parts(F.sum(blocks + (cents - remaining) / BLOCK_CENTS), F.sum(remaining))

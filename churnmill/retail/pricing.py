@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.money import from_cents, to_cents
+from churnmill.functions.money import priced_sum
 from churnmill.operators.joins import lookup_join
 
 # The factor on list prices in each month, January to December.
@@ -28,13 +28,13 @@ def price_baskets(transactions: DataFrame, lines: DataFrame, products: DataFrame
     A line is priced if it has a quantity and its product has a price. The final `basket_amount` applies
     the month's factor and the transaction's discount.
     """
-    prices = products.dropna(subset="base_price").select("product_id", to_cents(F.col("base_price")).alias("cents"))
+    prices = products.dropna(subset="base_price").select("product_id", "base_price")
     baskets = (
         lookup_join(lines.dropna(subset="quantity"), prices, ["product_id"], "inner")
-        .select("transaction_id", "line_number", (F.col("cents") * F.col("quantity")).alias("cents"))
+        .select("transaction_id", "line_number", "base_price", "quantity")
         .distinct()
         .groupBy("transaction_id")
-        .agg(F.count("*").alias("num_items"), from_cents(F.sum("cents")).alias("list_amount"))
+        .agg(F.count("*").alias("num_items"), priced_sum(F.col("base_price"), F.col("quantity")).alias("list_amount"))
     )
     # Grouping by the id alone drops the copies and leaves both sides partitioned for the join.
     terms = (

@@ -92,6 +92,16 @@ def test_baskets_are_priced_by_season_and_discount(spark, products):
     ]
 
 
+def test_huge_prices_and_quantities_lose_no_cent_and_do_not_overflow(spark):
+    most = 2**31 - 1
+    products = source(spark, "products", [(1, None, None, 1e17), (2, None, None, 0.1), (3, None, None, 8_000_000.0)])
+    sales = source(spark, "raw_transactions", [(number, 1, 1.0, TODAY) for number in range(4)])
+    baskets = [[(1, 2)], [(1, 1), (2, 3), (1, -1)], [(3, most)] * 8, [(3, most), (2, -1), (3, -most)]]
+    rows = [(sale, number, *line) for sale, basket in enumerate(baskets) for number, line in enumerate(basket, 1)]
+    priced = price_baskets(sales, source(spark, "basket_lines", rows), products)
+    assert tuples(priced, "transaction_id", "list_amount") == [(0, 2e17), (1, 0.3), (2, 64e6 * most), (3, -0.1)]
+
+
 def test_serving_lag(spark):
     served = source(spark, "feature_updates", [(1, at(31, 22, 30, 30)), (2, at(30))])
     updates = served.union(source(spark, "feature_updates", [(1, at(2)), (2, at(31)), (3, at(1)), (3, at(1))]))
