@@ -57,7 +57,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     A rule's pattern runs only on the documents whose postings satisfy its trigram query. A rule without mandatory
     trigrams runs on all. The texts are shuffled only if the candidates are too many to broadcast.
     """
-    queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
+    derived = (trigram_query(rule.pattern) for rule in rules)
+    queries = {number: query.thinned() for number, query in enumerate(derived) if query}
     key, wanted = unique_name("key"), unique_name("rules")
     if queries:
         candidates = broadcast_if_few(store(find_candidates(documents, queries)).toDF(key, wanted))

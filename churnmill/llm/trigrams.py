@@ -17,6 +17,8 @@ MAX_SPELLINGS = 16
 # Java reads these differently from Python, whose parser is used here: nested and intersected classes, vertical
 # white space, octal escapes and the flags for comments and Unicode case.
 JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?[a-zA-Z]*[xuU]")
+# The characters of English prose, commonest first. All others count as rarer. Only speed depends on this order.
+BY_FREQUENCY = " etaoinsrhldcumfp\n.,gwybvkxjqz"
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,12 @@ class Query:
     def trigrams(self) -> set[str]:
         return {gram for term in self.terms for gram in ({term} if isinstance(term, str) else term.trigrams())}
 
+    def thinned(self) -> "Query":
+        """A weaker query with a cheaper index: of trigrams needed together, those with the rarest character stay."""
+        rarest = _rarest("".join(term for term in self.terms if isinstance(term, str)))
+        kept = (term for term in self.terms if self.needs == "any" or isinstance(term, Query) or rarest in term)
+        return Query(self.needs, tuple(term if isinstance(term, str) else term.thinned() for term in kept))
+
     def holds_for(self, present: Column) -> Column:
         """Whether a text with this array of trigrams can match."""
         tests = (F.array_contains(present, t) if isinstance(t, str) else t.holds_for(present) for t in self.terms)
@@ -48,12 +56,22 @@ def trigram_query(pattern: str) -> Query | None:
 def build_index(documents: DataFrame, key: Column, trigrams: Iterable[str]) -> DataFrame:
     """The postings of some lower-case ASCII trigrams: a `trigram` and a `key` for each row whose `text` has it.
 
-    One pass over a text finds them all. Indexing every trigram would write more than the texts themselves.
+    One pass over a text finds them all. It stops only at the rarest character of each trigram, and where one is
+    there, takes the ASCII window that holds every trigram around that character. Indexing every trigram would write
+    more than the texts themselves.
     """
-    pattern = f"(?i)(?=({_factored(sorted(trigrams))}))"
-    spelled = F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), 1))
-    postings = documents.select(key.alias("key"), "text").select("key", F.explode(spelled).alias("trigram"))
-    return postings.select(F.lower("trigram").alias("trigram"), "key")
+    wanted, plain = sorted(trigrams), r"\p{ASCII}"
+    anchor = f"[{re.escape(''.join(sorted(set(map(_rarest, wanted)))))}]"
+    in_trigram = f"(?<=(?={_factored(wanted)}){plain}{{1,3}})"
+    window = f"(?<=(?=({plain}{{3,5}}))(?:{plain}{{3}}|(?<!{plain}){plain}{{1,2}}))"
+    windows = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i){anchor}{in_trigram}{window}"), 1))
+    around = F.transform(windows, lambda found: F.array(*(F.substring(F.lower(found), at, 3) for at in (1, 2, 3))))
+    present = F.array_intersect(F.flatten(around), F.lit(wanted))
+    return documents.select(key.alias("key"), "text").select(F.explode(present).alias("trigram"), "key")
+
+
+def _rarest(text: str) -> str:
+    return min(text, key=lambda character: (BY_FREQUENCY[::-1].find(character), character), default="")
 
 
 def _factored(words: Sequence[str]) -> str:
