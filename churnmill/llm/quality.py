@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.llm import words as W
-from churnmill.llm.batches import Columns, list_array, map_slices, with_computed
-from churnmill.llm.tables import store, with_lists, working_tables
-from churnmill.operators.joins import lookup_join
+from churnmill.llm.batches import Columns, map_slices, with_computed
+from churnmill.llm.tables import join_stored, store, with_lists, working_tables
 from churnmill.sources.scratch import unique_name
 
 MIN_WORDS = 20
@@ -24,18 +23,25 @@ MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
 # Lines count as the same regardless of case, spacing, punctuation and the values of their digits.
 NORMALISED = W.alphabet(lower=True, separators=string.punctuation, fold_digits=True)
-# The hash of a line without words. Every document is counted under it, which gives the size of its host.
+# The hash of a line without words.
 BLANK_LINE = 0
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "n_removed_lines bigint, n_removed_words bigint, clean_text string"
 )
+LINE_USES = (
+    "host string, content bigint, line bigint, is_first boolean, line_words bigint, used_words bigint, n_words bigint"
+)
 
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is removed if more than `documents` of a host's documents have it, and more than `share` of them.
+    """A line of `words` words or more is removed if more than `documents` of a host's documents have it.
+
+    Two kinds of lines must also be in more than `share` of the host's documents: shorter ones, which recur by chance,
+    and the common text of near copies. A line is taken for such text unless more than `documents`, or at least half, of
+    the documents that have it could lose all their repeated lines without being depleted.
 
     A document is depleted if it loses more than `removed_share` of its words, or keeps fewer than `MIN_WORDS`.
     """
@@ -43,6 +49,10 @@ class LineLimits:
     documents: int = 5
     share: float = 0.01
     removed_share: float = 0.5
+    words: int = 2
+
+    def depletes(self, n_words: Column, removed: Column) -> Column:
+        return (n_words - removed < MIN_WORDS) | (removed > self.removed_share * n_words)
 
 
 def apply_quality_rules(
@@ -63,46 +73,72 @@ def apply_quality_rules(
     lines is too large to broadcast.
     """
     lines_column, frequent = unique_name("lines"), frequent_lines(documents, host, limits)
-    located = with_lists(documents, _host_name(host), frequent, {lines_column: F.col("line")})
+    located = with_lists(documents, _content(host), frequent, {lines_column: F.col("line")})
     measured = with_computed(located, ["text", F.col(lines_column).alias("frequent")], _measure, MEASURES)
 
     n_words, removed = F.col("n_words"), F.col("n_removed_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    depleted = (n_words - removed < MIN_WORDS) | (removed > limits.removed_share * n_words)
-    verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~limits.depletes(n_words, removed)}
     return measured.withColumns(verdicts).drop(lines_column)
 
 
 def frequent_lines(
     documents: DataFrame, host: Column | str = "source", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """The `host`, hashed `line` and `n_documents` of every normalised line above the limits.
+    """Each text, known by its `content`, with the `host`, hashed `line` and `n_documents` of each line that it loses.
 
-    Documents with the same text count once, so copying a document does not turn it into boilerplate. A host
-    has at most its mean number of lines per document, divided by `limits.share`, such lines.
+    Documents with the same text count once, so copying a document does not turn it into boilerplate. Texts meet the
+    counts in a join on host and line, so a host may have any number of frequent lines.
     """
-
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            hashes, offsets = _normalised_lines(batch["text"])
-            yield {"host": batch["host"], "content": batch["content"], "lines": list_array(hashes, np.diff(offsets))}
-
-    texts = documents.select(_host_name(host).alias("host"), F.xxhash64("text").alias("content"), "text")
-    hashed = map_slices(texts, hash_lines, "host string, content bigint, lines array<bigint>")
-    uses = hashed.withColumn("line", F.explode(F.array_append("lines", F.lit(BLANK_LINE).cast("bigint"))))
-    counted = uses.groupBy("host", "line").agg(F.count_distinct("content").alias("n_documents"))
+    texts = documents.select(_host_name(host).alias("host"), _content(host).alias("content"), "text")
+    key, n_documents = ["host", "line"], F.col("n_documents")
     with working_tables(documents.sparkSession) as keep:
-        counts = keep(counted.where(F.col("n_documents") > limits.documents))
-        is_total = F.col("line") == BLANK_LINE
-        sizes = counts.where(is_total).select("host", F.col("n_documents").alias("host_documents"))
-        lines = lookup_join(counts.where(~is_total), sizes, ["host"], "inner")
-        return store(lines.where(F.col("n_documents") > limits.share * F.col("host_documents")).drop("host_documents"))
+        uses = keep(map_slices(texts, _line_uses, LINE_USES).distinct())
+        sizes = uses.where("is_first").groupBy("host").agg(F.count("*").alias("host_documents"))
+        sizes = keep(sizes.where(F.col("host_documents") > limits.documents))
+        counts = uses.where(F.col("line") != BLANK_LINE).groupBy(*key).agg(F.count("*").alias("n_documents"))
+        repeated = keep(join_stored(uses, keep(counts.where(n_documents > limits.documents)), key))
+
+        stands_alone = ~limits.depletes(F.max("n_words"), F.sum("used_words"))
+        verdicts = keep(repeated.groupBy("content").agg(stands_alone.alias("stands_alone")))
+        lines = join_stored(repeated, verdicts, ["content"]).groupBy(*key, "line_words", "n_documents")
+        lines = join_stored(lines.agg(F.count_if("stands_alone").alias("n_alone")), sizes, ["host"])
+        among_unlike = (F.col("n_alone") > limits.documents) | (2 * F.col("n_alone") >= n_documents)
+        host_wide = n_documents > limits.share * F.col("host_documents")
+        frequent = keep(lines.where(host_wide | (among_unlike & (F.col("line_words") >= limits.words))).select(key))
+        return store(join_stored(repeated, frequent, key).select("content", *key, "n_documents"))
 
 
 def _host_name(host: Column | str) -> Column:
     return F.concat_ws("", host)
 
 
+def _content(host: Column | str) -> Column:
+    return F.xxhash64(_host_name(host), "text")
+
+
+def _line_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each distinct normalised line of each text. All its occurrences make up `used_words` of the text's `n_words`."""
+    for batch in batches:
+        hashes, line_words = _normalised_lines(batch["text"])
+        raw, text_offsets = W.concatenate(batch["text"])
+        line_offsets, first_lines = _line_ranges(np.frombuffer(raw, np.uint8), text_offsets)
+        words = W.split_words(batch["text"], W.AS_WRITTEN)
+        words_per_line = np.diff(np.searchsorted(words.starts, line_offsets))
+        of_text = W.within_runs(hashes, np.diff(first_lines))
+        _, firsts, codes = np.unique(of_text, return_index=True, return_inverse=True)
+        rows = first_lines.searchsorted(firsts, side="right") - 1
+        yield {
+            "host": batch["host"].take(rows),
+            "content": batch["content"].take(rows),
+            "line": hashes[firsts],
+            "is_first": firsts == first_lines[rows],
+            "line_words": line_words[firsts],
+            "used_words": np.bincount(codes, words_per_line).astype(np.int64),
+            "n_words": words.counts[rows],
+        }
+
+
 def _line_ranges(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte offsets of all lines of concatenated texts, and the offsets of each text's lines among them."""
     line_offsets = np.concatenate([[0], np.flatnonzero(data == ord("\n")) + 1])
@@ -110,13 +146,13 @@ def _line_ranges(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray
 
 
 def _normalised_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every line, and the offsets of each text's lines."""
+    """The hash of every line, and its number of words."""
     lowered = pc.utf8_lower(texts)
     raw, text_offsets = W.concatenate(lowered)
-    line_offsets, first_lines = _line_ranges(np.frombuffer(raw, np.uint8), text_offsets)
+    line_offsets, _ = _line_ranges(np.frombuffer(raw, np.uint8), text_offsets)
     words = W.split_words(lowered, NORMALISED)
     words_per_line = np.diff(np.searchsorted(words.starts, line_offsets))
-    return W.hash_runs(words.hashes, words_per_line).view(np.int64), first_lines
+    return W.hash_runs(words.hashes, words_per_line).view(np.int64), words_per_line
 
 
 def _repeated_words(words: W.Words) -> np.ndarray:

@@ -1,7 +1,7 @@
 """The corpus tables, and intermediate tables that survive the loss of an executor."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +84,13 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def join_stored(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join with a stored table of one row per key: by broadcast if it is short, else with hot keys spread."""
+    if keyed.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keyed), list(keys))
+    return lookup_join(rows, keyed, keys, "inner")
+
+
 def with_lists(rows: DataFrame, key: Column, entries: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
     """Give each row arrays of the hashes in those stored `entries` whose first column equals its `key`, or nulls.
 

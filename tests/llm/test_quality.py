@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+
+from churnmill.llm import tables
 from churnmill.llm.quality import LineLimits, apply_quality_rules
 from churnmill.llm.queries import quality_verdicts
 from churnmill.llm.tables import SCHEMAS, read_table
@@ -63,5 +66,17 @@ def test_a_line_must_exceed_both_limits_and_copies_count_once(spark):
         assert all(kept for *_, kept in judged)
 
 
+@pytest.mark.parametrize("broadcast_keys", [tables.MAX_BROADCAST_KEYS, 0])
+def test_a_large_host_loses_its_rarer_notices_but_not_its_near_copies(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_keys)
+    notice, story = "All rights reserved", "\n".join(prose(("story", part), 20) for part in range(3))
+    bodies = [*(prose(n, 30) for n in range(6)), *(f"{story}\n{prose(('note', n), 4)}" for n in range(7))]
+    others = [f"{prose(('five', n), 30)}\njust five have this" for n in range(5)]
+    others += [prose(("other", n), 25) for n in range(1_500)]
+    texts = [f"{body}\n{notice}" for body in (prose("thin", 18), *bodies)]
+    judged = tuples(apply_quality_rules(documents(spark, [*texts, *others])), "doc_id", "clean_text", "kept")
+    assert judged == [(n, text, n > 0) for n, text in enumerate([prose("thin", 18), *bodies, *others])]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert apply_quality_rules(documents(spark, [])).count() == 0
