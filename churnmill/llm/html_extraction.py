@@ -10,6 +10,9 @@
 A large host is dealt by content into shards with a suffix array each, so every page is indexed and no task holds
 more than one shard. The shards' counts are added up before any limit applies. Only hashed tokens are shuffled; the
 pages are parsed a second time where they lie, with their host's template beside them.
+
+A long run on a small share of a large host may be on just one page of each shard. Its anchor, the least hash among
+its short runs, is therefore always reported. One more pass counts the long runs with a frequent anchor exactly.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,14 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.llm import words as W
 from churnmill.llm.batches import Columns, list_array, map_slices, offsets_of, with_computed
+from churnmill.llm.bloom import build_filter, may_contain
 from churnmill.llm.html_blocks import Block, Region, read_blocks
 from churnmill.llm.suffix_array import count_pages
-from churnmill.llm.tables import broadcast_if_few, store, with_lists, working_tables
+from churnmill.llm.tables import Store, broadcast_if_few, join_stored, store, with_lists, working_tables
 from churnmill.operators.joins import lookup_join
 
 HOST_OF_URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,253})"
@@ -33,8 +37,8 @@ HOST_OF_URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,253})"
 PROSE_WORDS = 10
 # The run under which every page is counted, which gives the size of its host.
 ANY_RUN = 0
-# A shard with this many pages does not report the runs that only one of them has. For a run of a fifth of the host's
-# pages, the chance of that is below one in ten million.
+# A shard with this many pages does not report the runs that only one of them has, except anchors. For a run of a fifth
+# of the host's pages, the chance of that is below one in ten million.
 WELL_MIXED_PAGES = 96
 
 
@@ -45,6 +49,9 @@ class Template:
     Enough is `pages` and `share` of the pages. Inside an ``article`` element, where quotations and reprints repeat
     as well, it is `article_pages` and `article_share`. Shares are taken of two pages more than the host has, so that
     a handful cannot reach them by chance. A block goes if such runs cover `coverage` of it.
+
+    A run of `long_tokens` needs no share, in an article or outside: it is enough that `long_pages` otherwise different
+    pages have it. Such a page, unlike a reprint, has as many tokens of its own as in repeats below `article_share`.
     """
 
     tokens: int = 6
@@ -55,6 +62,8 @@ class Template:
     coverage: float = 0.6
     shard_pages: int = 256
     shard_bytes: int = 16 << 20
+    long_tokens: int = 12
+    long_pages: int = 20
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -66,12 +75,20 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
     def extract(batch: pa.RecordBatch) -> Columns:
         stream = _TokenStream(batch["text"])
-        anywhere, in_articles = (stream.covered(batch[name], template) for name in ("runs", "article_runs"))
+        in_long_runs = stream.in_runs(batch["long_runs"], template.long_tokens)
+        anywhere, in_articles = (
+            stream.covered(in_long_runs | stream.in_runs(batch[name], template.tokens), template.coverage)
+            for name in ("runs", "article_runs")
+        )
         return {"text": list(map(_main_text, stream.pages, anywhere, in_articles))}
 
+    with working_tables(pages.sparkSession) as keep:
+        counts = _run_counts(pages, template, keep)
+        of_hosts, of_pages = _host_wide_runs(counts, template), _long_runs(pages, counts, template, keep)
     lists = {"runs": F.col("run"), "article_runs": F.when(F.col("in_articles"), F.col("run"))}
-    located = with_lists(pages.select("page_id", "url", "html"), _host(), template_runs(pages, template), lists)
-    extracted = with_computed(located, [F.col("html").alias("text"), *lists], extract, "text string")
+    located = with_lists(pages.select("page_id", "url", "html"), _page_key(), of_pages, {"long_runs": F.col("run")})
+    located = with_lists(located, _host(), of_hosts, lists)
+    extracted = with_computed(located, [F.col("html").alias("text"), "long_runs", *lists], extract, "text string")
     return extracted.select("page_id", "url", "text")
 
 
@@ -80,36 +97,8 @@ def template_runs(pages: DataFrame, template: Template = Template()) -> DataFram
 
     A host has at most its mean number of tokens per page, divided by `template.share`, such runs.
     """
-    hosted = pages.select(_host().alias("host"), F.col("html").alias("text")).where("host != ''")
-    needed = F.greatest(F.count("*") / template.shard_pages, F.sum(F.octet_length("text")) / template.shard_bytes)
-
-    def count_runs(shard: pa.Table) -> pa.Table:
-        tokens = pc.list_flatten(shard["tokens"]).to_numpy()
-        starts, counts = count_pages(tokens, pc.list_value_length(shard["tokens"]).to_numpy(), template.tokens)
-        is_whole_host = shard["shards"].null_count > 0
-        reported = counts >= (template.pages if is_whole_host else 2 if len(shard) >= WELL_MIXED_PAGES else 1)
-        runs = np.append(_runs(tokens, template)[starts[reported]], ANY_RUN)
-        counts = np.append(counts[reported], len(shard))
-        return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs, "n_pages": counts})
-
-    def reaches(n_pages: int, share: float) -> Column:
-        return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * (F.col("host_pages") + 2))
-
     with working_tables(pages.sparkSession) as keep:
-        shards = keep(hosted.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
-        streams = map_slices(hosted, _distinct_streams, "host string, content bigint, tokens array<int>")
-        dealt = streams.join(broadcast_if_few(shards), "host", "left")
-        dealt = dealt.withColumn("shard", F.pmod("content", "shards")).repartition("host", "shard")
-        by_shard = dealt.distinct().groupBy("host", "shard")
-        found = by_shard.applyInArrow(count_runs, "host string, run bigint, n_pages bigint")
-        summed = found.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
-        counts = keep(summed.where(F.col("n_pages") >= template.pages))
-
-        is_total = F.col("run") == ANY_RUN
-        sizes = counts.where(is_total).select("host", F.col("n_pages").alias("host_pages"))
-        runs = lookup_join(counts.where(~is_total), sizes, ["host"]).where(reaches(template.pages, template.share))
-        in_articles = reaches(template.article_pages, template.article_share)
-        return store(runs.select("host", "run", "n_pages", in_articles.alias("in_articles")))
+        return _host_wide_runs(_run_counts(pages, template, keep), template)
 
 
 def content_blocks(html: str) -> list[Block]:
@@ -130,6 +119,85 @@ def content_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _run_counts(pages: DataFrame, template: Template, keep: Store) -> DataFrame:
+    """Each `host` with its `host_pages`, and the `n_pages` of each `run` that it repeats."""
+    hosted = pages.select(_host().alias("host"), F.col("html").alias("text")).where("host != ''")
+    needed = F.greatest(F.count("*") / template.shard_pages, F.sum(F.octet_length("text")) / template.shard_bytes)
+
+    def count_runs(shard: pa.Table) -> pa.Table:
+        tokens = pc.list_flatten(shard["tokens"]).to_numpy()
+        starts, counts = count_pages(tokens, pc.list_value_length(shard["tokens"]).to_numpy(), template.tokens)
+        is_whole_host = shard["shards"].null_count > 0
+        reported = counts >= (template.pages if is_whole_host else 2 if len(shard) >= WELL_MIXED_PAGES else 1)
+        runs = _runs(tokens, template.tokens)[starts]
+        if not is_whole_host:
+            reported |= pc.is_in(runs, pa.array(_anchors(tokens, template))).to_numpy(zero_copy_only=False)
+        runs, counts = np.append(runs[reported], ANY_RUN), np.append(counts[reported], len(shard))
+        return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs, "n_pages": counts})
+
+    shards = keep(hosted.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
+    streams = map_slices(hosted, _distinct_streams, "host string, content bigint, tokens array<int>")
+    dealt = streams.join(broadcast_if_few(shards), "host", "left")
+    dealt = dealt.withColumn("shard", F.pmod("content", "shards")).repartition("host", "shard")
+    by_shard = dealt.distinct().groupBy("host", "shard")
+    found = by_shard.applyInArrow(count_runs, "host string, run bigint, n_pages bigint")
+    # Nearly all anchors are unique, so adding them up before the shuffle would only fill memory.
+    summed = found.repartition("host", "run").groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
+    counts = keep(summed.where(F.col("n_pages") >= template.pages))
+
+    is_total = F.col("run") == ANY_RUN
+    sizes = counts.where(is_total).select("host", F.col("n_pages").alias("host_pages"))
+    return lookup_join(counts.where(~is_total), sizes, ["host"])
+
+
+def _reaches(n_pages: int, share: float) -> Column:
+    return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * (F.col("host_pages") + 2))
+
+
+def _host_wide_runs(counts: DataFrame, template: Template) -> DataFrame:
+    runs = counts.where(_reaches(template.pages, template.share))
+    in_articles = _reaches(template.article_pages, template.article_share)
+    return store(runs.select("host", "run", "n_pages", in_articles.alias("in_articles")))
+
+
+def _long_runs(pages: DataFrame, counts: DataFrame, template: Template, keep: Store) -> DataFrame:
+    """Each `page` with each long `run` of it that enough otherwise different pages of its host have."""
+    candidates, width = keep(counts.where(F.col("n_pages") >= template.long_pages)), template.long_tokens
+    if candidates.isEmpty():
+        return store(candidates.select(F.lit(None).cast("bigint").alias("page"), "run"))
+    anchors, sizes = build_filter(candidates, "run"), keep(candidates.select("host", "host_pages").distinct())
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            stream = _TokenStream(batch["text"])
+            hits = np.flatnonzero(stream.fits(width) & may_contain(anchors.value, _anchors(stream.tokens, template)))
+            offsets = offsets_of(stream.lengths)
+            rows = offsets.searchsorted(hits, side="right") - 1
+            yield {
+                "host": batch["host"].take(rows),
+                "page": batch["page"].take(rows),
+                "content": stream.contents()[rows],
+                "n_tokens": stream.lengths[rows],
+                "place": hits - offsets[rows],
+                "run": _runs(stream.tokens, width)[hits],
+            }
+
+    key, schema = ["host", "run"], "host string, page bigint, content bigint, n_tokens bigint, place bigint, run bigint"
+    hosted = pages.select(_host().alias("host"), _page_key().alias("page"), F.col("html").alias("text"))
+    uses = keep(map_slices(join_stored(hosted, sizes, ["host"]), find, schema).distinct())
+    totals = uses.groupBy(*key).agg(F.count_distinct("content").alias("n_pages"))
+    totals = keep(join_stored(totals.where(F.col("n_pages") >= template.long_pages), sizes, ["host"]))
+    repeated = join_stored(uses, totals, key)
+
+    to_next = F.lead("place").over(Window.partitionBy("page").orderBy("place")) - F.col("place")
+    spans = repeated.withColumn("span", F.least(to_next, F.lit(width)))
+    shared = F.sum(F.when(_reaches(template.article_pages, template.article_share), 0).otherwise(F.col("span")))
+    unlike = spans.groupBy("page").agg((F.max("n_tokens") - F.sum("span") >= shared).alias("unlike")).where("unlike")
+    votes = join_stored(repeated, keep(unlike), ["page"]).groupBy(*key).agg(F.count_distinct("content").alias("votes"))
+    frequent = keep(votes.where(F.col("votes") >= template.long_pages))
+    return store(join_stored(uses, frequent, key).select("page", "run"))
+
+
 class _TokenStream:
     """The content blocks of some pages, and their words and tags in order as 32-bit hashes."""
 
@@ -141,27 +209,49 @@ class _TokenStream:
         self._block_offsets, self._first_blocks = words.offsets[:-1], offsets_of([len(page) for page in self.pages])
         self.lengths = np.diff(self._block_offsets[self._first_blocks])
 
-    def covered(self, runs: pa.ListArray, template: Template) -> list[np.ndarray]:
-        """For each page, which of its blocks the runs in its list cover."""
-        complete = W.positions_in_runs(self.lengths) + template.tokens <= np.repeat(self.lengths, self.lengths)
-        starts = complete & W.is_listed(_runs(self.tokens, template), self.lengths, runs)
-        covered = W.sum_runs(W.covered_by(starts, template.tokens), self._block_offsets)
-        return np.split(covered >= template.coverage * np.diff(self._block_offsets), self._first_blocks[1:-1])
+    def contents(self) -> np.ndarray:
+        """A hash of each page's tokens."""
+        return W.hash_runs(self.tokens.astype(np.uint64), self.lengths).view(np.int64)
+
+    def fits(self, width: int) -> np.ndarray:
+        """Whether the run of this width from each token on lies within its page."""
+        return W.positions_in_runs(self.lengths) + width <= np.repeat(self.lengths, self.lengths)
+
+    def in_runs(self, runs: pa.ListArray, width: int) -> np.ndarray:
+        """Which tokens lie in a run of their page's list."""
+        return W.covered_by(self.fits(width) & W.is_listed(_runs(self.tokens, width), self.lengths, runs), width)
+
+    def covered(self, marked: np.ndarray, coverage: float) -> list[np.ndarray]:
+        """For each page, which of its blocks the marked tokens cover."""
+        covered = W.sum_runs(marked, self._block_offsets)
+        return np.split(covered >= coverage * np.diff(self._block_offsets), self._first_blocks[1:-1])
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", HOST_OF_URL, 1))
 
 
-def _runs(tokens: np.ndarray, template: Template) -> np.ndarray:
-    return W.hash_windows(tokens.astype(np.uint64), template.tokens).view(np.int64)
+def _page_key() -> Column:
+    return F.xxhash64(_host(), "html")
+
+
+def _runs(tokens: np.ndarray, width: int) -> np.ndarray:
+    return W.hash_windows(tokens.astype(np.uint64), width).view(np.int64)
+
+
+def _anchors(tokens: np.ndarray, template: Template) -> np.ndarray:
+    """The least of the short runs within the long run from each token on. Neighbours mostly share theirs."""
+    anchors = _runs(tokens, template.tokens)
+    for _ in range(template.long_tokens - template.tokens):
+        anchors[:-1] = np.minimum(anchors[:-1], anchors[1:])
+    return anchors
 
 
 def _distinct_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The tokens of the pages. Copies within a slice go at once, so that a flood of them is thin before the shuffle."""
     for batch in batches:
         stream = _TokenStream(batch["text"])
-        contents = W.hash_runs(stream.tokens.astype(np.uint64), stream.lengths).view(np.int64)
+        contents = stream.contents()
         firsts = np.unique(contents + batch["host"].dictionary_encode().indices.to_numpy(), return_index=True)[1]
         tokens = list_array(stream.tokens, stream.lengths)
         yield {"host": batch["host"].take(firsts), "content": contents[firsts], "tokens": tokens.take(firsts)}

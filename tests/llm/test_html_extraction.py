@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from churnmill.llm import html_extraction
 from churnmill.llm.html_extraction import Template, _main_text, content_blocks, extract_main_text, template_runs
 from churnmill.llm.queries import page_texts
 from churnmill.llm.suffix_array import count_pages, sort_suffixes
@@ -106,6 +107,18 @@ def test_an_article_keeps_quotations_and_reprints_but_not_the_template(spark):
     assert (texts[0], texts[10]) == (f"{prose(0, 40)}\n\n{quotation}", f"{STORY}\n\nedition 0")
 
 
+def test_long_runs_go_from_a_small_share_of_a_host_and_reprints_stay(spark, monkeypatch):
+    # Shards of about four pages, in which most repeats are on one page only.
+    monkeypatch.setattr(html_extraction, "WELL_MIXED_PAGES", 1)
+    notice = "This story was brought to you by our paying members"
+    cases = [(unmarked_page(n), f"{prose((n, 0), 25)}\n\n{prose((n, 1), 25)}") for n in range(20)]
+    cases += [(f"<article><p>{prose(n, 40)}<p>{notice if n < 90 else ''}</article>", prose(n, 40)) for n in range(140)]
+    cases += [(f"<p>{STORY}<p>edition {n}", f"{STORY}\n\nedition {n}") for n in range(25)]
+    pages = frame(spark, SCHEMAS["pages"], [(n, "//a.example", page) for n, (page, _) in enumerate(cases)])
+    texts = tuples(extract_main_text(pages, Template(shard_pages=4)), "page_id", "text")
+    assert texts == [(n, text) for n, (_, text) in enumerate(cases)]
+
+
 @pytest.mark.parametrize("depth", [1, 2, 3, 6, 300])
 def test_suffixes_are_sorted_and_repeats_are_counted_by_page(depth):
     draws = random.Random(depth)
