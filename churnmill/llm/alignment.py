@@ -17,6 +17,9 @@ class Alignment(NamedTuple):
 
 def align(item: np.ndarray, passage: np.ndarray, min_score: int = 1) -> Alignment | None:
     """The best local alignment, if it reaches a positive `min_score`. It needs memory for one row of the matrix."""
+    # Only words that the passage has can earn anything, which rules out most chance pairs without the matrix.
+    if MATCH * sum(map(set(passage.tolist()).__contains__, item.tolist())) < min_score:
+        return None
     score, item_end, end = _best_cell(item, passage)
     if score < min_score:
         return None

@@ -41,6 +41,7 @@ class Matching:
 
     A seed has `seed_words` words, is expected by chance at most `max_seed_rate` times per word of the corpus, and is
     shared by at most `max_seed_items` items. The rarest `min_seed_share` of an item's n-grams are seeds in any case.
+    The rate is the same at every size of the corpus.
     """
 
     min_similarity: float = 0.5
@@ -48,7 +49,7 @@ class Matching:
     min_words: int = 8
     min_item_words: int = 5
     seed_words: int = 3
-    max_seed_rate: float = 1e-8
+    max_seed_rate: float = 1e-4
     max_seed_items: int = 16
     min_seed_share: float = 1 / 3
 
@@ -150,7 +151,8 @@ def _rare_seeds(items: DataFrame, documents: DataFrame, matching: Matching, keep
     counts = keep(_word_counts(documents, build_filter(places, "word")))
     total = counts.where(F.col("word") == ANY_WORD).agg(F.sum("count")).first()[0] or 0
 
-    log_rate = F.log((F.coalesce("count", F.lit(0)) + 1) / (total + 1))
+    # In a corpus of a few lines every word would look common, so it counts as long enough to show the seed rate.
+    log_rate = F.log((F.coalesce("count", F.lit(0)) + 1) / max(total + 1, 1 / matching.max_seed_rate))
     of_item = Window.partitionBy("item")
     gram_rate = F.sum(log_rate).over(of_item.orderBy("pos").rowsBetween(0, matching.seed_words - 1))
     grams = lookup_join(places, counts, ["word"]).select("item", "seed", gram_rate.alias("log_rate"))
@@ -158,7 +160,7 @@ def _rare_seeds(items: DataFrame, documents: DataFrame, matching: Matching, keep
     phrases = keep(grams.groupBy("seed").count().where(F.col("count") > matching.max_seed_items))
 
     is_phrase = F.col("count").isNotNull()
-    is_rare = ~is_phrase & (F.col("log_rate") <= math.log(max(matching.max_seed_rate, 1 / (total + 1))))
+    is_rare = ~is_phrase & (F.col("log_rate") <= math.log(matching.max_seed_rate))
     among_rarest = F.percent_rank().over(of_item.orderBy(is_phrase, "log_rate", "seed")) <= matching.min_seed_share
     rated = lookup_join(grams, phrases, ["seed"]).withColumn("chosen", is_rare | among_rarest)
     return rated.where("chosen").select("item", "seed")

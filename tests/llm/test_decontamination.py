@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -74,6 +75,15 @@ def test_an_item_that_most_documents_copy_keeps_its_seeds(spark):
     assert tuples(kept, "doc_id", "text") == [(1, clean), (1, clean), (None, clean)]
 
 
+@pytest.mark.parametrize("n_others", [0, 5_000])
+def test_a_copy_with_only_a_common_trigram_intact_is_found_in_a_corpus_of_any_size(spark, n_others):
+    item = "one of the " + " ".join(f"term{number}" for number in range(27))
+    others = [f"one {prose(number, 45)} of these and the" for number in range(n_others)]
+    rows = documents(spark, [edited(item, range(3, 30, 3)), *others])
+    copies = find_copies(rows, frame(spark, SCHEMAS["benchmark"], [(1, item)]))
+    assert tuples(copies, "item_id", "similarity") == [(1, (2 * 21 - 9) / 60)]
+
+
 def test_a_dump_of_the_whole_benchmark_is_cut_into_short_passages_and_every_item_is_found(spark, monkeypatch):
     items = [prose(("item", number), 20) for number in range(300)]
     longest, cut = [], decontamination._passages
