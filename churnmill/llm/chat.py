@@ -18,6 +18,8 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1_024
 
 MESSAGES = "array<struct<role: string, texts: array<string>>>"
+# The roles of the turns just outside a part.
+NEIGHBOURS = ("role_before", "role_after")
 
 
 def format_conversations(
@@ -25,23 +27,32 @@ def format_conversations(
 ) -> DataFrame:
     """The transcripts of rows with `conv_id`, `turn`, `role` and `text`.
 
-    The columns are `conv_id`, `part`, `n_parts`, `transcript` and `loss_spans`, which has the (`start`, `end`) of each
-    text of the trained role, in code points of the transcript.
+    The columns are `conv_id`, `part`, `n_parts`, `continued_role`, `transcript` and `loss_spans`, which has the
+    (`start`, `end`) of each text of the trained role, in code points of the transcript.
 
     An ordinary conversation gives one row. So that no task gathers an endless one, every `turns_per_part` turns are
-    a part with a transcript of its own; the parts, concatenated in order, are the conversation.
+    a part; their transcripts, concatenated in order, are exactly that of the uncut conversation. A part that begins
+    within a message has that message's role as its `continued_role`, which is otherwise null.
 
     Turns are ordered by number, null first, and ties in a fixed order by role and text; repeated rows all stay. A null
     role or text is empty, and rows without a `conv_id` form one conversation. Other columns are ignored.
     """
     turn = F.struct("turn", _or_empty("role").alias("role"), _or_empty("text").alias("text"))
     parted = _with_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
-    gathered = parted.groupBy("conv_id", "part", "n_parts").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    rendered = gathered.withColumn("pieces", _pieces(_merge_adjacent(F.col("turns")), trained_role))
-    return rendered.select(
+    gathered = parted.groupBy("conv_id", "part", "n_parts").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), *(F.max(name).alias(name) for name in NEIGHBOURS)
+    )
+    continued_role = F.when(F.col("role_before") == F.col("turns")[0]["role"], F.col("role_before"))
+    ends_open = F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"])
+    merged = gathered.withColumns(
+        {"messages": _merge_adjacent(F.col("turns")), "continued_role": continued_role, "ends_open": ends_open}
+    )
+    pieces = _pieces(F.col("messages"), trained_role, F.isnotnull("continued_role"), F.col("ends_open"))
+    return merged.withColumn("pieces", pieces).select(
         "conv_id",
         "part",
         "n_parts",
+        "continued_role",
         F.array_join("pieces.text", "").alias("transcript"),
         _trained_spans(F.col("pieces")).alias("loss_spans"),
     )
@@ -56,15 +67,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def read_turns(transcript: Column) -> Column:
-    """The (`role`, `text`) of each turn that a transcript was made of."""
+def read_turns(transcript: Column, continued_role: Column | None = None) -> Column:
+    """The (`role`, `text`) of each turn that a transcript was made of. A single part needs its `continued_role`."""
 
     def turns_of(message: Column) -> Column:
         role = F.url_decode(F.substr(message[0], F.lit(len(START) + 1)))
         texts = F.split(message[1], re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-    messages = F.array_remove(F.split(transcript, re.escape(END)), "")
+    if continued_role is not None:
+        transcript = F.concat_ws("", _header(continued_role), transcript)
+    messages = F.array_remove(F.split(transcript, rf"{re.escape(END)}|{re.escape(SEPARATOR)}\z"), "")
     return F.flatten(F.transform(messages, lambda message: let(F.split(message, "\n", 2), turns_of)))
 
 
@@ -78,21 +91,36 @@ def _or_empty(name: str) -> Column:
     return F.coalesce(name, F.lit(""))
 
 
+def _header(role: Column) -> Column:
+    """Percent-encoding leaves ordinary roles as they are, and keeps markers and line feeds out of the others."""
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+
+
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part` and `n_parts`. Only the turns of long conversations are ranked for that, range by range."""
+    """Add `part`, `n_parts` and the `NEIGHBOURS`. Only the turns of long conversations are ranked, range by range."""
     key, whole = F.xxhash64("conv_id"), {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    whole |= dict.fromkeys(NEIGHBOURS, F.lit(None).cast("string"))
     long_ones = store(turns.groupBy(key.alias("key")).count().where(F.col("count") > turns_per_part).select("key"))
     if long_ones.isEmpty():
         return turns.withColumns(whole)
     long_ones, is_long = broadcast_if_few(long_ones), key == F.col("key")
-    order = F.struct("turn.turn", "turn.role", F.xxhash64("turn.text"), F.monotonically_increasing_id())
-    counted = turns.join(long_ones, is_long, "left_semi").withColumns({"order": order, "turns": F.lit(1)})
-    parted = cumulative.running_totals(counted, ["conv_id"], "order", ["turns"]).select(
-        *turns.columns,
-        quotient(F.col("turns_before"), turns_per_part).alias("part"),
-        F.ceil(F.col("turns_total") / turns_per_part).alias("n_parts"),
+    order = F.struct("turn", F.monotonically_increasing_id()).alias("order")
+    counted = turns.join(long_ones, is_long, "left_semi").select("conv_id", order, F.lit(1).alias("turns"))
+    turn, rank, total = F.col("order.turn"), F.col("turns_before"), F.col("turns_total")
+
+    # A turn at the edge of a part also sends its role, in a row without a turn, to the part one step beyond that edge.
+    opens, closes = (rank % turns_per_part == 0) & (rank > 0), ((rank + 1) % turns_per_part == 0) & (rank + 1 < total)
+    steps, step = F.array_compact(F.array(F.lit(0), F.when(opens, -1), F.when(closes, 1))), F.col("step")
+    ranked = cumulative.running_totals(counted, ["conv_id"], "order", ["turns"])
+    parted = ranked.withColumn("step", F.explode(steps)).select(
+        "conv_id",
+        F.when(step == 0, turn).alias("turn"),
+        (quotient(rank, turns_per_part) + step).alias("part"),
+        F.ceil(total / turns_per_part).alias("n_parts"),
+        F.when(step == 1, turn["role"]).alias("role_before"),
+        F.when(step == -1, turn["role"]).alias("role_after"),
     )
-    return turns.join(long_ones, is_long, "left_anti").withColumns(whole).union(parted)
+    return turns.join(long_ones, is_long, "left_anti").withColumns(whole).unionByName(parted)
 
 
 def _merge_adjacent(turns: Column) -> Column:
@@ -106,19 +134,20 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(MESSAGES), add)
 
 
-def _pieces(messages: Column, trained_role: str) -> Column:
-    """The markers and escaped texts of a transcript in order, each as (`text`, `trained`)."""
+def _pieces(messages: Column, trained_role: str, starts_open: Column, ends_open: Column) -> Column:
+    """The markers and escaped texts of a part in order, each as (`text`, `trained`). An open end lies in a message."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def render(message: Column) -> Column:
+    def render(message: Column, place: Column) -> Column:
+        goes_on = ends_open & (place + 1 == F.size(messages))
+
         def text_and_marker(text: Column, number: Column) -> Column:
-            marker = F.when(number + 1 < F.size(message["texts"]), SEPARATOR).otherwise(END)
+            marker = F.when((number + 1 < F.size(message["texts"])) | goes_on, SEPARATOR).otherwise(END)
             return F.array(piece(escape(text), message["role"] == trained_role), piece(marker))
 
-        # Percent-encoding leaves ordinary roles as they are, and keeps markers and line feeds out of the others.
-        header = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
+        header = F.when(starts_open & (place == 0), "").otherwise(_header(message["role"]))
         return F.concat(F.array(piece(header)), F.flatten(F.transform(message["texts"], text_and_marker)))
 
     return F.flatten(F.transform(messages, render))

@@ -14,9 +14,9 @@ FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|im_sep|>", "<", "|", "\\", "<\\|",
 
 
 def assert_round_trip(turns, **options):
-    transcript = F.col("transcript")
+    transcript, role = F.col("transcript"), F.col("continued_role")
     parts = format_conversations(turns, **options).withColumns(
-        {"turns": read_turns(transcript), "trained": trained_text(transcript, F.col("loss_spans"))}
+        {"turns": read_turns(transcript, role), "trained": trained_text(transcript, F.col("loss_spans"))}
     )
     found = {}
     for part in sorted(records(parts), key=lambda part: part["part"]):
@@ -38,6 +38,7 @@ def test_adjacent_turns_of_one_role_share_a_message_and_only_their_texts_are_tra
         "conv_id": 7,
         "part": 0,
         "n_parts": 1,
+        "continued_role": None,
         "transcript": "<|im_start|>user\né <\\|im_end|><|im_end|>\n"
         "<|im_start|>assistant\na<|im_sep|>b<|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n",
@@ -64,7 +65,8 @@ def test_endless_conversations_are_formatted_in_parts_however_their_turns_are_nu
     flooded = [(None, 0, "user", "again")] * 1_025
     sparse = [(2, 10**12 * number, "user", "hello") for number in range(3)]
     turns = frame(spark, SCHEMAS["conversations"], numbered + flooded + sparse)
-    parts = format_conversations(turns).select("conv_id", "part", "n_parts", F.size(read_turns(F.col("transcript"))))
+    read = read_turns(F.col("transcript"), F.col("continued_role"))
+    parts = format_conversations(turns).select("conv_id", "part", "n_parts", F.size(read))
     assert tuples(parts) == [
         *((1, part, 3, size) for part, size in enumerate([1_024, 1_024, 952])),
         (2, 0, 1, 3),
@@ -73,5 +75,15 @@ def test_endless_conversations_are_formatted_in_parts_however_their_turns_are_nu
     assert_round_trip(turns)
 
 
+def test_the_parts_add_up_to_the_uncut_transcript_across_runs_and_ties(spark, either_plan):
+    roles = ["user", *["assistant"] * 8, "user", "user", None, None, "assistant"]
+    rows = [(1, number, role, str(number) if number % 4 else "") for number, role in enumerate(roles)]
+    rows += [(1, 20, "assistant", f"tie {number}") for number in range(8)]
+    turns = frame(spark, SCHEMAS["conversations"], rows)
+    parts = tuples(format_conversations(turns, turns_per_part=3), "part", "transcript")
+    assert "".join(transcript for _, transcript in parts) == only(format_conversations(turns))["transcript"]
+    assert_round_trip(turns, turns_per_part=3)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert format_conversations(frame(spark, SCHEMAS["conversations"], [])).count() == 0
