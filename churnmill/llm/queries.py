@@ -1,5 +1,7 @@
 """Ready-made runs of the corpus operators over a folder of tables, each with its default parameters."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from churnmill.llm.html_extraction import extract_main_text
 from churnmill.llm.language_model import score_documents, train_language_model
 from churnmill.llm.near_duplicates import find_near_duplicates
 from churnmill.llm.quality import apply_quality_rules
-from churnmill.llm.secret_scan import BASE_RULES, find_secrets
+from churnmill.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from churnmill.llm.tables import read_table
 from churnmill.llm.toxicity import rate_toxicity
 from churnmill.sources.files import subfolders
@@ -85,7 +87,10 @@ def replica_faults(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    A base rule's span is its whole match, so that of an assignment begins with the name that is assigned to.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -94,7 +99,8 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, source_dir, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_table(spark, source_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -20,13 +20,15 @@ class Rule:
     """A kind of secret: a Java pattern that never matches the empty string.
 
     The secret is the pattern's `group`, which must end where the match ends. A match whose secret has fewer than
-    `min_length` characters is dropped, and the search goes on after it.
+    `min_length` characters is dropped, and the search goes on after it. The span is that of the secret, or with
+    `whole_match` that of the match, which includes what announces the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.
@@ -111,13 +113,17 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
     """The (`start`, `rule`, `end`) of a rule's secrets, or null. Positions add up the matches and the text between."""
     pattern = F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct((end - F.length(secret)).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+    def span(end: Column, found: Column) -> Column:
+        return F.struct((end - F.length(found)).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+
+    def long_enough(ends: Column, matches: Column, secrets: Column) -> Column:
+        spans = F.zip_with(ends, matches if rule.whole_match else secrets, span)
+        return F.filter(spans, lambda _, at: F.length(secrets[at]) >= rule.min_length)
 
     def locate(matches: Column) -> Column:
         between = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(between, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches, span)
-        return F.when(F.size(matches) > 0, F.filter(spans, lambda s: s["end"] - s["start"] >= rule.min_length))
+        secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
+        return F.when(F.size(matches) > 0, let(secrets, lambda values: long_enough(ends, matches, values)))
 
     return let(F.regexp_extract_all(text, pattern, 0), locate)
