@@ -12,7 +12,9 @@ more than one shard. The shards' counts are added up before any limit applies. O
 pages are parsed a second time where they lie, with their host's template beside them.
 
 A long run on a small share of a large host may be on just one page of each shard. Its anchor, the least hash among
-its short runs, is therefore always reported. One more pass counts the long runs with a frequent anchor exactly.
+its short runs, is therefore always reported, in four bytes. One more pass counts the long runs with a frequent anchor
+exactly. Neighbours with the same anchor form a piece. Pages are joined to pieces only, and a piece is taken apart into
+its runs once, however many pages have it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,6 +42,10 @@ ANY_RUN = 0
 # A shard with this many pages does not report the runs that only one of them has, except anchors. For a run of a fifth
 # of the host's pages, the chance of that is below one in ten million.
 WELL_MIXED_PAGES = 96
+# A host's counts are added up in one bucket per shard, and beyond this many, in one per `shard_bytes` of its pages.
+FEW_BUCKETS = 64
+# Within a bucket, anchors are told apart by this many bits. Confusing two only adds runs to be counted exactly.
+ANCHOR_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -75,7 +81,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
     def extract(batch: pa.RecordBatch) -> Columns:
         stream = _TokenStream(batch["text"])
-        in_long_runs = stream.in_runs(batch["long_runs"], template.long_tokens)
+        in_long_runs = stream.in_spans(batch["starts"], batch["ends"])
         anywhere, in_articles = (
             stream.covered(in_long_runs | stream.in_runs(batch[name], template.tokens), template.coverage)
             for name in ("runs", "article_runs")
@@ -84,11 +90,12 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
     with working_tables(pages.sparkSession) as keep:
         counts = _run_counts(pages, template, keep)
-        of_hosts, of_pages = _host_wide_runs(counts, template), _long_runs(pages, counts, template, keep)
+        of_hosts, of_pages = _host_wide_runs(counts, template), _long_spans(pages, counts, template, keep)
+    spans = {"starts": F.col("start"), "ends": F.col("end")}
     lists = {"runs": F.col("run"), "article_runs": F.when(F.col("in_articles"), F.col("run"))}
-    located = with_lists(pages.select("page_id", "url", "html"), _page_key(), of_pages, {"long_runs": F.col("run")})
+    located = with_lists(pages.select("page_id", "url", "html"), _page_key(), of_pages, spans)
     located = with_lists(located, _host(), of_hosts, lists)
-    extracted = with_computed(located, [F.col("html").alias("text"), "long_runs", *lists], extract, "text string")
+    extracted = with_computed(located, [F.col("html").alias("text"), *spans, *lists], extract, "text string")
     return extracted.select("page_id", "url", "text")
 
 
@@ -120,82 +127,194 @@ def content_blocks(html: str) -> list[Block]:
 
 
 def _run_counts(pages: DataFrame, template: Template, keep: Store) -> DataFrame:
-    """Each `host` with its `host_pages`, and the `n_pages` of each `run` that it repeats."""
+    """Each `host` with its `host_pages` and `buckets`, and the `n_pages` of each `run` that it repeats.
+
+    Where `is_anchor` holds, `run` is instead the key of an anchor that may be on `template.long_pages` pages.
+    """
     hosted = pages.select(_host().alias("host"), F.col("html").alias("text")).where("host != ''")
-    needed = F.greatest(F.count("*") / template.shard_pages, F.sum(F.octet_length("text")) / template.shard_bytes)
-
-    def count_runs(shard: pa.Table) -> pa.Table:
-        tokens = pc.list_flatten(shard["tokens"]).to_numpy()
-        starts, counts = count_pages(tokens, pc.list_value_length(shard["tokens"]).to_numpy(), template.tokens)
-        is_whole_host = shard["shards"].null_count > 0
-        reported = counts >= (template.pages if is_whole_host else 2 if len(shard) >= WELL_MIXED_PAGES else 1)
-        runs = _runs(tokens, template.tokens)[starts]
-        if not is_whole_host:
-            reported |= pc.is_in(runs, pa.array(_anchors(tokens, template))).to_numpy(zero_copy_only=False)
-        runs, counts = np.append(runs[reported], ANY_RUN), np.append(counts[reported], len(shard))
-        return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs, "n_pages": counts})
-
-    shards = keep(hosted.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
+    by_bytes = F.ceil(F.sum(F.octet_length("text")) / template.shard_bytes)
+    needed = F.greatest(F.ceil(F.count("*") / template.shard_pages), by_bytes)
+    buckets = F.greatest(F.least(needed, F.lit(FEW_BUCKETS)), by_bytes)
+
+    shards = keep(hosted.groupBy("host").agg(needed.alias("shards"), buckets.alias("buckets")).where("shards > 1"))
     streams = map_slices(hosted, _distinct_streams, "host string, content bigint, tokens array<int>")
     dealt = streams.join(broadcast_if_few(shards), "host", "left")
     dealt = dealt.withColumn("shard", F.pmod("content", "shards")).repartition("host", "shard")
     by_shard = dealt.distinct().groupBy("host", "shard")
-    found = by_shard.applyInArrow(count_runs, "host string, run bigint, n_pages bigint")
-    # Nearly all anchors are unique, so adding them up before the shuffle would only fill memory.
-    summed = found.repartition("host", "run").groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
-    counts = keep(summed.where(F.col("n_pages") >= template.pages))
-
-    is_total = F.col("run") == ANY_RUN
+    reports = by_shard.applyInArrow(
+        lambda shard: _shard_reports(shard, template),
+        "host string, buckets bigint, bucket bigint, runs array<bigint>, counts array<bigint>, anchors array<int>",
+    )
+    by_bucket = reports.withColumn("salt", F.xxhash64("host")).groupBy("host", "bucket")
+    schema = "host string, buckets bigint, run bigint, n_pages bigint, is_anchor boolean"
+    counts = keep(by_bucket.applyInArrow(lambda bucket: _add_reports(bucket, template), schema))
+
+    is_total = (F.col("run") == ANY_RUN) & ~F.col("is_anchor")
     sizes = counts.where(is_total).select("host", F.col("n_pages").alias("host_pages"))
     return lookup_join(counts.where(~is_total), sizes, ["host"])
 
 
+def _shard_reports(shard: pa.Table, template: Template) -> pa.Table:
+    """What a shard's suffix array finds, as one row per bucket. Rows of their own would triple the anchors' size.
+
+    An anchor is listed once for each page, until it is frequent whatever the other shards have.
+    """
+    tokens = pc.list_flatten(shard["tokens"]).to_numpy()
+    starts, counts = count_pages(tokens, pc.list_value_length(shard["tokens"]).to_numpy(), template.tokens)
+    is_whole_host, buckets = shard["shards"].null_count > 0, shard["buckets"][0].as_py() or 1
+    runs = _runs(tokens, template.tokens)[starts]
+
+    listed = pc.is_in(runs, pa.array(_anchors(tokens, template))).to_numpy(zero_copy_only=False)
+    listed &= counts >= (template.long_pages if is_whole_host else 1)
+    anchors = np.sort(np.repeat(_shortened(runs[listed], buckets), np.minimum(counts[listed], template.long_pages)))
+
+    reported = counts >= (template.pages if is_whole_host else 2 if len(shard) >= WELL_MIXED_PAGES else 1)
+    runs, counts = np.append(runs[reported], ANY_RUN), np.append(counts[reported], len(shard))
+    keys = _shortened(runs, buckets)
+    order = np.argsort(keys)
+    n_runs, n_anchors = (np.bincount(values >> ANCHOR_BITS, minlength=buckets) for values in (keys, anchors))
+    reports = {
+        "host": pa.repeat(shard["host"][0], buckets),
+        "buckets": np.full(buckets, buckets),
+        "bucket": np.arange(buckets),
+        "runs": list_array(runs[order], n_runs),
+        "counts": list_array(counts[order], n_runs),
+        "anchors": list_array((anchors % (1 << ANCHOR_BITS)).astype(np.int32), n_anchors),
+    }
+    # The size of a host that repeats nothing is of no use.
+    return pa.table(reports).filter(n_runs + n_anchors > (1 if is_whole_host else 0))
+
+
+def _add_reports(reports: pa.Table, template: Template) -> pa.Table:
+    """The repeated runs and the frequent anchors of one bucket."""
+    runs, counts, anchors = (pc.list_flatten(reports[name]).to_numpy() for name in ("runs", "counts", "anchors"))
+    runs, numbers = np.unique(runs, return_inverse=True)
+    counts = np.bincount(numbers, counts).astype(np.int64)
+    anchors, listings = np.unique(anchors.view(np.uint32), return_counts=True)
+    repeated, frequent = counts >= template.pages, listings >= template.long_pages
+    shortened = anchors[frequent].astype(np.int64) + (reports["bucket"][0].as_py() << ANCHOR_BITS)
+    found = np.append(runs[repeated], _salted(shortened, reports["salt"][0].as_py()))
+    return pa.table(
+        {
+            "host": pa.repeat(reports["host"][0], len(found)),
+            "buckets": pa.repeat(reports["buckets"][0], len(found)),
+            "run": found,
+            "n_pages": np.append(counts[repeated], listings[frequent]),
+            "is_anchor": np.arange(len(found)) >= repeated.sum(),
+        }
+    )
+
+
 def _reaches(n_pages: int, share: float) -> Column:
     return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * (F.col("host_pages") + 2))
 
 
 def _host_wide_runs(counts: DataFrame, template: Template) -> DataFrame:
-    runs = counts.where(_reaches(template.pages, template.share))
+    runs = counts.where(~F.col("is_anchor") & _reaches(template.pages, template.share))
     in_articles = _reaches(template.article_pages, template.article_share)
     return store(runs.select("host", "run", "n_pages", in_articles.alias("in_articles")))
 
 
-def _long_runs(pages: DataFrame, counts: DataFrame, template: Template, keep: Store) -> DataFrame:
-    """Each `page` with each long `run` of it that enough otherwise different pages of its host have."""
-    candidates, width = keep(counts.where(F.col("n_pages") >= template.long_pages)), template.long_tokens
-    if candidates.isEmpty():
-        return store(candidates.select(F.lit(None).cast("bigint").alias("page"), "run"))
-    anchors, sizes = build_filter(candidates, "run"), keep(candidates.select("host", "host_pages").distinct())
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            stream = _TokenStream(batch["text"])
-            hits = np.flatnonzero(stream.fits(width) & may_contain(anchors.value, _anchors(stream.tokens, template)))
-            offsets = offsets_of(stream.lengths)
-            rows = offsets.searchsorted(hits, side="right") - 1
-            yield {
-                "host": batch["host"].take(rows),
-                "page": batch["page"].take(rows),
-                "content": stream.contents()[rows],
-                "n_tokens": stream.lengths[rows],
-                "place": hits - offsets[rows],
-                "run": _runs(stream.tokens, width)[hits],
-            }
-
-    key, schema = ["host", "run"], "host string, page bigint, content bigint, n_tokens bigint, place bigint, run bigint"
+def _long_spans(pages: DataFrame, counts: DataFrame, template: Template, keep: Store) -> DataFrame:
+    """Where each `page` has long runs that enough otherwise different pages of its host have.
+
+    Runs that overlap form one span of tokens, whose `start` and `end` may stand in different rows.
+    """
+    anchors, width = keep(counts.where("is_anchor")), template.long_tokens
+    if anchors.isEmpty():
+        return store(anchors.select(*(F.col("run").alias(name) for name in ("page", "start", "end"))))
+    uses = keep(_piece_uses(pages, anchors, template, keep))
+
+    # A page counts for a run through just one piece, so a run's pages and votes are sums over its pieces.
+    pieces = uses.groupBy("piece", "host_pages").agg(
+        F.count_distinct(F.when(F.col("is_first"), F.col("content"))).alias("n_pages"),
+        F.any_value("runs", True).alias("runs"),
+    )
+    parts = keep(pieces.select("piece", "host_pages", "n_pages", F.posexplode("runs").alias("offset", "run")))
+    totals = parts.groupBy("run", "host_pages").agg(F.sum("n_pages").alias("n_pages"))
+    is_shared = ~_reaches(template.article_pages, template.article_share)
+    totals = keep(totals.where(F.col("n_pages") >= template.long_pages).select("run", is_shared.alias("is_shared")))
+    repeated = keep(join_stored(parts.select("piece", "offset", "run"), totals, ["run"]))
+
+    voted = join_stored(repeated, keep(_piece_votes(uses, repeated, width, keep)), ["piece"])
+    votes = voted.groupBy("run").agg(F.sum("votes").alias("votes"))
+    frequent = join_stored(repeated, keep(votes.where(F.col("votes") >= template.long_pages)), ["run"])
+    cuts = keep(frequent.groupBy("piece").agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
+
+    start, end = F.col("place") + F.col("first"), F.col("place") + F.col("last") + width
+    spans = join_stored(uses, cuts, ["piece"]).select("page", start.alias("start"), end.alias("end")).distinct()
+    in_order = Window.partitionBy("page").orderBy("start")
+    return store(
+        spans.select(
+            "page",
+            F.when(F.lag("end").over(in_order) >= F.col("start"), None).otherwise(F.col("start")).alias("start"),
+            F.when(F.lead("start").over(in_order) <= F.col("end"), None).otherwise(F.col("end")).alias("end"),
+        ).dropna(how="all", subset=["start", "end"])
+    )
+
+
+def _piece_uses(pages: DataFrame, anchors: DataFrame, template: Template, keep: Store) -> DataFrame:
+    """Each `page` with the `place` of each `piece` of it whose anchor may be frequent. Hashes differ between hosts.
+
+    The `runs` of a piece all overlap, and only its first row of a slice lists them. Either none of them occurs
+    earlier in the page, and the piece `is_first`, or all do.
+    """
+    frequent, width = build_filter(anchors, "run"), template.long_tokens
+    hosts = keep(anchors.select("host", "host_pages", "buckets", F.xxhash64("host").alias("salt")).distinct())
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        stream, salts = _TokenStream(batch["text"]), batch["salt"].to_numpy()
+        owners = np.repeat(np.arange(len(batch)), stream.lengths)
+        keys = _shortened(_anchors(stream.tokens, template), batch["buckets"].to_numpy()[owners])
+        hits = np.flatnonzero(stream.fits(width) & may_contain(frequent.value, _salted(keys, salts[owners])))
+        runs = _salted(_runs(stream.tokens, width)[hits], salts[owners[hits]])
+        is_first = np.zeros(len(hits), bool)
+        is_first[np.unique(runs + owners[hits], return_index=True)[1]] = True
+        heads, lengths = _pieces(hits, [owners[hits], keys[hits], is_first], width)
+        pieces, rows = W.hash_runs(runs.view(np.uint64), lengths).view(np.int64), owners[hits[heads]]
+        is_known = np.ones(len(pieces), bool)
+        is_known[np.unique(pieces, return_index=True)[1]] = False
+        return {
+            "page": batch["page"].take(rows),
+            "host_pages": batch["host_pages"].take(rows),
+            "content": _salted(stream.contents(), salts)[rows],
+            "n_tokens": stream.lengths[rows],
+            "place": hits[heads] - offsets_of(stream.lengths)[rows],
+            "piece": pieces,
+            "is_first": is_first[heads],
+            "runs": list_array(runs, lengths).take(pa.array(np.arange(len(pieces)), mask=is_known)),
+        }
+
     hosted = pages.select(_host().alias("host"), _page_key().alias("page"), F.col("html").alias("text"))
-    uses = keep(map_slices(join_stored(hosted, sizes, ["host"]), find, schema).distinct())
-    totals = uses.groupBy(*key).agg(F.count_distinct("content").alias("n_pages"))
-    totals = keep(join_stored(totals.where(F.col("n_pages") >= template.long_pages), sizes, ["host"]))
-    repeated = join_stored(uses, totals, key)
+    return map_slices(
+        join_stored(hosted, hosts, ["host"]),
+        lambda batches: map(find, batches),
+        "page bigint, host_pages bigint, content bigint, n_tokens bigint, place bigint, piece bigint, "
+        "is_first boolean, runs array<bigint>",
+    )
+
+
+def _piece_votes(uses: DataFrame, repeated: DataFrame, width: int, keep: Store) -> DataFrame:
+    """Each `piece` with its `votes`: the distinct pages that have it, and as many tokens of their own as shared ones.
 
-    to_next = F.lead("place").over(Window.partitionBy("page").orderBy("place")) - F.col("place")
-    spans = repeated.withColumn("span", F.least(to_next, F.lit(width)))
-    shared = F.sum(F.when(_reaches(template.article_pages, template.article_share), 0).otherwise(F.col("span")))
-    unlike = spans.groupBy("page").agg((F.max("n_tokens") - F.sum("span") >= shared).alias("unlike")).where("unlike")
-    votes = join_stored(repeated, keep(unlike), ["page"]).groupBy(*key).agg(F.count_distinct("content").alias("votes"))
-    frequent = keep(votes.where(F.col("votes") >= template.long_pages))
-    return store(join_stored(uses, frequent, key).select("page", "run"))
+    A repeated run stands for the tokens up to the next one. Only for a piece's last does that depend on the page.
+    """
+    step = F.lead("offset").over(Window.partitionBy("piece").orderBy("offset")) - F.col("offset")
+    steps = repeated.withColumn("shared", F.when(F.col("is_shared"), step))
+    pieces = steps.groupBy("piece").agg(
+        F.min("offset").alias("first"),
+        F.max("offset").alias("last"),
+        F.coalesce(F.sum("shared"), F.lit(0)).alias("shared"),
+        F.max_by("is_shared", "offset").alias("ends_shared"),
+    )
+    placed = join_stored(uses.drop("page", "host_pages", "runs"), keep(pieces), ["piece"]).distinct()
+
+    page, first, last = Window.partitionBy("content"), F.col("place") + F.col("first"), F.col("place") + F.col("last")
+    tailed = placed.withColumn("tail", F.least(F.lead(first).over(page.orderBy("place")) - last, F.lit(width)))
+    own = F.col("n_tokens") - F.sum(last - first + F.col("tail")).over(page)
+    shared = F.sum(F.col("shared") + F.when(F.col("ends_shared"), F.col("tail")).otherwise(0)).over(page)
+    voters = tailed.withColumn("unlike", own >= shared).where(F.col("unlike") & F.col("is_first"))
+    return voters.groupBy("piece").agg(F.count("*").alias("votes"))
 
 
 class _TokenStream:
@@ -221,6 +340,14 @@ class _TokenStream:
         """Which tokens lie in a run of their page's list."""
         return W.covered_by(self.fits(width) & W.is_listed(_runs(self.tokens, width), self.lengths, runs), width)
 
+    def in_spans(self, starts: pa.ListArray, ends: pa.ListArray) -> np.ndarray:
+        """Which tokens lie in a span of their page. Starts and ends may be in any order."""
+        offsets, changes = offsets_of(self.lengths), np.zeros(len(self.tokens) + 1, np.int64)
+        for places, change in ((starts, 1), (ends, -1)):
+            firsts = np.repeat(offsets[:-1], pc.list_value_length(places).fill_null(0).to_numpy())
+            np.add.at(changes, firsts + places.flatten().to_numpy(), change)
+        return np.cumsum(changes[:-1]) > 0
+
     def covered(self, marked: np.ndarray, coverage: float) -> list[np.ndarray]:
         """For each page, which of its blocks the marked tokens cover."""
         covered = W.sum_runs(marked, self._block_offsets)
@@ -247,6 +374,23 @@ def _anchors(tokens: np.ndarray, template: Template) -> np.ndarray:
     return anchors
 
 
+def _shortened(hashes: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
+    """Each hash as the number of a bucket, followed by `ANCHOR_BITS` bits."""
+    return hashes % (buckets << ANCHOR_BITS)
+
+
+def _salted(hashes: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
+    return W.mix((hashes + salts).view(np.uint64)).view(np.int64)
+
+
+def _pieces(places: np.ndarray, traits: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first index and the length of each stretch of at most `width` consecutive places with equal traits."""
+    is_head = np.ones(len(places), bool)
+    is_head[1:] = np.any([np.diff(places) > 1, *(trait[1:] != trait[:-1] for trait in traits)], axis=0)
+    heads = np.flatnonzero(W.positions_in_runs(np.diff(np.flatnonzero(is_head), append=len(places))) % width == 0)
+    return heads, np.diff(heads, append=len(places))
+
+
 def _distinct_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The tokens of the pages. Copies within a slice go at once, so that a flood of them is thin before the shuffle."""
     for batch in batches:

@@ -13,8 +13,8 @@ from churnmill.llm.html_extraction import Template, _main_text, content_blocks,
 from churnmill.llm.queries import page_texts
 from churnmill.llm.suffix_array import count_pages, sort_suffixes
 from churnmill.llm.tables import SCHEMAS, read_table
-from tests.helpers import frame, tuples
-from tests.llm.samples import prose, with_clashing_columns
+from tests.helpers import frame, rows_moved, tuples
+from tests.llm.samples import edited, prose, with_clashing_columns
 
 STORY = prose("story", 40)
 
@@ -119,6 +119,37 @@ def test_long_runs_go_from_a_small_share_of_a_host_and_reprints_stay(spark, monk
     assert texts == [(n, text) for n, (_, text) in enumerate(cases)]
 
 
+def test_a_page_counts_once_for_a_long_run_and_only_on_its_host(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "WELL_MIXED_PAGES", 1)
+    notices = [prose("notice", 15), " ".join(["la"] * 30), prose("notice", 15)]
+    rows, expected = [], []
+    for host, n_marked in (("//a.example", 20), ("//b.example", 19)):
+        for n in [*range(120), 0, 0]:
+            blocks = [prose(n, 100), *(notices if n < n_marked else [])]
+            expected.append((len(rows), blocks[0] if n_marked == 20 else "\n\n".join(blocks)))
+            rows.append((len(rows), host, f"<!-- {len(rows)} --><article><p>{'<p>'.join(blocks)}</article>"))
+    pages = frame(spark, SCHEMAS["pages"], rows * 2)
+    assert tuples(extract_main_text(pages, Template(shard_pages=8)), "page_id", "text") == sorted(expected * 2)
+
+
+def test_the_unique_text_of_a_large_host_is_shuffled_in_few_rows(spark, tmp_path):
+    stories = [prose(n, 400) for n in range(400)]
+    pages = frame(spark, SCHEMAS["pages"], [(n, "//a.example", f"<p>{story}") for n, story in enumerate(stories)])
+    with rows_moved(spark, tmp_path) as moved:
+        assert tuples(extract_main_text(pages), "page_id", "text") == list(enumerate(stories))
+    assert moved["shuffled"] < 2 * len(stories)
+
+
+def test_near_copies_are_not_stored_and_joined_word_by_word(spark, tmp_path):
+    n_copies, n_words = 60, 1_000
+    stories = [edited(prose("reprint", n_words), [500], n) for n in range(n_copies)]
+    rows = [(n, "//a.example", f"<article><p>{story}</article>") for n, story in enumerate(stories)]
+    pages = frame(spark, SCHEMAS["pages"], rows)
+    with rows_moved(spark, tmp_path) as moved:
+        assert tuples(extract_main_text(pages), "page_id", "text") == list(enumerate(stories))
+    assert moved["written"] < n_copies * n_words / 2
+
+
 @pytest.mark.parametrize("depth", [1, 2, 3, 6, 300])
 def test_suffixes_are_sorted_and_repeats_are_counted_by_page(depth):
     draws = random.Random(depth)
