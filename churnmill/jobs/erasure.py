erase_customers: work out owners and the list's size only once

Symptom: An erasure read 65.7 million rows and shuffled 457 MB for 0.10 GB of tables.
Evidence: Basket lines were joined to all transactions anew for each count, the hot-key sample and the rewrite. Spark did not know that the list of customers is short, so it sampled and shuffled whole tables to meet it, and each table's count was a query of its own.
Fix: The lines' owners come from one aggregate and are kept for the run, the list has a known size, and the tables with a customer column are counted in one query before and one after. Every rewritten table is still read back and verified.
Effect: at 1 GB of input CPU 1515 -> 1073 s, shuffle 4.59 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.91 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 672 -> 302 MB; at 6 GB of input CPU 4943 -> 4190 s, shuffle 28.70 -> 10.27 GB, spill 0.00 -> 0.65 GB, read 29.40 -> 23.49 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 1309 -> 713 MB; with hot keys, at 1 GB of input CPU 1327 -> 854 s, shuffle 4.56 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.82 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 672 -> 302 MB.

@@ -6,6 +6,8 @@ and the erasure is complete only once the storage's retention has removed them a
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,11 +20,14 @@ from churnmill.jobs.tables import RAW_TRANSACTIONS
 from churnmill.operators.joins import lookup_join
 from churnmill.operators.reshape import stack
 from churnmill.sources.catalog import Namespace, Table
+from churnmill.sources.files import OwnFolders
 from churnmill.sources.local import local_rows
-from churnmill.sources.scratch import materialize
+from churnmill.sources.scratch import materialize, shared_folder
 
 logger = logging.getLogger(__name__)
 
+# The column through which a row without a customer column belongs to a customer.
+LINK = "transaction_id"
 REPORT_DDL = """namespace string, table_name string, rows_before bigint, rows_after bigint, customers_erased bigint,
     customers_left bigint, earlier_versions array<string>"""
 
@@ -50,15 +55,16 @@ def erase_customers(namespace: Namespace, customers: DataFrame) -> DataFrame:
     A row without a customer column belongs to the customer of its `transaction_id`. Rows of nobody stay. Each table
     keeps its schema, key and description. After a stop the job is simply started again.
     """
-    erased = materialize(customers.select(KEY).dropna().distinct().withColumn("_is_erased", F.lit(True)))
+    requested = materialize(customers.select(KEY).dropna().distinct().withColumn("_is_erased", F.lit(True)))
     tables = _stored_tables(namespace)
     direct = [table for table in tables if KEY in table.read().columns]
-    linked = [table for table in tables if table not in direct and "transaction_id" in table.read().columns]
+    linked = [table for table in tables if table not in direct and LINK in table.read().columns]
 
-    # The linked tables go first, while the transactions still say whose rows theirs are.
-    reports = []
-    for group in (linked, direct):
-        reports += map_concurrently(namespace.spark, lambda table: _erase(table, erased), group)
+    # Files tell Spark the list's size. If it is short, no table is sampled for hot keys or shuffled to meet it.
+    with _working_table(requested) as erased:
+        # The linked tables go first, while the transactions still say whose rows theirs are.
+        reports = map_concurrently(namespace.spark, lambda table: _erase_linked(table, erased), linked)
+        reports += _erase_direct(namespace, direct, erased)
     _remove_own_unused_versions(namespace, tables)
     for table, report in zip(linked + direct, reports):
         report["earlier_versions"] = table.superseded_versions()
@@ -71,25 +77,78 @@ def _stored_tables(namespace: Namespace) -> list[Table]:
     return [table for table in (*namespace.tables(), *namespace.serving().tables()) if not table.is_report]
 
 
-def _with_customer(table: Table) -> DataFrame:
-    rows = table.read()
-    if KEY in rows.columns:
-        return rows
-    owners = table.namespace[RAW_TRANSACTIONS.name].groupBy("transaction_id").agg(F.max(KEY).alias(KEY))
-    return lookup_join(rows, owners, ["transaction_id"])
+def _with_customer(table: Table, transactions: DataFrame) -> DataFrame:
+    """Each transaction that a linked table names, with the `count` of its rows there and its customer, if any.
+
+    One aggregate over both sides needs no sorting, and shrinks a hot transaction before the shuffle.
+    """
+    sides = stack([table.read().select(LINK, F.lit(True).alias("is_linked")), transactions.select(LINK, KEY).dropna()])
+    return sides.groupBy(LINK).agg(F.count("is_linked").alias("count"), F.max(KEY).alias(KEY)).where("count > 0")
+
+
+def _census(counts: Sequence[DataFrame], erased: DataFrame) -> list[_Census]:
+    """The figures of several tables from each one's `count` of rows by customer, in a single query."""
+    if not counts:
+        return []
+    columns = "count", F.isnotnull(KEY).alias("is_named"), "_is_erased"
+    marked = stack(
+        part.join(erased, KEY, "left").select(F.lit(number).alias("table"), *columns)
+        for number, part in enumerate(counts)
+    )
+    totals = marked.groupBy("table").agg(total("count"), F.count_if("is_named"), F.count("_is_erased"))
+    found = {number: _Census(*figures) for number, *figures in totals.collect()}
+    return [found.get(number, _Census(0, 0, 0)) for number in range(len(counts))]
+
+
+def _erase_direct(namespace: Namespace, tables: list[Table], erased: DataFrame) -> list[dict]:
+    def census_of(counted: list[Table]) -> dict[Table, _Census]:
+        return dict(zip(counted, _census([table.read().groupBy(KEY).count() for table in counted], erased)))
+
+    before = census_of(tables)
+    affected = [table for table in tables if _needs_rewrite(table, before[table])]
+    map_concurrently(namespace.spark, lambda table: _delete(table, erased, KEY), affected)
+    after = before | census_of(affected)
+    return [_verified_report(table, before[table], after[table]) for table in tables]
+
+
+def _erase_linked(table: Table, erased: DataFrame) -> dict:
+    """The transactions are read once, and the owners found there serve both counts and the deletion."""
+
+    def census_of(counts: DataFrame) -> _Census:
+        return _census([counts.groupBy(KEY).agg(F.sum("count").alias("count"))], erased)[0]
+
+    with _working_table(_with_customer(table, table.namespace[RAW_TRANSACTIONS.name])) as owned:
+        before = after = census_of(owned)
+        if _needs_rewrite(table, before):
+            with _working_table(lookup_join(owned, erased, [KEY], "left_semi").select(LINK)) as transactions:
+                _delete(table, transactions, LINK)
+            after = census_of(_with_customer(table, owned))
+    return _verified_report(table, before, after)
+
+
+@contextmanager
+def _working_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as files of known size in the scratch folder. They name erased customers, so they go with the block."""
+    spark, folders = rows.sparkSession, OwnFolders()
+    path = folders.new(shared_folder(spark), "erasure")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folders.remove(spark)
+
+
+def _needs_rewrite(table: Table, before: _Census) -> bool:
+    # A partitioned table may hold replaced partitions in a version that is still in use, so it is always rewritten.
+    return bool(before.erased_customers or table.spec.partition_by)
 
 
-def _census(table: Table, erased: DataFrame) -> _Census:
-    counts = _with_customer(table).groupBy(KEY).count().join(erased, KEY, "left")
-    return _Census(*counts.agg(total("count"), F.count(KEY), F.count("_is_erased")).first())
+def _delete(table: Table, listed: DataFrame, column: str) -> None:
+    rows = table.read()
+    table.overwrite(lookup_join(rows, listed, [column], "left_anti").select(rows.columns))
 
 
-def _erase(table: Table, erased: DataFrame) -> dict:
-    before = after = _census(table, erased)
-    # A partitioned table may hold replaced partitions in a version that is still in use, so it is always rewritten.
-    if before.erased_customers or table.spec.partition_by:
-        table.overwrite(lookup_join(_with_customer(table), erased, [KEY], "left_anti").select(table.read().columns))
-        after = _census(table, erased)
+def _verified_report(table: Table, before: _Census, after: _Census) -> dict:
     if after.erased_customers:
         raise IncompleteErasureError(f"{table} still has rows of {after.erased_customers} erased customers")
     return {

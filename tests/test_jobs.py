@@ -16,8 +16,10 @@ from churnmill.monitoring.alerts import ALERT_HISTORY
 from churnmill.monitoring.serving import serving_lag
 from churnmill.quality.validation import FeatureValidationError
 from churnmill.sources.catalog import Namespace, Table, TableSpec
+from churnmill.sources.files import subfolders
+from churnmill.sources.scratch import shared_folder
 from churnmill.store.serving import PUBLISH_LOG
-from tests.helpers import TODAY, ago, at, frame, only, plan_of, settings, source, stopping, tuples
+from tests.helpers import TODAY, ago, at, frame, only, plan_of, rows_moved, settings, source, stopping, tuples
 
 
 def deliver(namespace, *purchases):
@@ -283,6 +285,43 @@ def test_erasure_resumes_and_removes_only_the_versions_that_its_own_run_wrote(sp
     assert (tuples(sales.read(), KEY), sales.spec) == ([(2,), (None,)], spec)
 
 
+def test_erasure_keeps_copies_and_rows_of_nobody_and_leaves_no_working_files(spark, namespace, either_plan):
+    sales = [(7, 1), (7, 1), (8, 2), (9, None), (None, 1), (10, 1), (10, 2), (11, 3), (12, None), (12, 1)]
+    lines = [(7, 1), (7, 1), (7, 2), (8, 1), (8, 1), (9, 1), (10, 1), (12, 1), (99, 1), (None, 1), (None, 1)]
+    namespace.save(RAW_TRANSACTIONS, source(spark, "raw_transactions", sales))
+    namespace.save(TableSpec("basket_lines"), source(spark, "basket_lines", lines))
+    namespace.save(TableSpec("returned_lines"), source(spark, "basket_lines", []))
+    report = erasure.erase_customers(namespace, frame(spark, f"{KEY} bigint", [(1,), (1,), (3,), (4,), (None,)]))
+    assert tuples(report.drop("namespace", "earlier_versions")) == [
+        ("basket_lines", 11, 7, 1, 1),
+        ("raw_transactions", 10, 4, 2, 1),
+        ("returned_lines", 0, 0, 0, 0),
+    ]
+    assert tuples(namespace["basket_lines"], "transaction_id") == [(8,), (8,), (9,), (10,), (99,), (None,), (None,)]
+    assert not [folder for folder in subfolders(spark, shared_folder(spark)) if "/erasure_" in folder]
+
+
+def test_erasure_notices_lines_that_a_rewrite_has_left(spark, namespace, monkeypatch):
+    namespace.save(RAW_TRANSACTIONS, source(spark, "raw_transactions", [(7, 1), (8, 2)]))
+    namespace.save(TableSpec("basket_lines"), source(spark, "basket_lines", [(7, 1), (8, 1)]))
+    monkeypatch.setattr(Table, "overwrite", lambda *_: None)
+    with pytest.raises(erasure.IncompleteErasureError, match="basket_lines still has rows of 1 erased"):
+        erasure.erase_customers(namespace, frame(spark, f"{KEY} bigint", [(1,)]))
+
+
+def test_erasure_looks_up_the_owners_of_lines_once_and_deletes_without_a_shuffle(spark, namespace, tmp_path):
+    n_sales = 50_000
+    namespace.save(RAW_TRANSACTIONS, spark.range(n_sales).selectExpr("id AS transaction_id", f"id % 100 AS {KEY}"))
+    namespace.save(TableSpec("basket_lines"), spark.range(1_000).selectExpr("id DIV 2 AS transaction_id"))
+    missing = erasure.customers_missing_from(spark.range(1, 100).toDF(KEY), namespace)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), rows_moved(spark, tmp_path) as moved:
+        report = erasure.erase_customers(namespace, missing)
+    assert tuples(report, "table_name", "rows_after") == [("basket_lines", 990), ("raw_transactions", 49_500)]
+    # Five passes over the transactions: missing ids, owners, deletion and two counts. Only the owners shuffle them.
+    assert moved["read"] < 6 * n_sales
+    assert moved["shuffled"] < 2 * n_sales
+
+
 @pytest.mark.parametrize(
     "step", [(incremental, "upsert_grouped"), (incremental, "merge_features"), (Table, "append_records")]
 )
