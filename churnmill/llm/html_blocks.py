@@ -1,8 +1,10 @@
 """Reading a web page, however broken its markup, as a list of text blocks with what the markup says about each."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable
 from enum import IntEnum
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -34,16 +36,25 @@ FURNITURE_WORDS = frozenset(
 # Class names that start like this describe a layout or a topic, not the element that bears them.
 DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
 
+ATTRIBUTE_LIST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# A raw text element from its name on: a start tag that closes itself, or else everything through its end tag or to the
+# end of the page. With the first letter as a set, the regex engine dismisses other names in one step.
+RAW_ELEMENT = "|".join(
+    rf"[{name[0]}{name[0].upper()}](?ai:{name[1:]})(?![^\s/>]){ATTRIBUTE_LIST}"
+    rf"(?:(?<=/)|(?:[^<]++|<(?!/(?i:{name})\b))*+[^>]*+)>?"
+    for name in sorted(RAW_TEXT)
+)
+# Only an ordinary tag fills the groups: its closing slash, its name and its attributes.
 MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    rf"<(?:{RAW_ELEMENT}|(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTE_LIST})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-RAW_TEXT_END = {name: re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE) for name in RAW_TEXT}
 # Python refuses to read numbers of thousands of digits, and none of them is a character.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+# How many different start tags are remembered while some pages are read.
+REMEMBERED_TAGS = 2_048
 
 
 class Region(IntEnum):
@@ -72,25 +83,26 @@ class _Element(NamedTuple):
     unread: bool = False
 
 
-def read_blocks(html: str) -> list[Block]:
+# Makes an element from its parent and its start tag's name and attributes.
+Nesting = Callable[[_Element, str, str], _Element]
+
+
+def shared_nesting() -> Nesting:
+    """For reading several pages, which mostly repeat their start tags: each is judged once for each kind of parent."""
+    return lru_cache(REMEMBERED_TAGS)(_nested)
+
+
+def read_blocks(html: str, nesting: Nesting | None = None) -> list[Block]:
     """The visible blocks of text in page order, with character references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
-    while markup := MARKUP.search(html, position):
-        if markup.start() > position:
-            reader.text(html[position : markup.start()])
-        position = markup.end()
-        closing, name, attributes = markup.groups()
-        if name is None:
-            continue
-        name = name.lower()
+    reader, parts = _Reader(nesting or _nested), iter(MARKUP.split(html))
+    reader.text(next(parts))
+    for closing, name, attributes, text in zip(parts, parts, parts, parts):
         if closing:
-            reader.close(name)
-        elif name not in RAW_TEXT:
-            reader.open(name, attributes)
-        elif not attributes.endswith("/"):
-            end = RAW_TEXT_END[name].search(html, position)
-            position = end.end() if end else len(html)
-    reader.text(html[position:])
+            reader.close(name.lower())
+        elif name:
+            reader.open(name.lower(), attributes)
+        if text:
+            reader.text(text)
     reader.end_block()
     return reader.blocks
 
@@ -98,10 +110,11 @@ def read_blocks(html: str) -> list[Block]:
 class _Reader:
     """The open elements and the block that is being gathered."""
 
-    def __init__(self) -> None:
+    def __init__(self, nesting: Nesting) -> None:
         self.blocks: list[Block] = []
+        self._nesting = nesting
         self._open = [_Element("")]
-        self._open_names: Counter[str] = Counter()
+        self._open_names: defaultdict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
         self._shared_depth = 0
@@ -109,44 +122,50 @@ class _Reader:
 
     def text(self, text: str) -> None:
         element = self._open[-1]
-        if not element.unread:
-            self._pieces.append(unescape(ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text)
-            self._link_chars += len(self._pieces[-1].strip()) if element.in_link else 0
-            self._after_break = self._after_break and text.isspace()
+        if element.unread:
+            return
+        if self._after_break:
+            self._after_break = text.isspace()
+        if "&" in text:
+            text = unescape(ENDLESS_REFERENCE.sub("�", text))
+        if element.in_link:
+            self._link_chars += len(text.strip())
+        self._pieces.append(text)
 
     def open(self, name: str, attributes: str) -> None:
         if name == "br":
             self._line_break()
             return
-        if name not in INLINE and not self._open[-1].unread:
-            self.end_block()
-        if name not in INLINE and self._open[-1].block_tag == "p":
-            self.close("p")
-        if self._open[-1].block_tag in SIBLINGS.get(name, ()):
-            self.close(self._open[-1].block_tag)
-        if name == "a":
+        if name not in INLINE:
+            if self._pieces and not self._open[-1].unread:
+                self.end_block()
+            if self._open[-1].block_tag == "p":
+                self.close("p")
+            if name in SIBLINGS and self._open[-1].block_tag in SIBLINGS[name]:
+                self.close(self._open[-1].block_tag)
+        elif name == "a":
             self.close("a")
         if name not in VOID and not (name in UNREAD and attributes.endswith("/")):
-            self._open.append(_nested(self._open[-1], name, attributes))
+            self._open.append(self._nesting(self._open[-1], name, attributes))
             self._open_names[name] += 1
 
     def close(self, name: str) -> None:
         """End the innermost open element of this name and all within it. An inline end tag ends no block."""
         if not self._open_names[name]:
             return
-        while name not in INLINE or self._open[-1].name in INLINE:
-            if name not in INLINE and not self._open[-1].unread:
+        is_block = name not in INLINE
+        while is_block or self._open[-1].name in INLINE:
+            if is_block and self._pieces and not self._open[-1].unread:
                 self.end_block()
             closed = self._open.pop().name
             self._open_names[closed] -= 1
-            self._shared_depth = min(self._shared_depth, len(self._open))
+            if len(self._open) < self._shared_depth:
+                self._shared_depth = len(self._open)
             if closed == name:
                 return
 
     def end_block(self) -> None:
-        if not self._pieces:
-            return
-        if text := " ".join("".join(self._pieces).split()):
+        if text := _collapsed("".join(self._pieces)):
             around, mostly_links = self._open[-1], 2 * self._link_chars > len(text)
             self.blocks.append(
                 Block(text, around.block_tag, around.region, around.furniture, mostly_links, self._shared_depth)
@@ -162,6 +181,12 @@ class _Reader:
         self._after_break = not self._open[-1].unread
 
 
+def _collapsed(text: str) -> str:
+    """The words with one space between them. Most texts are like that already; no other white space is printable."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _nested(parent: _Element, name: str, attributes: str) -> _Element:
     """A new element, which inherits what is known of its parent."""
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}

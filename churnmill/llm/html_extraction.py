@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from churnmill.llm import words as W
 from churnmill.llm.batches import Columns, list_array, map_slices, offsets_of, with_computed
 from churnmill.llm.bloom import build_filter, may_contain
-from churnmill.llm.html_blocks import Block, Region, read_blocks
+from churnmill.llm.html_blocks import Block, Nesting, Region, read_blocks, shared_nesting
 from churnmill.llm.suffix_array import count_pages
 from churnmill.llm.tables import Store, broadcast_if_few, join_stored, store, with_lists, working_tables
 from churnmill.operators.joins import lookup_join
@@ -108,9 +108,9 @@ def template_runs(pages: DataFrame, template: Template = Template()) -> DataFram
         return _host_wide_runs(_run_counts(pages, template, keep), template)
 
 
-def content_blocks(html: str) -> list[Block]:
+def content_blocks(html: str, nesting: Nesting | None = None) -> list[Block]:
     """The blocks of a page that its markup does not rule out."""
-    blocks = read_blocks(html)
+    blocks = read_blocks(html, nesting)
     # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
     has_free_prose = any(block.furniture == 0 and (block.region or _is_prose(block)) for block in blocks)
     level = 0 if has_free_prose else min((b.furniture for b in blocks if b.region or b.tag == "h1"), default=0)
@@ -321,7 +321,8 @@ class _TokenStream:
     """The content blocks of some pages, and their words and tags in order as 32-bit hashes."""
 
     def __init__(self, sources: pa.Array) -> None:
-        self.pages = [content_blocks(source or "") for source in sources.to_pylist()]
+        nesting = shared_nesting()
+        self.pages = [content_blocks(source or "", nesting) for source in sources.to_pylist()]
         tagged = [f"<{block.tag}> {block.text} </{block.tag}>" for page in self.pages for block in page]
         words = W.split_words(pa.array([*tagged, ""]), W.AS_WRITTEN)
         self.tokens = words.hashes.astype(np.int32)

@@ -4,11 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnmill.llm import html_extraction
+from churnmill.llm import html_blocks, html_extraction
 from churnmill.llm.html_extraction import Template, _main_text, content_blocks, extract_main_text, template_runs
 from churnmill.llm.queries import page_texts
 from churnmill.llm.suffix_array import count_pages, sort_suffixes
@@ -60,6 +61,8 @@ def test_pages_of_the_corpus_give_their_articles(spark, extract):
         (f'<p>{STORY}</p><div class="comments"><article>{prose(1, 90)}</article></div>', STORY),
         (f'<form><div class="has-sidebar"><main><p>{STORY}</p><aside>s</aside></main></div></form>', STORY),
         (f"<div><div><h1>T</h1></div><div><p>{STORY}</p></div></div><div><p>a reader says</p></div>", f"T\n\n{STORY}"),
+        ("a<noscript/>b<SCRIPT src='>'>x</scripts><p>y</Script >c<titles>d<style>never closed", "abc\n\nd"),
+        ("<p> a b </p><p>a  b</p><p>a\tb&nbsp;c\u2003d\u200be</p><p> \n </p>", "a b\n\na b\n\na b c d\u200be"),
         ("<p>&#" + "9" * 5_000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
     ],
@@ -76,6 +79,15 @@ def test_broken_markup_never_fails(pieces):
     assert text == text.strip()
 
 
+def test_a_start_tag_that_pages_repeat_is_judged_once_for_each_parent(monkeypatch):
+    judged, nested = [], html_blocks._nested
+    monkeypatch.setattr(html_blocks, "_nested", lambda *tag: judged.append(tag[1]) or nested(*tag))
+    sources = [f'<div class="ad"><p>buy {n}</p></div><div><p>story {n}</p></div>' for n in range(50)]
+    pages = html_extraction._TokenStream(pa.array([*sources, sources[0], None, ""])).pages
+    assert [[block.text for block in page] for page in pages] == [*([f"story {n}"] for n in [*range(50), 0]), [], []]
+    assert judged == ["div", "p", "div", "p"]
+
+
 def test_what_a_host_repeats_goes_in_every_shard_and_only_there(spark, either_plan):
     rows = [(number, f"https://user@News.example:80/{number}", unmarked_page(number)) for number in range(90)]
     odd = [(90, "http://other.example/", unmarked_page(90)), (91, None, None), (92, "https://news.example", "")]
